@@ -1,0 +1,74 @@
+"""Count product sets within one task's share of the baskets.
+
+Each product gets a bitmap with one bit per basket, so the baskets that hold a set are the AND of its
+members' bitmaps: 64 baskets per machine word, however long the baskets are.
+"""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# Tasks receive these helpers with their function, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_SETS_PER_STEP = 1024
+
+
+def product_bitmaps(baskets: pa.ListArray, names: pa.Array) -> np.ndarray:
+    """One row of bits per name: bit ``b`` is set if basket ``b`` holds it."""
+    found = pc.index_in(baskets.flatten(), value_set=names)
+    basket = pc.list_parent_indices(baskets).filter(found.is_valid()).to_numpy()
+    bitmaps = np.zeros((len(names), len(baskets) // 64 + 1), np.uint64)
+    np.bitwise_or.at(bitmaps, (found.drop_null().to_numpy(), basket // 64), 1 << (basket % 64).astype(np.uint64))
+    return bitmaps
+
+
+def frequent_sets(baskets: pa.ListArray, min_count: int, max_size: int | None) -> Iterator[list[str]]:
+    """Every sorted product set that at least ``min_count`` of these baskets hold, found depth first."""
+    tally = pc.value_counts(baskets.flatten())
+    tally = tally.filter(pc.greater_equal(tally.field("counts"), min_count))
+    # Starting from the rarest products keeps the lists of possible extensions short.
+    names = tally.field("values").take(pc.sort_indices(tally.field("counts")))
+
+    def extend(prefix: list[str], products: np.ndarray, bitmaps: np.ndarray) -> Iterator[list[str]]:
+        for index, product in enumerate(products, start=1):
+            itemset = sorted([*prefix, product])
+            yield itemset
+            if index < len(products) and len(itemset) != max_size:
+                shared = bitmaps[index:] & bitmaps[index - 1]
+                frequent = _ones(shared) >= min_count
+                yield from extend(itemset, products[index:][frequent], shared[frequent])
+
+    return extend([], names.to_numpy(zero_copy_only=False), product_bitmaps(baskets, names))
+
+
+class SetCounter:
+    """Counts the baskets that hold each of a fixed list of non-empty product sets."""
+
+    def __init__(self, sets: pa.ListArray) -> None:
+        encoded = sets.flatten().dictionary_encode()
+        self._names = encoded.dictionary
+        self._members = encoded.indices.to_numpy()
+        self._sizes = sets.value_lengths().to_numpy()
+        self._starts = np.cumsum(self._sizes) - self._sizes
+
+    def count(self, baskets: pa.ListArray) -> np.ndarray:
+        """The number of ``baskets`` that hold each set, in the order of the sets."""
+        bitmaps = product_bitmaps(baskets, self._names)
+        counts = np.zeros(len(self._sizes), np.int64)
+        for size in np.unique(self._sizes):
+            of_size = np.flatnonzero(self._sizes == size)
+            for chosen in np.array_split(of_size, len(of_size) // _SETS_PER_STEP + 1):
+                shared = bitmaps[self._members[self._starts[chosen]]]
+                for offset in range(1, size):
+                    shared &= bitmaps[self._members[self._starts[chosen] + offset]]
+                counts[chosen] = _ones(shared)
+        return counts
+
+
+def _ones(bitmaps: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
