@@ -9,13 +9,18 @@ COMPARED_DECIMALS = 9
 REPORTED_DECIMALS = 4
 
 
-def rule_measures() -> dict[str, Column]:
+def rule_measures(
+    freq: Column | str = "freq",
+    antecedent_freq: Column | str = "antecedent_freq",
+    consequent_freq: Column | str = "consequent_freq",
+    num_baskets: Column | str = "num_baskets",
+) -> dict[str, Column]:
     """Support, confidence and lift from the four counts of a rule; null where a divisor is zero."""
-    confidence = F.try_divide("freq", "antecedent_freq")
+    confidence = F.try_divide(freq, antecedent_freq)
     return {
-        "support": F.try_divide("freq", "num_baskets"),
+        "support": F.try_divide(freq, num_baskets),
         "confidence": confidence,
-        "lift": F.try_divide(confidence, F.try_divide("consequent_freq", "num_baskets")),
+        "lift": F.try_divide(confidence, F.try_divide(consequent_freq, num_baskets)),
     }
 
 

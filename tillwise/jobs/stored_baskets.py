@@ -1,0 +1,59 @@
+"""A stored basket table that takes in late and corrected lines, and tells which baskets they changed."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwise.operators.baskets import basket_of, baskets_with, collect_labels, kept_labels
+from tillwise.scratch import lookup_table, materialize, measured
+from tillwise.sources.batch_tables import UpsertTable
+
+_SCHEMA = (
+    "transaction_id string, items array<string>, sold_at timestamp, "
+    "labels array<struct<product_id: string, product_name: string>>"
+)
+
+
+class BasketTable(UpsertTable):
+    """Dated baskets with the name kept under each product id, so that a later line can still displace one."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, _SCHEMA, key=["transaction_id"])
+
+    def load(self, batch: int, lines: DataFrame) -> None:
+        """Make the baskets of ``lines`` the whole table."""
+        self.replace(batch, _labelled_baskets(lines))
+
+    def merge(self, batch: int, lines: DataFrame) -> DataFrame:
+        """Merge ``lines`` into the baskets as they were before this batch, and store those that changed.
+
+        Returns:
+            The changed baskets: ``items`` and ``sold_at`` as they are now, and ``old_items`` and
+            ``old_sold_at``, which are empty and null for a new transaction.
+        """
+        arrived, ids = measured(_labelled_baskets(lines), first=F.min("transaction_id"), last=F.max("transaction_id"))
+        # The id range lets Parquet skip old files; the semi-join keeps the table itself out of the shuffle.
+        stored = self.read(before=batch, matching=lookup_table(arrived.select("transaction_id"))).where(
+            F.col("transaction_id").between(ids["first"], ids["last"])
+        )
+        stored = stored.withColumnsRenamed({name: f"old_{name}" for name in ("items", "sold_at", "labels")})
+        pooled = F.coalesce(F.sort_array(F.concat("labels", "old_labels")), "labels")
+        merged = materialize(
+            arrived.join(stored, "transaction_id", "left")
+            .withColumns({"labels": pooled, "sold_at": F.least("sold_at", "old_sold_at")})
+            .withColumns({"labels": kept_labels(F.col("labels")), "items": basket_of(F.col("labels"))})
+        )
+        changed = merged.where(~(F.equal_null("labels", "old_labels") & F.equal_null("sold_at", "old_sold_at")))
+        self.commit(batch, changed)
+        return changed.withColumn("old_items", F.coalesce("old_items", F.array())).drop("labels", "old_labels")
+
+
+def signed_versions(changed: DataFrame) -> DataFrame:
+    """``items`` and ``sold_at`` of changed baskets: as they are with ``sign`` 1, and as they were with -1."""
+    return changed.select(
+        F.stack(F.lit(2), "items", "sold_at", F.lit(1), "old_items", "old_sold_at", F.lit(-1))
+    ).toDF("items", "sold_at", "sign")
+
+
+def _labelled_baskets(lines: DataFrame) -> DataFrame:
+    baskets = baskets_with(lines, sold_at=F.min("timestamp"), labels=collect_labels())
+    return baskets.withColumn("labels", kept_labels(F.col("labels")))

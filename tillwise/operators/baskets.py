@@ -6,9 +6,10 @@ tasks merge labels before the shuffle, even a transaction id on a third of all l
 than the assortment has labels.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillwise.errors import SettingError
 from tillwise.functions.sets import as_set, first_of_each
 from tillwise.functions.validity import has_text, is_valid_line
 
@@ -92,8 +93,29 @@ def cart_baskets(carts: DataFrame) -> DataFrame:
     ).where(F.array_size("items") > 0)
 
 
-def product_counts(baskets: DataFrame) -> DataFrame:
-    """``product_name`` and ``freq``, the number of baskets that hold it."""
-    return baskets.select(F.explode("items").alias("product_name")).groupBy("product_name").agg(
-        F.count("*").alias("freq")
-    )
+def basket_items(baskets: DataFrame) -> DataFrame:
+    """One row per basket and product, with ``product_name`` in place of ``items``."""
+    return baskets.withColumn("product_name", F.explode("items")).drop("items")
+
+
+def product_counts(baskets: DataFrame, min_freq: int = 1) -> DataFrame:
+    """``product_name`` and ``freq``, the number of baskets that hold it, of products that reach ``min_freq``."""
+    counts = basket_items(baskets).groupBy("product_name").agg(F.count("*").alias("freq"))
+    return counts.where(F.col("freq") >= min_freq)
+
+
+def frequent_products(baskets: DataFrame, min_freq: int, at_most: int) -> list[Row]:
+    """Fetch the ``product_counts`` that reach ``min_freq``, best sellers first, as the dimensions of a model.
+
+    Raises:
+        SettingError: if there are more than ``at_most``.
+    """
+    products = product_counts(baskets, min_freq).orderBy(F.desc("freq"), "product_name").take(at_most + 1)
+    if len(products) > at_most:
+        raise SettingError(f"more than {at_most} products are in {min_freq} baskets or more; raise min_support")
+    return products
+
+
+def restricted_to(baskets: DataFrame, names: list[str]) -> DataFrame:
+    """The same baskets with only the listed products left in ``items``; some may become empty."""
+    return baskets.withColumn("items", F.filter("items", lambda name: name.isin(names)))

@@ -56,15 +56,15 @@ def funnel(lines: DataFrame) -> DataFrame:
     return _add_up(_tally_transactions(lines))
 
 
-def prepare(lines: DataFrame) -> Prepared:
+def prepare(lines: DataFrame, allow_empty: bool = False) -> Prepared:
     """Build the baskets and the cleaning funnel from one scan and one shuffle of the lines.
 
     Raises:
-        InputError: if no line is valid.
+        InputError: if no line is valid, unless ``allow_empty`` is set.
     """
     transactions = materialize(_tally_transactions(lines))
     statistics = _add_up(transactions).first().asDict()
-    if not statistics["num_transactions"]:
+    if not (statistics["num_transactions"] or allow_empty):
         raise InputError(
             f"none of the {statistics['raw_row_count']} lines is valid: each needs a transaction_id, "
             "a product_name, and a quantity and price above 0"

@@ -16,27 +16,34 @@ from tillwise.operators.bitmaps import SetCounter
 MAX_BROADCAST_SETS = 500_000
 
 
-def containing(baskets: DataFrame, patterns: DataFrame, members: str) -> DataFrame:
-    """Pair each basket with the rows of ``patterns`` whose non-empty set ``members`` lies in its ``items``.
+class SetIndex:
+    """Rows that each have a non-empty product set, arranged for finding those that lie within a basket.
 
-    Every pattern is filed under one of its members, which turns containment into an equi-join that
-    meets each match once. The member is the one found in the fewest patterns: best sellers are in
-    many, so they seldom become join keys.
+    Every row is filed under one of its members, which turns containment into an equi-join that meets
+    each match once. The member is the one found in the fewest rows: best sellers are in many, so
+    they seldom become join keys.
     """
-    patterns = scratch.materialize(patterns)
-    spread = patterns.select(members, F.explode(members).alias("_anchor"))
-    anchors = (
-        spread.join(spread.groupBy("_anchor").agg(F.count("*").alias("uses")), "_anchor")
-        .groupBy(members)
-        .agg(F.min(F.struct("uses", "_anchor"))["_anchor"].alias("_anchor"))
-    )
-    index = patterns.join(anchors, members).withColumn("_others", F.array_remove(members, F.col("_anchor")))
-    return (
-        baskets.withColumn("_anchor", F.explode("items"))
-        .join(scratch.lookup_table(index), "_anchor")
-        .where(contains_all("items", "_others"))
-        .drop("_anchor", "_others")
-    )
+
+    def __init__(self, patterns: DataFrame, members: str) -> None:
+        patterns = scratch.materialize(patterns)
+        spread = patterns.select(members, F.explode(members).alias("_anchor"))
+        anchors = (
+            spread.join(spread.groupBy("_anchor").agg(F.count("*").alias("uses")), "_anchor")
+            .groupBy(members)
+            .agg(F.min(F.struct("uses", "_anchor"))["_anchor"].alias("_anchor"))
+        )
+        self._filed = scratch.lookup_table(
+            patterns.join(anchors, members).withColumn("_others", F.array_remove(members, F.col("_anchor")))
+        )
+
+    def match(self, baskets: DataFrame) -> DataFrame:
+        """One row, with the columns of both, for each basket and indexed row whose set is among its ``items``."""
+        return (
+            baskets.withColumn("_anchor", F.explode("items"))
+            .join(self._filed, "_anchor")
+            .where(contains_all("items", "_others"))
+            .drop("_anchor", "_others")
+        )
 
 
 def count_sets(baskets: DataFrame, sets: DataFrame, by: str | None = None) -> DataFrame:
@@ -54,7 +61,7 @@ def count_sets(baskets: DataFrame, sets: DataFrame, by: str | None = None) -> Da
     if fetched.num_rows <= MAX_BROADCAST_SETS and fetched.nbytes <= scratch.MAX_BROADCAST_BYTES:
         partial = _count_in_place(baskets, fetched["items"].combine_chunks())
     else:
-        matches = containing(baskets, sets.withColumnRenamed("items", "wanted"), "wanted")
+        matches = SetIndex(sets.withColumnRenamed("items", "wanted"), "wanted").match(baskets)
         partial = matches.select("group", F.col("wanted").alias("items"), F.lit(1).alias("freq"))
     groups = [F.col("group").alias(by)] if by else []
     return partial.groupBy(*groups, "items").agg(F.sum("freq").alias("freq"))

@@ -4,9 +4,11 @@ import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwise.errors import SettingError
-from tillwise.operators.itemsets import fp_growth_itemsets, partitioned_itemsets
+from tillwise.operators.baskets import product_counts
+from tillwise.operators.itemsets import fp_growth_itemsets, partitioned_itemsets, with_support
 from tillwise.operators.rules import derive_rules
 from tillwise.scratch import counted, materialize
 from tillwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
@@ -50,3 +52,10 @@ def mine(
     fit_seconds = time.perf_counter() - started
     rules = derive_rules(itemsets, thresholds.min_confidence)
     return Patterns(baskets, num_baskets, itemsets, rules, thresholds, algorithm, fit_seconds)
+
+
+def mine_products(baskets: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Only the one-product rows of the itemset table, which need no search."""
+    baskets, num_baskets = counted(baskets.select("items"))
+    counts = product_counts(baskets, thresholds.min_count(num_baskets))
+    return with_support(counts.withColumn("items", F.array("product_name")), F.lit(num_baskets))

@@ -68,6 +68,11 @@ def lookup_table(frame: DataFrame) -> DataFrame:
     It is broadcast if it fits ``MAX_BROADCAST_BYTES``. Otherwise it is merge-joined, and adaptive
     execution splits the partitions of hot keys.
     """
+    return counted_lookup_table(frame)[0]
+
+
+def counted_lookup_table(frame: DataFrame) -> tuple[DataFrame, int]:
+    """A ``lookup_table`` and its number of rows."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(frame.columns)
-    stored, totals = measured(frame, size=F.coalesce(F.sum(row_bytes), F.lit(0)))
-    return stored.hint("broadcast" if totals["size"] <= MAX_BROADCAST_BYTES else "merge")
+    stored, totals = measured(frame, rows=F.count("*"), size=F.coalesce(F.sum(row_bytes), F.lit(0)))
+    return stored.hint("broadcast" if totals["size"] <= MAX_BROADCAST_BYTES else "merge"), totals["rows"]

@@ -36,6 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def save_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``frame`` as Parquet, replacing an earlier write, and return it as read from there."""
+    frame.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def inline_table(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence] = ()) -> DataFrame:
     """A few rows, such as settings or timings, as a DataFrame that needs no Python worker to be read."""
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -7,7 +7,7 @@ from fractions import Fraction
 from tillwise.errors import SettingError
 
 
-def share_of(total: int, share: float) -> int:
+def share_of(total: int, share: float | Fraction) -> int:
     """The smallest count that reaches ``share`` of ``total``.
 
     The share is taken as the decimal it was written as: in floats, 7% of 100 would come to 8.
