@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 SEPARATOR = ", "
 
+_TESTED_SINGLY = 3
+
 
 def as_set(names: Column | str) -> Column:
     """The distinct non-null names of a list, in ascending order."""
@@ -16,14 +18,27 @@ def set_size(items: Column | str) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0)).cast("long")
 
 
-def contains_all(items: Column | str, members: Column | str) -> Column:
-    """Whether every one of ``members`` is among ``items``."""
-    return F.forall(members, lambda member: F.array_contains(items, member))
+def contains_all(items: str, members: str) -> Column:
+    """Whether every one of ``members`` is among ``items``.
+
+    The first few are tested one by one. Unlike ``forall``, that stays within Spark's generated code.
+    """
+    size = F.size(members)
+    found = (size <= _TESTED_SINGLY) | (F.size(F.array_except(members, items)) == 0)
+    for position in reversed(range(_TESTED_SINGLY)):
+        found = (size <= position) | (F.array_contains(items, F.get(members, position)) & found)
+    return found
+
+
+def smallest_of_each(entries: Column, field: str) -> Column:
+    """The smallest of the structs for each value of their first field, in no order. Nulls are one value."""
 
+    def first_of_runs(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, i: (i == 0) | ~entry[field].eqNullSafe(F.get(ordered, i - 1)[field]))
 
-def first_of_each(entries: Column, field: str) -> Column:
-    """The first struct for each value of ``field``, from an array sorted by it. Nulls are one value."""
-    return F.filter(entries, lambda entry, i: (i == 0) | ~entry[field].eqNullSafe(F.get(entries, i - 1)[field]))
+    # Passed as a lambda variable, the sorted array is not sorted again for each of its entries.
+    reduced = F.transform(F.array(F.sort_array(entries)), first_of_runs)[0]
+    return F.when(F.size(F.array_distinct(entries[field])) == F.size(entries), entries).otherwise(reduced)
 
 
 def printed(items: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Keep stored lines, itemsets and rules up to date.
+"""Keep the stored clean lines and the published rules up to date.
 
 Each job can be stopped at any point and run again: the tables stay readable, and end up the same.
 """
@@ -6,20 +6,14 @@ Each job can be stopped at any point and run again: the tables stay readable, an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.errors import MissingResultsError
-from tillwise.functions.sets import set_size
 from tillwise.functions.validity import is_valid_line
-from tillwise.jobs.stored_baskets import BasketTable, signed_versions
 from tillwise.operators.cleaning import LINE_KEY, deduplicated_lines
-from tillwise.operators.containment import count_sets
-from tillwise.operators.mining import mine
+from tillwise.operators.frames import top
 from tillwise.operators.quality import rule_changes
 from tillwise.scratch import materialize
 from tillwise.sources.batch_tables import AppendTable, UpsertTable
 from tillwise.sources.tables import SCHEMAS
-from tillwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
-_ITEMSETS = "items array<string>, num_items bigint, freq bigint, support double, num_baskets bigint"
 _RULE_KEY = "antecedent array<string>, consequent string"
 _RULES = f"{_RULE_KEY}, support double, confidence double, lift double"
 _RULE_CHANGES = (
@@ -46,9 +40,8 @@ class CleanLineTable(UpsertTable):
         feed is split, ordered or repeated.
         """
         arrival = ["arrived_at", "delivery_id"]
-        payload = [name for name in feed.columns if name not in (*LINE_KEY, *arrival)]
-        latest = feed.where(is_valid_line()).groupBy(*LINE_KEY).agg(F.max(F.struct(*arrival, *payload)).alias("line"))
-        new, old = latest.select(*LINE_KEY, "line.*").alias("new"), self.read().alias("old")
+        latest = top(feed.where(is_valid_line()), 1, [F.desc(name) for name in arrival], by=LINE_KEY)
+        new, old = latest.alias("new"), self.read().alias("old")
 
         same_key = [F.equal_null(f"new.{name}", f"old.{name}") for name in LINE_KEY]
         # A struct of nulls, from an absent or a loaded line, sorts before every arrival.
@@ -58,60 +51,6 @@ class CleanLineTable(UpsertTable):
         self.commit(self.next_batch(), winners.select("new.*", action.alias("action")))
 
 
-class ItemsetStore:
-    """Stored baskets and their frequent itemsets, refreshed from new lines without the earlier ones."""
-
-    def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> None:
-        self.baskets = BasketTable(spark, f"{path}/baskets")
-        self.itemsets = AppendTable(spark, f"{path}/itemsets", _ITEMSETS)
-        self._path = path
-        self._thresholds = thresholds
-
-    def load(self, lines: DataFrame) -> None:
-        """Start over with the baskets and itemsets of ``lines``."""
-        batch = self.itemsets.next_batch()
-        self.baskets.load(batch, lines)
-        self._mine(batch)
-
-    def refresh(self, lines: DataFrame) -> DataFrame:
-        """Merge new and late lines into the baskets, and bring the itemsets up to date.
-
-        Itemsets are written last and set the batch number, so the rerun of a stopped refresh takes its place.
-
-        Returns:
-            The sets that were or are frequent: ``items``, ``num_items``, ``old_freq``, ``new_freq``, and
-            ``status`` (entered, left or stayed).
-
-        Raises:
-            MissingResultsError: if nothing was loaded before.
-        """
-        batch = self.itemsets.next_batch()
-        if not batch:
-            raise MissingResultsError(f"there are no saved itemsets in {self._path}; load a dataset first")
-        changed = self.baskets.merge(batch, lines)
-        self._mine(batch)
-        old = self.itemsets.read(before=batch).select("items", F.col("freq").alias("old_freq"))
-        new = self.itemsets.read().select("items", F.col("freq").alias("new_freq"))
-        either = materialize(old.join(new, "items", "full"))
-
-        # The count on the side where a set is not frequent follows from the changed baskets alone.
-        counts = count_sets(signed_versions(changed), either, by="sign")
-        gains = counts.groupBy("items").agg(F.sum(F.col("sign") * F.col("freq")).alias("gain"))
-        gain = F.coalesce("gain", F.lit(0))
-        status = F.when(F.isnull("old_freq"), "entered").when(F.isnull("new_freq"), "left").otherwise("stayed")
-        return either.join(gains, "items", "left").select(
-            "items",
-            set_size("items").alias("num_items"),
-            F.coalesce("old_freq", F.col("new_freq") - gain).alias("old_freq"),
-            F.coalesce("new_freq", F.col("old_freq") + gain).alias("new_freq"),
-            status.alias("status"),
-        )
-
-    def _mine(self, batch: int) -> None:
-        baskets = self.baskets.read(before=batch + 1).select("transaction_id", "items")
-        self.itemsets.replace(batch, mine(baskets, self._thresholds).itemsets)
-
-
 class PublishedRules:
     """The rule table that other systems read, and the log of how each period changed it."""
 
@@ -126,6 +65,6 @@ class PublishedRules:
         """
         rules = materialize(rules)
         changes = rule_changes(self.table.read(before=period), rules)
-        self.change_log.commit(period, changes.withColumn("period", F.lit(period)))
+        logged = self.change_log.commit(period, changes.withColumn("period", F.lit(period)))
         self.table.replace(period, rules)
-        return self.change_log.read().where(F.col("period") == period).drop("period")
+        return logged.drop("period")

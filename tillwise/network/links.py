@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import rule_measures
-from tillwise.operators.copurchase import directed_pairs
+from tillwise.operators.copurchase import both_directions, pair_table
 from tillwise.operators.rules import filter_rules
 from tillwise.thresholds import CROSS_SELL_MIN_CONFIDENCE, CROSS_SELL_MIN_LIFT
 
-# A table of paths is joined with itself only if that makes no more than this many rows per link.
+# A table of paths is joined with itself only if that makes a small join, or no more than this many rows per link.
+SMALL_JOIN_ROWS = 4_000_000
 MAX_PATHS_PER_LINK = 64
 
 
@@ -20,7 +21,8 @@ def association_links(
 ) -> DataFrame:
     """``src``, ``dst``, ``shared``, ``confidence`` and ``lift`` of all strong one-product rules, however rare."""
     measures = rule_measures("freq", "freq_a", "freq_b")
-    links = directed_pairs(baskets, min_shared).withColumns(measures)
+    pairs = pair_table(baskets, min_shared).where(F.col("freq") / F.least("freq_a", "freq_b") >= min_confidence)
+    links = both_directions(pairs).withColumns(measures)
     return filter_rules(links, min_confidence=min_confidence, min_lift=min_lift).select(
         F.col("product_a").alias("src"),
         F.col("product_b").alias("dst"),
@@ -39,10 +41,13 @@ def node_degrees(links: DataFrame) -> DataFrame:
     )
 
 
-def can_double(paths: DataFrame, num_links: int) -> bool:
-    """Whether joining ``paths`` end to start stays within ``MAX_PATHS_PER_LINK``, judged from degrees alone.
+def can_double(paths: DataFrame, num_paths: int, num_links: int) -> bool:
+    """Whether joining ``paths`` end to start is cheap, judged from degrees alone.
 
     Doubling covers ``n`` links in ``log n`` joins, but in a tightly knit network it would pair up all products.
     """
+    limit = max(SMALL_JOIN_ROWS, MAX_PATHS_PER_LINK * num_links)
+    if num_paths**2 <= limit:
+        return True
     joined = node_degrees(paths).agg(F.sum(F.col("in_degree").cast("double") * F.col("out_degree"))).first()[0]
-    return (joined or 0) <= MAX_PATHS_PER_LINK * num_links
+    return (joined or 0) <= limit

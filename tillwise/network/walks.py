@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tillwise.errors import SettingError
 from tillwise.network.links import can_double, node_degrees
 from tillwise.operators.frames import stacked
-from tillwise.scratch import counted, materialize, measured
+from tillwise.scratch import counted, join_side, materialize, measured, size_in_bytes
+
+STRIDES_PER_CHECKPOINT = 6
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
@@ -14,7 +16,8 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
 
     Jumps, also those from products without links, are uniform. So the scores are proportional to the
     expected visits of walks that start once at every product and go on with probability ``damping``.
-    Walks are summed up to the length at which less than ``tolerance`` of them is still under way.
+    The length of the summed walks is doubled while that is cheap, and grows stride by stride from then
+    on, until less than ``tolerance`` of them is still under way.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise SettingError("damping must be at least 0 and below 1, and tolerance above 0")
@@ -23,16 +26,23 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     outgoing = links.groupBy("src").agg(F.sum("lift").alias("total"))
     chance = damping * F.col("lift") / F.col("total")
 
-    # ``moves`` leads ``stride`` links ahead, and ``near`` holds the visits that are made on the way there.
-    moves = materialize(links.join(outgoing, "src").select("src", "dst", chance.alias("weight")))
-    visits = near = nodes.select(F.col("product_name").alias("dst"), F.lit(1.0).alias("weight"))
-    stride = covered = 1
-    while damping**covered > tolerance:
-        visits = materialize(_add_up(near.unionByName(_follow(visits, moves)), "dst"))
-        covered += stride
-        if covered == 2 * stride and damping**covered > tolerance and can_double(moves, num_links):
-            moves = materialize(_add_up(_follow(moves, moves, "src"), "src", "dst"))
-            near, stride = visits, covered
+    # Moves lead one stride ahead. Rows without ``src`` hold the visits that all walks make within their first stride.
+    is_move = F.isnotnull("src")
+    starts = nodes.select(F.col("product_name").alias("dst"), F.lit(1.0).alias("weight"))
+    walks, survival = stacked([links.join(outgoing, "src").select("src", "dst", chance.alias("weight")), starts]), damping
+    while True:
+        walks, found = measured(walks, size=size_in_bytes(walks), moves=F.count_if(is_move))
+        near, moves = walks.where(~is_move), join_side(walks.where(is_move), found["size"])
+        under_way = survival if found["moves"] else 0.0
+        if under_way <= tolerance or not can_double(walks.where(is_move), found["moves"], num_links):
+            break
+        walks, survival = _add_up(near, _follow(walks, moves)), survival**2
+
+    visits = near
+    while under_way > tolerance:
+        for _ in range(STRIDES_PER_CHECKPOINT):
+            visits, under_way = _add_up(near, _follow(visits, moves)), under_way * survival
+        visits = materialize(visits)
 
     total = visits.agg(F.sum("weight")).first()[0] or 1.0
     scores = visits.select(F.col("dst").alias("product_name"), (F.col("weight") / total).alias("score"))
@@ -45,17 +55,15 @@ def reach(links: DataFrame) -> DataFrame:
     A path's strength is the product of its confidences. Each step extends only the paths that the step
     before found or improved: by all known paths while that is cheap, and by single links from then on.
     """
-    links, num_links = counted(
-        links.select("src", "dst", F.lit(1).cast("long").alias("hops"), F.col("confidence").alias("strength"))
-    )
-    paths = improved = links
-    num_improved, doubling = num_links, True
-    while num_improved:
-        doubling = doubling and can_double(paths, num_links)
-        onward = (paths if doubling else links).toDF("via", "dst", "more_hops", "factor")
+    links = links.select("src", "dst", F.lit(1).cast("long").alias("hops"), F.col("confidence").alias("strength"))
+    links, first = measured(links, size=size_in_bytes(links), paths=F.count("*"), improved=F.count("*"))
+    paths, improved, found, doubling = links, links, first, True
+    while found["improved"]:
+        doubling = doubling and can_double(paths, found["paths"], first["paths"])
+        onward = join_side(paths, found["size"]) if doubling else join_side(links, first["size"])
         longer = (
             improved.withColumnRenamed("dst", "via")
-            .join(onward, "via")
+            .join(onward.toDF("via", "dst", "more_hops", "factor"), "via")
             .where(F.col("src") != F.col("dst"))
             .select(
                 "src",
@@ -64,19 +72,19 @@ def reach(links: DataFrame) -> DataFrame:
                 (F.col("strength") * F.col("factor")).alias("strength"),
             )
         )
-        merged, totals = measured(_keep_best(paths, longer), improved=F.count_if("improved"))
+        merged = _keep_best(paths, longer)
+        merged, found = measured(merged, size=size_in_bytes(merged), paths=F.count("*"), improved=F.count_if("improved"))
         paths, improved = merged.drop("improved"), merged.where("improved").drop("improved")
-        num_improved = totals["improved"]
     return paths
 
 
-def _follow(arrivals: DataFrame, moves: DataFrame, *keep: str) -> DataFrame:
-    moved = arrivals.withColumnRenamed("dst", "via").join(moves.toDF("via", "dst", "chance"), "via")
-    return moved.select(*keep, "dst", (F.col("weight") * F.col("chance")).alias("weight"))
+def _follow(walks: DataFrame, moves: DataFrame) -> DataFrame:
+    moved = walks.withColumnRenamed("dst", "via").join(moves.toDF("via", "dst", "chance"), "via")
+    return moved.select("src", "dst", (F.col("weight") * F.col("chance")).alias("weight"))
 
 
-def _add_up(weighted: DataFrame, *keys: str) -> DataFrame:
-    return weighted.groupBy(*keys).agg(F.sum("weight").alias("weight"))
+def _add_up(*walks: DataFrame) -> DataFrame:
+    return stacked(walks).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
 def _keep_best(known: DataFrame, found: DataFrame) -> DataFrame:

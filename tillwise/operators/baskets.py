@@ -10,23 +10,23 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.errors import SettingError
-from tillwise.functions.sets import as_set, first_of_each
+from tillwise.functions.sets import smallest_of_each
 from tillwise.functions.validity import has_text, is_valid_line
 
 
 def collect_labels(condition: Column | None = None) -> Column:
-    """Aggregate: the sorted distinct labels of a transaction's lines, or of those meeting ``condition``."""
+    """Aggregate: the distinct labels of a transaction's lines, or of those meeting ``condition``."""
     label = F.struct("product_id", "product_name")
-    return F.sort_array(F.collect_set(label if condition is None else F.when(condition, label)))
+    return F.collect_set(label if condition is None else F.when(condition, label))
 
 
 def kept_labels(labels: Column) -> Column:
-    """From sorted labels, the one with the smallest name for each product id."""
-    return first_of_each(labels, "product_id")
+    """The label with the smallest name for each product id. Most transactions have no choice to make."""
+    return smallest_of_each(labels, "product_id")
 
 
 def basket_of(labels: Column) -> Column:
-    """The set of names that sorted labels leave in the basket."""
+    """The set of names that labels leave in the basket."""
     return F.sort_array(F.array_distinct(kept_labels(labels)["product_name"]))
 
 
@@ -52,29 +52,26 @@ def dated_baskets(lines: DataFrame) -> DataFrame:
 
 def valued_baskets(lines: DataFrame) -> DataFrame:
     """Dated baskets with ``values``: for each item, its largest quantity times price on a valid line."""
-    labels = F.col("labels")
-    dearest_first = F.transform(labels, lambda x: F.struct(x.product_name.alias("name"), (-x.value).alias("negated")))
-    entries = F.filter(first_of_each(F.col("by_name"), "name"), lambda x: ~F.array_contains("displaced", x["name"]))
+    labels, sold = F.col("labels"), F.col("sold")
+    # Values are negated while they are sorted, so that the smallest entry of a name is its dearest.
+    dearest = smallest_of_each(F.arrays_zip("labels.product_name", "labels.negated"), "product_name")
+    not_displaced = F.filter(sold, lambda entry: ~F.array_contains("displaced", entry.product_name))
     return (
         lines.where(is_valid_line())
         .groupBy("transaction_id", "product_id", "product_name")
-        .agg(F.max(F.col("quantity") * F.col("price")).alias("value"), F.min("timestamp").alias("sold_at"))
+        .agg(F.min(-F.col("price") * F.col("quantity")).alias("negated"), F.min("timestamp").alias("sold_at"))
+        .repartition("transaction_id")
         .groupBy("transaction_id")
         .agg(
-            F.sort_array(F.collect_list(F.struct("product_id", "product_name", "value"))).alias("labels"),
+            F.collect_list(F.struct("product_id", "product_name", "negated")).alias("labels"),
             F.min("sold_at").alias("sold_at"),
         )
-        .withColumns(
-            {
-                "by_name": F.sort_array(dearest_first),
-                "displaced": F.array_except(labels["product_name"], basket_of(labels)),
-            }
-        )
-        .withColumn("entries", entries)
+        .withColumns({"sold": dearest, "displaced": F.array_except(labels.product_name, kept_labels(labels).product_name)})
+        .withColumn("sold", F.sort_array(F.when(F.size("displaced") == 0, sold).otherwise(not_displaced)))
         .select(
             "transaction_id",
-            F.col("entries.name").alias("items"),
-            F.transform("entries", lambda x: -x.negated).alias("values"),
+            sold.product_name.alias("items"),
+            F.transform(sold.negated, F.negate).alias("values"),
             "sold_at",
         )
     )
@@ -86,11 +83,18 @@ def basket_value() -> Column:
 
 
 def cart_baskets(carts: DataFrame) -> DataFrame:
-    """Baskets from ready-made product lists. Blank names go, and so do carts left without a name."""
-    return carts.select(
-        F.col("cart_id").cast("string").alias("transaction_id"),
-        as_set(F.filter("products", has_text)).alias("items"),
-    ).where(F.array_size("items") > 0)
+    """``items`` from ready-made lists of ``products``. Blank names go, and so do carts left without a name."""
+    items = F.sort_array(F.array_distinct(F.filter("products", has_text)))
+    return carts.where(F.exists("products", has_text)).select(items.alias("items"))
+
+
+def signed_versions(changed: DataFrame, *columns: str) -> DataFrame:
+    """``items`` and other ``columns`` of changed baskets: as they are with ``sign`` 1, and from ``old_*`` with -1."""
+    versions = (
+        F.struct(*(F.col(prefix + name).alias(name) for name in ("items", *columns)), F.lit(sign).alias("sign"))
+        for prefix, sign in (("", 1), ("old_", -1))
+    )
+    return changed.select(F.inline(F.array(*versions)))
 
 
 def basket_items(baskets: DataFrame) -> DataFrame:

@@ -1,26 +1,23 @@
 """Drop invalid and duplicate purchase lines, and account for what was dropped."""
 
-import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.errors import InputError
-from tillwise.functions.validity import LINE_CHECKS, is_valid_line, passes, rejection_reason
-from tillwise.operators.baskets import basket_of, collect_labels, kept_labels
-from tillwise.scratch import materialize
+from tillwise.functions.validity import LINE_CHECKS, is_valid_line, rejection_reason
+from tillwise.operators.baskets import basket_of, collect_labels
+from tillwise.operators.frames import top
+from tillwise.scratch import spool
 
 LINE_KEY = ("transaction_id", "product_id")
 
-_AFTER_CHECKS = tuple(f"after_{column}_validation" for column in LINE_CHECKS)
-_LINE_COUNTERS = ("raw_row_count", *_AFTER_CHECKS, "duplicates_removed", "clean_row_count")
-
 
 @dataclass(frozen=True)
 class Prepared:
-    """Materialized baskets, and the counters of the cleaning funnel that led to them."""
+    """Stored baskets, and the counters of the cleaning funnel that led to them."""
 
     baskets: DataFrame
     statistics: dict[str, int]
@@ -37,13 +34,7 @@ def deduplicated_lines(lines: DataFrame) -> DataFrame:
     The remaining columns break ties, so a rerun keeps the same line.
     """
     rest = [name for name in lines.columns if name not in (*LINE_KEY, "product_name")]
-    return (
-        lines.where(is_valid_line())
-        .groupBy(*LINE_KEY)
-        .agg(F.min(F.struct("product_name", *rest)).alias("line"))
-        .select(*LINE_KEY, "line.*")
-        .select(*lines.columns)
-    )
+    return top(lines.where(is_valid_line()), 1, ["product_name", *rest], by=LINE_KEY).drop("rank")
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
@@ -62,38 +53,42 @@ def prepare(lines: DataFrame, allow_empty: bool = False) -> Prepared:
     Raises:
         InputError: if no line is valid, unless ``allow_empty`` is set.
     """
-    transactions = materialize(_tally_transactions(lines))
-    statistics = _add_up(transactions).first().asDict()
+    tallies = spool(_tally_transactions(lines))
+    statistics = _add_up(tallies).first().asDict()
     if not (statistics["num_transactions"] or allow_empty):
         raise InputError(
             f"none of the {statistics['raw_row_count']} lines is valid: each needs a transaction_id, "
             "a product_name, and a quantity and price above 0"
         )
-    return Prepared(transactions.where(F.size("items") > 0).select("transaction_id", "items"), statistics)
+    return Prepared(tallies.where(F.isnull("reason")).select("transaction_id", "items"), statistics)
 
 
 def _tally_transactions(lines: DataFrame) -> DataFrame:
-    """Per transaction id, valid or not: its basket and its share of each line counter."""
-    passed_so_far = accumulate(map(passes, LINE_CHECKS), operator.and_)
-    labels = F.col("labels")
+    """One row per basket and per reason of rejection, with the ``lines`` behind it and how many are ``kept``."""
+    is_valid, labels = F.isnull("reason"), F.col("labels")
     return (
-        lines.groupBy("transaction_id")
-        .agg(
-            F.count("*").alias("raw_row_count"),
-            *(F.count_if(passed).alias(name) for name, passed in zip(_AFTER_CHECKS, passed_so_far, strict=True)),
-            collect_labels(is_valid_line()).alias("labels"),
-        )
-        .withColumns({"items": basket_of(labels), "clean_row_count": F.size(kept_labels(labels))})
-        .withColumn("duplicates_removed", F.col(_AFTER_CHECKS[-1]) - F.col("clean_row_count"))
+        lines.withColumn("reason", rejection_reason())
+        .groupBy(F.when(is_valid, F.col("transaction_id")).alias("transaction_id"), "reason")
+        .agg(F.count("*").alias("lines"), collect_labels(is_valid).alias("labels"))
+        .withColumns({"items": basket_of(labels), "kept": F.size(F.array_distinct(labels["product_id"]))})
         .drop("labels")
     )
 
 
-def _add_up(transactions: DataFrame) -> DataFrame:
-    # Items are spread out to count distinct products; a transaction's counters travel with its first.
-    is_first = F.coalesce(F.col("position"), F.lit(0)) == 0
-    return transactions.select(*_LINE_COUNTERS, F.posexplode_outer("items").alias("position", "product_name")).agg(
-        *(F.coalesce(F.sum(F.when(is_first, F.col(name))), F.lit(0)).alias(name) for name in _LINE_COUNTERS),
+def _add_up(tallies: DataFrame) -> DataFrame:
+    # Items are spread out to count distinct products; a tally's numbers travel with its first.
+    is_first = F.coalesce("position", F.lit(0)) == 0
+
+    def total(count: Column, passed: Sequence[str]) -> Column:
+        survives = F.isnull("reason") | ~F.col("reason").isin(list(passed))
+        return F.coalesce(F.sum(F.when(is_first & survives, count)), F.lit(0))
+
+    lines, kept, checks = F.col("lines"), F.col("kept"), list(LINE_CHECKS)
+    return tallies.select("reason", "lines", "kept", F.posexplode_outer("items").alias("position", "product_name")).agg(
+        total(lines, []).alias("raw_row_count"),
+        *(total(lines, checks[:n]).alias(f"after_{check}_validation") for n, check in enumerate(checks, start=1)),
+        total(lines - kept, checks).alias("duplicates_removed"),
+        total(kept, checks).alias("clean_row_count"),
         F.count_if(F.col("position") == 0).alias("num_transactions"),
         F.count_distinct("product_name").alias("num_unique_products"),
     )

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from tillwise import scratch
 from tillwise.functions.sets import contains_all
-from tillwise.operators.bitmaps import SetCounter
+from tillwise.kernels.itemsets import SetCounter
 
 # More sets than this are joined to the baskets instead of being sent to every task.
 MAX_BROADCAST_SETS = 500_000
 
 
 class SetIndex:
-    """Rows that each have a non-empty product set, arranged for finding those that lie within a basket.
+    """Distinct rows that each have a non-empty product set, arranged for finding those that lie within a basket.
 
     Every row is filed under one of its members, which turns containment into an equi-join that meets
     each match once. The member is the one found in the fewest rows: best sellers are in many, so
@@ -25,21 +25,18 @@ class SetIndex:
     """
 
     def __init__(self, patterns: DataFrame, members: str) -> None:
-        patterns = scratch.materialize(patterns)
-        spread = patterns.select(members, F.explode(members).alias("_anchor"))
-        anchors = (
-            spread.join(spread.groupBy("_anchor").agg(F.count("*").alias("uses")), "_anchor")
-            .groupBy(members)
-            .agg(F.min(F.struct("uses", "_anchor"))["_anchor"].alias("_anchor"))
-        )
+        spread = patterns.withColumn("_anchor", F.explode(members))
         self._filed = scratch.lookup_table(
-            patterns.join(anchors, members).withColumn("_others", F.array_remove(members, F.col("_anchor")))
+            spread.join(spread.groupBy("_anchor").agg(F.count("*").alias("_uses")), "_anchor")
+            .groupBy(*patterns.columns)
+            .agg(F.min(F.struct("_uses", "_anchor"))["_anchor"].alias("_anchor"))
+            .withColumn("_others", F.array_remove(members, F.col("_anchor")))
         )
 
     def match(self, baskets: DataFrame) -> DataFrame:
         """One row, with the columns of both, for each basket and indexed row whose set is among its ``items``."""
         return (
-            baskets.withColumn("_anchor", F.explode("items"))
+            baskets.withColumn("_anchor", F.explode_outer("items"))
             .join(self._filed, "_anchor")
             .where(contains_all("items", "_others"))
             .drop("_anchor", "_others")
@@ -47,7 +44,7 @@ class SetIndex:
 
 
 def count_sets(baskets: DataFrame, sets: DataFrame, by: str | None = None) -> DataFrame:
-    """``items`` and ``freq`` of each set in ``sets.items`` that some basket holds.
+    """``items`` and ``freq`` of each non-empty set in ``sets.items`` that some basket holds.
 
     Sets that fit a broadcast are counted where the baskets lie, and only the counts are shuffled.
     Any larger number of sets is counted through a join, with the same result.
@@ -59,9 +56,9 @@ def count_sets(baskets: DataFrame, sets: DataFrame, by: str | None = None) -> Da
     baskets = baskets.select((F.col(by) if by else F.lit(0)).alias("group"), "items").dropna()
     fetched = sets.limit(MAX_BROADCAST_SETS + 1).toArrow()
     if fetched.num_rows <= MAX_BROADCAST_SETS and fetched.nbytes <= scratch.MAX_BROADCAST_BYTES:
-        partial = _count_in_place(baskets, fetched["items"].combine_chunks())
+        partial = _count_in_place(baskets if fetched.num_rows else baskets.limit(0), fetched["items"].combine_chunks())
     else:
-        matches = SetIndex(sets.withColumnRenamed("items", "wanted"), "wanted").match(baskets)
+        matches = SetIndex(scratch.materialize(sets.toDF("wanted")), "wanted").match(baskets)
         partial = matches.select("group", F.col("wanted").alias("items"), F.lit(1).alias("freq"))
     groups = [F.col("group").alias(by)] if by else []
     return partial.groupBy(*groups, "items").agg(F.sum("freq").alias("freq"))

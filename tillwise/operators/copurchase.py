@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tillwise.functions.measures import comparable
 from tillwise.functions.sets import as_set, set_size
 from tillwise.operators.baskets import product_counts
+from tillwise.operators.codes import encode
 from tillwise.operators.containment import count_sets
 from tillwise.operators.frames import both_ways, top
-from tillwise.operators.pairs import count_within
-from tillwise.scratch import counted, lookup_table, materialize
+from tillwise.operators.pairs import count_repeated, count_within
+from tillwise.scratch import counted, lookup_table, materialize, spool
 from tillwise.thresholds import share_of
 
 
@@ -19,28 +20,29 @@ def pair_table(baskets: DataFrame, min_freq: int = 1) -> DataFrame:
     Returns:
         ``product_a`` < ``product_b``, ``freq``, ``freq_a``, ``freq_b``, ``support``, ``lift`` and ``num_baskets``.
     """
-    baskets, num_baskets = counted(baskets.select("items"))
-    pairs = count_within(baskets).where(F.col("freq") >= min_freq)
-    return with_member_counts(pairs, lookup_table(product_counts(baskets, min_freq))).select(
-        "product_a",
-        "product_b",
+    coded = encode(baskets.select("items"))
+    pairs = coded.decode(count_repeated(coded.baskets, min_freq, coded.longest))
+    in_order = F.col("product_a") < F.col("product_b")
+    return pairs.select(
+        F.least("product_a", "product_b").alias("product_a"),
+        F.greatest("product_a", "product_b").alias("product_b"),
         "freq",
-        "freq_a",
-        "freq_b",
-        (F.col("freq") / num_baskets).alias("support"),
-        (F.col("freq") * float(num_baskets) / _count_product()).alias("lift"),
-        F.lit(num_baskets).cast("long").alias("num_baskets"),
+        F.when(in_order, F.col("freq_a")).otherwise(F.col("freq_b")).alias("freq_a"),
+        F.when(in_order, F.col("freq_b")).otherwise(F.col("freq_a")).alias("freq_b"),
+        (F.col("freq") / coded.num_baskets).alias("support"),
+        (F.col("freq") * float(coded.num_baskets) / _count_product()).alias("lift"),
+        F.lit(coded.num_baskets).cast("long").alias("num_baskets"),
     )
 
 
-def directed_pairs(baskets: DataFrame, min_freq: int) -> DataFrame:
-    """The ``pair_table`` with every pair in both orders."""
-    return both_ways(pair_table(baskets, min_freq), ("product_a", "product_b"), ("freq_a", "freq_b"))
+def both_directions(pairs: DataFrame) -> DataFrame:
+    """Every row of a ``pair_table`` in both orders of its products."""
+    return both_ways(pairs, ("product_a", "product_b"), ("freq_a", "freq_b"))
 
 
 def nearest_neighbours(baskets: DataFrame, limit: int = 10, min_shared: int = 2) -> DataFrame:
     """Each product's closest co-purchased products, by the cosine of their basket sets."""
-    neighbours = directed_pairs(baskets, min_shared).select(
+    neighbours = both_directions(pair_table(baskets, min_shared)).select(
         F.col("product_a").alias("product_name"),
         F.col("product_b").alias("neighbour"),
         F.col("freq").alias("shared_baskets"),
@@ -58,7 +60,7 @@ def substitutes(
     No more than the mean basket size over ``min_support`` products can be popular, at any amount of
     data, which bounds the pairs to check.
     """
-    baskets, num_baskets = counted(baskets.select("items"))
+    baskets, num_baskets = counted(baskets.select("items"), spool)
     popular = product_counts(baskets, share_of(num_baskets, min_support))
     listed = lookup_table(popular.join(catalog.select("product_name", "category"), "product_name"))
     rivals = listed.groupBy("category").agg(F.sort_array(F.collect_list("product_name")).alias("items"))
@@ -77,7 +79,7 @@ def measure_bundles(baskets: DataFrame, bundles: DataFrame) -> DataFrame:
 
     An empty bundle has no measures, and one with a member that never sold has no lift.
     """
-    baskets, num_baskets = counted(baskets.select("items"))
+    baskets, num_baskets = counted(baskets.select("items"), spool)
     sets = bundles.select("bundle_id", as_set("products").alias("items"))
     members = sets.withColumn("items", F.explode("items")).withColumn("items", F.array("items"))
     counts = lookup_table(count_sets(baskets, sets.unionByName(members)))

@@ -11,7 +11,7 @@ from tillwise.functions.validity import is_valid_line
 from tillwise.operators.baskets import basket_items, basket_value
 from tillwise.operators.copurchase import shared_baskets, with_member_counts
 from tillwise.operators.pairs import count_within
-from tillwise.scratch import materialize
+from tillwise.scratch import materialize, spool
 
 # What is counted, and the column whose distinct values it is.
 SKETCHED = {"transactions": "transaction_id", "customers": "customer_id", "products": "product_name"}
@@ -87,7 +87,7 @@ def inseparable_pairs(
     counted. So similarities are exact, but a pair is missed with probability ``(1 - s**2) ** bands``:
     one in a thousand at the defaults. The products of a bucket share a basket, which bounds its size.
     """
-    baskets = materialize(baskets.select(F.xxhash64("transaction_id").alias("basket"), "items"))
+    baskets = spool(baskets.select(F.xxhash64("transaction_id").alias("basket"), "items"))
     band_keys = (
         F.xxhash64(*(F.min(F.xxhash64(F.lit(2 * band + row), "basket")) for row in (0, 1))) for band in range(bands)
     )

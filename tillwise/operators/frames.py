@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.scratch import materialize
+from tillwise.scratch import Store, materialize, measured
 
 # monotonically_increasing_id keeps a row's number within its partition in this many low bits.
 _ROW_BITS = 33
@@ -23,17 +23,22 @@ def top(frame: DataFrame, limit: int, order: Sequence[Column | str], by: Sequenc
     return ranked.where(F.col("rank") <= limit).withColumn("rank", F.col("rank").cast("long"))
 
 
-def numbered(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add each row's position in ``order``, from 1 and without gaps.
+def numbered(
+    frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, store: Store = materialize
+) -> DataFrame:
+    """Add each row's position in ``order``, without gaps.
 
-    The rows are range-sorted and numbered within their partitions. Only the partitions' sizes, one
-    row for each, meet in a single task.
+    The rows are range-sorted, stored, and numbered within their partitions. Only the partitions' sizes,
+    one row for each, meet in a single task and are broadcast from there.
     """
-    ordered = materialize(frame.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    ordered = frame.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    ordered, ids = measured(ordered, store, are_consecutive=F.max("_id") == F.count("*") - 1)
+    if ids["are_consecutive"]:
+        return ordered.select(*frame.columns, (F.col("_id") + start).alias(name))
     rows = ordered.withColumn("_partition", F.shiftright("_id", _ROW_BITS))
     rows_before = F.sum("count").over(Window.orderBy("_partition")) - F.col("count")
     offsets = rows.groupBy("_partition").count().select("_partition", rows_before.alias("_offset"))
-    position = F.col("_offset") + F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1) + 1
+    position = F.col("_offset") + F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1) + start
     return rows.join(F.broadcast(offsets), "_partition").select(*frame.columns, position.alias(name))
 
 

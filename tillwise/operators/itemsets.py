@@ -1,70 +1,146 @@
-"""Find all frequent itemsets in two passes over the baskets, however long the itemsets are.
+"""Find all frequent itemsets of stored baskets. The three algorithms here are exact and give the same table.
 
-This is the partition method of Savasere, Omiecinski and Navathe (VLDB 1995). Baskets are dealt into
-chunks by a hash of their id. A set held by ``m`` baskets is held by at least ``m / chunks`` baskets of
-some chunk, so the sets that reach this count in any chunk include every frequent one. A second pass
-counts these candidates exactly.
+The default builds on the partition method of Savasere, Omiecinski and Navathe (VLDB 1995). Each task mines
+its own baskets, a bounded chunk at a time, and reports the sets that reach the chunk's *floor*. What a chunk
+leaves out, it holds no more often than its *slack*, one below the floor. So:
 
-Chunk sizes follow from the thresholds and not from the amount of data, and no key depends on a product,
-so a product in a third of all baskets costs no task more than its share.
+* if the slacks add up to less than the required count, every frequent set was reported by some chunk;
+* a set that all chunks reported has its exact count, and one that stays too rare with all slack is out;
+* whatever is still in doubt is counted in a second pass.
+
+Floors lie well below a chunk's share of the required count, so with large data nothing is in doubt and one
+pass is enough. Baskets are never shuffled by product: a best seller costs no task more than its share.
 """
 
+import math
+from collections.abc import Callable, Iterator
+
 import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.sets import set_size
-from tillwise.operators.bitmaps import frequent_sets
+from tillwise.kernels.itemsets import chunk_floor, chunk_report, chunks
+from tillwise.operators.baskets import basket_items
 from tillwise.operators.containment import count_sets
-from tillwise.scratch import lookup_table, materialize
+from tillwise.operators.frames import stacked
+from tillwise.operators.pairs import count_within
+from tillwise.scratch import counted, lookup_table, materialize, measured, spool
 from tillwise.thresholds import Thresholds
 
+# A chunk of this many bytes holds about this many ordinary baskets.
+CHUNK_BYTES = 48 * 1024 * 1024
 BASKETS_PER_CHUNK = 250_000
 
-# Below this count within a chunk, chance alone would propose many candidates; fewer chunks are used instead.
+# Below this count within a chunk, chance alone would propose many sets; fewer chunks are used instead.
 MIN_COUNT_PER_CHUNK = 25
 
+# A chunk with more sets than this gives up, and the search goes on level by level if that leaves any doubt.
+MAX_SETS_PER_CHUNK = 400_000
+
+_REPORT = "items array<string>, freq bigint, slack bigint"
+
 
 def partitioned_itemsets(
     baskets: DataFrame, num_baskets: int, min_count: int, max_size: int | None = None
 ) -> DataFrame:
-    """All sets held by at least ``min_count`` of the stored ``baskets``, which are read twice.
+    """All sets of up to ``max_size`` products that at least ``min_count`` baskets hold.
 
     Returns:
-        ``items``, ``num_items``, ``freq``, ``support`` and ``num_baskets``.
+        A stored table of ``items``, ``num_items``, ``freq``, ``support`` and ``num_baskets``.
     """
-    candidates = _candidates(baskets, F.lit(num_baskets), F.lit(min_count), [], max_size)
-    frequent = count_sets(baskets, candidates).where(F.col("freq") >= min_count)
-    return with_support(frequent, F.lit(num_baskets))
+    itemsets = chunked_itemsets(baskets, num_baskets, min_count, max_size)
+    return levelwise_itemsets(baskets, num_baskets, min_count, max_size) if itemsets is None else itemsets
+
+
+def chunked_itemsets(baskets: DataFrame, num_baskets: int, min_count: int, max_size: int | None) -> DataFrame | None:
+    """The same table by the partition method alone; None if its chunks cannot vouch for having missed no set."""
+    most_tasks = max(1, min_count // MIN_COUNT_PER_CHUNK)
+    if num_baskets > most_tasks * BASKETS_PER_CHUNK:
+        return None
+
+    def mine_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks((batch["items"] for batch in batches), CHUNK_BYTES):
+            floor = chunk_floor(len(chunk), num_baskets, min_count, MIN_COUNT_PER_CHUNK)
+            yield from chunk_report(chunk, floor, max_size, MAX_SETS_PER_CHUNK).to_batches()
+
+    tasks = baskets.select("items").coalesce(max(1, min(most_tasks, baskets.rdd.getNumPartitions())))
+    tally, totals = measured(
+        tasks.mapInArrow(mine_partition, _REPORT)
+        .groupBy(F.sort_array("items").alias("items"))
+        .agg(F.sum("freq").alias("freq"), F.sum("slack").alias("slack")),
+        # Every chunk reports the empty set, whose slack is therefore that of all chunks.
+        slack=F.coalesce(F.max("slack"), F.lit(0)),
+    )
+    if totals["slack"] >= min_count:
+        return None
+
+    unreported = totals["slack"] - F.col("slack")
+    found = tally.where((F.size("items") > 0) & (F.col("freq") + unreported >= min_count))
+    in_doubt = found.where(unreported > 0)
+    if not in_doubt.isEmpty():
+        recounted = count_sets(baskets, in_doubt).where(F.col("freq") >= min_count)
+        found = materialize(stacked([found.where(unreported == 0), recounted]))
+    return with_support(found, F.lit(num_baskets))
+
+
+def levelwise_itemsets(baskets: DataFrame, num_baskets: int, min_count: int, max_size: int | None = None) -> DataFrame:
+    """The same table from one pass per itemset size (Apriori), which no support is too low for."""
+    found = _level_by_level(baskets, lambda counts: counts.where(F.col("freq") >= min_count), None, max_size)
+    return with_support(found, F.lit(num_baskets))
 
 
 def fp_growth_itemsets(baskets: DataFrame, num_baskets: int, min_count: int) -> DataFrame:
-    """The same table as ``partitioned_itemsets``, from MLlib's FP-Growth.
+    """The same table from MLlib's FP-Growth.
 
     FP-Growth builds the tree of all baskets that hold a product within one task, so it suits data
-    whose best seller's baskets fit an executor's memory.
+    whose trees fit an executor's memory.
     """
     # Half a basket below the count keeps MLlib's own float ceiling from moving the threshold.
     min_support = min(1.0, (min_count - 0.5) / max(num_baskets, 1))
     partitions = baskets.sparkSession.sparkContext.defaultParallelism
     found = FPGrowth(minSupport=min_support, numPartitions=partitions).fit(baskets).freqItemsets
     frequent = found.where(F.col("freq") >= min_count).withColumn("items", F.sort_array("items"))
-    return with_support(frequent, F.lit(num_baskets))
+    return with_support(materialize(frequent), F.lit(num_baskets))
 
 
 def itemsets_per_group(baskets: DataFrame, by: str, thresholds: Thresholds) -> DataFrame:
-    """The frequent itemsets of each non-null value of the basket column ``by``, all in the same two passes."""
-    baskets = materialize(baskets.where(F.col(by).isNotNull()).select(by, "transaction_id", "items"))
+    """The frequent itemsets of each non-null value of the basket column ``by``, all in the same two passes.
+
+    Each group is dealt into as many chunks as its size calls for. A set in ``m`` of its baskets is in at
+    least ``m / chunks`` baskets of some chunk, and so becomes a candidate for the second pass.
+    """
+    baskets = spool(baskets.select(by, F.xxhash64("transaction_id").alias("draw"), "items").dropna())
     exact_share = F.col("num_baskets") * F.lit(str(thresholds.min_support)).cast("decimal(16, 15)")
     groups = lookup_table(
         baskets.groupBy(by)
         .agg(F.count("*").alias("num_baskets"))
         .withColumn("min_count", F.greatest(F.ceil(exact_share).cast("long"), F.lit(thresholds.min_freq)))
     )
-    candidates = _candidates(baskets.join(groups, by), F.col("num_baskets"), F.col("min_count"), [by], None)
-    frequent = count_sets(baskets, candidates, by).join(groups, by).where(F.col("freq") >= F.col("min_count"))
-    return with_support(frequent, F.col("num_baskets"), by)
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        return counts.join(groups, by).where(F.col("freq") >= F.col("min_count"))
+
+    def mine_chunk(key: tuple, chunk: pa.Table) -> pa.Table:
+        return chunk_report(chunk["items"].combine_chunks(), key[0].as_py(), None, MAX_SETS_PER_CHUNK)
+
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    wanted = F.greatest(F.lit(cores), F.ceil(F.col("num_baskets") / BASKETS_PER_CHUNK))
+    num_chunks = F.greatest(F.lit(1), F.least(wanted, F.floor(F.col("min_count") / MIN_COUNT_PER_CHUNK)))
+    if thresholds.min_support * BASKETS_PER_CHUNK >= MIN_COUNT_PER_CHUNK:
+        candidates, totals = measured(
+            baskets.join(groups, by)
+            .withColumns({"floor": F.ceil(F.col("min_count") / num_chunks), "chunk": F.pmod("draw", num_chunks)})
+            .select("floor", "chunk", by, "items")
+            .groupBy("floor", "chunk", by)
+            .applyInArrow(mine_chunk, _REPORT)
+            .withColumn("items", F.sort_array("items")),
+            gave_up=F.count_if(F.isnull("freq")),
+        )
+        if not totals["gave_up"]:
+            return with_support(materialize(frequent(count_sets(baskets, candidates, by))), F.col("num_baskets"), by)
+    return with_support(_level_by_level(baskets, frequent, by, None), F.col("num_baskets"), by)
 
 
 def with_support(counts: DataFrame, num_baskets: Column, *keys: str) -> DataFrame:
@@ -79,25 +155,19 @@ def with_support(counts: DataFrame, num_baskets: Column, *keys: str) -> DataFram
     )
 
 
-def _candidates(
-    baskets: DataFrame, num_baskets: Column, min_count: Column, keys: list[str], max_size: int | None
+def _level_by_level(
+    baskets: DataFrame, frequent: Callable[[DataFrame], DataFrame], by: str | None, max_size: int | None
 ) -> DataFrame:
-    """The sets that are frequent within a chunk, once for each such chunk."""
-    cores = baskets.sparkSession.sparkContext.defaultParallelism
-    wanted = F.greatest(F.lit(cores), F.ceil(num_baskets / BASKETS_PER_CHUNK))
-    chunks = F.greatest(F.lit(1), F.least(wanted, F.floor(min_count / MIN_COUNT_PER_CHUNK)))
-
-    def mine_chunk(key: tuple, chunk: pa.Table) -> pa.Table:
-        found = frequent_sets(chunk["items"].combine_chunks(), key[0].as_py(), max_size)
-        return pa.table({"items": pa.array(list(found), pa.list_(pa.string()))})
-
-    return (
-        baskets.select(
-            F.ceil(min_count / chunks).alias("chunk_min_count"),
-            F.pmod(F.xxhash64("transaction_id"), chunks).alias("chunk"),
-            *keys,
-            "items",
-        )
-        .groupBy("chunk_min_count", "chunk", *keys)
-        .applyInArrow(mine_chunk, "items array<string>")
-    )
+    """Count products, then pairs, then each union of two frequent sets that differ only in their last product."""
+    keys, pair = [by] if by else [], ["product_a", "product_b"]
+    products = basket_items(baskets).groupBy(*keys, F.array("product_name").alias("items"))
+    pairs, num_found = counted(frequent(count_within(baskets, keys)))
+    levels = [frequent(products.agg(F.count("*").alias("freq"))), pairs.withColumn("items", F.array(*pair))]
+    while num_found > 1 and len(levels) < (max_size or math.inf):
+        siblings = levels[-1].groupBy(F.slice("items", 1, len(levels) - 1).alias("prefix"))
+        siblings = siblings.agg(F.sort_array(F.collect_set(F.element_at("items", -1))).alias("items"))
+        unions = count_within(siblings, ["prefix"]).join(pairs, pair, "semi")
+        candidates = unions.select(F.concat("prefix", F.array(*pair)).alias("items"))
+        level, num_found = counted(frequent(count_sets(baskets, candidates, by)))
+        levels.append(level)
+    return materialize(stacked(levels[:max_size]).drop(*pair))

@@ -1,4 +1,4 @@
-"""Answer a whole log of rule-browser requests at once.
+"""Answer a whole log of rule-browser requests at once. Equal requests are answered only once.
 
 An untouched filter (null) means 0. A NaN filter passes nothing, as Spark sorts NaN above every number.
 """
@@ -19,6 +19,7 @@ from tillwise.scratch import lookup_table, measured
 BANDS_PER_MEASURE = 8
 
 _MEASURES = ("support", "confidence", "lift")
+_SETTINGS = [f"min_{measure}" for measure in _MEASURES]
 
 
 def count_shown_rules(requests: DataFrame, rules: DataFrame) -> DataFrame:
@@ -32,38 +33,46 @@ def count_shown_rules(requests: DataFrame, rules: DataFrame) -> DataFrame:
     rules, found = measured(
         rules.select(*_MEASURES), total=F.count("*"), **{name: F.percentile_approx(name, shares) for name in _MEASURES}
     )
+    requests = _with_defaults(requests)
+    settings, rules = requests.select(_SETTINGS).distinct(), rules.withColumn("best_lift", F.col("lift"))
     cell = [f"{name}_band" for name in _MEASURES]
-    rules = rules.withColumn("best_lift", F.col("lift"))
-    for name, band in zip(_MEASURES, cell, strict=True):
+    for name, setting, band in zip(_MEASURES, _SETTINGS, cell, strict=True):
         cuts = sorted(set(found[name] or ()))
         own_band = _band(F.col(name), cuts)
-        requests = requests.withColumn(band, _band(_setting(name), cuts))
+        settings = settings.withColumn(band, _band(F.col(setting), cuts))
         rules = rules.withColumn(band, F.explode(F.sequence(F.lit(0), own_band)))
         rules = rules.withColumn(name, F.when(F.col(band) == own_band, F.col(name)).otherwise(math.inf))
     grid = lookup_table(
         rules.groupBy(*cell, *_MEASURES).agg(F.count("*").alias("rules"), F.max("best_lift").alias("best_lift"))
     )
+    answers = lookup_table(
+        settings.join(grid, cell)
+        .where(_passes_filters())
+        .groupBy(_SETTINGS)
+        .agg(F.sum("rules").alias("shown_rules"), F.max("best_lift").alias("best_lift"))
+    )
     return (
-        requests.join(grid, [*(requests[band] == grid[band] for band in cell), _passes_filters()], "left")
-        .groupBy("request_id")
-        .agg(F.coalesce(F.sum("rules"), F.lit(0)).alias("shown_rules"), F.max("best_lift").alias("best_lift"))
-        .withColumn("total_rules", F.lit(found["total"]).cast("long"))
+        requests.join(answers, _SETTINGS, "left")
+        .select("request_id", "shown_rules", "best_lift", F.lit(found["total"]).cast("long").alias("total_rules"))
+        .fillna(0, "shown_rules")
     )
 
 
 def answer_searches(requests: DataFrame, rules: DataFrame, limit: int = PAIRINGS_SHOWN) -> DataFrame:
     """For each request, the best rules that pass its filters and have its product in their antecedent."""
+    requests, search = _with_defaults(requests), ["product_name", *_SETTINGS]
     ranked = lookup_table(rules_by_member(numbered(rules.select(*RULE_COLUMNS), by_lift_and_confidence(), "position")))
-    found = requests.join(ranked, "product_name").where(_passes_filters())
-    return top(found, limit, ["position"], by=["request_id"]).select("request_id", "rank", *RULE_COLUMNS)
+    found = requests.select(search).distinct().join(ranked, "product_name").where(_passes_filters())
+    answers = lookup_table(top(found, limit, ["position"], by=search))
+    return requests.join(answers, search).select("request_id", "rank", *RULE_COLUMNS)
 
 
-def _setting(measure: str) -> Column:
-    return F.coalesce(f"min_{measure}", F.lit(0.0))
+def _with_defaults(requests: DataFrame) -> DataFrame:
+    return requests.withColumns({setting: F.coalesce(setting, F.lit(0.0)) for setting in _SETTINGS})
 
 
 def _passes_filters() -> Column:
-    return reduce(operator.and_, (F.col(measure) >= _setting(measure) for measure in _MEASURES))
+    return reduce(operator.and_, (F.col(measure) >= F.col(f"min_{measure}") for measure in _MEASURES))
 
 
 def _band(value: Column, cuts: list[float]) -> Column:

@@ -7,19 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.errors import SettingError
-from tillwise.operators.baskets import product_counts
-from tillwise.operators.itemsets import fp_growth_itemsets, partitioned_itemsets, with_support
+from tillwise.operators.itemsets import fp_growth_itemsets, levelwise_itemsets, partitioned_itemsets, with_support
 from tillwise.operators.rules import derive_rules
-from tillwise.scratch import counted, materialize
+from tillwise.scratch import counted, measured, spool
 from tillwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
-ALGORITHMS = {"partitioned": partitioned_itemsets, "fp-growth": fp_growth_itemsets}
+ALGORITHMS = {"partitioned": partitioned_itemsets, "levelwise": levelwise_itemsets, "fp-growth": fp_growth_itemsets}
 DEFAULT_ALGORITHM = "partitioned"
 
 
 @dataclass(frozen=True)
 class Patterns:
-    """What mining found. Baskets and itemsets are materialized; rules are two joins away from the itemsets."""
+    """What mining found. Baskets and itemsets are stored; rules are two joins away from the itemsets."""
 
     baskets: DataFrame
     num_baskets: int
@@ -36,26 +35,30 @@ def mine(
     algorithm: str = DEFAULT_ALGORITHM,
     num_baskets: int | None = None,
 ) -> Patterns:
-    """Find all frequent itemsets and rules. Both algorithms are exact and give the same tables.
+    """Find all frequent itemsets and rules. All ``ALGORITHMS`` are exact and give the same tables.
 
     Args:
-        baskets: a unique ``transaction_id`` and non-empty, distinct ``items`` per row.
-        num_baskets: the row count of baskets that are stored already. Without it they are
-            materialized and counted first.
+        baskets: one row per basket, with non-empty, sorted and distinct ``items``.
+        num_baskets: the row count of baskets that are stored already. Without it they are stored and counted first.
     """
     if algorithm not in ALGORITHMS:
         raise SettingError(f"algorithm is {algorithm!r}, but must be one of {', '.join(ALGORITHMS)}")
     if num_baskets is None:
-        baskets, num_baskets = counted(baskets)
+        baskets, num_baskets = counted(baskets, spool)
     started = time.perf_counter()
-    itemsets = materialize(ALGORITHMS[algorithm](baskets, num_baskets, thresholds.min_count(num_baskets)))
+    itemsets = ALGORITHMS[algorithm](baskets, num_baskets, thresholds.min_count(num_baskets))
     fit_seconds = time.perf_counter() - started
     rules = derive_rules(itemsets, thresholds.min_confidence)
     return Patterns(baskets, num_baskets, itemsets, rules, thresholds, algorithm, fit_seconds)
 
 
 def mine_products(baskets: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Only the one-product rows of the itemset table, which need no search."""
-    baskets, num_baskets = counted(baskets.select("items"))
-    counts = product_counts(baskets, thresholds.min_count(num_baskets))
-    return with_support(counts.withColumn("items", F.array("product_name")), F.lit(num_baskets))
+    """Only the one-product rows of the itemset table, which need neither a search nor stored baskets."""
+    counts, totals = measured(
+        baskets.select(F.posexplode_outer("items").alias("position", "product_name"))
+        .groupBy("product_name")
+        .agg(F.count("*").alias("freq"), F.count_if(F.col("position") == 0).alias("comes_first")),
+        baskets=F.coalesce(F.sum("comes_first"), F.lit(0)),
+    )
+    frequent = counts.where(F.col("freq") >= thresholds.min_count(totals["baskets"]))
+    return with_support(frequent.withColumn("items", F.array("product_name")), F.lit(totals["baskets"]))

@@ -4,17 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import comparable
-from tillwise.functions.sets import as_set
 from tillwise.functions.validity import is_valid_line
 from tillwise.operators.containment import SetIndex
-from tillwise.operators.frames import top
+from tillwise.operators.frames import stacked, top
 from tillwise.operators.rules import RULE_KEY, cross_sell_rules
 from tillwise.scratch import lookup_table
 
 
 def index_rules(rules: DataFrame) -> SetIndex:
     """Arrange rules for matching against baskets. Build it once and use it for any number of carts."""
-    return SetIndex(rules.select(*RULE_KEY, "confidence", "lift"), "antecedent")
+    measures = ["confidence", "lift", comparable("lift").alias("compared_lift")]
+    return SetIndex(rules.select(*RULE_KEY, *measures), "antecedent")
 
 
 def holds_consequent() -> Column:
@@ -24,19 +24,21 @@ def holds_consequent() -> Column:
 
 def recommend(carts: DataFrame, rules: SetIndex, limit: int = 3) -> DataFrame:
     """The best products to add to each cart, each with the measures of its strongest fitting rule."""
-    fitting = rules.match(carts.select("cart_id", as_set("products").alias("items"))).where(~holds_consequent())
     # For one consequent, lift is proportional to confidence, so both maxima come from the same rule.
-    products = fitting.groupBy("cart_id", F.col("consequent").alias("product_name")).agg(
-        F.max("confidence").alias("confidence"), F.max("lift").alias("lift")
+    products = (
+        _fitting(carts, rules)
+        .groupBy("cart_id", "product_name")
+        .agg(*(F.max(name).alias(name) for name in ("compared_lift", "confidence", "lift")))
     )
-    best = top(products, limit, [comparable("lift").desc(), F.desc("confidence"), "product_name"], by=["cart_id"])
+    best = top(products, limit, _best_first(), by=["cart_id"])
     return best.select("cart_id", "rank", "product_name", "confidence", "lift")
 
 
 def best_offer(carts: DataFrame, rules: SetIndex) -> DataFrame:
     """Exactly one row per cart: its first recommendation as ``offer``, or nulls if no rule fits."""
-    offers = recommend(carts, rules, limit=1).drop("rank").withColumnRenamed("product_name", "offer")
-    return carts.select("cart_id").join(offers, "cart_id", "left")
+    # Every cart also competes with a row of nulls, which sorts last.
+    best = top(stacked([_fitting(carts, rules), carts.select("cart_id")]), 1, _best_first(), by=["cart_id"])
+    return best.select("cart_id", F.col("product_name").alias("offer"), "confidence", "lift")
 
 
 def campaign_targets(lines: DataFrame, rules: DataFrame) -> DataFrame:
@@ -74,3 +76,13 @@ def revenue_gaps(rules: DataFrame, catalog: DataFrame) -> DataFrame:
         .select(*RULE_KEY, "confidence", "missed_baskets", "base_price")
         .withColumn("revenue_gap", F.col("missed_baskets") * F.col("confidence") * F.col("base_price"))
     )
+
+
+def _fitting(carts: DataFrame, rules: SetIndex) -> DataFrame:
+    """The rules whose antecedent a cart holds without their consequent, which becomes ``product_name``."""
+    matches = rules.match(carts.select("cart_id", F.array_distinct(F.array_compact("products")).alias("items")))
+    return matches.where(~holds_consequent()).withColumnRenamed("consequent", "product_name").drop("items", "antecedent")
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("compared_lift"), F.desc("confidence"), F.col("product_name")]

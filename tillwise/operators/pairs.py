@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TILE_SIZE = 128
+from tillwise.scratch import lookup_table
+
+TILE_SIZE = 384
 
 
 def count_within(sets: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
@@ -24,7 +26,41 @@ def count_within(sets: DataFrame, by: Sequence[str] = (), weight: str | None = N
 
 def count_between(lists: DataFrame, weight: str | None = None) -> DataFrame:
     """``product_a`` from ``left``, ``product_b`` from ``right``, and ``freq``: such rows, or their total ``weight``."""
-    return _count(_combinations(_tiles(lists)), (), weight)
+    return _count(tiled_combinations(lists), (), weight)
+
+
+def count_repeated(sets: DataFrame, min_freq: int, longest: int) -> DataFrame:
+    """The rows of ``count_within`` that reach ``min_freq``, for stored sets of up to ``longest`` items.
+
+    Such a pair is in some set that is not among the ``min_freq - 1`` longest. So if those are very long,
+    as when a till puts all its sales on one receipt, their pairs are never formed: they are only looked
+    up for the pairs of the other sets.
+    """
+    if min_freq == 1 or longest <= TILE_SIZE:
+        return count_within(sets).where(F.col("freq") >= min_freq)
+    size = F.size("items")
+    largest = [row[0] for row in sets.select(size.alias("size")).orderBy(F.desc("size")).take(min_freq)]
+    is_outsized = size > (max(largest[-1], TILE_SIZE) if len(largest) == min_freq else 0)
+    holders = lookup_table(
+        sets.where(is_outsized)
+        .withColumn("holder", F.monotonically_increasing_id())
+        .select("holder", F.explode("items").alias("product"))
+        .groupBy("product")
+        .agg(F.collect_list("holder"))
+    )
+    also_shared = F.coalesce(F.array_size(F.array_intersect("holders_a", "holders_b")), F.lit(0))
+    return (
+        count_within(sets.where(~is_outsized))
+        .join(holders.toDF("product_a", "holders_a"), "product_a", "left")
+        .join(holders.toDF("product_b", "holders_b"), "product_b", "left")
+        .select("product_a", "product_b", (F.col("freq") + also_shared).alias("freq"))
+        .where(F.col("freq") >= min_freq)
+    )
+
+
+def tiled_combinations(lists: DataFrame) -> DataFrame:
+    """Each row with every ``product_a`` of ``left`` and ``product_b`` of ``right``, for an aggregate to consume."""
+    return _combinations(_tiles(lists))
 
 
 def _tiles(lists: DataFrame) -> DataFrame:

@@ -3,46 +3,47 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillwise.operators.baskets import basket_items, frequent_products, restricted_to
+from tillwise.errors import SettingError
+from tillwise.operators.baskets import frequent_products, restricted_to
+from tillwise.operators.frames import top
 from tillwise.operators.pairs import count_within
-from tillwise.scratch import counted, materialize
+from tillwise.scratch import counted, spool
 from tillwise.sources.tables import inline_table
 from tillwise.thresholds import Thresholds
 
-SHORTLIST_LENGTH = 200
-
-# The affinities of this many products fill a matrix of 32 MB.
-MAX_SHELF_PRODUCTS = 2000
+# The affinities of this many products fill a matrix of 72 MB.
+MAX_SHELF_PRODUCTS = 3000
 
 
 def pick_anchors(baskets: DataFrame, limit: int = 20) -> DataFrame:
-    """Pick, one at a time, the product found in the most baskets that no earlier pick is in.
+    """Pick, one after another, the product found in the most baskets that no earlier pick is in.
 
-    The baskets are not scanned for every pick. They are condensed to the distinct combinations of a
-    shortlist of leading products, and picks come from that small table for as long as they beat the
-    best product outside the shortlist. Only then is a new shortlist drawn.
+    The baskets are not scanned for every pick. A scan tries out a guess of the whole order and finds each
+    step's best product, supposing that the steps before it were right. That settles all steps up to the
+    first wrong one, and gives a better guess for the rest.
     """
-    baskets, num_baskets = counted(baskets.select("items", F.lit(1).alias("baskets")))
-    picks: list[Row] = []
-    while len(picks) < limit and (leaders := _leaders(baskets, picks, SHORTLIST_LENGTH + 1)):
-        shortlist, outsiders = leaders[:SHORTLIST_LENGTH], leaders[SHORTLIST_LENGTH:]
-        picks.append(shortlist[0])
-        condensed = restricted_to(_unreached(baskets, picks), [row.product_name for row in shortlist])
-        condensed = materialize(condensed.groupBy("items").agg(F.sum("baskets").alias("baskets")))
-        while len(picks) < limit and (best := _leaders(condensed, picks, 1)):
-            if outsiders and best[0].new_baskets <= outsiders[0].new_baskets:
+    if limit < 1:
+        raise SettingError(f"limit is {limit}, but must be at least 1")
+    baskets, num_baskets = counted(baskets.select("items"), spool)
+    picks, guess, reached = [], [], 0
+    while len(picks) < limit and reached < num_baskets:
+        leaders = _leaders_per_step(baskets, guess, len(picks), limit)
+        for step in range(len(picks), min(limit, len(guess) + 1)):
+            name, new_baskets = leaders[step][0].product_name, leaders[step][0].new_baskets
+            reached += new_baskets
+            picks.append((step + 1, name, new_baskets, reached, reached / num_baskets))
+            if reached == num_baskets or guess[step : step + 1] != [name]:
                 break
-            picks += best
+        guess = [pick[1] for pick in picks]
+        for step in range(len(picks), limit - 1):
+            options = leaders[min(step, max(leaders))]
+            guess += [row.product_name for row in options if row.product_name not in guess][:1]
 
-    numbered = [(number, *pick) for number, pick in enumerate(picks, start=1)]
-    return (
-        inline_table(baskets.sparkSession, "pick_number bigint, product_name string, new_baskets bigint", numbered)
-        .withColumn("reached_baskets", F.sum("new_baskets").over(Window.orderBy("pick_number")))
-        .withColumn("reached_share", F.col("reached_baskets") / num_baskets)
-    )
+    schema = "pick_number bigint, product_name string, new_baskets bigint, reached_baskets bigint, reached_share double"
+    return inline_table(baskets.sparkSession, schema, picks)
 
 
 def arrange_shelves(baskets: DataFrame, zones: int = 12, min_support: float = 0.01) -> DataFrame:
@@ -55,10 +56,11 @@ def arrange_shelves(baskets: DataFrame, zones: int = 12, min_support: float = 0.
     Raises:
         SettingError: if ``min_support`` admits more than ``MAX_SHELF_PRODUCTS`` products.
     """
-    baskets, num_baskets = counted(baskets.select("items"))
-    products = frequent_products(baskets, Thresholds(min_support).min_count(num_baskets), MAX_SHELF_PRODUCTS)
+    thresholds = Thresholds(min_support)
+    baskets, num_baskets = counted(baskets.select("items"), spool)
+    products = frequent_products(baskets, thresholds.min_count(num_baskets), MAX_SHELF_PRODUCTS)
     names = [row.product_name for row in products]
-    pairs = count_within(materialize(restricted_to(baskets, names))).toArrow()
+    pairs = count_within(spool(restricted_to(baskets, names))).toArrow()
     first, second = (
         pc.index_in(pairs[side], pa.array(names, pa.string())).to_numpy() for side in ("product_a", "product_b")
     )
@@ -66,33 +68,45 @@ def arrange_shelves(baskets: DataFrame, zones: int = 12, min_support: float = 0.
     affinity[first, second] = affinity[second, first] = pairs["freq"].to_numpy()
 
     zone = _exchange_until_stable(affinity, zones)
-    zone_affinity = (affinity * (zone[:, None] == zone)).sum(axis=1)
-    rows = [(*product, int(zone[i]) + 1, int(zone_affinity[i])) for i, product in enumerate(products)]
+    rows = [
+        (*product, int(zone[i]) + 1, int(affinity[i, zone == zone[i]].sum())) for i, product in enumerate(products)
+    ]
     return inline_table(baskets.sparkSession, "product_name string, freq bigint, zone bigint, zone_affinity bigint", rows)
 
 
-def _unreached(baskets: DataFrame, picks: list[Row]) -> DataFrame:
-    picked = F.lit([pick.product_name for pick in picks]).cast("array<string>")
-    return baskets.where(~F.arrays_overlap("items", picked))
-
-
-def _leaders(baskets: DataFrame, picks: list[Row], limit: int) -> list[Row]:
-    gains = basket_items(_unreached(baskets, picks)).groupBy("product_name").agg(F.sum("baskets").alias("new_baskets"))
-    return gains.orderBy(F.desc("new_baskets"), "product_name").take(limit)
+def _leaders_per_step(baskets: DataFrame, guess: list[str], settled: int, limit: int) -> dict[int, list[Row]]:
+    """For each open step, the products in the most baskets that the guesses before it miss, best first."""
+    held = (F.when(F.array_contains("items", name), step) for step, name in enumerate(guess))
+    still_open = (F.count_if(F.col("reached_at") >= step) for step in range(settled, len(guess) + 1))
+    gains = (
+        baskets.withColumn("reached_at", F.coalesce(*held, F.lit(len(guess))))
+        .where(F.col("reached_at") >= settled)
+        .select("reached_at", F.explode("items").alias("product_name"))
+        .groupBy("product_name")
+        .agg(F.array(*still_open).alias("gains"))
+        .select("product_name", F.posexplode("gains").alias("steps_ahead", "new_baskets"))
+    )
+    leaders = {}
+    best = top(gains, limit, [F.desc("new_baskets"), "product_name"], by=["steps_ahead"])
+    for row in sorted(best.collect(), key=lambda row: row["rank"]):
+        leaders.setdefault(settled + row.steps_ahead, []).append(row)
+    return leaders
 
 
 def _exchange_until_stable(affinity: np.ndarray, zones: int) -> np.ndarray:
-    """Deal the products out to the zones, then make the best exchange of two until none helps."""
+    """Deal the products out to the zones, then give each in turn its best exchange, until none helps."""
     products = np.arange(len(affinity))
     zone = products % zones
     pull = affinity @ (zone[:, None] == np.arange(zones))
-    while len(products):
-        moving = pull[:, zone] - pull[products, zone][:, None]
-        gain = moving + moving.T - 2 * affinity
-        a, b = np.unravel_index(gain.argmax(), gain.shape)
-        if gain[a, b] <= 0:
-            break
-        pull[:, zone[a]] += affinity[b] - affinity[a]
-        pull[:, zone[b]] += affinity[a] - affinity[b]
-        zone[[a, b]] = zone[[b, a]]
+    improved = True
+    while improved:
+        improved = False
+        for a in products:
+            gain = pull[a, zone] - pull[a, zone[a]] + pull[:, zone[a]] - pull[products, zone] - 2 * affinity[a]
+            b = gain.argmax()
+            if gain[b] > 0:
+                pull[:, zone[a]] += affinity[b] - affinity[a]
+                pull[:, zone[b]] += affinity[a] - affinity[b]
+                zone[[a, b]] = zone[[b, a]]
+                improved = True
     return zone

@@ -100,7 +100,7 @@ def sweep_thresholds(baskets: DataFrame, supports: Sequence[float], confidences:
     settings = list(product(sorted(supports), sorted(confidences)))
     accepted = {number: setting for number, setting in enumerate(settings, start=1) if _in_range(*setting)}
     lowest = (min((setting[side] for setting in accepted.values()), default=1.0) for side in (0, 1))
-    patterns = mine(baskets, Thresholds(*lowest))
+    patterns = mine(baskets.select("items"), Thresholds(*lowest))
 
     def tallies(conditions: dict[int, Column]) -> Column:
         counts = {number: F.count_if(condition) for number, condition in conditions.items()}

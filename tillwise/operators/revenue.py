@@ -1,21 +1,31 @@
 """Product sets that bring a given share of all revenue, even if they are too rare to be frequent.
 
-Revenue can rise as a set grows, so it cannot prune a search the way support does. A *ceiling* can: what a
-set earns in its baskets, plus all that the products which may still join it earn there. Sets are grown one
-product per pass, and those whose ceiling or count is too low end, as in the local-utility pruning of
-Zida et al. (EFIM, 2015). Each pass works on what the previous one left of the baskets.
+Revenue can rise as a set grows, so it cannot prune a search the way support does. Two upper bounds can, the
+local and sub-tree utilities of Zida et al. (EFIM, 2015). Products have a fixed order and sets grow by later
+ones. Summed over the baskets that hold a set:
+
+* its ``outlook`` is what it earns plus what all later products earn. If that is too low, it is not grown.
+* its ``ceiling`` is the outlook of the set without its last product. If that is too low, this product is
+  dropped from everything that grows from the shorter set.
+
+Each pass adds one product and works on what the pass before left of the baskets: *branches*, each with the
+``prefix`` that a basket holds and the ``options`` that may still join it there.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.errors import SettingError
 from tillwise.functions.sets import set_size
 from tillwise.operators.baskets import basket_value
 from tillwise.operators.frames import numbered, stacked
-from tillwise.scratch import counted, lookup_table, measured
+from tillwise.operators.pairs import tiled_combinations
+from tillwise.scratch import join_side, lookup_table, measured, size_in_bytes, spool
+
+# Bounds and revenues are summed in different orders; rounding must not prune a set that qualifies.
+_BOUND_SLACK = 1 - 1e-9
 
-# Ceilings and revenues are summed in different orders; rounding must not prune a set that qualifies.
-_CEILING_SLACK = 1 - 1e-9
+_SET_KEY = ["prefix", "taken", "product"]
 
 
 def high_revenue_sets(baskets: DataFrame, min_share: float = 0.002, min_freq: int = 5) -> DataFrame:
@@ -24,50 +34,45 @@ def high_revenue_sets(baskets: DataFrame, min_share: float = 0.002, min_freq: in
     Returns:
         ``items``, ``num_items``, ``freq``, ``revenue`` and ``revenue_share``.
     """
+    if not 0 < min_share <= 1:
+        raise SettingError(f"min_share is {min_share}, but must be above 0 and at most 1")
+    baskets = baskets.select(F.monotonically_increasing_id(), "items", "values", basket_value())
     baskets, totals = measured(
-        baskets.select("transaction_id", "items", "values", basket_value().alias("ceiling")),
-        revenue=F.coalesce(F.sum("ceiling"), F.lit(0.0)),
+        baskets.toDF("basket", "items", "values", "ceiling"), spool, revenue=F.coalesce(F.sum("ceiling"), F.lit(0.0))
     )
     min_revenue = min_share * totals["revenue"]
-    is_promising = (F.col("freq") >= min_freq) & (F.col("ceiling") >= min_revenue * _CEILING_SLACK)
+    min_bound = min_revenue * _BOUND_SLACK
+    is_promising = (F.col("freq") >= min_freq) & (F.col("ceiling") >= min_bound)
     tally = [F.count("*").alias("freq"), F.sum("ceiling").alias("ceiling")]
 
-    sold = baskets.select("transaction_id", "ceiling", F.inline(F.arrays_zip("items", "values")).alias("name", "value"))
+    sold = baskets.select("basket", "ceiling", F.inline(F.arrays_zip("items", "values")).alias("name", "value"))
     # Products with low ceilings come first, so that best sellers have few products left to join them.
     products = numbered(sold.groupBy("name").agg(*tally).where(is_promising), ["ceiling", "name"], "product")
     products = lookup_table(products.select("name", "product"))
-    occurrences, remaining = counted(
-        _take_next_product(
-            sold.join(products, "name")
-            .groupBy("transaction_id")
-            .agg(F.sort_array(F.collect_list(F.struct("product", "value"))).alias("rest"))
-            .select(F.array().cast("array<long>").alias("prefix"), F.lit(0.0).alias("earned"), "rest")
-        )
+    entries = sold.join(products, "name").withColumns(
+        {"prefix": F.array().cast("array<long>"), "earned": F.col("value"), "grows": F.lit(True)}
     )
 
-    levels = []
-    while remaining or not levels:
-        extensions = lookup_table(
-            occurrences.withColumn("ceiling", F.aggregate("rest", "earned", lambda total, x: total + x.value))
-            .select("prefix", "earned", "ceiling", F.inline("rest"))
-            .groupBy("prefix", "product")
-            .agg(*tally, F.sum(F.col("earned") + F.col("value")).alias("revenue"))
+    levels, growing = [], True
+    while growing:
+        occurrences = _grown_by_two(spool(_branches(entries)))
+        level = (
+            occurrences.groupBy(_SET_KEY)
+            .agg(*tally, F.sum("earned").alias("revenue"), (F.sum("outlook") >= min_bound).alias("grows"))
             .where(is_promising)
-            .groupBy("prefix")
-            .agg(F.collect_list(F.struct("product", "freq", "revenue")).alias("extensions"))
-        )
-        levels.append(extensions)
-        allowed = extensions.select("prefix", F.col("extensions.product").alias("allowed"))
-        pruned = F.filter("rest", lambda x: F.array_contains("allowed", x.product))
-        occurrences, remaining = counted(
-            _take_next_product(occurrences.join(allowed, "prefix").select("prefix", "earned", pruned.alias("rest")))
+            .transform(_with_use)
+            .where(F.col("is_needed") | (F.col("revenue") >= min_revenue))
         )
+        level, found = measured(level, size=size_in_bytes(level), needed=F.count_if("is_needed"))
+        needed = join_side(level.where("is_needed").select(*_SET_KEY, "grows"), found["size"])
+        entries = occurrences.join(needed, _SET_KEY).withColumn("prefix", F.array_append("prefix", F.col("taken")))
+        levels.append(level)
+        growing = found["needed"] > 0
 
     return (
         stacked(levels)
-        .select("prefix", F.inline("extensions"))
         .where(F.col("revenue") >= min_revenue)
-        .withColumn("members", F.array_append("prefix", F.col("product")))
+        .withColumn("members", F.concat("prefix", F.array("taken", "product")))
         .withColumn("product", F.explode("members"))
         .join(products, "product")
         .groupBy("members", "freq", "revenue")
@@ -77,14 +82,39 @@ def high_revenue_sets(baskets: DataFrame, min_share: float = 0.002, min_freq: in
     )
 
 
-def _take_next_product(occurrences: DataFrame) -> DataFrame:
-    """Move each product of ``rest`` in turn into ``prefix``, as long as another one could follow it."""
+def _branches(entries: DataFrame) -> DataFrame:
+    """Gather the products that may join a prefix in a basket, each with the value of those after it."""
+    later = Window.partitionBy("basket", "prefix").orderBy(F.desc("product")).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        occurrences.select("*", F.posexplode("rest").alias("position", "taken"))
-        .where(F.col("position") + 1 < F.size("rest"))
+        entries.withColumn("onwards", F.coalesce(F.sum("value").over(later), F.lit(0.0)))
+        .groupBy("basket", "prefix")
+        .agg(F.collect_list(F.struct("product", "value", "earned", "onwards", "grows")).alias("options"))
+        .where(F.size("options") > 1)
+    )
+
+
+def _grown_by_two(branches: DataFrame) -> DataFrame:
+    """One row per basket and set of a ``prefix``, an option that is ``taken``, and a later ``product``."""
+    taken, added = F.col("product_a"), F.col("product_b")
+    return (
+        tiled_combinations(branches.withColumn("left", F.col("options")).withColumnRenamed("options", "right"))
+        .where(taken.grows & (taken.product < added.product))
         .select(
-            F.array_append("prefix", F.col("taken.product")).alias("prefix"),
-            (F.col("earned") + F.col("taken.value")).alias("earned"),
-            F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"),
+            "basket",
+            "prefix",
+            taken.product.alias("taken"),
+            added.product.alias("product"),
+            added.value.alias("value"),
+            (taken.earned + added.value).alias("earned"),
+            (taken.earned + added.value + added.onwards).alias("outlook"),
+            (taken.earned + taken.onwards).alias("ceiling"),
         )
     )
+
+
+def _with_use(level: DataFrame) -> DataFrame:
+    """Mark the sets that the next pass needs: it joins one that grows with a later one of the same start."""
+    siblings = Window.partitionBy("prefix", "taken")
+    first_growing = F.min(F.when(F.col("grows"), F.col("product"))).over(siblings)
+    is_needed = (F.col("product") >= first_growing) & (first_growing < F.max("product").over(siblings))
+    return level.withColumn("is_needed", F.coalesce(is_needed, F.lit(False)))

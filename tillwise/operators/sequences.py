@@ -1,71 +1,81 @@
 """What customers buy one after another. No step gathers a customer's lines or baskets in one task."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.errors import SettingError
 from tillwise.functions import utc
 from tillwise.functions.measures import rule_measures
 from tillwise.functions.sets import set_size
 from tillwise.functions.validity import is_valid_line
+from tillwise.kernels.sequences import Histories
 from tillwise.operators.baskets import baskets_with, product_counts
+from tillwise.operators.codes import encode
 from tillwise.operators.frames import numbered, stacked
 from tillwise.operators.pairs import count_between
-from tillwise.scratch import counted, lookup_table, materialize
+from tillwise.scratch import counted, join_side, lookup_table, measured, size_in_bytes, spool
 from tillwise.thresholds import Thresholds
 
+# The largest matrix that a task fills, be it of customers or of sequences by products.
+MAX_CELLS = 8_000_000
+
 
 def frequent_sequences(lines: DataFrame, min_support: float = 0.05, max_steps: int = 3) -> DataFrame:
     """Sequences of two to ``max_steps`` products that a share of the customers bought on increasing UTC days.
 
-    Frequent sequences are grown step by step from their earliest match, as in PrefixSpan. A customer's
-    history holds only frequent products and their distinct days, so that even a walk-in account's is
-    bounded by the threshold and the calendar.
+    Frequent sequences are grown from their earliest match, as in PrefixSpan, by one step in each pass. A
+    customer's history holds only frequent products and their distinct days, so that even a walk-in
+    account's is bounded by the threshold and the calendar.
 
     Returns:
         ``steps`` (the names in order), ``num_steps``, ``customers`` and ``support``.
     """
     thresholds = Thresholds(min_support)
-    bought = materialize(
+    if max_steps < 2:
+        raise SettingError(f"max_steps is {max_steps}, but must be at least 2")
+    bought = spool(
         lines.where(is_valid_line())
         .dropna(subset=["customer_id", "timestamp"])
         .groupBy("customer_id", "product_name")
-        .agg(F.collect_set(utc.day("timestamp")).alias("days"))
+        .agg(F.collect_set(F.unix_date(utc.day("timestamp"))).alias("days"))
     )
     num_customers = bought.select("customer_id").distinct().count()
     is_frequent = F.col("customers") >= thresholds.min_count(num_customers)
-    supporters = F.count("*").alias("customers")
 
-    products = bought.groupBy("product_name").agg(supporters).where(is_frequent)
-    products = lookup_table(products.select("product_name", F.monotonically_increasing_id().alias("product")))
-    matches = materialize(
-        bought.join(products, "product_name")
+    products = bought.groupBy("product_name").agg(F.count("*").alias("customers")).where(is_frequent)
+    products = numbered(products.select("product_name"), ["product_name"], "product", start=0)
+    products, found = measured(products, count=F.count("*"), size=size_in_bytes(products))
+    histories = spool(
+        bought.join(join_side(products, found["size"]), "product_name")
         .groupBy("customer_id")
-        .agg(F.collect_list(F.struct("product", "days", F.array_max("days").alias("last_day"))).alias("history"))
+        .agg(F.collect_list(F.struct("product", "days")).alias("history"))
         .select("history")
     )
-    matches = matches.select("history", F.inline("history")).select(
-        "history", F.col("product").alias("prefix"), F.array_min("days").alias("matched_on")
-    )
-    known = products.select(F.col("product").alias("prefix"), F.array("product_name").alias("steps"))
-
-    levels = []
-    for _ in range(1, max_steps):
-        continued = matches.select("*", F.inline("history")).where(F.col("last_day") > F.col("matched_on"))
-        frequent = continued.groupBy("prefix", "product").agg(supporters).where(is_frequent)
-        frequent = lookup_table(
-            frequent.join(known, "prefix")
-            .join(products, "product")
-            .withColumn("steps", F.array_append("steps", F.col("product_name")))
-            .withColumn("sequence", F.monotonically_increasing_id())
-        )
-        levels.append(frequent.select("steps", set_size("steps").alias("num_steps"), "customers"))
-        known = frequent.select(F.col("sequence").alias("prefix"), "steps")
-        matches = continued.join(frequent, ["prefix", "product"]).select(
-            "history",
-            F.col("sequence").alias("prefix"),
-            F.array_min(F.filter("days", lambda day: day > F.col("matched_on"))).alias("matched_on"),
+
+    known = products.select(F.col("product").alias("sequence"), F.array("product"), F.array("product_name"))
+    levels, num_known = [known.toDF("sequence", "numbers", "steps")], found["count"]
+    while len(levels) < max_steps:
+        level, num_known = counted(
+            _continuations(histories, levels[-1], num_known, found["count"])
+            .where(is_frequent)
+            .join(levels[-1].drop("customers"), "sequence")
+            .join(join_side(products, found["size"]), "product")
+            .select(
+                F.monotonically_increasing_id().alias("sequence"),
+                F.array_append("numbers", F.col("product")).alias("numbers"),
+                F.array_append("steps", F.col("product_name")).alias("steps"),
+                "customers",
+            )
         )
-    return stacked(levels).withColumn("support", F.col("customers") / num_customers)
+        levels.append(level)
+    return stacked(levels[1:]).select(
+        "steps", set_size("steps").alias("num_steps"), "customers", (F.col("customers") / num_customers).alias("support")
+    )
 
 
 def basket_transitions(lines: DataFrame, min_transitions: int = 5) -> DataFrame:
@@ -74,21 +84,58 @@ def basket_transitions(lines: DataFrame, min_transitions: int = 5) -> DataFrame:
     Neighbouring baskets are found by their positions in one range-partitioned sort. Unlike a window per
     customer, that spreads a walk-in account's baskets over as many tasks as they need.
     """
-    baskets = baskets_with(lines, customer_id=F.min("customer_id"), sold_at=F.min("timestamp")).dropna()
-    ordered = numbered(baskets, ["customer_id", "sold_at", "transaction_id"], "position")
+    coded = encode(baskets_with(lines, customer_id=F.min("customer_id"), sold_at=F.min("timestamp")).dropna())
+    ordered = numbered(coded.baskets, ["customer_id", "sold_at", "transaction_id"], "position", store=spool)
     earlier = ordered.select("customer_id", (F.col("position") + 1).alias("position"), F.col("items").alias("left"))
     later = ordered.select("customer_id", "position", F.col("items").alias("right"))
-    steps, num_steps = counted(earlier.join(later, ["customer_id", "position"]).select("left", "right"))
+    steps, num_steps = counted(earlier.join(later.hint("merge"), ["position", "customer_id"]).select("left", "right"), spool)
 
     pairs = count_between(steps).where(F.col("freq") >= min_transitions)
     for side, suffix in (("left", "a"), ("right", "b")):
         counts = product_counts(steps.select(F.col(side).alias("items")), min_transitions)
-        pairs = pairs.join(lookup_table(counts.toDF(f"product_{suffix}", f"freq_{suffix}")), f"product_{suffix}")
-    measures = rule_measures("freq", "freq_a", "freq_b", F.lit(num_steps))
-    return pairs.select(
+        pairs = pairs.join(lookup_table(counts.toDF(f"product_{suffix}", f"steps_{suffix}")), f"product_{suffix}")
+    measures = rule_measures("freq", "steps_a", "steps_b", F.lit(num_steps))
+    return coded.decode(pairs).select(
         F.col("product_a").alias("from_product"),
         F.col("product_b").alias("to_product"),
         F.col("freq").alias("transitions"),
         measures["confidence"].alias("confidence"),
         measures["lift"].alias("lift"),
     )
+
+
+def _continuations(histories: DataFrame, known: DataFrame, num_known: int, num_products: int) -> DataFrame:
+    """``sequence``, ``product`` and the ``customers`` who bought the product after that known sequence.
+
+    The sequences go to the tasks in blocks of about ``MAX_CELLS`` counters, each in a scan of its own.
+    """
+    num_blocks = max(1, math.ceil(num_known * num_products / MAX_CELLS))
+    block_of = F.pmod(F.xxhash64("sequence"), F.lit(num_blocks))
+    blocks = (known.where(block_of == block).select("sequence", "numbers").toArrow() for block in range(num_blocks))
+    return (
+        stacked(_count_block(histories, block, num_products) for block in blocks)
+        # Counts cross the network as one array per sequence and task.
+        .repartition("sequence")
+        .select("sequence", F.posexplode("customers").alias("product", "customers"))
+        .groupBy("sequence", "product")
+        .agg(F.sum("customers").alias("customers"))
+        .withColumn("product", F.col("product").cast("long"))
+    )
+
+
+def _count_block(histories: DataFrame, block: pa.Table, num_products: int) -> DataFrame:
+    shipped = histories.sparkSession.sparkContext.broadcast(block.to_pydict())
+    customers_per_step = max(1, MAX_CELLS // max(1, num_products))
+
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shipped.value
+        totals = np.zeros((len(known["sequence"]), num_products), np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), customers_per_step):
+                customers = Histories(batch["history"].slice(start, customers_per_step), num_products)
+                for total, steps in zip(totals, known["numbers"], strict=True):
+                    total += customers.continuations(steps)
+        columns = [pa.array(known["sequence"], pa.int64()), pa.array(list(totals), pa.list_(pa.int64()))]
+        yield pa.record_batch(columns, ["sequence", "customers"])
+
+    return histories.mapInArrow(count_partition, "sequence bigint, customers array<bigint>")

@@ -1,8 +1,10 @@
 """The most frequent itemsets of each size, found without a support threshold.
 
-Sets grow in name order, so a set never ranks above its own prefix: it is in no more baskets, and its
-printed text sorts later. Only the best prefixes are therefore extended. The answer is proven whole when
-its last set outranks every prefix that was left out; until then the search is repeated with more.
+Mining at a few falling supports usually fills all lists. Where the last places go to sets that are rarer than
+that, very many may tie for them, and a search by prefixes takes over. It grows sets in name order, so a set
+never ranks above its own prefix: it is in no more baskets, and its printed text sorts later. Only the best
+prefixes are therefore extended. The answer is proven whole when its last set outranks every prefix that was
+left out; until then the search is repeated with more.
 """
 
 from collections.abc import Sequence
@@ -13,15 +15,27 @@ from pyspark.sql import functions as F
 from tillwise.functions.measures import by_freq
 from tillwise.functions.sets import printed
 from tillwise.operators.frames import stacked, top
-from tillwise.operators.itemsets import with_support
-from tillwise.scratch import counted, lookup_table
+from tillwise.operators.itemsets import chunked_itemsets, with_support
+from tillwise.scratch import counted, lookup_table, spool
+from tillwise.thresholds import Thresholds
+
+TRIED_THRESHOLDS = (Thresholds(0.004, min_freq=5), Thresholds(0.001, min_freq=5))
 
 WIDENING = 4
 
 
 def most_frequent_per_size(baskets: DataFrame, sizes: Sequence[int] = (2, 3, 4), limit: int = 100) -> DataFrame:
     """An itemset table of the first ``limit`` sets of each size, with ``rank`` within the size."""
-    baskets, num_baskets = counted(baskets.select("items"))
+    baskets, num_baskets = counted(baskets.select("items"), spool)
+    for min_count in sorted({tried.min_count(num_baskets) for tried in TRIED_THRESHOLDS}, reverse=True):
+        itemsets = chunked_itemsets(baskets, num_baskets, min_count, max(sizes))
+        if itemsets is None:
+            break
+        leaders = top(itemsets.where(F.col("num_items").isin(list(sizes))), limit, by_freq(), by=["num_items"])
+        leaders, num_leaders = counted(leaders.select("rank", *itemsets.columns))
+        if num_leaders == limit * len(set(sizes)):
+            return leaders
+
     # A basket that is too short for any wanted set would only inflate the counts of prefixes.
     baskets = baskets.where(F.size("items") >= min(sizes))
     width = limit * WIDENING

@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import utc
-from tillwise.functions.measures import comparable, rule_measures
+from tillwise.functions.measures import rule_measures
 from tillwise.functions.sets import set_size
 from tillwise.operators.containment import count_sets
 from tillwise.operators.frames import side_by_side, stacked
 from tillwise.operators.mining import mine
 from tillwise.operators.offers import holds_consequent, index_rules
 from tillwise.operators.rules import RULE_KEY
-from tillwise.scratch import materialize, measured
+from tillwise.scratch import materialize, measured, spool
 from tillwise.thresholds import Thresholds
 
 
@@ -31,7 +31,7 @@ class TimeSplit:
 def split_by_date(baskets: DataFrame, first_later_day: dt.date) -> TimeSplit:
     """Split dated baskets at a UTC midnight. Undated baskets are on neither side."""
     is_earlier = F.col("sold_at") < utc.midnight(first_later_day)
-    baskets, totals = measured(baskets, earlier=F.count_if(is_earlier))
+    baskets, totals = measured(baskets, spool, earlier=F.count_if(is_earlier))
     return TimeSplit(baskets.where(is_earlier), totals["earlier"], baskets.where(~is_earlier))
 
 
@@ -101,10 +101,10 @@ def hit_rates(baskets: DataFrame, rules: DataFrame, cutoffs: Sequence[int] = (1,
     the matched rules that have it as consequent, and is outranked by better open rules that do not need it.
     """
     baskets = baskets.where(F.size("items") > 1)
-    matches = materialize(
+    matches = spool(
         index_rules(rules)
         .match(baskets)
-        .select("transaction_id", *RULE_KEY, comparable("lift").alias("lift"), holds_consequent().alias("bought"))
+        .select("transaction_id", *RULE_KEY, F.col("compared_lift").alias("lift"), holds_consequent().alias("bought"))
     )
     hidden = (
         matches.where("bought")

@@ -35,7 +35,7 @@ def baskets_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patterns_in(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Patterns:
     """Mine a data folder's purchase lines."""
-    return mine(baskets_in(spark, data_dir), thresholds)
+    return mine(baskets_in(spark, data_dir).select("items"), thresholds)
 
 
 def saved_rules(spark: SparkSession, data_dir: str, results_dir: str) -> DataFrame:

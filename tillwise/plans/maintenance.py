@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.jobs.maintenance import CleanLineTable, ItemsetStore, PublishedRules
+from tillwise.jobs.itemset_store import ItemsetStore
+from tillwise.jobs.maintenance import CleanLineTable, PublishedRules
 from tillwise.operators.baskets import build_baskets
 from tillwise.operators.cleaning import LINE_KEY
 from tillwise.operators.mining import mine

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.functions import utc
 from tillwise.operators.baskets import cart_baskets, dated_baskets, valued_baskets
 from tillwise.operators.categories import category_baskets
+from tillwise.operators.frames import spread
 from tillwise.operators.itemsets import itemsets_per_group
 from tillwise.operators.mining import mine
 from tillwise.operators.quality import closed_itemsets, improving_rules, sweep_thresholds
@@ -12,7 +13,6 @@ from tillwise.operators.revenue import high_revenue_sets
 from tillwise.operators.rules import RULE_COLUMNS, derive_rules
 from tillwise.operators.top_itemsets import most_frequent_per_size
 from tillwise.plans.inputs import ITEMSET_COLUMNS, baskets_in, catalog_in, lines_in, patterns_in, shown
-from tillwise.scratch import materialize
 from tillwise.sources.tables import read_table
 from tillwise.thresholds import DEFAULT_THRESHOLDS, LONG_TAIL_THRESHOLDS, SLICE_THRESHOLDS, Thresholds
 
@@ -43,7 +43,7 @@ def long_tail_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_itemsets(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Find the frequent product sets of the checkout carts, whose lists may be null, empty or repetitive."""
-    baskets = cart_baskets(read_table(spark, data_dir, "checkout_carts"))
+    baskets = cart_baskets(spread(read_table(spark, data_dir, "checkout_carts")))
     return shown(mine(baskets, thresholds).itemsets, *ITEMSET_COLUMNS)
 
 
@@ -56,7 +56,7 @@ def category_basket_rules(spark: SparkSession, data_dir: str, thresholds: Thresh
 def monthly_rules(spark: SparkSession, data_dir: str, thresholds: Thresholds = SLICE_THRESHOLDS) -> DataFrame:
     """Find the rules of each calendar month, among them the seasonal ones that a whole year averages away."""
     baskets = dated_baskets(lines_in(spark, data_dir)).withColumn("month_start", utc.month_start("sold_at"))
-    itemsets = materialize(itemsets_per_group(baskets, "month_start", thresholds))
+    itemsets = itemsets_per_group(baskets, "month_start", thresholds)
     return shown(derive_rules(itemsets, thresholds.min_confidence, by=["month_start"]), "month_start", *RULE_COLUMNS)
 
 

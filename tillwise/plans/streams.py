@@ -8,16 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.plans.inputs import saved_rules, shown
 from tillwise.scratch import work_folder
 from tillwise.sources.results import RULES, ResultsFolder
-from tillwise.sources.tables import read_table
+from tillwise.sources.tables import SCHEMAS, table_path
 from tillwise.streaming.carts import HeavyPairs, OfferService
 from tillwise.streaming.deliveries import ExportLoader
 from tillwise.streaming.job import StreamJob, replay
-from tillwise.streaming.lines import BasketKeeper, LineCleaner, QualityMonitor, SlidingSupport
-from tillwise.streaming.patterns import PairCounter, RuleMonitor
+from tillwise.streaming.lines import BasketKeeper, LineCleaner, QualityMonitor
+from tillwise.streaming.patterns import PairCounter, RuleMonitor, SlidingSupport
 from tillwise.streaming.trips import TripBuilder
 
-_ARRIVAL_ORDER = {"line_feed": "delivery_id", "checkout_carts": "cart_id", "export_files": "file_id"}
-
 
 def stream_clean_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate and de-duplicate till lines as they arrive, and quarantine the invalid ones."""
@@ -76,7 +74,7 @@ def _folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def _run(job: StreamJob, data_dir: str, table: str) -> DataFrame:
-    return job.catch_up(replay(read_table(job.spark, data_dir, table), f"{job.folder}/landing", _ARRIVAL_ORDER[table]))
+    return job.catch_up(replay(job.spark, table_path(data_dir, table), SCHEMAS[table], job.folder))
 
 
 def _published_rules(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:

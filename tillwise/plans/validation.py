@@ -11,7 +11,7 @@ from tillwise.operators.baskets import dated_baskets
 from tillwise.operators.mining import mine
 from tillwise.operators.quality import with_significance
 from tillwise.operators.rules import RULE_KEY
-from tillwise.plans.inputs import HOLDOUT_START, lines_in, patterns_in, shown
+from tillwise.plans.inputs import HOLDOUT_START, baskets_in, lines_in, patterns_in, shown
 from tillwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 
@@ -23,7 +23,7 @@ def rule_significance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_coverage_by_basket_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per basket size, the baskets that rules apply to, are borne out by, or could make an offer to."""
-    patterns = patterns_in(spark, data_dir)
+    patterns = mine(baskets_in(spark, data_dir))
     return validation.coverage_by_size(patterns.baskets, patterns.rules)
 
 

@@ -3,12 +3,14 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.errors import SettingError
+from tillwise.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -16,6 +18,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _BYTES_PER_FIELD = 8
+_OWN_SPOOLS = f"spools-{uuid.uuid4().hex}"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,38 +46,56 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder and return it without its lineage."""
+    """Compute ``frame`` once into a checkpoint and return it without its lineage. Meant for tables of patterns."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-def measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``frame`` and evaluate the named aggregates over its rows in the same pass.
+def spool(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: for tables that grow with the purchases, which it shrinks severalfold."""
+    path = f"{shared_folder(frame.sparkSession)}/{_OWN_SPOOLS}/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def remove_spools(spark: SparkSession) -> None:
+    """Remove what ``spool`` wrote in this process. Call it last: DataFrames built on a spool stop working."""
+    file_system, own_folder = files.locate(spark, f"{shared_folder(spark)}/{_OWN_SPOOLS}")
+    file_system.delete(own_folder, True)
+
+
+def measured(frame: DataFrame, store: Store = materialize, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Store ``frame`` and evaluate the named aggregates over its rows in the same pass.
 
     They are observed in the job's last stage, where Spark counts a retried task only once.
     """
     observation = Observation()
-    stored = materialize(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    stored = store(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return stored, observation.get
 
 
-def counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize ``frame`` and count its rows in the same pass."""
-    stored, totals = measured(frame, rows=F.count("*"))
+def counted(frame: DataFrame, store: Store = materialize) -> tuple[DataFrame, int]:
+    """Store ``frame`` and count its rows in the same pass."""
+    stored, totals = measured(frame, store, rows=F.count("*"))
     return stored, totals["rows"]
 
 
-def lookup_table(frame: DataFrame) -> DataFrame:
-    """Materialize the smaller side of a join and choose the join from its measured size.
+def size_in_bytes(frame: DataFrame) -> Column:
+    """Aggregate: about how many bytes the rows of ``frame`` take."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(frame.columns)
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
+
+def join_side(frame: DataFrame, num_bytes: int) -> DataFrame:
+    """Choose how a table of a measured size is joined.
 
     It is broadcast if it fits ``MAX_BROADCAST_BYTES``. Otherwise it is merge-joined, and adaptive
     execution splits the partitions of hot keys.
     """
-    return counted_lookup_table(frame)[0]
+    return frame.hint("broadcast" if num_bytes <= MAX_BROADCAST_BYTES else "merge")
 
 
-def counted_lookup_table(frame: DataFrame) -> tuple[DataFrame, int]:
-    """A ``lookup_table`` and its number of rows."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(frame.columns)
-    stored, totals = measured(frame, rows=F.count("*"), size=F.coalesce(F.sum(row_bytes), F.lit(0)))
-    return stored.hint("broadcast" if totals["size"] <= MAX_BROADCAST_BYTES else "merge"), totals["rows"]
+def lookup_table(frame: DataFrame) -> DataFrame:
+    """Materialize and measure the smaller side of a join, and make it a ``join_side``."""
+    stored, totals = measured(frame, size=size_in_bytes(frame))
+    return join_side(stored, totals["size"])

@@ -13,7 +13,10 @@ from pyspark.sql.types import StructType
 
 from tillwise.sources import files
 
-BATCHES_PER_SNAPSHOT = 32
+# A snapshot rewrites the table. It waits for this many batches, and for this share of all batches so far,
+# so that its cost per batch stays level as the table grows.
+MIN_BATCHES_PER_SNAPSHOT = 32
+SNAPSHOT_SHARE = 0.1
 
 
 class AppendTable:
@@ -24,11 +27,12 @@ class AppendTable:
         self._path = path
         self._schema = schema
 
-    def commit(self, batch: int, rows: DataFrame) -> None:
-        """Store ``rows`` as the changes of this batch."""
+    def commit(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as the changes of this batch, and return them as read from there."""
         self._write("batch", batch, rows)
-        if len(self._folders(before=batch + 1)[1]) >= BATCHES_PER_SNAPSHOT:
+        if len(self._folders(before=batch + 1)[1]) >= max(MIN_BATCHES_PER_SNAPSHOT, SNAPSHOT_SHARE * batch):
             self.replace(batch, self.read(before=batch + 1))
+        return self._load([self._folder("batch", batch)]).drop("_batch")
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table as of this batch."""
@@ -40,15 +44,15 @@ class AppendTable:
         Args:
             matching: keep only the rows that agree with one of these on its columns, which must be key columns.
         """
-        reader = self._spark.read.schema(f"{self._schema}, _batch bigint")
-        parts = [reader.parquet(*folders) for folders in self._folders(before)]
+        snapshot, changes = self._folders(before)
+        parts = [self._load(snapshot), self._load(changes)]
         if matching is not None:
             parts = [part.join(matching, matching.columns, "semi") for part in parts]
-        return self._combine(*parts).drop("_batch")
+        return (self._combine(*parts) if changes else parts[0]).drop("_batch")
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch; 0 for a new table."""
-        return max([*self._complete("snapshot"), *self._complete("batch")], default=-1) + 1
+        return max((batch for batch, _ in self._complete()), default=-1) + 1
 
     def _combine(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         return snapshot.unionByName(changes)
@@ -57,19 +61,28 @@ class AppendTable:
         rows = rows.to(StructType.fromDDL(self._schema)).withColumn("_batch", F.lit(batch).cast("long"))
         rows.write.parquet(self._folder(kind, batch), mode="overwrite")
 
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(f"{self._schema}, _batch bigint").parquet(*folders)
+
     def _folder(self, kind: str, batch: int) -> str:
         return f"{self._path}/{kind}-{batch:010d}"
 
-    def _complete(self, kind: str, before: int | None = None) -> list[int]:
-        markers = files.matching(self._spark, f"{self._path}/{kind}-*/_SUCCESS")
-        batches = (int(marker.split("/")[-2].removeprefix(f"{kind}-")) for marker in markers)
-        return sorted(batch for batch in batches if before is None or batch < before)
+    def _complete(self) -> list[tuple[int, str]]:
+        """Number and kind of every finished folder, in order. A batch sorts before the snapshot that holds it."""
+        names = (marker.split("/")[-2].split("-") for marker in files.matching(self._spark, f"{self._path}/*-*/_SUCCESS"))
+        return sorted((int(batch), kind) for kind, batch in names)
 
     def _folders(self, before: int | None) -> tuple[list[str], list[str]]:
         """The latest snapshot, if any, and the batches after it."""
-        latest = self._complete("snapshot", before)[-1:]
-        later = [batch for batch in self._complete("batch", before) if batch > max(latest, default=-1)]
-        return [self._folder("snapshot", batch) for batch in latest], [self._folder("batch", batch) for batch in later]
+        snapshot, changes = [], []
+        for batch, kind in self._complete():
+            if before is not None and batch >= before:
+                break
+            if kind == "snapshot":
+                snapshot, changes = [self._folder(kind, batch)], []
+            else:
+                changes.append(self._folder(kind, batch))
+        return snapshot, changes
 
 
 class UpsertTable(AppendTable):

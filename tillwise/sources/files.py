@@ -3,15 +3,21 @@
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a file, not a folder, is at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
@@ -22,16 +28,23 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether at least one path matches a glob pattern."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return bool(file_system.globStatus(location))
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+def first_data_file(spark: SparkSession, pattern: str) -> str | None:
+    """The name of one file at or under the paths that match a glob pattern, leaving out Spark's marker files."""
+    file_system, location = locate(spark, pattern)
+    for status in file_system.globStatus(location) or ():
+        listing = file_system.listFiles(status.getPath(), True)
+        while listing.hasNext():
+            name = listing.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return name
+    return None

@@ -1,5 +1,6 @@
 """What all streaming jobs share: how they start, where they keep their state, and replaying a table."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Reporting the number of state rows would cost a second lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -60,17 +63,21 @@ def into(table: AppendTable, rows: DataFrame, mode: str = "append") -> DataStrea
     return rows.writeStream.outputMode(mode).foreachBatch(lambda batch_rows, batch: table.commit(batch, batch_rows))
 
 
-def replay(table: DataFrame, landing_dir: str, arrival: str, batches: int = 3) -> DataFrame:
-    """Stream a stored table's rows, unchanged, in several batches: for backfills and for trying a job out.
+def replay(spark: SparkSession, path: str, schema: str, folder: str, batches: int = 3) -> DataFrame:
+    """Stream a stored Parquet table's rows, unchanged, in several batches: for backfills and for trying a job out.
 
-    The rows are laid out in ``landing_dir`` by ranges of the column ``arrival``. That happens once, so a
-    resumed job finds the files it has already read.
+    A table with enough files is streamed where it lies. One with fewer is first cut into files under
+    ``folder``. That happens once, so a resumed job finds the files that it has already read.
     """
-    spark = table.sparkSession
-    files_per_batch = max(1, table.rdd.getNumPartitions())
-    if not files.is_complete(spark, landing_dir):
-        table.repartitionByRange(batches * files_per_batch, arrival).write.parquet(landing_dir, mode="overwrite")
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    table = spark.read.schema(schema).parquet(path)
+    if len(table.inputFiles()) < batches:
+        path = f"{folder}/landing"
+        if not files.is_complete(spark, path):
+            rows_per_file = math.ceil(table.count() / batches / max(1, table.rdd.getNumPartitions()))
+            table.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
+        table = spark.read.schema(schema).parquet(path)
+    files_per_batch = max(1, round(len(table.inputFiles()) / batches))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 @contextmanager

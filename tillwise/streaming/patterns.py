@@ -1,23 +1,67 @@
-"""Keep pair counts and rule statistics current while baskets are still changing.
+"""Keep product, pair and rule counts current while baskets are still changing.
 
-A late line can extend a basket, displace a name in it or move it to another week. So each batch is merged
-into a stored basket table, and counters lose what the old baskets gave and gain what the new ones give.
+A late line can extend a basket, displace a name in it or move it to another week. So counters lose what the
+old version of a basket gave them, and gain what the new one gives.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwise.functions import utc
-from tillwise.jobs.stored_baskets import BasketTable, signed_versions
+from tillwise.functions.validity import is_valid_line
+from tillwise.operators.baskets import signed_versions
 from tillwise.operators.frames import stacked
 from tillwise.operators.offers import holds_consequent, index_rules
 from tillwise.operators.pairs import count_between, count_within
 from tillwise.operators.rules import RULE_KEY
 from tillwise.scratch import materialize, measured
 from tillwise.sources.batch_tables import CounterTable
+from tillwise.sources.tables import inline_table
+from tillwise.streaming.changes import basket_changes, growing_sets
 from tillwise.streaming.job import StreamJob
-from tillwise.thresholds import DEFAULT_THRESHOLDS
+from tillwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
+
+
+class SlidingSupport(StreamJob):
+    """Follows the frequent products of windows of several days, one of which starts every UTC midnight.
+
+    Distinct counts cannot be added up. So the stream keeps the days on which a transaction had a product, and
+    counts it only in the windows that a new day adds. A null product name stands for the whole transaction.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, days: int = 7, min_support: float = 0.01) -> None:
+        super().__init__(spark, folder)
+        self.counts = CounterTable(spark, f"{folder}/counts", "window_start date, product_name string", ["freq"])
+        self._days = days
+        self._min_support = Thresholds(min_support).min_support
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        sightings = stream.where(is_valid_line() & F.col("timestamp").isNotNull()).select(
+            "transaction_id",
+            F.explode(F.array("product_name", F.lit(None))).alias("product_name"),
+            utc.day("timestamp").alias("sold_on"),
+        )
+        days = growing_sets(sightings, ["transaction_id", "product_name"], ["sold_on"])
+        return {"counts": days.writeStream.outputMode("update").foreachBatch(self._count)}
+
+    def result(self) -> DataFrame:
+        counts = self.counts.read()
+        sizes = counts.where(F.isnull("product_name")).select("window_start", F.col("freq").alias("transactions"))
+        return (
+            counts.where(F.isnotnull("product_name"))
+            .join(sizes, "window_start")
+            .withColumn("support", F.col("freq") / F.col("transactions"))
+            .where(F.col("support") >= self._min_support)
+        )
+
+    def _count(self, days: DataFrame, batch: int) -> None:
+        added = F.array_except(self._windows("now.sold_on"), self._windows("before.sold_on"))
+        windows = days.select(F.explode(added).alias("window_start"), "product_name")
+        self.counts.commit(batch, windows.groupBy("window_start", "product_name").agg(F.count("*").alias("freq")))
+
+    def _windows(self, days: str) -> Column:
+        return F.flatten(F.transform(days, lambda day: F.array(*(F.date_sub(day, n) for n in range(self._days)))))
 
 
 class PairCounter(StreamJob):
@@ -25,34 +69,33 @@ class PairCounter(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, min_freq: int = 2) -> None:
         super().__init__(spark, folder)
-        self.baskets = BasketTable(spark, f"{folder}/baskets")
         self.counts = CounterTable(spark, f"{folder}/counts", "product_a string, product_b string", ["freq"])
         self._min_freq = min_freq
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"counts": stream.writeStream.foreachBatch(self._update)}
+        return {"counts": basket_changes(stream).writeStream.outputMode("update").foreachBatch(self._count)}
 
     def result(self) -> DataFrame:
-        is_total = F.isnull("product_a")
-        counts = self.counts.read().where(is_total | (F.col("freq") >= self._min_freq))
-        counts, totals = measured(counts, baskets=F.max(F.when(is_total, F.col("freq"))))
-        return counts.where(~is_total).withColumn("support", F.col("freq") / totals["baskets"])
+        is_total, counts = F.isnull("product_a"), self.counts.read()
+        num_baskets = counts.where(is_total).agg(F.sum("freq")).first()[0]
+        pairs = counts.where(~is_total & (F.col("freq") >= self._min_freq))
+        return pairs.withColumn("support", F.col("freq") / num_baskets)
 
-    def _update(self, lines: DataFrame, batch: int) -> None:
-        changed = self.baskets.merge(batch, lines)
+    def _count(self, changed: DataFrame, batch: int) -> None:
         # Only pairs with a product that joined or left the basket are touched.
         moves = (
-            F.struct(F.array_except(now, then).alias("moved"), F.lit(sign).alias("sign"))
+            F.struct(F.array_except(now, then).alias("moved"), F.lit(sign).alias("sign"), F.size(then).alias("had"))
             for now, then, sign in (("items", "old_items", 1), ("old_items", "items", -1))
         )
-        moved = materialize(
-            changed.select(F.array_intersect("items", "old_items").alias("stayed"), F.inline(F.array(*moves)))
+        moved, totals = measured(
+            changed.select(F.array_intersect("items", "old_items").alias("stayed"), F.inline(F.array(*moves))),
+            new_baskets=F.count_if(F.col("had") == 0),
         )
         among_moved = count_within(moved.select(F.col("moved").alias("items"), "sign"), weight="sign")
         with_stayed = count_between(moved.withColumnsRenamed({"moved": "left", "stayed": "right"}), "sign").withColumns(
             {"product_a": F.least("product_a", "product_b"), "product_b": F.greatest("product_a", "product_b")}
         )
-        new_baskets = changed.agg(F.count_if(F.size("old_items") == 0).alias("freq"))
+        new_baskets = inline_table(changed.sparkSession, "freq bigint", [(totals["new_baskets"],)])
         self.counts.commit(batch, stacked([among_moved, with_stayed, new_baskets]))
 
 
@@ -64,14 +107,15 @@ class RuleMonitor(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         key = "week_start date, antecedent array<string>, consequent string"
-        self.baskets = BasketTable(spark, f"{folder}/baskets")
         self.counts = CounterTable(spark, f"{folder}/counts", key, ["triggered", "confirmed"])
         self._rules = rules
         self._index = index_rules(rules)
         self._alert_below = alert_below
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"counts": stream.writeStream.foreachBatch(self._update)}
+        changed = basket_changes(stream.withColumn("week_start", utc.week_start("timestamp")), "week_start")
+        versions = signed_versions(changed, "week_start").where(F.isnotnull("week_start"))
+        return {"counts": versions.writeStream.outputMode("update").foreachBatch(self._count)}
 
     def result(self) -> DataFrame:
         live_confidence = F.col("confirmed") / F.col("triggered")
@@ -89,10 +133,10 @@ class RuleMonitor(StreamJob):
             )
         )
 
-    def _update(self, lines: DataFrame, batch: int) -> None:
-        versions = signed_versions(self.baskets.merge(batch, lines)).where(F.isnotnull("sold_at"))
+    def _count(self, versions: DataFrame, batch: int) -> None:
+        # A join with no rules would leave the batch unread, and its state unwritten.
         counts = (
-            self._index.match(versions.withColumn("week_start", utc.week_start("sold_at")))
+            self._index.match(materialize(versions))
             .groupBy("week_start", *RULE_KEY)
             .agg(
                 F.sum("sign").alias("triggered"),

@@ -14,11 +14,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillwise.functions import utc
 from tillwise.functions.validity import is_valid_line
 from tillwise.operators.frames import stacked
-from tillwise.scratch import materialize, measured
+from tillwise.scratch import measured
 from tillwise.sources.batch_tables import AppendTable, UpsertTable
 from tillwise.streaming.job import StreamJob
 
-_PURCHASES = "customer_id string, slot bigint, transaction_id string, product_name string"
+_PURCHASES = "customer_id string, timestamp timestamp, slot bigint, transaction_id string, product_name string"
 _TRIPS = "customer_id string, trip_start timestamp, trip_end timestamp, transactions bigint, num_items bigint"
 
 
@@ -43,8 +43,7 @@ class TripBuilder(StreamJob):
         return self.trips.read().where(F.isnotnull("trip_end"))
 
     def _update(self, lines: DataFrame, batch: int) -> None:
-        lines = materialize(lines)
-        self.purchases.commit(batch, lines)
+        lines = self.purchases.commit(batch, lines)
         first_slot, last_slot = (utc.slot_number(name, self._max_gap) for name in ("trip_start", "trip_end"))
         spans, touched = measured(self._spans_of_touched_trips(lines, batch), first_slot=F.min(first_slot))
 
