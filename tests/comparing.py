@@ -2,14 +2,18 @@
 
 import importlib
 import importlib.util
+import io
 import math
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tests.shop import Line
 from tillwise.sources.tables import SCHEMAS, table_path
 
 
@@ -37,6 +41,18 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def lines_in(data_dir: str) -> list[Line]:
+    """The purchase lines of a data folder."""
+    return [Line(*row) for row in rows_of(pq.read_table(table_path(data_dir, "purchase_lines")))]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Both hold the same rows, as often, in any order. Floats may differ in their last digits."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual

@@ -7,16 +7,14 @@ from dataclasses import asdict, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.categories import till_catalog
 from tillwise.operators.cleaning import Prepared, prepare
 from tillwise.operators.frames import side_by_side
 from tillwise.operators.insights import insight_table, insights_per_type
 from tillwise.operators.mining import DEFAULT_ALGORITHM, Patterns, mine
 from tillwise.operators.quality import rule_quality
 from tillwise.sources import files, results
-from tillwise.sources.purchases import read_purchases
+from tillwise.sources.purchases import as_catalog, read_purchases
 from tillwise.sources.results import ResultsFolder
-from tillwise.sources.tables import inline_table
 from tillwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 logger = logging.getLogger(__name__)
@@ -36,12 +34,14 @@ def prepare_dataset(spark: SparkSession, dataset: str, multiline: bool = False)
 def mine_and_save(
     prepared: Prepared, folder: ResultsFolder, thresholds: Thresholds, algorithm: str = DEFAULT_ALGORITHM
 ) -> Patterns:
-    """Mine prepared baskets and save the model, its CSV reports and the cleaning statistics."""
+    """Mine prepared baskets and save the model, its CSV reports, the cleaning statistics and the summary."""
     patterns = mine(prepared.baskets, thresholds, algorithm, prepared.num_baskets)
     itemsets, rules = folder.save_model(patterns.itemsets, patterns.rules)
     folder.save_reports(itemsets, rules)
     folder.write_rows(results.CLEANING_STATISTICS, [list(prepared.statistics.values())])
-    return replace(patterns, itemsets=itemsets, rules=rules)
+    patterns = replace(patterns, itemsets=itemsets, rules=rules)
+    folder.write(results.SUMMARY, _summary(prepared, patterns))
+    return patterns
 
 
 def mine_dataset(
@@ -94,13 +94,13 @@ def run_analysis(
     log.add(f"Cleaned: {_listed(prepared.statistics)}")
 
     patterns = mine_and_save(prepared, folder, thresholds, algorithm)
-    summary = _summary(prepared, patterns).first()
+    summary = folder.read(results.SUMMARY).first()
     log.add(f"Mined: {_listed(summary.results.asDict())}")
     if not summary.results.num_frequent_itemsets:
         log.add("No product is frequent; try a lower min_support", logging.WARNING)
 
     if summary.results.num_association_rules:
-        categories = till_catalog(lines) if catalog is None else catalog
+        categories = as_catalog(lines) if catalog is None else catalog
         folder.write(results.INSIGHT_REPORT, insight_table(patterns.itemsets, patterns.rules, categories))
         log.add(f"Wrote the insights to {folder.location(results.INSIGHT_REPORT)}")
     else:
@@ -108,40 +108,11 @@ def run_analysis(
         if files.exists(spark, folder.location(results.INSIGHT_REPORT)):
             folder.write_rows(results.INSIGHT_REPORT, [])
 
-    folder.write_rows(results.SUMMARY, [list(summary.asDict(recursive=True).values())])
     log.add(f"Finished; the results are in {results_dir}")
     folder.write_rows(results.RUN_LOG, [(line,) for line in log.lines])
     return folder.read(results.SUMMARY)
 
 
-def overview(spark: SparkSession, results_dir: str, dataset: str | None = None, multiline: bool = False) -> DataFrame:
-    """One row of headline numbers from a finished run's reports and its raw dataset, without mining again.
-
-    If the dataset is gone, the raw counts are the summary's clean ones. What only a missing summary
-    could tell is null.
-
-    Raises:
-        MissingResultsError: if the itemset or rule report is missing or unfinished.
-    """
-    folder = ResultsFolder(spark, results_dir)
-    folder.require(results.ITEMSET_REPORT, results.RULE_REPORT)
-    if folder.has(results.SUMMARY):
-        summary = folder.read(results.SUMMARY)
-    else:
-        summary = inline_table(spark, results.SCHEMAS[results.SUMMARY])
-    clean = raw = summary.select("dataset.num_transactions", "dataset.num_unique_products")
-    if dataset is not None and files.any_match(spark, dataset):
-        counts = (F.count_distinct(F.nullif(name, F.lit(""))) for name in ("transaction_id", "product_name"))
-        raw = read_purchases(spark, dataset, multiline).agg(*counts)
-    return side_by_side(
-        raw.toDF("raw_transactions", "raw_products"),
-        clean.toDF("clean_transactions", "clean_products"),
-        folder.read(results.ITEMSET_REPORT).agg(F.count("*").alias("num_itemsets")),
-        folder.read(results.RULE_REPORT).agg(F.count("*").alias("num_rules")),
-        summary.select("parameters.*"),
-    )
-
-
 class _RunLog:
     """Messages that go to the logger at once and, with the seconds since the start, into the results."""
 

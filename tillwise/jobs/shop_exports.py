@@ -18,8 +18,8 @@ def load_exports(deliveries: DataFrame, output_dir: str) -> DataFrame:
     Returns:
         The written line table.
     """
-    write_csv(exports.refused(exports.inspect(deliveries)), f"{output_dir}/{REFUSED_FILES_REPORT}")
-    return save_table(exports.typed_lines(deliveries, "file_id"), f"{output_dir}/lines")
+    write_csv(exports.refused(exports.inspect(deliveries)), output_dir, REFUSED_FILES_REPORT)
+    return save_table(exports.typed_lines(deliveries, "file_id"), output_dir, "lines")
 
 
 def mine_export_folder(
@@ -27,7 +27,7 @@ def mine_export_folder(
 ) -> Patterns:
     """Mine the pooled records of a folder's usable files, so that a transaction may span several of them.
 
-    Saves the refused files, the itemsets, the rules and the cleaning statistics in ``results_dir``.
+    Saves the refused files, the itemsets, the rules, the cleaning statistics and the summary in ``results_dir``.
 
     Raises:
         InputError: if the folder is absent or holds no valid line.

@@ -128,9 +128,10 @@ def _bitmaps(product: np.ndarray, holder: np.ndarray, min_count: int) -> list[tu
 def _extend(prefix: tuple[int, ...], options: list[tuple[int, int]], min_count: int, max_size: int | None) -> _Found:
     if len(prefix) == max_size:
         return
-    for index, (product, holders) in enumerate(options, start=1):
+    # Extending by earlier options only lists the subsets of a set before it, so the recursion stays shallow.
+    for index, (product, holders) in enumerate(options):
         itemset = (*prefix, product)
         yield itemset, holders.bit_count()
-        shared = ((other, holders & others) for other, others in options[index:])
+        shared = ((other, holders & others) for other, others in options[:index])
         frequent = [(other, both) for other, both in shared if both.bit_count() >= min_count]
         yield from _extend(itemset, frequent, min_count, max_size)

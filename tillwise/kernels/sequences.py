@@ -8,14 +8,11 @@ import pyarrow.compute as pc
 
 
 class Histories:
-    """Customers' purchases. A history is a list of ``product``, a number from 0, with the ``days`` it was bought on."""
+    """Customers' purchases. Each history is a list of ``product``, a number from 0, and ``day``."""
 
     def __init__(self, histories: pa.ListArray, num_products: int) -> None:
-        entries = histories.flatten()
-        entry = pc.list_parent_indices(entries.field("days")).to_numpy()
-        customer = pc.list_parent_indices(histories).to_numpy()[entry]
-        product = entries.field("product").to_numpy()[entry]
-        day = entries.field("days").flatten().to_numpy()
+        customer = pc.list_parent_indices(histories).to_numpy()
+        product, day = (histories.flatten().field(name).to_numpy() for name in ("product", "day"))
         day = day - day.min() + 1
 
         self._span = int(day.max()) + 1

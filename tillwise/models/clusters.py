@@ -4,19 +4,21 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.errors import InputError, SettingError
+from tillwise.errors import SettingError
 from tillwise.functions.sets import set_size
 from tillwise.functions.validity import is_valid_line
+from tillwise.functions.vectors import squared_length
 from tillwise.operators.baskets import frequent_products
 from tillwise.operators.categories import UNKNOWN_CATEGORY, with_category
 from tillwise.operators.frames import top
-from tillwise.scratch import counted, lookup_table, materialize
+from tillwise.scratch import counted, lookup_table, spool
+from tillwise.sources.tables import save_table
 from tillwise.thresholds import Thresholds
 
 # Every cluster centre is a dense vector that all tasks hold.
@@ -34,18 +36,14 @@ class Clustering:
     def save(self, folder: str) -> None:
         """Write the model and the groups' profiles, replacing earlier ones."""
         self.model.write().overwrite().save(f"{folder}/model")
-        self.profiles.write.parquet(f"{folder}/profiles", mode="overwrite")
+        save_table(self.profiles, folder, "profiles")
 
 
 def find_missions(
     baskets: DataFrame, missions: int = 20, min_support: float = 0.01, leading: int = 10, seed: int = 0
 ) -> Clustering:
-    """Cluster baskets by which frequent products they hold. A mission's profile is its ``leading`` products.
-
-    Raises:
-        InputError: if there are no baskets.
-    """
-    baskets, num_baskets = counted(baskets.select("transaction_id", "items"))
+    """Cluster baskets by which frequent products they hold. A mission's profile is its ``leading`` products."""
+    baskets, num_baskets = counted(baskets.select("transaction_id", "items"), spool)
     products = frequent_products(baskets, Thresholds(min_support).min_count(num_baskets), MAX_DIMENSIONS)
     # No basket holds the empty name; it gives the vectors a dimension when no product is frequent.
     names = [row.product_name for row in products] or [""]
@@ -66,11 +64,7 @@ def find_missions(
 
 
 def find_segments(lines: DataFrame, catalog: DataFrame, segments: int = 6, seed: int = 0) -> Clustering:
-    """Cluster customers by the share of their purchases in each category. A segment's profile is its mean shares.
-
-    Raises:
-        InputError: if no valid line has a customer.
-    """
+    """Cluster customers by the share of their purchases in each category. A segment's profile is its mean shares."""
     listed = catalog.select("category").distinct().take(MAX_DIMENSIONS + 1)
     if len(listed) > MAX_DIMENSIONS:
         raise SettingError(f"the catalog has more than {MAX_DIMENSIONS} categories")
@@ -80,7 +74,7 @@ def find_segments(lines: DataFrame, catalog: DataFrame, segments: int = 6, seed:
         for index, name in enumerate(names)
     }
     purchases = lines.where(is_valid_line()).select("customer_id", "transaction_id", "product_name").dropna().distinct()
-    customers = materialize(
+    customers = spool(
         with_category(purchases, catalog)
         .groupBy("customer_id", "category")
         .count()
@@ -96,7 +90,7 @@ def find_segments(lines: DataFrame, catalog: DataFrame, segments: int = 6, seed:
     encoder = VectorAssembler(inputCols=list(shares), outputCol="features")
     model, assigned, means = _cluster(encoder, customers, "segment", segments, iterations=20, seed=seed)
 
-    distance = _sum_of_squares(F.zip_with(vector_to_array(F.col("features")), "mean", lambda own, mean: own - mean))
+    distance = squared_length(F.zip_with(vector_to_array(F.col("features")), "mean", lambda own, mean: own - mean))
     assignments = assigned.join(means, "segment").select(
         "customer_id", "purchases", "top_category", "segment", distance.alias("distance")
     )
@@ -109,20 +103,15 @@ def _cluster(
     """The model, the rows with ``features`` and ``group``, and each group's ``mean`` with its squared norm."""
     # Equal rows are fitted once, with a weight.
     distinct, num_distinct = counted(encoder.transform(rows).groupBy("features").agg(F.count("*").alias("weight")))
-    if not num_distinct:
-        raise InputError(f"there are no rows to find {group}s in")
     # The default seeding favours outliers, such as trade baskets, and spends a group on each.
     estimator = KMeans(k=k, predictionCol=group, weightCol="weight", initMode="random", maxIter=iterations, seed=seed)
-    fitted = estimator.fit(distinct)
+    one_group = SQLTransformer(statement=f"SELECT *, 0 AS {group} FROM __THIS__")
+    fitted = estimator.fit(distinct) if num_distinct else one_group
     mean = vector_to_array(Summarizer.mean(F.col("features"), F.col("weight").cast("double")))
     means = fitted.transform(distinct).groupBy(F.col(group).cast("long").alias(group)).agg(mean.alias("mean"))
     model = PipelineModel([encoder, fitted])
     assigned = model.transform(rows).withColumn(group, F.col(group).cast("long"))
-    return model, assigned, lookup_table(means.withColumn("mean_norm", _sum_of_squares(F.col("mean"))))
-
-
-def _sum_of_squares(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)
+    return model, assigned, lookup_table(means.withColumn("mean_norm", squared_length("mean")))
 
 
 def _named_shares(means: DataFrame, group: str, names: list[str], dimension: str) -> DataFrame:

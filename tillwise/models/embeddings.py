@@ -8,53 +8,58 @@ machine has to hold the whole vocabulary.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.baskets import basket_items
+from tillwise.functions.vectors import squared_length
+from tillwise.operators.codes import CodedBaskets, encode
 from tillwise.operators.copurchase import with_member_counts
-from tillwise.operators.frames import both_ways
-from tillwise.operators.pairs import count_within
-from tillwise.scratch import counted, lookup_table, materialize
+from tillwise.operators.frames import both_ways, computed_once
+from tillwise.operators.pairs import count_repeated
+from tillwise.scratch import lookup_table, materialize
 
 # A product keeps as much of its own vector as it takes from a companion with a cosine of 0.2.
 SELF_WEIGHT = 0.04
 
+# One shared basket says nothing about two products.
+MIN_SHARED_BASKETS = 2
+
 
 def embed_products(baskets: DataFrame, dimensions: int = 32, min_freq: int = 5, steps: int = 3) -> DataFrame:
     """``product_name``, ``freq`` and an ``embedding`` of length 1 for each product in ``min_freq`` baskets or more."""
-    baskets, num_baskets = counted(baskets.select(F.xxhash64("transaction_id").alias("basket"), "items"))
+    coded = encode(baskets.select(F.xxhash64("transaction_id").alias("basket"), "items"))
     # The seed of a product's random start comes from its baskets, so that its name plays no part.
     products = lookup_table(
-        basket_items(baskets)
-        .groupBy("product_name")
+        coded.baskets.select("basket", F.explode("items").alias("code"))
+        .groupBy("code")
         .agg(F.count("*").alias("freq"), F.bit_xor("basket").alias("seed"))
         .where(F.col("freq") >= min_freq)
     )
-    network = materialize(_weighted_network(baskets, num_baskets, products))
+    network = materialize(_weighted_network(coded, products))
 
-    axes = [f"x{axis}" for axis in range(dimensions)]
-    vectors = products.select("product_name", *((F.xxhash64("seed", F.lit(x)) / 2.0**63).alias(x) for x in axes))
+    noise = F.transform(F.sequence(F.lit(1), F.lit(dimensions)), lambda axis: F.xxhash64("seed", axis) / 2.0**63)
+    weighted_sum = F.array(*(F.expr(f"sum(weight * embedding[{axis}])") for axis in range(dimensions)))
+    vectors = _normalized(products.select("code", noise.alias("embedding")))
     for _ in range(steps):
-        sums = (
-            network.join(lookup_table(vectors), F.col("product_b") == F.col("product_name"))
-            .groupBy(F.col("product_a").alias("product_name"))
-            .agg(F.array(*(F.sum(F.col("weight") * F.col(x)) for x in axes)).alias("sum"))
-            .withColumn("length", F.sqrt(F.aggregate("sum", F.lit(0.0), lambda total, value: total + value * value)))
-        )
-        vectors = sums.select("product_name", *((sums["sum"][i] / sums["length"]).alias(x) for i, x in enumerate(axes)))
-    return vectors.join(products, "product_name").select("product_name", "freq", F.array(*axes).alias("embedding"))
+        neighbours = network.join(lookup_table(vectors), F.col("product_b") == F.col("code"))
+        vectors = _normalized(neighbours.groupBy(F.col("product_a").alias("code")).agg(weighted_sum.alias("embedding")))
+    return vectors.join(coded.products, "code").select("product_name", "freq", "embedding")
 
 
-def _weighted_network(baskets: DataFrame, num_baskets: int, products: DataFrame) -> DataFrame:
+def _weighted_network(coded: CodedBaskets, products: DataFrame) -> DataFrame:
     """Edges in both directions, and a light one from each product to itself so that none is left without.
 
     An edge weighs the square of the cosine that two products have beyond chance. Squaring keeps a few
     real companions from being drowned by many accidental ones.
     """
-    by_chance = F.col("freq_a") / num_baskets * F.col("freq_b")
-    excess = F.col("freq") - by_chance
+    pairs = count_repeated(coded.baskets, MIN_SHARED_BASKETS, coded.longest)
+    excess = F.col("freq") - F.col("freq_a") / coded.num_baskets * F.col("freq_b")
     edges = (
-        with_member_counts(count_within(baskets).where(F.col("freq") > 1), products)
+        with_member_counts(pairs, products.withColumnRenamed("code", "product_name"))
         .where(excess > 0)
         .select("product_a", "product_b", (excess * excess / F.col("freq_a") / F.col("freq_b")).alias("weight"))
     )
-    loops = products.select("product_name", "product_name", F.lit(SELF_WEIGHT))
+    loops = products.select("code", "code", F.lit(SELF_WEIGHT))
     return both_ways(edges, ("product_a", "product_b")).union(loops)
+
+
+def _normalized(vectors: DataFrame) -> DataFrame:
+    vectors = vectors.withColumn("length", computed_once(F.sqrt(squared_length("embedding"))))
+    return vectors.select("code", F.transform("embedding", lambda value: value / F.col("length")).alias("embedding"))

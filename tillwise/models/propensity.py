@@ -4,14 +4,15 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions import utc
+from tillwise.operators.frames import computed_once
 from tillwise.operators.itemsets import partitioned_itemsets
 from tillwise.operators.rules import derive_rules, one_product_rules
-from tillwise.scratch import counted, lookup_table, materialize
-from tillwise.sources.tables import inline_table, save_table
+from tillwise.scratch import counted, lookup_table
+from tillwise.sources.tables import inline_table, save_table, table_path
 from tillwise.thresholds import CROSS_SELL_MIN_CONFIDENCE, Thresholds
 
 OFFER_THRESHOLDS = Thresholds(min_confidence=CROSS_SELL_MIN_CONFIDENCE)
@@ -25,7 +26,7 @@ class PropensityModel:
     """The offers, and the weights that turn a basket's features into the log-odds of taking one.
 
     Attributes:
-        offers: ``trigger_product``, ``offer`` and ``confidence``.
+        offers: ``trigger_product``, ``offer`` and ``confidence``, and the other triggers of the same product.
         weights: by feature name; without any, the log-odds are just the ``intercept``.
     """
 
@@ -36,9 +37,10 @@ class PropensityModel:
     @classmethod
     def fit(cls, baskets: DataFrame, num_baskets: int, thresholds: Thresholds = OFFER_THRESHOLDS) -> "PropensityModel":
         """Mine the offers from stored, dated baskets, and learn from the same baskets when they are taken."""
-        pairs = materialize(partitioned_itemsets(baskets, num_baskets, thresholds.min_count(num_baskets), max_size=2))
+        pairs = partitioned_itemsets(baskets, num_baskets, thresholds.min_count(num_baskets), max_size=2)
         rules = one_product_rules(derive_rules(pairs, thresholds.min_confidence))
-        offers = lookup_table(rules.select("trigger_product", F.col("consequent").alias("offer"), "confidence"))
+        offers = rules.select("trigger_product", F.col("consequent").alias("offer"), "confidence")
+        offers = lookup_table(_with_rivals(offers))
         # Examples with equal features are fitted once, with a weight: their number levels off as data grows.
         features = list(_features())
         label = F.col("bought").cast("double").alias("label")
@@ -46,20 +48,20 @@ class PropensityModel:
         if not num_examples:
             return cls(offers, 0.0, {})
         vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
-        fitted = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30).fit(vectors)
+        fitted = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4).fit(vectors)
         return cls(offers, fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PropensityModel":
         """Read a saved model."""
-        intercept, weights = spark.read.parquet(f"{folder}/weights").first()
-        return cls(lookup_table(spark.read.parquet(f"{folder}/offers")), intercept, weights)
+        intercept, weights = spark.read.parquet(table_path(folder, "weights")).first()
+        return cls(lookup_table(spark.read.parquet(table_path(folder, "offers"))), intercept, weights)
 
     def save(self, folder: str) -> None:
         """Write the offers and the weights, replacing earlier ones."""
         schema = "intercept double, weights map<string, double>"
-        save_table(self.offers, f"{folder}/offers")
-        save_table(inline_table(self.offers.sparkSession, schema, [(self.intercept, self.weights)]), f"{folder}/weights")
+        save_table(self.offers, folder, "offers")
+        save_table(inline_table(self.offers.sparkSession, schema, [(self.intercept, self.weights)]), folder, "weights")
 
     def predict(self, baskets: DataFrame) -> DataFrame:
         """One row per dated basket and offer it triggers: ``bought``, its ``probability``, and ``confidence``."""
@@ -83,28 +85,39 @@ def log_losses(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _with_rivals(offers: DataFrame) -> DataFrame:
+    """Add to each offer all ``triggers`` of its product and their ``confidences``, the most confident first."""
+    ranked = F.sort_array(F.collect_list(F.struct("confidence", "trigger_product")), asc=False)
+    rivals = offers.groupBy("offer").agg(ranked.trigger_product.alias("triggers"), ranked.confidence.alias("confidences"))
+    return offers.join(rivals, "offer")
+
+
 def _examples(baskets: DataFrame, offers: DataFrame) -> DataFrame:
     return (
-        baskets.withColumn("trigger_product", F.explode("items"))
+        baskets.withColumn("items", computed_once(F.array_distinct("items")))
+        .withColumn("trigger_product", F.explode("items"))
         .join(offers, "trigger_product")
-        .withColumns({"bought": F.array_contains("items", F.col("offer")), "basket_size": F.size("items")})
-        .drop("items")
+        .withColumn("held", computed_once(F.array_intersect("triggers", "items")))
+        .withColumn("bought", F.array_contains("items", F.col("offer")))
         .withColumns(_features())
     )
 
 
 def _features() -> dict[str, Column]:
     """What the classifier sees. Nothing here depends on whether the basket holds the offered product."""
-    same_offer = Window.partitionBy("transaction_id", "offer")
-    log_odds = F.log(_inside(F.col("confidence")) / (1 - _inside(F.col("confidence"))))
+    best_confidence = F.element_at("confidences", F.array_position("triggers", F.col("held")[0]).cast("int"))
     return {
-        "own_log_odds": log_odds,
-        "best_log_odds": F.max(log_odds).over(same_offer),
-        "log_triggers": F.log(F.count("*").over(same_offer)),
-        "log_other_items": F.log(F.col("basket_size") - F.col("bought").cast("int")),
+        "own_log_odds": _log_odds(F.col("confidence")),
+        "best_log_odds": _log_odds(best_confidence),
+        "log_triggers": F.log(F.size("held")),
+        "log_other_items": F.log(F.size("items") - F.col("bought").cast("int")),
         "weekend": F.coalesce(utc.is_weekend("sold_at").cast("double"), F.lit(0.0)),
     }
 
 
+def _log_odds(probability: Column) -> Column:
+    return -F.log(1 / _inside(probability) - 1)
+
+
 def _inside(probability: Column) -> Column:
     return F.greatest(F.lit(_MARGIN), F.least(F.lit(1 - _MARGIN), probability))

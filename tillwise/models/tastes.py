@@ -3,20 +3,28 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.errors import InputError
 from tillwise.functions.validity import is_valid_line
+from tillwise.functions.vectors import squared_length
+from tillwise.kernels.scoring import best_unbought
 from tillwise.operators.frames import numbered, stacked, top
-from tillwise.scratch import counted, lookup_table, materialize
+from tillwise.scratch import counted, lookup_table, spool
+from tillwise.sources.tables import inline_table, save_table, table_path
+
+# One more factor adds this multiple of a product's share of all customers to its scores. Few purchases say
+# little about a taste, and on their own the learned factors predict worse than popularity does.
+POPULARITY_WEIGHT = 2.0
+
+PURCHASES_PER_BLOCK = 20_000_000
 
 # How many products' factors are sent to the tasks at a time, and how many scores a task holds at once.
-PRODUCTS_PER_PASS = 100_000
+FIRST_BLOCK_PRODUCTS = 1_000
+MAX_BLOCK_PRODUCTS = 100_000
 SCORES_PER_STEP = 4_000_000
 
 
@@ -34,39 +42,32 @@ class TasteModel:
 
     @classmethod
     def fit(cls, lines: DataFrame, rank: int = 8, iterations: int = 6, seed: int = 0) -> "TasteModel":
-        """Learn from the valid lines that have a customer.
-
-        Raises:
-            InputError: if there are none.
-        """
-        bought, num_pairs = counted(_purchases(lines))
-        if not num_pairs:
-            raise InputError("there are no valid lines with a customer to learn from")
+        """Learn from the valid lines that have a customer."""
+        bought, num_purchases = counted(_purchases(lines), spool)
         by_popularity = [F.desc("count"), "product_name"]
-        products = lookup_table(numbered(bought.groupBy("product_name").count(), by_popularity, "product"))
+        products = numbered(bought.groupBy("product_name").count(), by_popularity, "product")
         # A list holds distinct products, so even the walk-in account's is no longer than the assortment.
-        histories = bought.join(products, "product_name").groupBy("customer_id")
-        histories = histories.agg(F.sort_array(F.collect_list("product")).alias("bought"))
-        customers = numbered(histories, ["customer_id"], "customer")
-
-        blocks = lines.sparkSession.sparkContext.defaultParallelism
-        estimator = ALS(rank=rank, maxIter=iterations, seed=seed, implicitPrefs=True, alpha=4.0, regParam=0.1)
-        estimator.setParams(userCol="customer", itemCol="product").setNumBlocks(blocks)
-        fitted = estimator.fit(customers.select("customer", F.explode("bought").alias("product"), F.lit(1).alias("rating")))
+        histories = bought.join(lookup_table(products), "product_name").groupBy("customer_id")
+        histories, num_customers = counted(histories.agg(F.sort_array(F.collect_list("product")).alias("bought")), spool)
+        customers = numbered(histories, ["customer_id"], "customer", store=spool)
+
+        purchases = customers.select("customer", F.explode("bought"))
+        customer_factors, product_factors = _factorize(purchases, num_purchases, rank, iterations, seed)
+        popularity = POPULARITY_WEIGHT * F.col("count") / num_customers
         return cls(
-            customers.join(fitted.userFactors.toDF("customer", "factors"), "customer").drop("customer"),
-            products.drop("count").join(fitted.itemFactors.toDF("product", "factors"), "product"),
+            _with_factor(customer_factors, "customer", customers, F.lit(1.0)).drop("customer"),
+            _with_factor(product_factors, "product", products, popularity).drop("count"),
         )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TasteModel":
         """Read a saved model."""
-        return cls(spark.read.parquet(f"{folder}/customers"), spark.read.parquet(f"{folder}/products"))
+        return cls(*(spark.read.parquet(table_path(folder, name)) for name in ("customers", "products")))
 
     def save(self, folder: str) -> None:
         """Write both factor tables, replacing earlier ones."""
-        self.customers.write.parquet(f"{folder}/customers", mode="overwrite")
-        self.products.write.parquet(f"{folder}/products", mode="overwrite")
+        save_table(self.customers, folder, "customers")
+        save_table(self.products, folder, "products")
 
     def recommend(self, limit: int = 10) -> DataFrame:
         """Exactly the highest-scoring unbought products of each customer, with ``rank`` and ``score``.
@@ -75,20 +76,21 @@ class TasteModel:
         lengths, so a customer is done once no later block could improve the list.
         """
         products = numbered(self.products.withColumn("length", _length()), [F.desc("length"), "product"], "position")
-        num_products = products.count()
-        waiting, lists = self.customers, []
-        for first in range(1, num_products + 1, PRODUCTS_PER_PASS):
-            block = products.where(F.col("position").between(first, first + PRODUCTS_PER_PASS - 1))
+        waiting, lists, scored, size = self.customers, [], 0, FIRST_BLOCK_PRODUCTS
+        while True:
+            block = products.where(F.col("position").between(scored + 1, scored + size))
             block = block.select("product", "factors", "length").toArrow()
             candidates = stacked([*lists, _best_of_block(waiting, block, limit)])
-            lists = [materialize(top(candidates, limit, [F.desc("score"), "product"], by=["customer_id"]))]
-            if first + PRODUCTS_PER_PASS > num_products:
+            lists = [spool(top(candidates, limit, [F.desc("score"), "product"], by=["customer_id"]))]
+            if len(block) < size:
                 break
             to_beat = lists[0].where(F.col("rank") == limit).select("customer_id", "score")
             can_improve = F.isnull("score") | (F.col("score") < _length() * pc.min(block["length"]).as_py())
-            waiting, num_waiting = counted(waiting.join(to_beat, "customer_id", "left").where(can_improve).drop("score"))
+            waiting = waiting.join(to_beat, "customer_id", "left").where(can_improve).drop("score")
+            waiting, num_waiting = counted(waiting, spool)
             if not num_waiting:
                 break
+            scored, size = scored + size, min(10 * size, MAX_BLOCK_PRODUCTS)
         return lists[0].join(self.products, "product").select("customer_id", "rank", "product_name", "score")
 
     def most_bought(self, limit: int = 10) -> DataFrame:
@@ -117,30 +119,33 @@ def _purchases(lines: DataFrame) -> DataFrame:
 
 
 def _length() -> Column:
-    return F.sqrt(F.aggregate("factors", F.lit(0.0), lambda total, factor: total + F.pow(factor, 2)))
+    return F.sqrt(squared_length("factors"))
+
+
+def _with_factor(factors: DataFrame, key: str, owners: DataFrame, extra: Column) -> DataFrame:
+    learned = owners.join(factors.toDF(key, "factors"), key)
+    return learned.withColumn("factors", F.array_append(F.col("factors").cast("array<double>"), extra))
+
+
+def _factorize(purchases: DataFrame, size: int, rank: int, iterations: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The factors of the customers and of the products in ``size`` distinct purchases."""
+    spark = purchases.sparkSession
+    if not size:
+        return (inline_table(spark, "id int, features array<float>"),) * 2
+    estimator = ALS(rank=rank, maxIter=iterations, seed=seed, implicitPrefs=True, alpha=2.0, regParam=0.3)
+    estimator.setNumBlocks(max(spark.sparkContext.defaultParallelism, size // PURCHASES_PER_BLOCK))
+    fitted = estimator.fit(purchases.toDF("user", "item").withColumn("rating", F.lit(1)))
+    return fitted.userFactors, fitted.itemFactors
 
 
 def _best_of_block(customers: DataFrame, block: pa.Table, limit: int) -> DataFrame:
     """Each customer's best unbought products among those of one block."""
-    shipped = customers.sparkSession.sparkContext.broadcast(block.combine_chunks().to_batches()[0])
-    customers_per_step = max(1, SCORES_PER_STEP // len(block))
+    shipped = customers.sparkSession.sparkContext.broadcast(block.combine_chunks().to_batches())
+    customers_per_step = max(1, SCORES_PER_STEP // max(1, len(block)))
 
     def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def factor_matrix(rows: pa.RecordBatch) -> np.ndarray:
-            return rows["factors"].flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
-
-        products = shipped.value
-        product_factors, kept = factor_matrix(products), min(limit, len(products))
         for batch in batches:
             for start in range(0, len(batch), customers_per_step):
-                rows = batch.slice(start, customers_per_step)
-                scores = factor_matrix(rows) @ product_factors.T
-                column = pc.index_in(rows["bought"].flatten(), products["product"])
-                row = pc.list_parent_indices(rows["bought"]).filter(column.is_valid())
-                scores[row.to_numpy(), column.drop_null().to_numpy()] = -np.inf
-                best = np.argpartition(-scores, kept - 1, axis=1)[:, :kept].ravel()
-                owner = np.repeat(np.arange(len(rows)), kept)
-                columns = [rows["customer_id"].take(owner), products["product"].take(best), scores[owner, best]]
-                yield pa.record_batch(columns, ["customer_id", "product", "score"]).filter(np.isfinite(columns[2]))
+                yield best_unbought(batch.slice(start, customers_per_step), shipped.value[0], limit)
 
     return customers.mapInArrow(score_partition, "customer_id string, product bigint, score double")

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.frames import both_ways
-from tillwise.scratch import materialize, measured
+from tillwise.scratch import lookup_table, materialize, measured
+
+_WEIGHT_ORDER = "struct<degree: bigint, draw: bigint, name: string>"
 
 
 def families(links: DataFrame) -> DataFrame:
@@ -40,24 +42,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(small_star.distinct())
 
 
-def communities(links: DataFrame, min_gain: float = 0.001) -> DataFrame:
+def communities(links: DataFrame, min_gain: float = 0.001, min_total_gain: float = 0.01) -> DataFrame:
     """``product_name``, ``weighted_degree`` and ``community`` (its smallest name) in a split of high modularity.
 
     Products start alone. In each step every community names the neighbour it would gain most from,
     relative to their sizes (the significance order of Noack and Rotta, 2009), and joins it if that
     neighbour is heavier and stays put. Communities thus stay connected, and a hub takes all its
-    satellites at once. It ends when the best merges of all communities together would add no more
-    than ``min_gain`` to the modularity.
+    satellites at once. It ends when no merge would add more than ``min_gain`` to the modularity, and
+    the best merges of all communities together no more than ``min_total_gain``.
     """
     edges = both_ways(_undirected(links).select("src", "dst", "weight"), ("src", "dst"))
     edges, totals = measured(edges, volume=F.coalesce(F.sum("weight"), F.lit(1)))
     members = _degrees(edges, "product_name", "weighted_degree").withColumn("label", F.col("product_name"))
     while True:
-        choices, open_gain = measured(_best_partners(edges, totals["volume"]), gain=F.sum("gain"))
-        if (open_gain["gain"] or 0) <= min_gain:
+        is_worthwhile = (F.max("gain") > min_gain) | (F.sum("gain") > min_total_gain)
+        choices, outlook = measured(_best_partners(edges, totals["volume"]), is_worthwhile=is_worthwhile)
+        if not outlook["is_worthwhile"]:
             break
         wishes = choices.where("is_heavier").select("src", "partner")
-        moves = materialize(wishes.join(wishes.select(F.col("src").alias("partner")), "partner", "anti"))
+        moves = lookup_table(wishes.join(wishes.select(F.col("src").alias("partner")), "partner", "anti"))
         members = materialize(_relabel(members, "label", moves))
         merged = _relabel(_relabel(edges, "src", moves), "dst", moves)
         edges = materialize(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
@@ -79,10 +82,10 @@ def _best_partners(edges: DataFrame, volume: int) -> DataFrame:
     """Per community that a merge would help: the ``partner`` it prefers and the largest ``gain`` on offer."""
     by_chance = (F.col("src_degree") / volume) * (F.col("dst_degree") / volume)
     gain = 2 * (F.col("weight") / volume - by_chance)
-    is_heavier = (F.col("dst_degree") > F.col("src_degree")) | (
-        (F.col("dst_degree") == F.col("src_degree")) & (F.col("dst") > F.col("src"))
-    )
-    preferred = F.max(F.struct(gain / F.sqrt(by_chance), F.col("dst").alias("partner"), is_heavier.alias("is_heavier")))
+    # Ties go by a hash. By name, an evenly weighted chain would all point one way and merge one link at a time.
+    own, other = (F.struct(F.col(f"{end}_degree"), F.xxhash64(end), F.col(end)).cast(_WEIGHT_ORDER) for end in ("src", "dst"))
+    choice = [F.col("dst").alias("partner"), (other > own).alias("is_heavier")]
+    preferred = F.max(F.struct(gain / F.sqrt(by_chance), F.xxhash64("dst"), *choice))
     return (
         edges.where(F.col("src") != F.col("dst"))
         .join(_degrees(edges, "src", "src_degree"), "src")

@@ -4,14 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.errors import SettingError
-from tillwise.functions.measures import by_lift, by_lift_and_confidence, rule_caption
+from tillwise.functions.measures import by_lift, by_lift_and_confidence, comparable, rule_caption, rule_label
 from tillwise.functions.sets import printed
 from tillwise.operators.frames import numbered, top
+from tillwise.operators.insights import LIST_LENGTH, best_cross_sells
 from tillwise.operators.rules import filter_rules, one_product_rules
 from tillwise.scratch import counted
 
 ITEMSET_SORT_COLUMNS = ("support", "freq", "num_items")
 PAIRINGS_SHOWN = 10
+RULES_DRAWN = 20
+
+# The axes of the two scatter plots, and how many cells each unit of a measure is cut into.
+SCATTER_PLOTS = (("support", "confidence"), ("confidence", "lift"))
+CELLS_PER_UNIT = {"support": 1000, "confidence": 50, "lift": 10}
 
 
 def sorted_itemsets(itemsets: DataFrame, sort_by: str = "support", name: str = "position") -> DataFrame:
@@ -41,6 +47,27 @@ def filter_bounds(rules: DataFrame) -> DataFrame:
     )
 
 
+def scatter_cells(rules: DataFrame) -> DataFrame:
+    """The ``SCATTER_PLOTS`` as grids, which stay drawable for any number of rules.
+
+    Returns:
+        ``x_measure``, ``y_measure``, the cell's lower corner ``x`` and ``y``, ``num_rules``, and ``best_rule``,
+        the label of the cell's rule with the highest lift.
+    """
+    corner = {name: F.floor(comparable(F.col(name) * cells)) / cells for name, cells in CELLS_PER_UNIT.items()}
+    cell = ["x_measure", "y_measure", "x", "y"]
+    places = (value for x, y in SCATTER_PLOTS for value in (F.lit(x), F.lit(y), corner[x], corner[y]))
+    best = F.min(F.struct(-comparable("lift"), rule_label().alias("label")))["label"]
+    points = rules.select("*", F.stack(F.lit(len(SCATTER_PLOTS)), *places).alias(*cell))
+    return points.groupBy(cell).agg(F.count("*").alias("num_rules"), best.alias("best_rule"))
+
+
+def cross_sell_bars(rules: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
+    """``rank``, ``label``, ``confidence`` and ``lift`` of the best one-product rules, however weak they are."""
+    best = best_cross_sells(rules, limit, min_confidence=0.0, min_lift=0.0)
+    return best.select("rank", rule_label().alias("label"), "confidence", "lift")
+
+
 def rules_by_member(rules: DataFrame) -> DataFrame:
     """Each rule once for every product of its antecedent, given as ``product_name``."""
     return rules.withColumn("product_name", F.explode("antecedent"))
@@ -65,7 +92,7 @@ def search_choices(itemsets: DataFrame, rules: DataFrame) -> DataFrame:
     return numbered(products, ["product_name"], "position").join(counts, "product_name", "left").fillna(0, "num_rules")
 
 
-def drawn_edges(rules: DataFrame, limit: int = 20) -> DataFrame:
+def drawn_edges(rules: DataFrame, limit: int = RULES_DRAWN) -> DataFrame:
     """``src``, ``dst`` and ``weight`` (lift) of the one-product rules among the ``limit`` with the highest lift."""
     return one_product_rules(top(rules, limit, by_lift())).select(
         F.col("trigger_product").alias("src"), F.col("consequent").alias("dst"), F.col("lift").alias("weight")

@@ -51,11 +51,6 @@ def category_links(rules: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def till_catalog(lines: DataFrame) -> DataFrame:
-    """A stand-in for a missing catalog: each product with the category that the tills give it most often."""
-    return _per_till_category(lines).groupBy("product_name").agg(_commonest_category().alias("category"))
-
-
 def product_table(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per product sold, with its sales figures and how the tills' categories agree with the catalog's."""
     listed = catalog.select("product_name", F.col("category").alias("catalog_category"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillwise import scratch
 from tillwise.functions.sets import contains_all
 from tillwise.kernels.itemsets import SetCounter
+from tillwise.operators.frames import computed_once
 
 # More sets than this are joined to the baskets instead of being sent to every task.
 MAX_BROADCAST_SETS = 500_000
@@ -19,27 +20,29 @@ MAX_BROADCAST_SETS = 500_000
 class SetIndex:
     """Distinct rows that each have a non-empty product set, arranged for finding those that lie within a basket.
 
-    Every row is filed under one of its members, which turns containment into an equi-join that meets
-    each match once. The member is the one found in the fewest rows: best sellers are in many, so
-    they seldom become join keys.
+    Every set is filed, with its rows, under one of its members. That turns containment into an equi-join
+    that meets each match once. The member is the one found in the fewest rows: best sellers are in many,
+    so they seldom become join keys.
     """
 
     def __init__(self, patterns: DataFrame, members: str) -> None:
         spread = patterns.withColumn("_anchor", F.explode(members))
+        rarest = F.min(F.struct("_uses", "_anchor"))["_anchor"]
         self._filed = scratch.lookup_table(
             spread.join(spread.groupBy("_anchor").agg(F.count("*").alias("_uses")), "_anchor")
-            .groupBy(*patterns.columns)
-            .agg(F.min(F.struct("_uses", "_anchor"))["_anchor"].alias("_anchor"))
-            .withColumn("_others", F.array_remove(members, F.col("_anchor")))
+            .groupBy(members)
+            .agg(rarest.alias("_anchor"), F.collect_set(F.struct(*patterns.columns)).alias("_rows"))
+            .select("_anchor", F.array_remove(members, F.col("_anchor")).alias("_others"), "_rows")
         )
 
     def match(self, baskets: DataFrame) -> DataFrame:
         """One row, with the columns of both, for each basket and indexed row whose set is among its ``items``."""
         return (
-            baskets.withColumn("_anchor", F.explode_outer("items"))
+            baskets.withColumn("items", computed_once(F.array_distinct("items")))
+            .withColumn("_anchor", F.explode_outer("items"))
             .join(self._filed, "_anchor")
             .where(contains_all("items", "_others"))
-            .drop("_anchor", "_others")
+            .select(*baskets.columns, F.inline("_rows"))
         )
 
 

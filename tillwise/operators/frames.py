@@ -60,6 +60,11 @@ def both_ways(pairs: DataFrame, *swaps: tuple[str, str]) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct(*pairs.columns), swapped)))
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a column that Spark computes once per row, not again in each exploded copy or lambda call."""
+    return F.explode_outer(F.array(value))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan with fewer partitions than cores out to all of them. A large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

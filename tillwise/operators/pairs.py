@@ -14,12 +14,14 @@ from tillwise.scratch import lookup_table
 TILE_SIZE = 384
 
 
-def count_within(sets: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+def count_within(
+    sets: DataFrame, by: Sequence[str] = (), weight: str | None = None, longest: int | None = None
+) -> DataFrame:
     """``product_a`` < ``product_b`` and ``freq``: the rows, or their total ``weight``, with both in ``items``.
 
-    The items must be sorted and distinct.
+    The items must be sorted and distinct. If the size of the ``longest`` is known, it can spare a scan.
     """
-    tiles = _tiles(sets.withColumn("left", F.col("items")).withColumnRenamed("items", "right"))
+    tiles = _tiles(sets.withColumn("left", F.col("items")).withColumnRenamed("items", "right"), longest)
     tiles = tiles.where(F.get("left", 0) < F.try_element_at("right", F.lit(-1)))
     return _count(_combinations(tiles).where(F.col("product_a") < F.col("product_b")), by, weight)
 
@@ -37,10 +39,11 @@ def count_repeated(sets: DataFrame, min_freq: int, longest: int) -> DataFrame:
     up for the pairs of the other sets.
     """
     if min_freq == 1 or longest <= TILE_SIZE:
-        return count_within(sets).where(F.col("freq") >= min_freq)
+        return count_within(sets, longest=longest).where(F.col("freq") >= min_freq)
     size = F.size("items")
     largest = [row[0] for row in sets.select(size.alias("size")).orderBy(F.desc("size")).take(min_freq)]
-    is_outsized = size > (max(largest[-1], TILE_SIZE) if len(largest) == min_freq else 0)
+    longest_paired = max(largest[-1], TILE_SIZE) if len(largest) == min_freq else 0
+    is_outsized = size > longest_paired
     holders = lookup_table(
         sets.where(is_outsized)
         .withColumn("holder", F.monotonically_increasing_id())
@@ -50,7 +53,7 @@ def count_repeated(sets: DataFrame, min_freq: int, longest: int) -> DataFrame:
     )
     also_shared = F.coalesce(F.array_size(F.array_intersect("holders_a", "holders_b")), F.lit(0))
     return (
-        count_within(sets.where(~is_outsized))
+        count_within(sets.where(~is_outsized), longest=longest_paired)
         .join(holders.toDF("product_a", "holders_a"), "product_a", "left")
         .join(holders.toDF("product_b", "holders_b"), "product_b", "left")
         .select("product_a", "product_b", (F.col("freq") + also_shared).alias("freq"))
@@ -58,12 +61,14 @@ def count_repeated(sets: DataFrame, min_freq: int, longest: int) -> DataFrame:
     )
 
 
-def tiled_combinations(lists: DataFrame) -> DataFrame:
+def tiled_combinations(lists: DataFrame, longest: int | None = None) -> DataFrame:
     """Each row with every ``product_a`` of ``left`` and ``product_b`` of ``right``, for an aggregate to consume."""
-    return _combinations(_tiles(lists))
+    return _combinations(_tiles(lists, longest))
 
 
-def _tiles(lists: DataFrame) -> DataFrame:
+def _tiles(lists: DataFrame, longest: int | None) -> DataFrame:
+    if longest is not None and longest <= TILE_SIZE:
+        return lists
     is_long = F.size("left").cast("long") * F.size("right") > TILE_SIZE**2
     tiles = lists.where(is_long).withColumn("left", _pieces("left")).withColumn("right", _pieces("right"))
     # A fixed partition count, since adaptive execution would merge tiles that are small in bytes but not in work.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.errors import SettingError
 from tillwise.operators.baskets import frequent_products, restricted_to
-from tillwise.operators.frames import top
+from tillwise.operators.frames import computed_once, top
 from tillwise.operators.pairs import count_within
 from tillwise.scratch import counted, spool
 from tillwise.sources.tables import inline_table
@@ -76,10 +76,12 @@ def arrange_shelves(baskets: DataFrame, zones: int = 12, min_support: float = 0.
 
 def _leaders_per_step(baskets: DataFrame, guess: list[str], settled: int, limit: int) -> dict[int, list[Row]]:
     """For each open step, the products in the most baskets that the guesses before it miss, best first."""
-    held = (F.when(F.array_contains("items", name), step) for step, name in enumerate(guess))
+    guessed = F.lit(guess).cast("array<string>")
+    held = F.filter("items", lambda name: name.isin(guess))
+    steps = F.transform(held, lambda name: F.array_position(guessed, name) - 1)
     still_open = (F.count_if(F.col("reached_at") >= step) for step in range(settled, len(guess) + 1))
     gains = (
-        baskets.withColumn("reached_at", F.coalesce(*held, F.lit(len(guess))))
+        baskets.withColumn("reached_at", computed_once(F.coalesce(F.array_min(steps), F.lit(len(guess)))))
         .where(F.col("reached_at") >= settled)
         .select("reached_at", F.explode("items").alias("product_name"))
         .groupBy("product_name")

@@ -55,7 +55,7 @@ def high_revenue_sets(baskets: DataFrame, min_share: float = 0.002, min_freq: in
 
     levels, growing = [], True
     while growing:
-        occurrences = _grown_by_two(spool(_branches(entries)))
+        occurrences = _grown_by_two(_branches(entries))
         level = (
             occurrences.groupBy(_SET_KEY)
             .agg(*tally, F.sum("earned").alias("revenue"), (F.sum("outlook") >= min_bound).alias("grows"))
@@ -95,9 +95,11 @@ def _branches(entries: DataFrame) -> DataFrame:
 
 def _grown_by_two(branches: DataFrame) -> DataFrame:
     """One row per basket and set of a ``prefix``, an option that is ``taken``, and a later ``product``."""
+    branches, sizes = measured(branches, longest=F.max(F.size("options")))
+    lists = branches.withColumn("left", F.col("options")).withColumnRenamed("options", "right")
     taken, added = F.col("product_a"), F.col("product_b")
     return (
-        tiled_combinations(branches.withColumn("left", F.col("options")).withColumnRenamed("options", "right"))
+        tiled_combinations(lists, sizes["longest"])
         .where(taken.grows & (taken.product < added.product))
         .select(
             "basket",

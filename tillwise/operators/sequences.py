@@ -29,8 +29,8 @@ def frequent_sequences(lines: DataFrame, min_support: float = 0.05, max_steps: i
     """Sequences of two to ``max_steps`` products that a share of the customers bought on increasing UTC days.
 
     Frequent sequences are grown from their earliest match, as in PrefixSpan, by one step in each pass. A
-    customer's history holds only frequent products and their distinct days, so that even a walk-in
-    account's is bounded by the threshold and the calendar.
+    customer's history holds only products with enough lines to be frequent, and only their distinct days,
+    so that even a walk-in account's is bounded by the threshold and the calendar.
 
     Returns:
         ``steps`` (the names in order), ``num_steps``, ``customers`` and ``support``.
@@ -38,22 +38,17 @@ def frequent_sequences(lines: DataFrame, min_support: float = 0.05, max_steps: i
     thresholds = Thresholds(min_support)
     if max_steps < 2:
         raise SettingError(f"max_steps is {max_steps}, but must be at least 2")
-    bought = spool(
-        lines.where(is_valid_line())
-        .dropna(subset=["customer_id", "timestamp"])
-        .groupBy("customer_id", "product_name")
-        .agg(F.collect_set(F.unix_date(utc.day("timestamp"))).alias("days"))
-    )
-    num_customers = bought.select("customer_id").distinct().count()
-    is_frequent = F.col("customers") >= thresholds.min_count(num_customers)
+    lines = lines.where(is_valid_line() & F.isnotnull("customer_id") & F.isnotnull("timestamp"))
+    num_customers = lines.select("customer_id").distinct().count()
+    min_count = thresholds.min_count(num_customers)
 
-    products = bought.groupBy("product_name").agg(F.count("*").alias("customers")).where(is_frequent)
-    products = numbered(products.select("product_name"), ["product_name"], "product", start=0)
+    products = lines.groupBy("product_name").count().where(F.col("count") >= min_count).drop("count")
+    products = numbered(products, ["product_name"], "product", start=0)
     products, found = measured(products, count=F.count("*"), size=size_in_bytes(products))
     histories = spool(
-        bought.join(join_side(products, found["size"]), "product_name")
+        lines.join(join_side(products, found["size"]), "product_name")
         .groupBy("customer_id")
-        .agg(F.collect_list(F.struct("product", "days")).alias("history"))
+        .agg(F.collect_set(F.struct("product", F.unix_date(utc.day("timestamp")).alias("day"))).alias("history"))
         .select("history")
     )
 
@@ -62,7 +57,7 @@ def frequent_sequences(lines: DataFrame, min_support: float = 0.05, max_steps: i
     while len(levels) < max_steps:
         level, num_known = counted(
             _continuations(histories, levels[-1], num_known, found["count"])
-            .where(is_frequent)
+            .where(F.col("customers") >= min_count)
             .join(levels[-1].drop("customers"), "sequence")
             .join(join_side(products, found["size"]), "product")
             .select(

@@ -11,7 +11,7 @@ from tillwise.functions import utc
 from tillwise.functions.measures import rule_measures
 from tillwise.functions.sets import set_size
 from tillwise.operators.containment import count_sets
-from tillwise.operators.frames import side_by_side, stacked
+from tillwise.operators.frames import computed_once, side_by_side, stacked
 from tillwise.operators.mining import mine
 from tillwise.operators.offers import holds_consequent, index_rules
 from tillwise.operators.rules import RULE_KEY
@@ -97,28 +97,28 @@ def coverage_by_size(baskets: DataFrame, rules: DataFrame) -> DataFrame:
 def hit_rates(baskets: DataFrame, rules: DataFrame, cutoffs: Sequence[int] = (1, 3, 10)) -> DataFrame:
     """Hide each product of each basket in turn, and count how often the rules rank it within the first ``k``.
 
-    Rules are matched once per basket, not once per hidden product. A hidden product comes back through
+    Rules are matched against whole baskets, not once per hidden product. A hidden product comes back through
     the matched rules that have it as consequent, and is outranked by better open rules that do not need it.
     """
-    baskets = baskets.where(F.size("items") > 1)
-    matches = spool(
-        index_rules(rules)
-        .match(baskets)
-        .select("transaction_id", *RULE_KEY, F.col("compared_lift").alias("lift"), holds_consequent().alias("bought"))
-    )
-    hidden = (
-        matches.where("bought")
-        .groupBy(F.col("transaction_id").alias("basket"), F.col("consequent").alias("hidden"))
-        .agg(F.max("lift").alias("hidden_lift"))
-    )
-    ahead = (F.col("lift") > F.col("hidden_lift")) | (
-        (F.col("lift") == F.col("hidden_lift")) & (F.col("consequent") < F.col("hidden"))
+    baskets, index = baskets.where(F.size("items") > 1).select("transaction_id", "items"), index_rules(rules)
+    recoverable = (
+        index.match(baskets)
+        .where(holds_consequent())
+        .groupBy("transaction_id", F.col("consequent").alias("hidden"))
+        .agg(F.max("compared_lift").alias("hidden_lift"))
+        .groupBy("transaction_id")
+        .agg(F.collect_list(F.struct("hidden", "hidden_lift")).alias("recoverable"))
     )
-    outranks = (F.col("transaction_id") == F.col("basket")) & ahead & ~F.array_contains("antecedent", F.col("hidden"))
+    lift, consequent, hidden = F.col("compared_lift"), F.col("consequent"), F.col("hidden")
+    ahead = (lift > F.col("hidden_lift")) | ((lift == F.col("hidden_lift")) & (consequent < hidden))
+    outranks = F.col("is_open") & ahead & ~F.array_contains("antecedent", hidden)
     ranks = (
-        hidden.join(matches.where(~F.col("bought")), outranks, "left")
-        .groupBy("basket", "hidden")
-        .agg((F.count_distinct("consequent") + 1).alias("rank"))
+        index.match(baskets.join(recoverable.hint("merge"), "transaction_id"))
+        .withColumn("is_open", computed_once(~holds_consequent()))
+        .select("*", F.inline("recoverable"))
+        .where(outranks | (consequent == hidden))
+        .groupBy("transaction_id", "hidden")
+        .agg(F.count_distinct("consequent").alias("rank"))
     )
     hits = (F.struct(F.lit(k).cast("long").alias("k"), F.count_if(F.col("rank") <= k).alias("hits")) for k in cutoffs)
     totals = side_by_side(

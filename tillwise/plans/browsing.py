@@ -29,6 +29,11 @@ def rule_filter_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return browsing.filter_bounds(patterns_in(spark, data_dir).rules)
 
 
+def rule_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bin the rules for the support-confidence and confidence-lift plots, so that any number of them can be drawn."""
+    return browsing.scatter_cells(patterns_in(spark, data_dir).rules)
+
+
 def rule_lookup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every logged request how many rules its filters let through."""
     return lookups.count_shown_rules(read_table(spark, data_dir, "rule_lookups"), patterns_in(spark, data_dir).rules)

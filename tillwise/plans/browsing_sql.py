@@ -20,6 +20,16 @@ FROM rules WHERE support >= 0.015 AND confidence >= 0.4 AND lift >= 1.5"""
 RULE_FILTER_BOUNDS = f"""{WITH_RULES}
 SELECT count(*) AS num_rules, max(support) AS max_support, greatest(max(lift), 1) AS max_lift FROM rules"""
 
+RULE_SCATTER_GRID = f"""{WITH_RULES},
+cells AS (
+    SELECT *, floor(round(support * 1000, 9)) / 1000 AS s, floor(round(confidence * 50, 9)) / 50 AS c,
+        floor(round(lift * 10, 9)) / 10 AS l, antecedent || ' → ' || consequent AS label
+    FROM rules)
+SELECT x_measure, y_measure, x, y, count(*) AS num_rules, first(label ORDER BY round(lift, 9) DESC, label) AS best_rule
+FROM (SELECT 'support' AS x_measure, 'confidence' AS y_measure, s AS x, c AS y, lift, label FROM cells
+      UNION ALL SELECT 'confidence', 'lift', c, l, lift, label FROM cells)
+GROUP BY ALL"""
+
 RULE_LOOKUP_COUNTS = f"""{WITH_RULES}
 SELECT request_id, count(lift) AS shown_rules, max(lift) AS best_lift, (SELECT count(*) FROM rules) AS total_rules
 FROM rule_lookups LEFT JOIN rules ON {_PASSES_FILTERS} GROUP BY request_id"""

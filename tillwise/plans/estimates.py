@@ -13,7 +13,7 @@ from tillwise.sources.tables import save_table
 def approx_overview_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save a sketch per month, and estimate distinct transactions, customers and products from the saved sketches."""
     folder = output_dir or work_folder(spark, "overview")
-    sketches = save_table(estimates.monthly_sketches(lines_in(spark, data_dir)), f"{folder}/monthly_sketches")
+    sketches = save_table(estimates.monthly_sketches(lines_in(spark, data_dir)), folder, "monthly_sketches")
     return estimates.distinct_estimates(sketches)
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.measures import rule_label
 from tillwise.operators import insights
+from tillwise.operators.browsing import cross_sell_bars
 from tillwise.operators.categories import category_links, with_side_categories
 from tillwise.operators.mining import mine_products
 from tillwise.plans.inputs import ITEMSET_COLUMNS, baskets_in, catalog_in, patterns_in, ranked_rules, shown
@@ -33,8 +33,7 @@ def cross_sell_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_sell_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the 15 best one-product rules for a bar chart, with no limits beyond those of mining."""
-    best = insights.best_cross_sells(patterns_in(spark, data_dir).rules, min_confidence=0.0, min_lift=0.0)
-    return best.select("rank", rule_label().alias("label"), "confidence", "lift")
+    return cross_sell_bars(patterns_in(spark, data_dir).rules)
 
 
 def high_lift_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tillwise.models.tastes import TasteModel, count_hits
 from tillwise.operators.baskets import dated_baskets
 from tillwise.operators.validation import split_by_date
 from tillwise.plans.inputs import HOLDOUT_START, baskets_in, catalog_in, lines_in
-from tillwise.scratch import materialize, work_folder
+from tillwise.scratch import spool, work_folder
 from tillwise.sources.tables import save_table
 
 logger = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ def cross_sell_propensity(
     split = split_by_date(dated_baskets(lines_in(spark, data_dir)), test_from)
     model = PropensityModel.fit(split.earlier, split.num_earlier)
     model.save(f"{folder}/model")
-    predictions = materialize(model.predict(split.later))
+    predictions = spool(model.predict(split.later))
     _report(log_losses(predictions), folder)
     return predictions.drop("confidence")
 
@@ -49,7 +49,7 @@ def cross_sell_propensity(
 def product_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and save a vector for each product, close to the vectors of the products it is bought with."""
     folder = output_dir or work_folder(spark, "embeddings")
-    return save_table(embed_products(baskets_in(spark, data_dir)), f"{folder}/product_vectors")
+    return save_table(embed_products(baskets_in(spark, data_dir)), folder, "product_vectors")
 
 
 def shopping_missions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,5 +67,5 @@ def customer_segments(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _report(scores: DataFrame, folder: str) -> None:
-    for row in save_table(scores, f"{folder}/evaluation").collect():
+    for row in save_table(scores, folder, "evaluation").collect():
         logger.info("Evaluation on the later purchases: %s", row.asDict())

@@ -23,13 +23,13 @@ def prepare_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the clean line table: valid lines only, one per transaction and product id."""
     folder = output_dir or work_folder(spark, "cleaning")
-    return save_table(deduplicated_lines(lines_in(spark, data_dir)), f"{folder}/clean_lines")
+    return save_table(deduplicated_lines(lines_in(spark, data_dir)), folder, "clean_lines")
 
 
 def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the invalid lines, in one folder for each check that a line can fail first."""
     folder = output_dir or work_folder(spark, "cleaning")
-    return save_table(invalid_lines(lines_in(spark, data_dir)), f"{folder}/quarantine", partition_by="reason")
+    return save_table(invalid_lines(lines_in(spark, data_dir)), folder, "quarantine", partition_by="reason")
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table of products sold, showing which the catalog lacks or files under another category."""
     folder = output_dir or work_folder(spark, "cleaning")
-    return save_table(product_table(lines_in(spark, data_dir), catalog_in(spark, data_dir)), f"{folder}/products")
+    return save_table(product_table(lines_in(spark, data_dir), catalog_in(spark, data_dir)), folder, "products")
 
 
 def csv_export_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import by_lift_and_confidence
-from tillwise.jobs.analysis import mine_dataset, overview, publish_insights, run_analysis
+from tillwise.jobs.analysis import mine_dataset, publish_insights, run_analysis
+from tillwise.jobs.dashboard import Dashboard
 from tillwise.jobs.scaling import study_scaling
 from tillwise.jobs.shop_exports import mine_export_folder
 from tillwise.operators.frames import spread, top
 from tillwise.operators.insights import FREQUENT_COMBINATION, STRONG_ASSOCIATION, insights_of_type
 from tillwise.operators.rules import RULE_COLUMNS, derive_rules
-from tillwise.plans.inputs import catalog_in, lines_in, ranked_rules, saved_rules, shown
+from tillwise.plans.inputs import catalog_in, lines_in, patterns_in, ranked_rules, saved_rules, shown
 from tillwise.scratch import work_folder
 from tillwise.sources import exports
 from tillwise.sources.csv_files import write_csv
@@ -26,8 +27,7 @@ def end_to_end_analysis(
 ) -> DataFrame:
     """Export the purchases as CSV, run the whole analysis on that dataset, and give its summary as one flat row."""
     folder = output_dir or work_folder(spark, "analysis")
-    dataset = f"{folder}/purchases.csv"
-    write_csv(lines_in(spark, data_dir), dataset)
+    dataset = write_csv(spread(lines_in(spark, data_dir)), folder, "purchases")
     summary = run_analysis(spark, dataset, f"{folder}/results", thresholds, catalog_in(spark, data_dir), multiline=True)
     return summary.select("parameters.*", "dataset.*", "results.*", "rule_quality.*").drop("fit_time_seconds")
 
@@ -61,18 +61,18 @@ def insight_browser(
 def rules_from_saved_itemsets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_confidence: float = 0.1
 ) -> DataFrame:
-    """Save a mined model, then derive rules at another confidence from its itemsets, without the purchases."""
+    """Save the frequent itemsets, then derive rules at another confidence from them, without the purchases."""
     thresholds = Thresholds(min_confidence=min_confidence)
     folder = ResultsFolder(spark, output_dir or work_folder(spark, "results"))
-    saved_rules(spark, data_dir, folder.path)
+    folder.save_itemsets(patterns_in(spark, data_dir).itemsets)
     return shown(derive_rules(folder.read(ITEMSETS), thresholds.min_confidence), *RULE_COLUMNS)
 
 
 def dashboard_overview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the analysis, then give the headline numbers from its saved reports and the raw data."""
+    """Mine and save a run, then give the headline numbers from its reports and the raw data."""
     folder, dataset = output_dir or work_folder(spark, "results"), table_path(data_dir, "purchase_lines")
-    run_analysis(spark, dataset, folder, catalog=catalog_in(spark, data_dir))
-    return overview(spark, folder, dataset)
+    mine_dataset(spark, dataset, folder)
+    return Dashboard(spark, folder).overview(dataset)
 
 
 def scaling_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,5 +85,5 @@ def scaling_study(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def csv_exports_to_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the delivered files into a folder, and mine the rules of the usable ones straight from there."""
     folder = output_dir or work_folder(spark, "exports")
-    exports.unpack(spread(read_table(spark, data_dir, "export_files")), f"{folder}/files")
-    return shown(mine_export_folder(spark, f"{folder}/files", f"{folder}/results").rules, *RULE_COLUMNS)
+    export_dir = exports.unpack(spread(read_table(spark, data_dir, "export_files")), folder)
+    return shown(mine_export_folder(spark, export_dir, f"{folder}/results").rules, *RULE_COLUMNS)

@@ -59,6 +59,16 @@ all_rules AS (
 rules AS (SELECT * FROM all_rules WHERE confidence >= {min_confidence})"""
 
 
+def matches(members: str = "members") -> str:
+    """The table ``matches``: each ``basket`` with the rules it triggers, and whether it ``bought`` the consequent."""
+    return f"""
+matches AS (
+    SELECT held.basket, rules.*, m.product IS NOT NULL AS bought
+    FROM (SELECT basket, lhs FROM (SELECT DISTINCT lhs, unnest(lhs) AS product FROM rules) JOIN {members} USING (product)
+          GROUP BY basket, lhs HAVING count(*) = len(lhs)) held
+    JOIN rules USING (lhs) LEFT JOIN {members} m ON m.basket = held.basket AND m.product = consequent)"""
+
+
 def first(limit: int, order: str, rows: str, per: str = "") -> str:
     """The first ``limit`` of ``rows`` (a FROM clause) in ``order``, overall or ``per`` a column, with ``rank``."""
     partition = f"PARTITION BY {per}" if per else ""

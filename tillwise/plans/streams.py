@@ -11,7 +11,7 @@ from tillwise.sources.results import RULES, ResultsFolder
 from tillwise.sources.tables import SCHEMAS, table_path
 from tillwise.streaming.carts import HeavyPairs, OfferService
 from tillwise.streaming.deliveries import ExportLoader
-from tillwise.streaming.job import StreamJob, replay
+from tillwise.streaming.job import StreamJob
 from tillwise.streaming.lines import BasketKeeper, LineCleaner, QualityMonitor
 from tillwise.streaming.patterns import PairCounter, RuleMonitor, SlidingSupport
 from tillwise.streaming.trips import TripBuilder
@@ -74,7 +74,7 @@ def _folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def _run(job: StreamJob, data_dir: str, table: str) -> DataFrame:
-    return job.catch_up(replay(job.spark, table_path(data_dir, table), SCHEMAS[table], job.folder))
+    return job.replay(table_path(data_dir, table), SCHEMAS[table])
 
 
 def _published_rules(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:

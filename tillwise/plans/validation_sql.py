@@ -1,20 +1,22 @@
 """The results of the rule-validation queries, stated in SQL."""
 
-from tillwise.plans.shared_sql import WITH_BASKETS, WITH_RULES, patterns
+from tillwise.plans.shared_sql import WITH_BASKETS, WITH_RULES, matches, patterns
 
 
 def _measures(prefix: str, condition: str) -> str:
-    """Aggregates over rule and basket rows: the rule's three measures on the baskets meeting ``condition``."""
-    every = f"nullif(count(*) FILTER ({condition}), 0)"
-    left = f"nullif(count(*) FILTER ({condition} AND list_has_all(products, lhs)), 0)"
-    right = f"nullif(count(*) FILTER ({condition} AND list_contains(products, consequent)), 0)"
-    both = f"count(*) FILTER ({condition} AND list_contains(products, consequent) AND list_has_all(products, lhs))"
+    """The three measures of the rule ``r`` on the baskets that meet ``condition``."""
+    chosen = f"SELECT basket FROM baskets WHERE {condition}"
+    own = f"FROM matches m WHERE m.lhs = r.lhs AND m.consequent = r.consequent AND basket IN ({chosen})"
+    every = f"nullif((SELECT count(*) FROM ({chosen})), 0)"
+    left = f"nullif((SELECT count(*) {own}), 0)"
+    right = f"nullif((SELECT count(*) FROM members WHERE product = r.consequent AND basket IN ({chosen})), 0)"
+    both = f"(SELECT count(*) {own} AND bought)"
     return f"""{both} / {every} AS {prefix}_support, {both} / {left} AS {prefix}_confidence,
         {both} / {left} / ({right} / {every}) AS {prefix}_lift"""
 
 
 _WITH_EARLIER_RULES = f"""{WITH_BASKETS},
-{patterns("SELECT 0, basket, unnest(products) FROM baskets WHERE sold_at < '2025-10-01'")}"""
+{patterns("SELECT 0, basket, unnest(products) FROM baskets WHERE sold_at < '2025-10-01'")}, {matches()}"""
 
 RULE_SIGNIFICANCE = f"""{WITH_RULES}
 SELECT antecedent, consequent, lift, support - p * q AS leverage, (1 - q) / nullif(1 - confidence, 0) AS conviction,
@@ -22,32 +24,30 @@ SELECT antecedent, consequent, lift, support - p * q AS leverage, (1 - q) / null
     coalesce(chi_square > 3.841, false) AS significant
 FROM (SELECT *, antecedent_freq / n AS p, consequent_freq / n AS q FROM rules)"""
 
-RULE_COVERAGE_BY_BASKET_SIZE = f"""{WITH_RULES}
+RULE_COVERAGE_BY_BASKET_SIZE = f"""{WITH_RULES}, {matches()}
 SELECT len(products) AS num_items, count(DISTINCT basket) AS baskets,
     count(DISTINCT basket) FILTER (consequent IS NOT NULL) AS matched_baskets,
-    count(DISTINCT basket) FILTER (list_contains(products, consequent)) AS confirmed_baskets,
-    count(DISTINCT basket) FILTER (NOT list_contains(products, consequent)) AS offer_baskets
-FROM baskets LEFT JOIN rules ON list_has_all(products, lhs) GROUP BY ALL"""
+    count(DISTINCT basket) FILTER (bought) AS confirmed_baskets,
+    count(DISTINCT basket) FILTER (NOT bought) AS offer_baskets
+FROM baskets LEFT JOIN matches USING (basket) GROUP BY ALL"""
 
-WEEKEND_RULE_SHIFT = f"""{WITH_RULES}
+WEEKEND_RULE_SHIFT = f"""{WITH_RULES}, {matches()}
 SELECT antecedent, consequent, {_measures("weekday", "isodow(sold_at) < 6")},
     {_measures("weekend", "isodow(sold_at) >= 6")}
-FROM rules, baskets GROUP BY lhs, antecedent, consequent"""
+FROM rules r"""
 
 RULE_HOLDOUT_VALIDATION = f"""{_WITH_EARLIER_RULES}
 SELECT *, coalesce(test_support >= 0.01 AND test_confidence >= 0.2, false) AS holds
 FROM (SELECT antecedent, consequent, confidence AS train_confidence, lift AS train_lift,
           {_measures("test", "sold_at >= '2025-10-01'")}
-      FROM rules, baskets GROUP BY lhs, antecedent, consequent, confidence, lift)"""
+      FROM rules r)"""
 
 RECOMMENDATION_HIT_RATE = f"""{_WITH_EARLIER_RULES},
-trials AS (
-    SELECT basket, hidden, list_filter(products, lambda x: x <> hidden) AS rest
-    FROM (SELECT *, unnest(products) AS hidden FROM baskets WHERE sold_at >= '2025-10-01' AND len(products) > 1)),
+trials AS (SELECT basket, unnest(products) AS hidden FROM baskets WHERE sold_at >= '2025-10-01' AND len(products) > 1),
 guesses AS (
     SELECT hidden, consequent,
         row_number() OVER (PARTITION BY basket, hidden ORDER BY max(round(lift, 9)) DESC, consequent) AS rank
-    FROM trials JOIN rules ON list_has_all(rest, lhs) AND NOT list_contains(rest, consequent)
+    FROM trials JOIN matches USING (basket) WHERE NOT list_contains(lhs, hidden) AND (NOT bought OR consequent = hidden)
     GROUP BY basket, hidden, consequent)
 SELECT *, hits / nullif(trials, 0) AS hit_rate
 FROM (SELECT k, (SELECT count(*) FROM trials) AS trials,

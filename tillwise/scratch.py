@@ -18,7 +18,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _BYTES_PER_FIELD = 8
-_OWN_SPOOLS = f"spools-{uuid.uuid4().hex}"
+
+_spooled: list[str] = []
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -53,15 +54,17 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def spool(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: for tables that grow with the purchases, which it shrinks severalfold."""
-    path = f"{shared_folder(frame.sparkSession)}/{_OWN_SPOOLS}/{uuid.uuid4().hex}"
+    path = work_folder(frame.sparkSession, "spool")
+    _spooled.append(path)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def remove_spools(spark: SparkSession) -> None:
     """Remove what ``spool`` wrote in this process. Call it last: DataFrames built on a spool stop working."""
-    file_system, own_folder = files.locate(spark, f"{shared_folder(spark)}/{_OWN_SPOOLS}")
-    file_system.delete(own_folder, True)
+    while _spooled:
+        file_system, own_folder = files.locate(spark, _spooled.pop())
+        file_system.delete(own_folder, True)
 
 
 def measured(frame: DataFrame, store: Store = materialize, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop checkpoints that no DataFrame refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative jobs and streams reuse more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down iterative jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -19,5 +21,5 @@ def build_session(
     app_name: str = "tillwise", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or fetch a session. Master, memory and partitions are left to ``spark-submit`` unless given."""
-    builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -12,15 +12,20 @@ _DIALECT = {
 }
 
 # By default Spark reads "" as null. With a Unicode noncharacter as the marker, only a bare empty field is.
-_UNUSED_NULL_MARKER = "￿"
+_UNUSED_NULL_MARKER = "\uffff"
 
 # Files that may hold line breaks inside fields cannot be split among tasks, so they are kept short.
 ROWS_PER_FILE = 250_000
 
 
-def write_csv(frame: DataFrame, folder: str) -> None:
-    """Write ``frame`` as CSV files whose names sort in row order, replacing an earlier write."""
-    frame.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder, mode="overwrite")
+def write_csv(frame: DataFrame, folder: str, name: str) -> str:
+    """Write ``frame`` to ``<name>.csv`` in the folder, replacing an earlier write, and return that path.
+
+    The path is a folder of CSV files whose names sort in row order.
+    """
+    path = f"{folder}/{name.removesuffix('.csv')}.csv"
+    frame.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
+    return path
 
 
 def csv_reader(spark: SparkSession, multiline: bool) -> DataFrameReader:

@@ -62,16 +62,18 @@ def refused(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("status") != USABLE).drop("content")
 
 
-def unpack(exports: DataFrame, folder: str) -> None:
-    """Write each delivered ``content`` as a file of its own, in the subfolder ``file_id=<id>``."""
-    exports.select("file_id", "content").dropna().write.partitionBy("file_id").mode("overwrite").text(folder)
+def unpack(exports: DataFrame, folder: str) -> str:
+    """Write each delivered ``content`` as a file of its own into a subfolder, and return that subfolder."""
+    path = f"{folder}/unpacked_exports"
+    exports.select("content").dropna().write.option("maxRecordsPerFile", 1).mode("overwrite").text(path)
+    return path
 
 
 def read_folder(spark: SparkSession, folder: str) -> ExportFolder:
     """Read every file under ``folder`` by its own header.
 
     Files are read line by line, so one of any size is split among tasks. A first scan finds each file's
-    header, and a second joins the records to it.
+    header, and a second joins the records to it. A record that repeats its header is skipped.
 
     Raises:
         InputError: if the folder is absent.

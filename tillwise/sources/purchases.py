@@ -1,4 +1,6 @@
-"""Open a purchase dataset, CSV or Parquet, and refuse it early if no analysis could use it."""
+"""Open a purchase dataset or a catalog, CSV or Parquet, and refuse it early if no analysis could use it."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,24 +36,42 @@ def read_purchases(spark: SparkSession, path: str, multiline: bool = False) -> D
     Raises:
         InputError: if the dataset is absent, empty, lacks a required column or has no rows.
     """
+    raw = _open(spark, path, LINE_COLUMNS, multiline)
+    if raw.isEmpty():
+        raise InputError(f"the dataset at {path} has no rows")
+    return raw.select(*(_typed(raw.schema[name]).alias(name) for name in LINE_COLUMNS))
+
+
+def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``product_name`` and ``category`` from CSV or Parquet.
+
+    A name that is listed several times keeps its commonest category, so purchase lines can serve as a catalog.
+
+    Raises:
+        InputError: if the catalog is absent, empty or lacks one of the two columns.
+    """
+    return as_catalog(_open(spark, path, ["product_name", "category"], multiline=False))
+
+
+def as_catalog(listings: DataFrame) -> DataFrame:
+    """Each ``product_name`` with the ``category`` it is given most often; ties go to the smallest."""
+    return listings.groupBy("product_name").agg(F.mode("category", deterministic=True).alias("category"))
+
+
+def _open(spark: SparkSession, path: str, required: Sequence[str], multiline: bool) -> DataFrame:
     if not files.any_match(spark, path):
         raise InputError(f"there is no dataset at {path}")
-    raw = spark.read.parquet(path) if _is_parquet(spark, path) else csv_reader(spark, multiline).load(path)
+    file_name = files.first_data_file(spark, path)
+    if file_name is None:
+        raise InputError(f"the dataset at {path} is empty")
+    is_parquet = any(name.endswith(".parquet") for name in (file_name, path.rstrip("/")))
+    raw = spark.read.parquet(path) if is_parquet else csv_reader(spark, multiline).load(path)
     if not raw.columns:
         raise InputError(f"the dataset at {path} is empty")
-    absent = [name for name in LINE_COLUMNS if name not in raw.columns]
+    absent = [name for name in required if name not in raw.columns]
     if absent:
         raise InputError(f"the dataset at {path} lacks the required columns {', '.join(absent)}")
-    if raw.isEmpty():
-        raise InputError(f"the dataset at {path} has no rows")
-    return raw.select(*(_typed(raw.schema[name]).alias(name) for name in LINE_COLUMNS))
-
-
-def _is_parquet(spark: SparkSession, path: str) -> bool:
-    if path.rstrip("/").endswith(".parquet"):
-        return True
-    listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    return bool(listing.load(path).inputFiles())
+    return raw
 
 
 def _typed(field: StructField) -> Column:

@@ -89,7 +89,7 @@ class ResultsFolder:
         """Write the declared columns of ``frame`` in the format that the name ends in, or as Parquet."""
         frame = frame.to(StructType.fromDDL(SCHEMAS[name]))
         if name.endswith(".csv"):
-            write_csv(frame, self.location(name))
+            write_csv(frame, self.path, name)
         else:
             frame.write.save(self.location(name), _format(name), "overwrite", ignoreNullFields=False)
 
@@ -110,11 +110,16 @@ class ResultsFolder:
             reader = self.spark.read.format(_format(name)).option("multiLine", True)
         return reader.load(self.location(name), schema=SCHEMAS[name])
 
+    def save_itemsets(self, itemsets: DataFrame) -> str:
+        """Save itemsets under a new run id, and return that id."""
+        run_id = uuid.uuid4().hex
+        self.write(ITEMSETS, itemsets.withColumn("run_id", F.lit(run_id)))
+        return run_id
+
     def save_model(self, itemsets: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Save itemsets and rules under one run id, and return them as read from there."""
-        run_id = F.lit(uuid.uuid4().hex)
-        self.write(ITEMSETS, itemsets.withColumn("run_id", run_id))
-        self.write(RULES, rules.withColumn("run_id", run_id))
+        run_id = self.save_itemsets(itemsets)
+        self.write(RULES, rules.withColumn("run_id", F.lit(run_id)))
         return self.read(ITEMSETS).drop("run_id"), self.read(RULES).drop("run_id")
 
     def save_reports(self, itemsets: DataFrame, rules: DataFrame) -> None:
@@ -122,12 +127,12 @@ class ResultsFolder:
         self.write(ITEMSET_REPORT, itemsets.orderBy(by_freq()).withColumn("items", printed("items")))
         self.write(RULE_REPORT, rules.orderBy(by_lift_and_confidence()).withColumn("antecedent", printed("antecedent")))
 
-    def load_model(self) -> tuple[DataFrame, DataFrame]:
+    def load_model(self, allow_empty: bool = False) -> tuple[DataFrame, DataFrame]:
         """The saved itemsets and rules. A folder that has only the CSV reports is read from those.
 
         Raises:
-            MissingResultsError: if either is absent, unfinished or empty, or if a run stopped between
-                replacing the one and the other.
+            MissingResultsError: if either is absent, unfinished or, without ``allow_empty``, empty; or if
+                a run stopped between replacing the one and the other.
         """
         from_reports = not files.exists(self.spark, self.location("model"))
         names = (ITEMSET_REPORT, RULE_REPORT) if from_reports else (ITEMSETS, RULES)
@@ -135,11 +140,11 @@ class ResultsFolder:
         itemsets, rules = map(self.read, names)
         samples = [itemsets.first(), rules.first()]
         empty = [self.location(name) for name, sample in zip(names, samples, strict=True) if sample is None]
-        if empty:
+        if empty and not allow_empty:
             raise MissingResultsError(f"empty: {', '.join(empty)}; mine again with lower thresholds")
         if from_reports:
             return itemsets.withColumn("items", parsed("items")), rules.withColumn("antecedent", parsed("antecedent"))
-        if samples[0].run_id != samples[1].run_id:
+        if not empty and samples[0].run_id != samples[1].run_id:
             raise MissingResultsError(f"{self.location(RULES)} is older than the itemsets beside it; mine again")
         return itemsets.drop("run_id"), rules.drop("run_id")
 

@@ -36,8 +36,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def save_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``frame`` as Parquet, replacing an earlier write, and return it as read from there."""
+def save_table(frame: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``frame`` as the folder's table of this name, replacing an earlier one, and return it as read from there."""
+    path = table_path(folder, name)
     frame.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

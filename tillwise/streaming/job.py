@@ -37,18 +37,27 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
-        """Start or resume the job and leave it running. ``trigger`` is as for ``DataStreamWriter.trigger``."""
+    def start(self, stream: DataFrame, partitions: int | None = None, **trigger: str | bool) -> list[StreamingQuery]:
+        """Start or resume the job and leave it running.
+
+        Args:
+            partitions: how many the state is split into; by default the session's shuffle partitions. Spark
+                keeps the number of the first start for good.
+            trigger: as for ``DataStreamWriter.trigger``.
+        """
+        settings = {key: self.spark.conf.get(key, None) or value for key, value in STATE_SETTINGS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         queries = []
-        with _defaults(self.spark, STATE_SETTINGS):
+        with _applied(self.spark, settings):
             for name, writer in self.writers(stream).items():
                 timed = writer.trigger(**trigger) if trigger else writer
                 queries.append(timed.start(checkpointLocation=f"{self.folder}/checkpoints/{name}"))
         return queries
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process all that has arrived since the job last ran, stop, and return the result."""
-        queries = self.start(stream, availableNow=True)
+        queries = self.start(stream, partitions, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -57,37 +66,45 @@ class StreamJob(ABC):
                 query.stop()
         return self.result()
 
+    def replay(self, path: str, schema: str, batches: int = 3) -> DataFrame:
+        """Stream a stored Parquet table through the job, unchanged and in several batches, and return the result.
+
+        A table with enough files is streamed where it lies. One with fewer is first cut into files in the
+        job's folder. That happens once, so a resumed job finds the files that it has already read.
+        """
+        table = self.spark.read.schema(schema).parquet(path)
+        splits = max(1, table.rdd.getNumPartitions())
+        if len(table.inputFiles()) < batches:
+            path = f"{self.folder}/landing"
+            if not files.is_complete(self.spark, path):
+                rows_per_file = math.ceil(table.count() / batches / splits)
+                table.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
+            table = self.spark.read.schema(schema).parquet(path)
+        files_per_batch = max(1, round(len(table.inputFiles()) / batches))
+        stream = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        return self.catch_up(stream, partitions=max(splits, self.spark.sparkContext.defaultParallelism))
+
 
 def into(table: AppendTable, rows: DataFrame, mode: str = "append") -> DataStreamWriter:
     """A writer that commits each batch of ``rows`` to the table under the batch's number."""
-    return rows.writeStream.outputMode(mode).foreachBatch(lambda batch_rows, batch: table.commit(batch, batch_rows))
-
 
-def replay(spark: SparkSession, path: str, schema: str, folder: str, batches: int = 3) -> DataFrame:
-    """Stream a stored Parquet table's rows, unchanged, in several batches: for backfills and for trying a job out.
+    def commit(batch_rows: DataFrame, batch: int) -> None:
+        table.commit(batch, batch_rows)
 
-    A table with enough files is streamed where it lies. One with fewer is first cut into files under
-    ``folder``. That happens once, so a resumed job finds the files that it has already read.
-    """
-    table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < batches:
-        path = f"{folder}/landing"
-        if not files.is_complete(spark, path):
-            rows_per_file = math.ceil(table.count() / batches / max(1, table.rdd.getNumPartitions()))
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
-        table = spark.read.schema(schema).parquet(path)
-    files_per_batch = max(1, round(len(table.inputFiles()) / batches))
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return rows.writeStream.outputMode(mode).foreachBatch(commit)
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has no value for. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _applied(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings for as long as queries need to start: each takes a copy of the session's."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
