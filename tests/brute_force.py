@@ -21,7 +21,7 @@ def baskets(lines: Iterable[Line]) -> dict[str, list[str]]:
     return {transaction: sorted({min(label) for label in labels.values()}) for transaction, labels in names.items()}
 
 
-def itemsets(all_baskets: Iterable[Iterable[str]], min_count: int = 1, max_size: int = 99) -> dict[tuple[str, ...], int]:
+def itemsets(all_baskets: Iterable[Iterable[str]], min_count: int = 1, max_size: int = 99) -> dict[tuple, int]:
     """The number of baskets with each sorted set that reaches ``min_count``."""
     counts = Counter(
         subset
@@ -32,6 +32,6 @@ def itemsets(all_baskets: Iterable[Iterable[str]], min_count: int = 1, max_size:
     return {items: count for items, count in counts.items() if count >= min_count}
 
 
-def pairs(all_baskets: Iterable[Iterable[str]], min_count: int = 1) -> dict[tuple[str, ...], int]:
+def pairs(all_baskets: Iterable[Iterable[str]], min_count: int = 1) -> dict[tuple, int]:
     """The ``itemsets`` of two products."""
     return {items: count for items, count in itemsets(all_baskets, min_count, 2).items() if len(items) == 2}

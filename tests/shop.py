@@ -63,7 +63,7 @@ def baskets_frame(spark: SparkSession, baskets: Iterable[Iterable[str]]) -> Data
     return inline_table(spark, "transaction_id string, items array<string>", rows)
 
 
-def random_lines(seed: int, transactions: int = 400, first: int = 0, days: Sequence[int] = range(240, 304)) -> list[Line]:
+def random_lines(seed: int, transactions: int = 400, first: int = 0, days: range = range(240, 304)) -> list[Line]:
     """Dirty lines with repeats. A third of the transactions belong to one customer."""
     rng, lines = random.Random(seed), []
     for number in range(first, first + transactions):
@@ -71,7 +71,8 @@ def random_lines(seed: int, transactions: int = 400, first: int = 0, days: Seque
         customer = "C0" if rng.random() < 1 / 3 else f"C{rng.randrange(1, 90)}"
         for name in [name for name in rng.choice(HABITS) if rng.random() < 0.6] + rng.sample(NAMES, rng.randrange(3)):
             product = NAMES.index(name)
-            sale = Line(f"T{number}", customer, sold_at, f"P{product}", name, "Pantry", rng.randint(1, 3), 1 + product / 7)
+            quantity, price = rng.randint(1, 3), 1 + product / 7
+            sale = Line(f"T{number}", customer, sold_at, f"P{product}", name, "Pantry", quantity, price)
             faults = {column: rng.choice(values) for column, values in FAULTS.items() if rng.random() < 0.02}
             lines += [sale._replace(**faults), sale, sale._replace(price=9.25)][: rng.choice((1, 1, 1, 1, 2, 3))]
     return lines
@@ -114,13 +115,15 @@ def shop_tables() -> dict[str, list[tuple]]:
     lists = [None, [], [None], ["", " "], ["Bread", "Bread", None], ["Unheard of", "Jam"]]
     lists += [rng.choices(rng.choice(HABITS), k=3) + rng.sample(NAMES, rng.randrange(3)) for _ in range(200)]
     searches = [
-        (rng.choice([None, "Sal", *NAMES[:9]]), *(rng.choice((None, None, 0.0, usual, 99.0, math.nan)) for usual in limits))
+        (rng.choice([None, "Sal", *NAMES[:9]]), *(rng.choice((None, None, 0.0, x, 99.0, math.nan)) for x in limits))
         for limits in [(0.03, 0.5, 3.0)] * 120
     ]
     return {
         "purchase_lines": random_lines(1),
         "line_feed": as_feed(random_lines(2, 150, first=385, days=range(362, 371))),
-        "export_files": [(n, f"shop_{n // 2}.csv", NEW_YEAR + dt.timedelta(n), text) for n, text in enumerate(contents)],
+        "export_files": [
+            (n, f"shop_{n // 2}.csv", NEW_YEAR + dt.timedelta(days=n), text) for n, text in enumerate(contents)
+        ],
         "checkout_carts": [(n, "C1", NEW_YEAR, products) for n, products in enumerate(lists)],
         "rule_lookups": [(n, NEW_YEAR, *search) for n, search in enumerate(searches)],
         "product_catalog": [(name, f"P{n}", f"Aisle {n % 3}", 1.5 + n) for n, name in enumerate(NAMES) if n % 5 != 1],
@@ -133,5 +136,6 @@ def write_shop(folder: Path) -> str:
     for table, rows in shop_tables().items():
         names = [column.split()[0] for column in SCHEMAS[table].split(", ")]
         types = [pa.int32() if name == "quantity" else None for name in names]
-        pq.write_table(pa.table(list(map(pa.array, zip(*rows, strict=True), types)), names), folder / f"{table}.parquet")
+        columns = list(map(pa.array, zip(*rows, strict=True), types))
+        pq.write_table(pa.table(columns, names), folder / f"{table}.parquet")
     return str(folder)

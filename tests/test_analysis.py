@@ -14,7 +14,8 @@ from tillwise.plans.registry import QUERIES
 from tillwise.sources import results
 from tillwise.sources.results import ResultsFolder
 
-BASKETS = [["Bread", "Butter"]] * 4 + [["Bread", "Butter", "Jam"]] * 2 + [["Bread"], ["Milk"], ["Milk"], ["Milk", "Jam"]]
+BASKETS = [["Bread", "Butter"]] * 4 + [["Bread", "Butter", "Jam"]] * 2
+BASKETS += [["Bread"], ["Milk"], ["Milk"], ["Milk", "Jam"]]
 
 
 def text_of(folder: Path) -> str:
@@ -104,7 +105,8 @@ def test_the_overview_falls_back_on_the_summary_without_the_dataset(spark, datas
 
 def test_a_search_matches_whole_names(spark, finished):
     dashboard = Dashboard(spark, str(finished))
-    assert dashboard.search("Jam").first().caption == "Bread, Jam → Butter (support=0.200, confidence=1.000, lift=1.667)"
+    caption = "Bread, Jam → Butter (support=0.200, confidence=1.000, lift=1.667)"
+    assert dashboard.search("Jam").first().caption == caption
     assert dashboard.search("Ja").isEmpty()
 
 
@@ -132,7 +134,8 @@ def test_mistakes_end_in_a_message_and_status_1(dataset, finished, tmp_path, cap
 
 
 @pytest.mark.parametrize(
-    ("command", "output"), [("prepare", "baskets.parquet"), ("mine", "model/rules"), ("mine-exports", "refused_files.csv")]
+    ("command", "output"),
+    [("prepare", "baskets.parquet"), ("mine", "model/rules"), ("mine-exports", "refused_files.csv")],
 )
 def test_single_steps_write_their_output(spark, dataset, tmp_path, capsys, command, output):
     assert cli.main([command, str(Path(dataset).parent), str(tmp_path)]) == 0

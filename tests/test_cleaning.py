@@ -24,7 +24,13 @@ def test_a_line_is_rejected_for_the_first_check_it_fails(spark):
     ]
     assert_same_rows(
         invalid_lines(lines_frame(spark, lines)).select("transaction_id", "reason"),
-        [(None, "transaction_id"), ("  ", "transaction_id"), ("T1", "product_name"), ("T2", "quantity"), ("T3", "price")],
+        [
+            (None, "transaction_id"),
+            ("  ", "transaction_id"),
+            ("T1", "product_name"),
+            ("T2", "quantity"),
+            ("T3", "price"),
+        ],
     )
 
 
@@ -74,7 +80,8 @@ def test_an_item_is_worth_its_dearest_line_even_a_displaced_one(spark):
         line("T1", "Bread", quantity=3),
         line("T1", "Bread"),
     ]
-    assert_same_rows(valued_baskets(lines_frame(spark, lines)).select("items", "values"), [(["Bread", "Jam"], [6.0, 7.0])])
+    valued = valued_baskets(lines_frame(spark, lines))
+    assert_same_rows(valued.select("items", "values"), [(["Bread", "Jam"], [6.0, 7.0])])
 
 
 def test_carts_lose_blank_and_repeated_names(spark):

@@ -55,7 +55,8 @@ def test_basket_quantiles_occur_and_have_the_right_rank(spark, request, folder):
             months[min(times).date().replace(day=1)].append((len(names), round(value, 6)))
 
     rows = rows_of(estimates.approx_basket_quantiles(spark, data_dir))
-    assert_same_rows([row[:3] for row in rows], [(month, p, len(months[month])) for month in months for p in (50, 90, 99)])
+    sizes = [(month, percent, len(months[month])) for month in months for percent in (50, 90, 99)]
+    assert_same_rows([row[:3] for row in rows], sizes)
     for month, percent, count, size, value in rows:
         for quantile, values in zip((size, round(value, 6)), zip(*months[month], strict=True), strict=True):
             assert quantile in values

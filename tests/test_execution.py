@@ -43,7 +43,9 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, monkeypatch):
     assert "Broadcast" in small and "Broadcast" not in large
 
 
-@pytest.mark.parametrize("name", ["checkout_recommendations", "rule_lookup_counts", "similar_products", "monthly_rules"])
+@pytest.mark.parametrize(
+    "name", ["checkout_recommendations", "rule_lookup_counts", "similar_products", "monthly_rules"]
+)
 def test_queries_give_the_same_result_when_nothing_fits_a_broadcast(spark, shop_dir, monkeypatch, set_conf, name):
     monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 0)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -17,7 +17,8 @@ THRESHOLDS = Thresholds(0.1)
 def assert_up_to_date(store, lines):
     baskets = brute_force.baskets(lines).values()
     expected = brute_force.itemsets(baskets, THRESHOLDS.min_count(len(baskets)))
-    assert_same_rows(store.itemsets().select("items", "freq"), [(list(items), freq) for items, freq in expected.items()])
+    rows = [(list(items), freq) for items, freq in expected.items()]
+    assert_same_rows(store.itemsets().select("items", "freq"), rows)
 
 
 def test_an_upsert_does_not_depend_on_how_the_feed_is_split_or_repeated(spark, tmp_path):

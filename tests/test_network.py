@@ -14,7 +14,7 @@ from tillwise.plans.network_sql import WITH_LINKS
 from tillwise.sources.tables import inline_table
 
 CHAIN = [(a, b, 3, 0.9, 2.0) for a, b in pairwise(f"p{number:02}" for number in range(40))]
-TANGLE = [(a, b, 3, 0.3 + n % 8 / 10, 1.5 + n) for n, (a, b) in enumerate(["ab", "ac", "ba", "cd", "de", "ec", "bc", "ef"])]
+TANGLE = [(a, b, 3, 0.3 + n % 8 / 10, 1.5 + n) for n, (a, b) in enumerate("ab ac ba cd de ec bc ef".split())]
 
 
 def links_frame(spark, rows):

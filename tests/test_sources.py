@@ -25,7 +25,7 @@ HEADER = ",".join(LINE_COLUMNS)
         (None, "there is no dataset"),
         ("", "is empty"),
         (f"{HEADER}\n", "has no rows"),
-        ("transaction_id,customer_id,timestamp,product_id,Product_Name,category,quantity\nT1\n", "product_name, price$"),
+        (HEADER.replace("product_name", "Product_Name").replace(",price", "\nT1"), "product_name, price$"),
     ],
 )
 def test_an_unusable_dataset_is_refused_with_its_cause(spark, tmp_path, content, message):
@@ -71,7 +71,8 @@ def test_purchase_lines_can_serve_as_a_catalog(spark, tmp_path):
 
 
 def test_only_plain_decimals_and_real_times_are_read_from_exports(spark):
-    records = [("2025-01-01 00:00:00", "-0.50"), ("2025-02-30 00:00:00", "1e3"), ("2025-1-1 00:00:00", " 1"), ("", "1.")]
+    times = ["2025-01-01 00:00:00", "2025-02-30 00:00:00", "2025-1-1 00:00:00", ""]
+    records = zip(times, ["-0.50", "1e3", " 1", "1."], strict=True)
     content = "\n".join([HEADER, *(f"T1,,{time},,,,{number}" for time, number in records)])
     typed = exports.typed_lines(inline_table(spark, "content string", [(content,)]))
     assert_same_rows(
@@ -82,7 +83,8 @@ def test_only_plain_decimals_and_real_times_are_read_from_exports(spark):
 
 def test_each_file_of_a_folder_is_read_by_its_own_header_even_when_split(spark, tmp_path, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", "2000")
-    many, one = [line(f"T{number}", "Salt, Pepper", quantity=1.0) for number in range(100)], line("T0", "Jam", quantity=0.5)
+    many = [line(f"T{number}", "Salt, Pepper", quantity=1.0) for number in range(100)]
+    one = line("T0", "Jam", quantity=0.5)
     contents = {
         "large file.csv": "\n" + as_csv(many),
         "reordered.csv": as_csv([one], ("extra", *reversed(LINE_COLUMNS)), "\r\n"),

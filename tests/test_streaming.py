@@ -53,14 +53,21 @@ def test_a_resumed_stream_matches_its_sql(spark, shop_dir, tmp_path, resumed, na
     assert_matches_sql(result, shop_dir, sql_of(QUERIES[name]))
 
 
-def test_a_resumed_cleaner_keeps_one_valid_line_per_key_and_quarantines_the_invalid(spark, shop_dir, tmp_path, resumed):
+def test_a_resumed_cleaner_keeps_one_valid_line_per_key_and_quarantines_the_invalid(spark, shop_dir, tmp_path):
     feed = shop_tables()["line_feed"]
     valid = {sale.delivery_id: sale for sale in feed if brute_force.is_valid(sale)}
-    rows = rows_of(resumed(lambda: streams.stream_clean_lines(spark, shop_dir, str(tmp_path))))
+    streams.stream_clean_lines(spark, shop_dir, str(tmp_path))
+    # As after a crash between writing the last batch and noting that in the checkpoints.
+    notes = list(tmp_path.glob("checkpoints/*/commits/*2*"))
+    assert notes
+    for note in notes:
+        note.unlink()
+
+    rows = rows_of(streams.stream_clean_lines(spark, shop_dir, str(tmp_path)))
     assert all(row[1:] == valid[row[0]][2:] for row in rows)
     keys = {(sale.transaction_id, sale.product_id) for sale in valid.values()}
     assert_same_rows([(row[1], row[4]) for row in rows], keys)
-    quarantine = LineCleaner(spark, str(tmp_path)).quarantine.read()
+    quarantine = LineCleaner(spark, str(tmp_path)).quarantined()
     assert_same_rows(quarantine.drop("reason"), [sale for sale in feed if sale.delivery_id not in valid])
 
 
@@ -94,12 +101,14 @@ def test_a_late_line_fuses_two_trips(spark, tmp_path):
     first, between, last, apart = (line(f"T{n}", f"Product {n % 2}", timestamp=time) for n, time in enumerate(times))
     job = TripBuilder(spark, str(tmp_path))
     assert deliver(job, [first, last, apart]).count() == 3
-    assert_same_rows(deliver(job, [between, last]), [("C1", times[0], times[2], 3, 2), ("C1", times[3], times[3], 1, 1)])
+    trips = [("C1", times[0], times[2], 3, 2), ("C1", times[3], times[3], 1, 1)]
+    assert_same_rows(deliver(job, [between, last]), trips)
 
 
 def test_a_watched_folder_loads_each_content_once(spark, tmp_path):
     job, export = ExportLoader(spark, str(tmp_path / "job")), as_csv([line("T1", "Jam"), line("T2", "Tea")])
-    for day, files in {"monday": {"north.csv": export}, "tuesday": {"north.csv": export, "south.csv": "a,b\n1,2"}}.items():
+    arrivals = {"monday": {"north.csv": export}, "tuesday": {"north.csv": export, "south.csv": "a,b\n1,2"}}
+    for day, files in arrivals.items():
         (tmp_path / "landing" / day).mkdir(parents=True)
         for name, content in files.items():
             (tmp_path / "landing" / day / name).write_text(content)

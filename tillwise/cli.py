@@ -87,7 +87,8 @@ def _insights(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _scaling(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Time cleaning and mining on growing parts of a dataset."""
-    thresholds, lines = _thresholds(options, SLICE_THRESHOLDS), read_purchases(spark, options.dataset, options.multiline)
+    thresholds = _thresholds(options, SLICE_THRESHOLDS)
+    lines = read_purchases(spark, options.dataset, options.multiline)
     return study_scaling(lines, options.results, options.percents, thresholds, options.transactions)
 
 

@@ -12,6 +12,7 @@ from tillwise.operators.frames import side_by_side
 from tillwise.operators.insights import insight_table, insights_per_type
 from tillwise.operators.mining import DEFAULT_ALGORITHM, Patterns, mine
 from tillwise.operators.quality import rule_quality
+from tillwise.operators.rules import derive_rules
 from tillwise.sources import files, results
 from tillwise.sources.purchases import as_catalog, read_purchases
 from tillwise.sources.results import ResultsFolder
@@ -57,6 +58,16 @@ def mine_dataset(
     return mine_and_save(prepared, ResultsFolder(spark, results_dir), thresholds, algorithm)
 
 
+def rederive_rules(spark: SparkSession, results_dir: str, min_confidence: float) -> DataFrame:
+    """The rules at another confidence, from the saved itemsets alone.
+
+    Raises:
+        MissingResultsError: if the itemsets are missing or unfinished.
+    """
+    thresholds = Thresholds(min_confidence=min_confidence)
+    return derive_rules(ResultsFolder(spark, results_dir).read(results.ITEMSETS), thresholds.min_confidence)
+
+
 def publish_insights(spark: SparkSession, results_dir: str, catalog: DataFrame) -> DataFrame:
     """Write the insight table from saved itemsets and rules alone, log its lists' lengths, and return it.
 

@@ -55,7 +55,8 @@ class Dashboard:
 
     def itemsets(self, sort_by: str = "support") -> DataFrame:
         """All frequent itemsets, largest first by ``support``, ``freq`` or ``num_items``."""
-        return browsing.sorted_itemsets(self._itemsets, sort_by).select("position", *_ITEMSET_COLUMNS).orderBy("position")
+        table = browsing.sorted_itemsets(self._itemsets, sort_by)
+        return table.select("position", *_ITEMSET_COLUMNS).orderBy("position")
 
     def rules(self, min_support: float = 0.0, min_confidence: float = 0.0, min_lift: float = 0.0) -> DataFrame:
         """The rules that pass the filters, by lift, with how many of all rules these are."""

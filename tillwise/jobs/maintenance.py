@@ -10,7 +10,7 @@ from tillwise.functions.validity import is_valid_line
 from tillwise.operators.cleaning import LINE_KEY, deduplicated_lines
 from tillwise.operators.frames import top
 from tillwise.operators.quality import rule_changes
-from tillwise.scratch import materialize
+from tillwise.scratch import lookup_table, materialize
 from tillwise.sources.batch_tables import AppendTable, UpsertTable
 from tillwise.sources.tables import SCHEMAS
 
@@ -41,7 +41,9 @@ class CleanLineTable(UpsertTable):
         """
         arrival = ["arrived_at", "delivery_id"]
         latest = top(feed.where(is_valid_line()), 1, [F.desc(name) for name in arrival], by=LINE_KEY)
-        new, old = latest.alias("new"), self.read().alias("old")
+        # Only the lines of the feed's transactions enter the join, not the whole table.
+        stored = self.read(matching=lookup_table(feed.select("transaction_id").distinct()))
+        new, old = latest.alias("new"), stored.alias("old")
 
         same_key = [F.equal_null(f"new.{name}", f"old.{name}") for name in LINE_KEY]
         # A struct of nulls, from an absent or a loaded line, sorts before every arrival.

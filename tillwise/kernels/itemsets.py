@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A random chunk falls this many standard deviations short of a set's expected count about once in three million.
-_DEVIATIONS = 5
+# A floor lies this many standard deviations below what the unluckiest of all chunks is expected to hold.
+_SPARE_DEVIATIONS = 3
 
 # With a lower floor, a short chunk would report every subset of a few baskets.
 _SMALLEST_FLOOR = 5
@@ -43,7 +43,8 @@ def chunk_floor(size: int, num_baskets: int, min_count: int, lowest: int) -> int
     The deduction stops at ``lowest``.
     """
     expected = min_count * size / num_baskets
-    by_bad_luck = expected - _DEVIATIONS * math.sqrt(expected * (1 - size / num_baskets))
+    deviations = math.sqrt(2 * math.log(num_baskets / size)) + _SPARE_DEVIATIONS
+    by_bad_luck = expected - deviations * math.sqrt(expected * (1 - size / num_baskets))
     return math.ceil(max(by_bad_luck, min(expected, lowest), min(min_count, _SMALLEST_FLOOR)))
 
 

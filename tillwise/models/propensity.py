@@ -88,7 +88,9 @@ def log_losses(predictions: DataFrame) -> DataFrame:
 def _with_rivals(offers: DataFrame) -> DataFrame:
     """Add to each offer all ``triggers`` of its product and their ``confidences``, the most confident first."""
     ranked = F.sort_array(F.collect_list(F.struct("confidence", "trigger_product")), asc=False)
-    rivals = offers.groupBy("offer").agg(ranked.trigger_product.alias("triggers"), ranked.confidence.alias("confidences"))
+    rivals = offers.groupBy("offer").agg(
+        ranked.trigger_product.alias("triggers"), ranked.confidence.alias("confidences")
+    )
     return offers.join(rivals, "offer")
 
 

@@ -48,7 +48,8 @@ class TasteModel:
         products = numbered(bought.groupBy("product_name").count(), by_popularity, "product")
         # A list holds distinct products, so even the walk-in account's is no longer than the assortment.
         histories = bought.join(lookup_table(products), "product_name").groupBy("customer_id")
-        histories, num_customers = counted(histories.agg(F.sort_array(F.collect_list("product")).alias("bought")), spool)
+        histories = histories.agg(F.sort_array(F.collect_list("product")).alias("bought"))
+        histories, num_customers = counted(histories, spool)
         customers = numbered(histories, ["customer_id"], "customer", store=spool)
 
         purchases = customers.select("customer", F.explode("bought"))

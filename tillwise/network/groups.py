@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from tillwise.operators.frames import both_ways
 from tillwise.scratch import lookup_table, materialize, measured
 
-_WEIGHT_ORDER = "struct<degree: bigint, draw: bigint, name: string>"
-
 
 def families(links: DataFrame) -> DataFrame:
     """``product_name``, ``family`` (its smallest name) and ``family_size`` of products linked in both directions."""
@@ -83,7 +81,10 @@ def _best_partners(edges: DataFrame, volume: int) -> DataFrame:
     by_chance = (F.col("src_degree") / volume) * (F.col("dst_degree") / volume)
     gain = 2 * (F.col("weight") / volume - by_chance)
     # Ties go by a hash. By name, an evenly weighted chain would all point one way and merge one link at a time.
-    own, other = (F.struct(F.col(f"{end}_degree"), F.xxhash64(end), F.col(end)).cast(_WEIGHT_ORDER) for end in ("src", "dst"))
+    own, other = (
+        F.struct(F.col(f"{end}_degree").alias("degree"), F.xxhash64(end).alias("draw"), F.col(end).alias("name"))
+        for end in ("src", "dst")
+    )
     choice = [F.col("dst").alias("partner"), (other > own).alias("is_heavier")]
     preferred = F.max(F.struct(gain / F.sqrt(by_chance), F.xxhash64("dst"), *choice))
     return (

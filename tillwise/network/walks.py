@@ -29,7 +29,8 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     # Moves lead one stride ahead. Rows without ``src`` hold the visits that all walks make within their first stride.
     is_move = F.isnotnull("src")
     starts = nodes.select(F.col("product_name").alias("dst"), F.lit(1.0).alias("weight"))
-    walks, survival = stacked([links.join(outgoing, "src").select("src", "dst", chance.alias("weight")), starts]), damping
+    walks = stacked([links.join(outgoing, "src").select("src", "dst", chance.alias("weight")), starts])
+    survival = damping
     while True:
         walks, found = measured(walks, size=size_in_bytes(walks), moves=F.count_if(is_move))
         near, moves = walks.where(~is_move), join_side(walks.where(is_move), found["size"])
@@ -73,7 +74,8 @@ def reach(links: DataFrame) -> DataFrame:
             )
         )
         merged = _keep_best(paths, longer)
-        merged, found = measured(merged, size=size_in_bytes(merged), paths=F.count("*"), improved=F.count_if("improved"))
+        counts = {"paths": F.count("*"), "improved": F.count_if("improved")}
+        merged, found = measured(merged, size=size_in_bytes(merged), **counts)
         paths, improved = merged.drop("improved"), merged.where("improved").drop("improved")
     return paths
 

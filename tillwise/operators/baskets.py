@@ -66,7 +66,8 @@ def valued_baskets(lines: DataFrame) -> DataFrame:
             F.collect_list(F.struct("product_id", "product_name", "negated")).alias("labels"),
             F.min("sold_at").alias("sold_at"),
         )
-        .withColumns({"sold": dearest, "displaced": F.array_except(labels.product_name, kept_labels(labels).product_name)})
+        .withColumn("displaced", F.array_except(labels.product_name, kept_labels(labels).product_name))
+        .withColumn("sold", dearest)
         .withColumn("sold", F.sort_array(F.when(F.size("displaced") == 0, sold).otherwise(not_displaced)))
         .select(
             "transaction_id",

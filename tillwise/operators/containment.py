@@ -57,11 +57,13 @@ def count_sets(baskets: DataFrame, sets: DataFrame, by: str | None = None) -> Da
     """
     sets = sets.select("items").where(F.array_size("items") > 0).distinct()
     baskets = baskets.select((F.col(by) if by else F.lit(0)).alias("group"), "items").dropna()
-    fetched = sets.limit(MAX_BROADCAST_SETS + 1).toArrow()
-    if fetched.num_rows <= MAX_BROADCAST_SETS and fetched.nbytes <= scratch.MAX_BROADCAST_BYTES:
-        partial = _count_in_place(baskets if fetched.num_rows else baskets.limit(0), fetched["items"].combine_chunks())
+    sets, found = scratch.measured(sets, count=F.count("*"), size=scratch.size_in_bytes(sets))
+    if not found["count"]:
+        partial = baskets.limit(0).withColumn("freq", F.lit(0))
+    elif found["count"] <= MAX_BROADCAST_SETS and found["size"] <= scratch.MAX_BROADCAST_BYTES:
+        partial = _count_in_place(baskets, sets.toArrow()["items"].combine_chunks())
     else:
-        matches = SetIndex(scratch.materialize(sets.toDF("wanted")), "wanted").match(baskets)
+        matches = SetIndex(sets.toDF("wanted"), "wanted").match(baskets)
         partial = matches.select("group", F.col("wanted").alias("items"), F.lit(1).alias("freq"))
     groups = [F.col("group").alias(by)] if by else []
     return partial.groupBy(*groups, "items").agg(F.sum("freq").alias("freq"))

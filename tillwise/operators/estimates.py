@@ -28,7 +28,7 @@ QUANTILE_ACCURACY = 2000
 
 
 def monthly_sketches(lines: DataFrame) -> DataFrame:
-    """Per UTC month (``none`` without a time): the valid lines' number and a mergeable sketch of each distinct count."""
+    """Per UTC month (``none`` without a time): its valid lines and a mergeable sketch of each distinct count."""
     period = F.coalesce(F.substring_index(utc.day("timestamp").cast("string"), "-", 2), F.lit("none"))
     # Values are hashed first because a sketch would skip an empty string, which counts as a value here.
     sketches = (
@@ -105,4 +105,5 @@ def inseparable_pairs(
     )
     pairs = with_member_counts(shared_baskets(count_within(buckets).drop("freq"), baskets), products)
     similarity = F.col("shared_baskets") / (F.col("freq_a") + F.col("freq_b") - F.col("shared_baskets"))
-    return pairs.where(similarity >= min_similarity).select("product_a", "product_b", similarity.alias("est_similarity"))
+    similar = pairs.where(similarity >= min_similarity)
+    return similar.select("product_a", "product_b", similarity.alias("est_similarity"))

@@ -81,7 +81,8 @@ def revenue_gaps(rules: DataFrame, catalog: DataFrame) -> DataFrame:
 def _fitting(carts: DataFrame, rules: SetIndex) -> DataFrame:
     """The rules whose antecedent a cart holds without their consequent, which becomes ``product_name``."""
     matches = rules.match(carts.select("cart_id", F.array_compact("products").alias("items")))
-    return matches.where(~holds_consequent()).withColumnRenamed("consequent", "product_name").drop("items", "antecedent")
+    fitting = matches.where(~holds_consequent()).drop("items", "antecedent")
+    return fitting.withColumnRenamed("consequent", "product_name")
 
 
 def _best_first() -> list[Column]:

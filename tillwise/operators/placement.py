@@ -71,7 +71,8 @@ def arrange_shelves(baskets: DataFrame, zones: int = 12, min_support: float = 0.
     rows = [
         (*product, int(zone[i]) + 1, int(affinity[i, zone == zone[i]].sum())) for i, product in enumerate(products)
     ]
-    return inline_table(baskets.sparkSession, "product_name string, freq bigint, zone bigint, zone_affinity bigint", rows)
+    schema = "product_name string, freq bigint, zone bigint, zone_affinity bigint"
+    return inline_table(baskets.sparkSession, schema, rows)
 
 
 def _leaders_per_step(baskets: DataFrame, guess: list[str], settled: int, limit: int) -> dict[int, list[Row]]:

@@ -69,7 +69,10 @@ def frequent_sequences(lines: DataFrame, min_support: float = 0.05, max_steps: i
         )
         levels.append(level)
     return stacked(levels[1:]).select(
-        "steps", set_size("steps").alias("num_steps"), "customers", (F.col("customers") / num_customers).alias("support")
+        "steps",
+        set_size("steps").alias("num_steps"),
+        "customers",
+        (F.col("customers") / num_customers).alias("support"),
     )
 
 
@@ -83,7 +86,8 @@ def basket_transitions(lines: DataFrame, min_transitions: int = 5) -> DataFrame:
     ordered = numbered(coded.baskets, ["customer_id", "sold_at", "transaction_id"], "position", store=spool)
     earlier = ordered.select("customer_id", (F.col("position") + 1).alias("position"), F.col("items").alias("left"))
     later = ordered.select("customer_id", "position", F.col("items").alias("right"))
-    steps, num_steps = counted(earlier.join(later.hint("merge"), ["position", "customer_id"]).select("left", "right"), spool)
+    steps = earlier.join(later.hint("merge"), ["position", "customer_id"])
+    steps, num_steps = counted(steps.select("left", "right"), spool)
 
     pairs = count_between(steps).where(F.col("freq") >= min_transitions)
     for side, suffix in (("left", "a"), ("right", "b")):

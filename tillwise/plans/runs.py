@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import by_lift_and_confidence
-from tillwise.jobs.analysis import mine_dataset, publish_insights, run_analysis
+from tillwise.jobs.analysis import mine_dataset, publish_insights, rederive_rules, run_analysis
 from tillwise.jobs.dashboard import Dashboard
 from tillwise.jobs.scaling import study_scaling
 from tillwise.jobs.shop_exports import mine_export_folder
 from tillwise.operators.frames import spread, top
 from tillwise.operators.insights import FREQUENT_COMBINATION, STRONG_ASSOCIATION, insights_of_type
-from tillwise.operators.rules import RULE_COLUMNS, derive_rules
+from tillwise.operators.rules import RULE_COLUMNS
 from tillwise.plans.inputs import catalog_in, lines_in, patterns_in, ranked_rules, saved_rules, shown
 from tillwise.scratch import work_folder
 from tillwise.sources import exports
 from tillwise.sources.csv_files import write_csv
-from tillwise.sources.results import ITEMSETS, ResultsFolder
+from tillwise.sources.results import ResultsFolder
 from tillwise.sources.tables import read_table, table_path
 from tillwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
@@ -62,10 +62,9 @@ def rules_from_saved_itemsets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_confidence: float = 0.1
 ) -> DataFrame:
     """Save the frequent itemsets, then derive rules at another confidence from them, without the purchases."""
-    thresholds = Thresholds(min_confidence=min_confidence)
     folder = ResultsFolder(spark, output_dir or work_folder(spark, "results"))
     folder.save_itemsets(patterns_in(spark, data_dir).itemsets)
-    return shown(derive_rules(folder.read(ITEMSETS), thresholds.min_confidence), *RULE_COLUMNS)
+    return shown(rederive_rules(spark, folder.path, min_confidence), *RULE_COLUMNS)
 
 
 def dashboard_overview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -64,7 +64,8 @@ def matches(members: str = "members") -> str:
     return f"""
 matches AS (
     SELECT held.basket, rules.*, m.product IS NOT NULL AS bought
-    FROM (SELECT basket, lhs FROM (SELECT DISTINCT lhs, unnest(lhs) AS product FROM rules) JOIN {members} USING (product)
+    FROM (SELECT basket, lhs
+          FROM (SELECT DISTINCT lhs, unnest(lhs) AS product FROM rules) JOIN {members} USING (product)
           GROUP BY basket, lhs HAVING count(*) = len(lhs)) held
     JOIN rules USING (lhs) LEFT JOIN {members} m ON m.basket = held.basket AND m.product = consequent)"""
 

@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 from tillwise.sources import files
 
-# A snapshot rewrites the table. It waits for this many batches, and for this share of all batches so far,
-# so that its cost per batch stays level as the table grows.
+# A snapshot rewrites the table. It is considered after every so many batches, and waits until a share of all
+# batches came after the last one, so that its cost per batch stays level as the table grows.
 MIN_BATCHES_PER_SNAPSHOT = 32
 SNAPSHOT_SHARE = 0.1
 
@@ -30,7 +30,8 @@ class AppendTable:
     def commit(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the changes of this batch, and return them as read from there."""
         self._write("batch", batch, rows)
-        if len(self._folders(before=batch + 1)[1]) >= max(MIN_BATCHES_PER_SNAPSHOT, SNAPSHOT_SHARE * batch):
+        is_due = (batch + 1) % MIN_BATCHES_PER_SNAPSHOT == 0
+        if is_due and len(self._folders(before=batch + 1)[1]) >= SNAPSHOT_SHARE * batch:
             self.replace(batch, self.read(before=batch + 1))
         return self._load([self._folder("batch", batch)]).drop("_batch")
 
@@ -69,7 +70,8 @@ class AppendTable:
 
     def _complete(self) -> list[tuple[int, str]]:
         """Number and kind of every finished folder, in order. A batch sorts before the snapshot that holds it."""
-        names = (marker.split("/")[-2].split("-") for marker in files.matching(self._spark, f"{self._path}/*-*/_SUCCESS"))
+        markers = files.matching(self._spark, f"{self._path}/{{batch,snapshot}}-[0-9]*/_SUCCESS")
+        names = (marker.split("/")[-2].split("-") for marker in markers)
         return sorted((int(batch), kind) for kind, batch in names)
 
     def _folders(self, before: int | None) -> tuple[list[str], list[str]]:

@@ -37,7 +37,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def save_table(frame: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``frame`` as the folder's table of this name, replacing an earlier one, and return it as read from there."""
+    """Write ``frame`` as the folder's table of this name, replacing an earlier one, and read it back."""
     path = table_path(folder, name)
     frame.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

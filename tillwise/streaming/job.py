@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwise.sources import files
-from tillwise.sources.batch_tables import AppendTable
+
+MAX_FILES_PER_BATCH = 2000
 
 # State that is never expired outgrows an executor's heap, so it is kept in RocksDB by default.
 STATE_SETTINGS = {
@@ -74,26 +75,17 @@ class StreamJob(ABC):
         """
         table = self.spark.read.schema(schema).parquet(path)
         splits = max(1, table.rdd.getNumPartitions())
-        if len(table.inputFiles()) < batches:
+        if len(table.inputFiles()) < max(2, batches):
             path = f"{self.folder}/landing"
             if not files.is_complete(self.spark, path):
                 rows_per_file = math.ceil(table.count() / batches / splits)
                 table.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
             table = self.spark.read.schema(schema).parquet(path)
-        files_per_batch = max(1, round(len(table.inputFiles()) / batches))
+        files_per_batch = min(MAX_FILES_PER_BATCH, max(1, round(len(table.inputFiles()) / batches)))
         stream = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
         return self.catch_up(stream, partitions=max(splits, self.spark.sparkContext.defaultParallelism))
 
 
-def into(table: AppendTable, rows: DataFrame, mode: str = "append") -> DataStreamWriter:
-    """A writer that commits each batch of ``rows`` to the table under the batch's number."""
-
-    def commit(batch_rows: DataFrame, batch: int) -> None:
-        table.commit(batch, batch_rows)
-
-    return rows.writeStream.outputMode(mode).foreachBatch(commit)
-
-
 @contextmanager
 def _applied(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply settings for as long as queries need to start: each takes a copy of the session's."""

@@ -11,27 +11,30 @@ from tillwise.functions.sets import set_size
 from tillwise.functions.validity import LINE_CHECKS, is_valid_line, rejection_reason
 from tillwise.operators.baskets import baskets_with
 from tillwise.operators.cleaning import LINE_KEY, invalid_lines
-from tillwise.sources.batch_tables import AppendTable, UpsertTable
-from tillwise.sources.tables import SCHEMAS
-from tillwise.streaming.job import StreamJob, into
+from tillwise.sources.batch_tables import UpsertTable
+from tillwise.sources.tables import SCHEMAS, table_path
+from tillwise.streaming.job import StreamJob
 
 
 class LineCleaner(StreamJob):
     """Appends the first valid line of each transaction and product id to a table, and quarantines invalid lines."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.lines = AppendTable(spark, f"{folder}/lines", SCHEMAS["line_feed"])
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{SCHEMAS['line_feed']}, reason string")
-
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        clean = stream.where(is_valid_line()).dropDuplicates(list(LINE_KEY))
         return {
-            "lines": into(self.lines, stream.where(is_valid_line()).dropDuplicates(list(LINE_KEY))),
-            "quarantine": into(self.quarantine, invalid_lines(stream)),
+            name: rows.writeStream.format("parquet").option("path", table_path(self.folder, name))
+            for name, rows in (("lines", clean), ("quarantine", invalid_lines(stream)))
         }
 
+    def quarantined(self) -> DataFrame:
+        """The invalid lines so far, each with the first check it failed as ``reason``."""
+        return self._read("quarantine", f"{SCHEMAS['line_feed']}, reason string")
+
     def result(self) -> DataFrame:
-        return self.lines.read()
+        return self._read("lines", SCHEMAS["line_feed"])
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(table_path(self.folder, name))
 
 
 class BasketKeeper(StreamJob):
@@ -44,7 +47,7 @@ class BasketKeeper(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         baskets = baskets_with(stream, last_arrived_at=F.max("arrived_at")).withColumn("num_items", set_size("items"))
-        return {"baskets": into(self.baskets, baskets, "update")}
+        return {"baskets": _upserts(baskets, self.baskets)}
 
     def result(self) -> DataFrame:
         return self.baskets.read()
@@ -69,7 +72,16 @@ class QualityMonitor(StreamJob):
         hours = stream.groupBy(utc.hour_start("arrived_at").alias("hour_start")).agg(
             *(counter.alias(name) for name, counter in self._counters.items())
         )
-        return {"hours": into(self.hours, hours, "update")}
+        return {"hours": _upserts(hours, self.hours)}
 
     def result(self) -> DataFrame:
         return self.hours.read()
+
+
+def _upserts(aggregates: DataFrame, table: UpsertTable) -> DataStreamWriter:
+    """A writer that commits the groups which a batch has updated under the batch's number."""
+
+    def commit(updated: DataFrame, batch: int) -> None:
+        table.commit(batch, updated)
+
+    return aggregates.writeStream.outputMode("update").foreachBatch(commit)
