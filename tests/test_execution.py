@@ -2,7 +2,7 @@
 
 import random
 from pathlib import Path
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
@@ -73,6 +73,6 @@ def test_intermediate_results_lie_in_the_shared_folder_and_only_spools_are_remov
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.shared_folder(Mock(sparkContext=context, conf={}))

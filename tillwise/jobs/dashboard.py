@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.network.links import node_degrees
-from tillwise.operators import browsing, insights
+from tillwise.operators import browsing
 from tillwise.operators.categories import category_links
 from tillwise.operators.frames import side_by_side
-from tillwise.operators.rules import RULE_COLUMNS
+from tillwise.operators.insights import LIST_LENGTH, best_combinations, best_sellers, insights_of_type
+from tillwise.operators.rules import RULE_COLUMNS, filter_rules
 from tillwise.sources import files, results
 from tillwise.sources.purchases import read_purchases
 from tillwise.sources.results import ResultsFolder
@@ -69,15 +70,15 @@ class Dashboard:
 
     def scatter(self, min_support: float = 0.0, min_confidence: float = 0.0, min_lift: float = 0.0) -> DataFrame:
         """The cells of the two scatter plots, for the rules that pass the filters."""
-        return browsing.scatter_cells(browsing.filter_rules(self._rules, min_support, min_confidence, min_lift))
+        return browsing.scatter_cells(filter_rules(self._rules, min_support, min_confidence, min_lift))
 
-    def top_products(self, limit: int = insights.LIST_LENGTH) -> DataFrame:
+    def top_products(self, limit: int = LIST_LENGTH) -> DataFrame:
         """The products found in the most baskets."""
-        return insights.best_sellers(self._itemsets, limit).select("rank", *_ITEMSET_COLUMNS)
+        return best_sellers(self._itemsets, limit).select("rank", *_ITEMSET_COLUMNS)
 
-    def top_combinations(self, limit: int = insights.LIST_LENGTH) -> DataFrame:
+    def top_combinations(self, limit: int = LIST_LENGTH) -> DataFrame:
         """The sets of several products found in the most baskets."""
-        return insights.best_combinations(self._itemsets, limit).select("rank", *_ITEMSET_COLUMNS)
+        return best_combinations(self._itemsets, limit).select("rank", *_ITEMSET_COLUMNS)
 
     def network_edges(self, limit: int = browsing.RULES_DRAWN) -> DataFrame:
         """The arrows of the network drawing."""
@@ -91,7 +92,7 @@ class Dashboard:
         """The cells of the heat map between categories."""
         return category_links(self._rules, catalog)
 
-    def cross_sells(self, limit: int = insights.LIST_LENGTH) -> DataFrame:
+    def cross_sells(self, limit: int = LIST_LENGTH) -> DataFrame:
         """The labelled bars of the cross-selling chart."""
         return browsing.cross_sell_bars(self._rules, limit)
 
@@ -105,7 +106,7 @@ class Dashboard:
 
     def insights(self, types: Sequence[str] | None = None) -> DataFrame:
         """The published insights of the chosen types, all by default."""
-        return insights.insights_of_type(self._folder.read(results.INSIGHT_REPORT), types)
+        return insights_of_type(self._folder.read(results.INSIGHT_REPORT), types)
 
     def scaling(self) -> DataFrame:
         """The counts and timings of the scaling study, smallest size first."""

@@ -30,8 +30,8 @@ def mine_export_folder(
     Saves the refused files, the itemsets, the rules, the cleaning statistics and the summary in ``results_dir``.
 
     Raises:
-        InputError: if the folder is absent or holds no valid line.
+        InputError: if the folder is absent.
     """
     found, folder = exports.read_folder(spark, export_dir), ResultsFolder(spark, results_dir)
     folder.write(REFUSED_FILES_REPORT, exports.refused(found.verdicts))
-    return mine_and_save(prepare(found.lines), folder, thresholds)
+    return mine_and_save(prepare(found.lines, allow_empty=True), folder, thresholds)

@@ -108,13 +108,15 @@ def _examples(baskets: DataFrame, offers: DataFrame) -> DataFrame:
 def _features() -> dict[str, Column]:
     """What the classifier sees. Nothing here depends on whether the basket holds the offered product."""
     best_confidence = F.element_at("confidences", F.array_position("triggers", F.col("held")[0]).cast("int"))
-    return {
+    exact = {
         "own_log_odds": _log_odds(F.col("confidence")),
         "best_log_odds": _log_odds(best_confidence),
         "log_triggers": F.log(F.size("held")),
         "log_other_items": F.log(F.size("items") - F.col("bought").cast("int")),
         "weekend": F.coalesce(utc.is_weekend("sold_at").cast("double"), F.lit(0.0)),
     }
+    # One decimal is all that matters to the fit, and lets far more examples merge.
+    return {name: F.rint(value * 10) / 10 for name, value in exact.items()}
 
 
 def _log_odds(probability: Column) -> Column:

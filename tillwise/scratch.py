@@ -5,7 +5,9 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from typing import Any
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _BYTES_PER_FIELD = 8
 
+_folders_in_use: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _spooled: list[str] = []
 
 Store = Callable[[DataFrame], DataFrame]
@@ -30,14 +33,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or _folders_in_use.get(context) or context.getCheckpointDir()
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise SettingError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tillwise-")
-    if in_use is None:
+    if _folders_in_use.get(context) != folder:
         context.setCheckpointDir(folder)
+        _folders_in_use[context] = folder
     return folder.rstrip("/")
 
 

@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split skewed join partitions even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Purchase lines compress so well that even a file of a few megabytes is worth splitting among tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # Let Spark drop checkpoints that no DataFrame refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative jobs and streams reuse more generated classes than the default 100.
