@@ -1,5 +1,7 @@
 """Every query that has a SQL statement beside it gives that statement's result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql, sql_of
@@ -8,8 +10,21 @@ from tillwise.plans.registry import QUERIES
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "shop_dir"])
+@pytest.fixture(scope="module")
+def comparisons(spark, request, small_dir, shop_dir):
+    """The selected comparisons, running side by side: one tiny job would leave most cores idle."""
+
+    def compare(name, folder):
+        data_dir = {"small": small_dir, "shop": shop_dir}[folder]
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(QUERIES[name]))
+
+    pool = ThreadPoolExecutor(4)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    yield {(case["name"], case["folder"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["small", "shop"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(QUERIES[name]))
+def test_query_matches_its_sql(comparisons, name, folder):
+    comparisons[name, folder].result()

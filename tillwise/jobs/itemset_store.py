@@ -115,7 +115,7 @@ class ItemsetStore:
         min_rise = replace(SLICE_THRESHOLDS, min_support=self._thresholds.min_support).min_count(num_changed)
         unnoticed_rise = min(min_rise - 1, num_changed)
         if unnoticed_rise > room:
-            recounted, untracked_freq = self._mine(baskets, num_baskets)
+            recounted, untracked_freq = self._mine(spool(baskets.select("items")), num_baskets)
         else:
             may_enter = F.col("freq") > room
             risers = partitioned_itemsets(changed, num_changed, min_rise).join(tracked, "items", "anti")

@@ -78,11 +78,10 @@ def arrange_shelves(baskets: DataFrame, zones: int = 12, min_support: float = 0.
 def _leaders_per_step(baskets: DataFrame, guess: list[str], settled: int, limit: int) -> dict[int, list[Row]]:
     """For each open step, the products in the most baskets that the guesses before it miss, best first."""
     guessed = F.lit(guess).cast("array<string>")
-    held = F.filter("items", lambda name: name.isin(guess))
-    steps = F.transform(held, lambda name: F.array_position(guessed, name) - 1)
-    still_open = (F.count_if(F.col("reached_at") >= step) for step in range(settled, len(guess) + 1))
+    first_held = F.array_min(F.array_remove(F.transform("items", lambda name: F.array_position(guessed, name)), 0))
+    still_open = (F.expr(f"count_if(reached_at >= {step})") for step in range(settled, len(guess) + 1))
     gains = (
-        baskets.withColumn("reached_at", computed_once(F.coalesce(F.array_min(steps), F.lit(len(guess)))))
+        baskets.withColumn("reached_at", computed_once(F.coalesce(first_held - 1, F.lit(len(guess)))))
         .where(F.col("reached_at") >= settled)
         .select("reached_at", F.explode("items").alias("product_name"))
         .groupBy("product_name")

@@ -20,7 +20,7 @@ from tillwise.functions.sets import set_size
 from tillwise.operators.baskets import basket_value
 from tillwise.operators.frames import numbered, stacked
 from tillwise.operators.pairs import tiled_combinations
-from tillwise.scratch import join_side, lookup_table, measured, size_in_bytes, spool
+from tillwise.scratch import join_side, lookup_table, materialize, measured, size_in_bytes, spool
 
 # Bounds and revenues are summed in different orders; rounding must not prune a set that qualifies.
 _BOUND_SLACK = 1 - 1e-9
@@ -47,8 +47,8 @@ def high_revenue_sets(baskets: DataFrame, min_share: float = 0.002, min_freq: in
 
     sold = baskets.select("basket", "ceiling", F.inline(F.arrays_zip("items", "values")).alias("name", "value"))
     # Products with low ceilings come first, so that best sellers have few products left to join them.
-    products = numbered(sold.groupBy("name").agg(*tally).where(is_promising), ["ceiling", "name"], "product")
-    products = lookup_table(products.select("name", "product"))
+    products = materialize(sold.groupBy("name").agg(*tally).where(is_promising))
+    products = lookup_table(numbered(products, ["ceiling", "name"], "product").select("name", "product"))
     entries = sold.join(products, "name").withColumns(
         {"prefix": F.array().cast("array<long>"), "earned": F.col("value"), "grows": F.lit(True)}
     )

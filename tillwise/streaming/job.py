@@ -1,6 +1,7 @@
 """What all streaming jobs share: how they start, where they keep their state, and replaying a table."""
 
 import math
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,6 +23,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """One or more streaming queries that keep a result current in ``folder``."""
@@ -50,7 +53,7 @@ class StreamJob(ABC):
         if partitions:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
         queries = []
-        with _applied(self.spark, settings):
+        with _starting, _applied(self.spark, settings):
             for name, writer in self.writers(stream).items():
                 timed = writer.trigger(**trigger) if trigger else writer
                 queries.append(timed.start(checkpointLocation=f"{self.folder}/checkpoints/{name}"))
