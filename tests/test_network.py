@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations, pairwise, product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -107,6 +108,17 @@ def test_communities_come_close_to_the_best_of_all_splits(spark, seed):
     assert modularity(weights, community) >= max(modularity(weights, split) for split in all_splits(names)) - 0.05
 
 
+def test_a_chain_of_rising_weights_is_split_in_few_steps(spark, monkeypatch):
+    steps = Mock(wraps=groups._moves)
+    monkeypatch.setattr(groups, "_moves", steps)
+    weights = {ends: 3 + n for n, ends in enumerate(pairwise(f"p{number:03}" for number in range(200)))}
+    found = groups.communities(links_frame(spark, [(*ends, weight, 0.5, 2.0) for ends, weight in weights.items()]))
+    evenly_cut = {name: int(name[1:]) // 14 for ends in weights for name in ends}
+    community = dict(found.select("product_name", "community").collect())
+    assert modularity(weights, community) >= modularity(weights, evenly_cut) - 0.05
+    assert steps.call_count < 15
+
+
 @pytest.mark.parametrize("analysis", [groups.families, groups.communities, walks.pagerank, walks.reach])
 def test_a_network_without_links_has_no_rows(spark, analysis):
     assert analysis(links_frame(spark, [])).isEmpty()

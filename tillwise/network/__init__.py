@@ -1,4 +1,4 @@
 """The association network, in which products link to those they pull into the basket, and its analyses.
 
-All of them are iterations of joins and aggregations, checkpointed at each step.
+All of them are iterations of joins and aggregations, stored in the shared folder at each step.
 """

@@ -1,10 +1,20 @@
-"""Split the network into families and communities. No product's neighbours are ever gathered in a list."""
+"""Split the network into families and communities. No product's neighbours are ever gathered in a list.
+
+Edges pass from one step to the next as spools. A checkpoint would keep its plan's size estimate, which each
+step's self-joins raise to a higher power, until Spark spends minutes on multiplying these numbers.
+"""
+
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.frames import both_ways
-from tillwise.scratch import lookup_table, materialize, measured
+from tillwise.scratch import counted, lookup_table, materialize, measured, spool
+
+# A step has stalled if a smaller share of the communities that could gain from a merge gets one.
+STALLED_SHARE = 0.1
+NEAR_TIE = 0.9
 
 
 def families(links: DataFrame) -> DataFrame:
@@ -22,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component into a star around its smallest node, in a number of steps that is polylogarithmic even
     for a long chain. Throughout, an edge leads from its larger ``src`` to its smaller ``dst``.
     """
-    edges = materialize(edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")))
+    edges = spool(edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")))
     while True:
         neighbours = both_ways(edges, ("src", "dst"))
         nodes, totals = measured(
@@ -37,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         smallest = large_star.groupBy("src").agg(F.min("dst").alias("smallest"))
         rewired = F.when(F.col("dst") == F.col("smallest"), F.col("src")).otherwise(F.col("dst"))
         small_star = large_star.join(smallest, "src").select(rewired.alias("src"), F.col("smallest").alias("dst"))
-        edges = materialize(small_star.distinct())
+        edges = spool(small_star.distinct())
 
 
 def communities(links: DataFrame, min_gain: float = 0.001, min_total_gain: float = 0.01) -> DataFrame:
@@ -50,18 +60,18 @@ def communities(links: DataFrame, min_gain: float = 0.001, min_total_gain: float
     the best merges of all communities together no more than ``min_total_gain``.
     """
     edges = both_ways(_undirected(links).select("src", "dst", "weight"), ("src", "dst"))
-    edges, totals = measured(edges, volume=F.coalesce(F.sum("weight"), F.lit(1)))
+    edges, totals = measured(edges, spool, volume=F.coalesce(F.sum("weight"), F.lit(1)))
     members = _degrees(edges, "product_name", "weighted_degree").withColumn("label", F.col("product_name"))
-    while True:
-        is_worthwhile = (F.max("gain") > min_gain) | (F.sum("gain") > min_total_gain)
-        choices, outlook = measured(_best_partners(edges, totals["volume"]), is_worthwhile=is_worthwhile)
+    is_worthwhile = (F.max("gain") > min_gain) | (F.sum("gain") > min_total_gain)
+    for step in itertools.count():
+        choices = _best_partners(edges, totals["volume"])
+        choices, outlook = measured(choices, count=F.count("*"), is_worthwhile=is_worthwhile)
         if not outlook["is_worthwhile"]:
             break
-        wishes = choices.where("is_heavier").select("src", "partner")
-        moves = lookup_table(wishes.join(wishes.select(F.col("src").alias("partner")), "partner", "anti"))
+        moves = lookup_table(_moves(choices, outlook["count"], step))
         members = materialize(_relabel(members, "label", moves))
         merged = _relabel(_relabel(edges, "src", moves), "dst", moves)
-        edges = materialize(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        edges = spool(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
     names = members.groupBy("label").agg(F.min("product_name").alias("community"))
     return members.join(names, "label").select("product_name", "weighted_degree", "community")
 
@@ -77,7 +87,7 @@ def _degrees(edges: DataFrame, node: str, degree: str) -> DataFrame:
 
 
 def _best_partners(edges: DataFrame, volume: int) -> DataFrame:
-    """Per community that a merge would help: the ``partner`` it prefers and the largest ``gain`` on offer."""
+    """Per community that a merge would help: its preferred ``partner``, its ``liking``, and its best ``gain``."""
     by_chance = (F.col("src_degree") / volume) * (F.col("dst_degree") / volume)
     gain = 2 * (F.col("weight") / volume - by_chance)
     # Ties go by a hash. By name, an evenly weighted chain would all point one way and merge one link at a time.
@@ -86,7 +96,7 @@ def _best_partners(edges: DataFrame, volume: int) -> DataFrame:
         for end in ("src", "dst")
     )
     choice = [F.col("dst").alias("partner"), (other > own).alias("is_heavier")]
-    preferred = F.max(F.struct(gain / F.sqrt(by_chance), F.xxhash64("dst"), *choice))
+    preferred = F.max(F.struct((gain / F.sqrt(by_chance)).alias("liking"), F.xxhash64("dst"), *choice))
     return (
         edges.where(F.col("src") != F.col("dst"))
         .join(_degrees(edges, "src", "src_degree"), "src")
@@ -94,10 +104,27 @@ def _best_partners(edges: DataFrame, volume: int) -> DataFrame:
         .where(gain > 0)
         .groupBy("src")
         .agg(preferred.alias("preferred"), F.max(gain).alias("gain"))
-        .select("src", "preferred.partner", "preferred.is_heavier", "gain")
+        .select("src", "preferred.partner", "preferred.liking", "preferred.is_heavier", "gain")
     )
 
 
+def _moves(choices: DataFrame, num_choices: int, step: int) -> DataFrame:
+    """``src`` and ``partner`` of the communities that join another in this step. No partner moves itself.
+
+    Along a chain whose members all prefer the next, only the last would move. If that stalls the step, coins
+    pair up the others, wherever the partner likes the merge nearly as much as its own first choice.
+    """
+    wishes = choices.where("is_heavier").select("src", "partner")
+    moves, num_moves = counted(wishes.join(wishes.select(F.col("src").alias("partner")), "partner", "anti"))
+    if num_moves >= STALLED_SHARE * num_choices:
+        return moves
+    idle = choices.join(moves.select(F.explode(F.array("src", "partner")).alias("src")), "src", "anti")
+    heads = F.xxhash64("src", F.lit(step)) > 0
+    staying = idle.where(~heads).select(F.col("src").alias("partner"), F.col("liking").alias("own_liking"))
+    paired = idle.where(heads).join(staying, "partner").where(F.col("liking") >= NEAR_TIE * F.col("own_liking"))
+    return moves.unionByName(paired.select("src", "partner"))
+
+
 def _relabel(frame: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     moved = frame.join(moves.withColumnRenamed("src", column), column, "left")
     return moved.withColumn(column, F.coalesce("partner", column)).drop("partner")

@@ -63,7 +63,7 @@ def high_revenue_sets(baskets: DataFrame, min_share: float = 0.002, min_freq: in
             .transform(_with_use)
             .where(F.col("is_needed") | (F.col("revenue") >= min_revenue))
         )
-        level, found = measured(level, size=size_in_bytes(level), needed=F.count_if("is_needed"))
+        level, found = measured(level, spool, size=size_in_bytes(level), needed=F.count_if("is_needed"))
         needed = join_side(level.where("is_needed").select(*_SET_KEY, "grows"), found["size"])
         entries = occurrences.join(needed, _SET_KEY).withColumn("prefix", F.array_append("prefix", F.col("taken")))
         levels.append(level)

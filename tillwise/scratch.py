@@ -56,7 +56,10 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def spool(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: for tables that grow with the purchases, which it shrinks severalfold."""
+    """Like ``materialize``, but as Parquet, which is several times smaller and tells Spark the table's real size.
+
+    Meant for tables that grow with the purchases, and for those that a loop joins with themselves.
+    """
     path = work_folder(frame.sparkSession, "spool")
     _spooled.append(path)
     frame.write.parquet(path)
