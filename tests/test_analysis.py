@@ -88,6 +88,13 @@ def test_insights_can_start_from_plain_csv_reports(spark, dataset, finished, tmp
     assert_same_rows(Dashboard(spark, str(tmp_path)).insights(), rows_of(Dashboard(spark, str(finished)).insights()))
 
 
+def test_rules_at_another_confidence_need_only_the_saved_itemsets(spark, finished):
+    assert cli.main(["rules", str(finished), "0.1"]) == 0
+    confidences = [rule.confidence for rule in spark.read.parquet(str(finished / "rederived_rules.parquet")).collect()]
+    assert min(confidences) == 2 / 7
+    assert sum(confidence >= 0.3 for confidence in confidences) == len(report(finished / results.RULE_REPORT))
+
+
 def test_rules_left_over_from_an_earlier_run_are_noticed(spark, finished, tmp_path):
     itemsets, rules = ResultsFolder(spark, str(finished)).load_model()
     folder = ResultsFolder(spark, str(tmp_path))
@@ -123,6 +130,7 @@ def test_every_panel_shows_rows(dataset, finished, capsys, panel):
         ("mine {empty}/sales.csv {empty}", "there is no dataset"),
         ("mine-exports {empty}/exports {empty}", "there is no folder"),
         ("insights {empty} {dataset}", "frequent_itemsets.csv, "),
+        ("rules {empty} 0.1", "model/itemsets; run the analysis first"),
         ("show {empty} overview", "association_rules.csv; run the analysis first"),
         ("show {finished} search", "needs --product"),
         ("query cleaning_funnel {empty} --min-support 0.5", "takes no thresholds"),

@@ -17,7 +17,7 @@ from tillwise.jobs.scaling import DEFAULT_PERCENTS, study_scaling
 from tillwise.jobs.shop_exports import mine_export_folder
 from tillwise.operators.browsing import ITEMSET_SORT_COLUMNS
 from tillwise.operators.frames import top
-from tillwise.operators.mining import ALGORITHMS, DEFAULT_ALGORITHM, Patterns
+from tillwise.operators.mining import ALGORITHMS, DEFAULT_ALGORITHM
 from tillwise.plans.inputs import ranked_rules
 from tillwise.plans.registry import QUERIES
 from tillwise.scratch import remove_spools
@@ -72,12 +72,19 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _mine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Save a dataset's itemsets and rules, and show the rules with the highest lift."""
     settings = (_thresholds(options), options.algorithm, options.multiline)
-    return _best_rules(analysis.mine_dataset(spark, options.dataset, options.results, *settings), options.rows)
+    return _best_rules(analysis.mine_dataset(spark, options.dataset, options.results, *settings).rules, options.rows)
 
 
 def _mine_exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Mine a folder of shop exports, each read by its own header, and list the refused files."""
-    return _best_rules(mine_export_folder(spark, options.exports, options.results, _thresholds(options)), options.rows)
+    patterns = mine_export_folder(spark, options.exports, options.results, _thresholds(options))
+    return _best_rules(patterns.rules, options.rows)
+
+
+def _rules(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Save the rules at another confidence, derived from the saved itemsets alone."""
+    rules = analysis.rederive_rules(spark, options.results, options.confidence)
+    return _best_rules(save_table(rules, options.results, "rederived_rules"), options.rows)
 
 
 def _insights(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -120,8 +127,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return save_table(query(spark, options.data_dir, **chosen), options.output, options.name)
 
 
-def _best_rules(patterns: Patterns, limit: int) -> DataFrame:
-    return ranked_rules(top(patterns.rules, limit, by_lift_and_confidence()))
+def _best_rules(rules: DataFrame, limit: int) -> DataFrame:
+    return ranked_rules(top(rules, limit, by_lift_and_confidence()))
 
 
 def _given_thresholds(options: argparse.Namespace) -> dict[str, float]:
@@ -137,6 +144,7 @@ _ARGUMENTS = {
     "exports": {"help": "a folder of CSV files"},
     "results": {"help": "the results folder"},
     "catalog": {"help": "CSV or Parquet with product_name and category; the dataset itself will do"},
+    "confidence": {"type": float, "help": "the lowest confidence of a rule"},
     "data_dir": {"help": "a folder of <table>.parquet"},
     "panel": {"choices": PANELS},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of those that 'list' prints"},
@@ -166,6 +174,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "prepare": (_prepare, "dataset results --multiline"),
     "mine": (_mine, f"dataset results {_MINING} --algorithm --multiline"),
     "mine-exports": (_mine_exports, f"exports results {_MINING}"),
+    "rules": (_rules, "results confidence"),
     "insights": (_insights, "results catalog"),
     "scaling": (_scaling, f"dataset results {_MINING} --percents --transactions --multiline"),
     "show": (_show, f"results panel {_FILTERS} --sort-by --limit --catalog --dataset --multiline"),

@@ -65,7 +65,7 @@ def computed_once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan with fewer partitions than cores out to all of them. A large scan is left as it is."""
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan with fewer partitions than cores out to all of them, by ``key``. A large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan

@@ -24,7 +24,8 @@ def next_basket_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkout_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the mined rules, reload them, and recommend up to three more products for every cart."""
     rules = saved_rules(spark, data_dir, output_dir or work_folder(spark, "results"))
-    return offers.recommend(spread(read_table(spark, data_dir, "checkout_carts")), offers.index_rules(rules))
+    carts = spread(read_table(spark, data_dir, "checkout_carts"), "cart_id")
+    return offers.recommend(carts, offers.index_rules(rules))
 
 
 def customer_cross_sell_targets(spark: SparkSession, data_dir: str) -> DataFrame:

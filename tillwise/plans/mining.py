@@ -43,7 +43,7 @@ def long_tail_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_itemsets(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Find the frequent product sets of the checkout carts, whose lists may be null, empty or repetitive."""
-    baskets = cart_baskets(spread(read_table(spark, data_dir, "checkout_carts")))
+    baskets = cart_baskets(spread(read_table(spark, data_dir, "checkout_carts"), "cart_id"))
     return shown(mine(baskets, thresholds).itemsets, *ITEMSET_COLUMNS)
 
 

@@ -51,5 +51,5 @@ def csv_export_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_export_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the records of all usable files, uncleaned, into one typed table, and list the refused files."""
-    deliveries = spread(read_table(spark, data_dir, "export_files"))
+    deliveries = spread(read_table(spark, data_dir, "export_files"), "file_id")
     return load_exports(deliveries, output_dir or work_folder(spark, "exports"))

@@ -27,7 +27,7 @@ def end_to_end_analysis(
 ) -> DataFrame:
     """Export the purchases as CSV, run the whole analysis on that dataset, and give its summary as one flat row."""
     folder = output_dir or work_folder(spark, "analysis")
-    dataset = write_csv(spread(lines_in(spark, data_dir)), folder, "purchases")
+    dataset = write_csv(spread(lines_in(spark, data_dir), "transaction_id"), folder, "staged_purchases")
     summary = run_analysis(spark, dataset, f"{folder}/results", thresholds, catalog_in(spark, data_dir), multiline=True)
     return summary.select("parameters.*", "dataset.*", "results.*", "rule_quality.*").drop("fit_time_seconds")
 
@@ -84,5 +84,5 @@ def scaling_study(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def csv_exports_to_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the delivered files into a folder, and mine the rules of the usable ones straight from there."""
     folder = output_dir or work_folder(spark, "exports")
-    export_dir = exports.unpack(spread(read_table(spark, data_dir, "export_files")), folder)
+    export_dir = exports.unpack(spread(read_table(spark, data_dir, "export_files"), "file_id"), folder)
     return shown(mine_export_folder(spark, export_dir, f"{folder}/results").rules, *RULE_COLUMNS)

@@ -74,7 +74,7 @@ class ExportLoader(StreamJob):
 
     def _load(self, deliveries: DataFrame, batch: int) -> None:
         # Copies are told apart by their digests alone, so contents are never shuffled by name.
-        deliveries = materialize(spread(deliveries))
+        deliveries = materialize(spread(deliveries, "file_id"))
         identity = ["file_name", "digest"]
         firsts = materialize(deliveries.groupBy(*identity).agg(F.min("file_id").alias("file_id")))
         known = self.ledger.read(before=batch, matching=firsts.select(*identity)).select(*identity).distinct()
