@@ -39,8 +39,7 @@ def pick_anchors(baskets: DataFrame, limit: int = 20) -> DataFrame:
                 break
         guess = [pick[1] for pick in picks]
         for step in range(len(picks), limit - 1):
-            options = leaders[min(step, max(leaders))]
-            guess += [row.product_name for row in options if row.product_name not in guess][:1]
+            guess += [row.product_name for row in leaders[step] if row.product_name not in guess][:1]
 
     schema = "pick_number bigint, product_name string, new_baskets bigint, reached_baskets bigint, reached_share double"
     return inline_table(baskets.sparkSession, schema, picks)
@@ -79,19 +78,19 @@ def _leaders_per_step(baskets: DataFrame, guess: list[str], settled: int, limit:
     """For each open step, the products in the most baskets that the guesses before it miss, best first."""
     guessed = F.lit(guess).cast("array<string>")
     first_held = F.array_min(F.array_remove(F.transform("items", lambda name: F.array_position(guessed, name)), 0))
-    still_open = (F.expr(f"count_if(reached_at >= {step})") for step in range(settled, len(guess) + 1))
+    still_open = (F.expr(f"count_if(reached_at >= {step})") for step in range(limit))
     gains = (
-        baskets.withColumn("reached_at", computed_once(F.coalesce(first_held - 1, F.lit(len(guess)))))
-        .where(F.col("reached_at") >= settled)
+        baskets.where(~F.arrays_overlap("items", F.slice(guessed, 1, settled)))
+        .withColumn("reached_at", computed_once(F.coalesce(first_held - 1, F.lit(limit))))
         .select("reached_at", F.explode("items").alias("product_name"))
         .groupBy("product_name")
         .agg(F.array(*still_open).alias("gains"))
-        .select("product_name", F.posexplode("gains").alias("steps_ahead", "new_baskets"))
+        .select("product_name", F.posexplode("gains").alias("step", "new_baskets"))
     )
     leaders = {}
-    best = top(gains, limit, [F.desc("new_baskets"), "product_name"], by=["steps_ahead"])
+    best = top(gains, limit, [F.desc("new_baskets"), "product_name"], by=["step"])
     for row in sorted(best.collect(), key=lambda row: row["rank"]):
-        leaders.setdefault(settled + row.steps_ahead, []).append(row)
+        leaders.setdefault(row.step, []).append(row)
     return leaders
 
 
