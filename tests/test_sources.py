@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 from tests.shop import NEW_YEAR, as_csv, line, lines_frame, random_lines
 from tillwise.errors import InputError
 from tillwise.sources import batch_tables, exports
@@ -74,13 +74,23 @@ def test_only_plain_decimals_and_real_times_are_read_from_exports(spark):
     times = ["2025-01-01 00:00:00", "2025-02-30 00:00:00", "2025-1-1 00:00:00", ""]
     records = zip(times, ["-0.50", "1e3", " 1", "1."], strict=True)
     content = "\n".join([HEADER, *(f"T1,,{time},,,,{number}" for time, number in records)])
-    typed = exports.typed_lines(inline_table(spark, "content string", [(content,)]))
+    typed = exports.typed_lines(inline_table(spark, "file_id bigint, content string", [(1, content)]))
     assert_same_rows(
         typed.select("record_number", "timestamp", "quantity"),
         [(1, NEW_YEAR, -0.5), (2, None, None), (3, None, None), (4, None, None)],
     )
 
 
+def test_the_records_of_a_large_export_are_parsed_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(exports, "LARGE_FILE_BYTES", 5000)
+    contents = [as_csv(random_lines(1, 100)), as_csv(random_lines(2, 3)), None]
+    deliveries = inline_table(spark, "file_id bigint, content string", enumerate(contents))
+    lines = exports.typed_lines(deliveries, largest_bytes=len(contents[0]))
+    assert_same_rows(lines, rows_of(exports.typed_lines(deliveries)))
+    tasks = {task for file_id, task in lines.select("file_id", F.spark_partition_id()).collect() if file_id == 0}
+    assert len(tasks) > 1
+
+
 def test_each_file_of_a_folder_is_read_by_its_own_header_even_when_split(spark, tmp_path, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", "2000")
     many = [line(f"T{number}", "Salt, Pepper", quantity=1.0) for number in range(100)]

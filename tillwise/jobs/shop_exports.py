@@ -1,10 +1,12 @@
 """Load and mine the CSV files that shops send. Unusable files are listed and never stop the others."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.jobs.analysis import mine_and_save
 from tillwise.operators.cleaning import prepare
 from tillwise.operators.mining import Patterns
+from tillwise.scratch import measured
 from tillwise.sources import exports
 from tillwise.sources.csv_files import write_csv
 from tillwise.sources.results import REFUSED_FILES_REPORT, ResultsFolder
@@ -18,8 +20,10 @@ def load_exports(deliveries: DataFrame, output_dir: str) -> DataFrame:
     Returns:
         The written line table.
     """
-    write_csv(exports.refused(exports.inspect(deliveries)), output_dir, REFUSED_FILES_REPORT)
-    return save_table(exports.typed_lines(deliveries, "file_id"), output_dir, "lines")
+    verdicts = exports.inspect(deliveries).withColumn("bytes", F.octet_length("content")).drop("content")
+    verdicts, sizes = measured(verdicts, largest=F.max("bytes"))
+    write_csv(exports.refused(verdicts), output_dir, REFUSED_FILES_REPORT)
+    return save_table(exports.typed_lines(deliveries, sizes["largest"]), output_dir, "lines")
 
 
 def mine_export_folder(

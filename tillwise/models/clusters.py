@@ -102,7 +102,8 @@ def _cluster(
 ) -> tuple[PipelineModel, DataFrame, DataFrame]:
     """The model, the rows with ``features`` and ``group``, and each group's ``mean`` with its squared norm."""
     # Equal rows are fitted once, with a weight.
-    distinct, num_distinct = counted(encoder.transform(rows).groupBy("features").agg(F.count("*").alias("weight")))
+    distinct = encoder.transform(rows).groupBy("features").agg(F.count("*").alias("weight"))
+    distinct, num_distinct = counted(distinct, spool)
     # The default seeding favours outliers, such as trade baskets, and spends a group on each.
     estimator = KMeans(k=k, predictionCol=group, weightCol="weight", initMode="random", maxIter=iterations, seed=seed)
     one_group = SQLTransformer(statement=f"SELECT *, 0 AS {group} FROM __THIS__")

@@ -4,12 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Split skewed join partitions even where that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Purchase lines compress so well that even a file of a few megabytes is worth splitting among tasks.
-    "spark.sql.files.openCostInBytes": "1m",
+# Settings that can only be made when Spark starts.
+STARTUP_SETTINGS = {
     # Let Spark drop checkpoints that no DataFrame refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative jobs and streams reuse more generated classes than the default 100.
@@ -18,10 +14,22 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings for a session that has no value of its own for them.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split skewed join partitions even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Purchase lines compress so well that even a file of a few megabytes is worth splitting among tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+}
+
 
 def build_session(
     app_name: str = "tillwise", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or fetch a session. Master, memory and partitions are left to ``spark-submit`` unless given."""
-    builder = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS | dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, None) or value)
+    return spark

@@ -20,6 +20,8 @@ from tillwise.sources.tables import inline_table
 USABLE = "ok"
 VERDICT_COLUMNS = ("status", "data_rows", "missing_columns")
 
+LARGE_FILE_BYTES = 4 * 1024 * 1024
+
 _READERS = {"timestamp": csv_text.plain_time, "quantity": csv_text.plain_decimal, "price": csv_text.plain_decimal}
 
 
@@ -43,18 +45,20 @@ def inspect(exports: DataFrame) -> DataFrame:
     )
 
 
-def typed_lines(exports: DataFrame, *keep: str) -> DataFrame:
-    """The columns ``keep``, ``record_number`` from 1, and the purchase columns of each record of the usable files."""
-    data = F.when(F.size(_absent(F.col("_header"))) == 0, F.slice("_records", 2, F.size("_records")))
-    return (
-        _with_records(exports)
-        .select(*keep, _layout(F.col("_header")).alias("_layout"), data.alias("_data"))
-        # The outer form keeps Spark from adding a size filter that would split every file a second time.
-        .select(*keep, "_layout", F.posexplode_outer("_data").alias("_index", "_record"))
-        .where(F.col("_record").isNotNull())
-        .withColumn("record_number", F.col("_index").cast("long") + 1)
-        .transform(_bind, *keep, "record_number")
-    )
+def typed_lines(exports: DataFrame, largest_bytes: int | None = None) -> DataFrame:
+    """``file_id``, ``record_number`` from 1, and the purchase columns of each record of the usable files.
+
+    Args:
+        largest_bytes: the size of the largest file. If that calls for it, the records of large files are dealt
+            out to all tasks before they are parsed. Those of the other files are never shuffled.
+    """
+    records = _data_records(exports)
+    if (largest_bytes or 0) > LARGE_FILE_BYTES:
+        is_large = F.octet_length("content") > LARGE_FILE_BYTES
+        cores = exports.sparkSession.sparkContext.defaultParallelism
+        dealt_out = _data_records(exports.where(is_large)).repartition(cores, "record_number")
+        records = _data_records(exports.where(~is_large)).unionByName(dealt_out)
+    return _bind(records, "file_id", "record_number")
 
 
 def refused(verdicts: DataFrame) -> DataFrame:
@@ -111,6 +115,18 @@ def _with_records(exports: DataFrame) -> DataFrame:
     return with_records.withColumn("_header", csv_text.fields(F.get("_records", 0)))
 
 
+def _data_records(exports: DataFrame) -> DataFrame:
+    data = F.when(F.size(_absent(F.col("_header"))) == 0, F.slice("_records", 2, F.size("_records")))
+    return (
+        _with_records(exports)
+        .select("file_id", _layout(F.col("_header")).alias("_layout"), data.alias("_data"))
+        # The outer form keeps Spark from adding a size filter that would split every file a second time.
+        .select("file_id", "_layout", F.posexplode_outer("_data").alias("_index", "_record"))
+        .where(F.col("_record").isNotNull())
+        .withColumn("record_number", F.col("_index").cast("long") + 1)
+    )
+
+
 def _absent(header: Column) -> Column:
     return F.array_except(F.lit(list(LINE_COLUMNS)), header)
 

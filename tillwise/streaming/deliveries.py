@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwise.operators.frames import spread
-from tillwise.scratch import lookup_table, materialize
+from tillwise.scratch import lookup_table, materialize, measured
 from tillwise.sources import exports
 from tillwise.sources.batch_tables import AppendTable
 from tillwise.streaming.job import StreamJob
@@ -74,10 +74,10 @@ class ExportLoader(StreamJob):
 
     def _load(self, deliveries: DataFrame, batch: int) -> None:
         # Copies are told apart by their digests alone, so contents are never shuffled by name.
-        deliveries = materialize(spread(deliveries, "file_id"))
+        deliveries, sizes = measured(spread(deliveries, "file_id"), largest=F.max(F.octet_length("content")))
         identity = ["file_name", "digest"]
         firsts = materialize(deliveries.groupBy(*identity).agg(F.min("file_id").alias("file_id")))
         known = self.ledger.read(before=batch, matching=firsts.select(*identity)).select(*identity).distinct()
         new = deliveries.join(lookup_table(firsts.join(known, identity, "anti").select("file_id")), "file_id", "semi")
-        self.lines.commit(batch, exports.typed_lines(new, "file_id"))
+        self.lines.commit(batch, exports.typed_lines(new, sizes["largest"]))
         self.ledger.commit(batch, exports.inspect(deliveries))
