@@ -47,6 +47,7 @@ def test_names_whose_codes_collide_are_coded_again(spark, monkeypatch):
 @pytest.mark.parametrize("max_bytes", [scratch.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "join"])
 def test_given_sets_are_counted_alike_by_broadcast_and_by_join(spark, monkeypatch, max_bytes):
     monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", max_bytes)
+    monkeypatch.setattr(containment, "LONG_BASKET", 21)
     wanted = {tuple(basket) for basket in BASKETS[-40:]} | {("Bread", "Unheard of"), (*NAMES[:6], "Unheard of")}
     sets = inline_table(spark, "items array<string>", [(items,) for items in [*wanted, *wanted, (), None]])
     expected = [(list(items), sum(set(items) <= set(basket) for basket in BASKETS)) for items in wanted]

@@ -2,14 +2,16 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import assert_same_rows, lines_in, rows_of
-from tests.shop import NEW_YEAR, line, lines_frame, lines_of, random_lines
-from tillwise.operators.estimates import distinct_estimates, monthly_sketches, sample_transactions
+from tests.shop import NEW_YEAR, baskets_frame, line, lines_frame, lines_of, random_lines
+from tillwise.operators.copurchase import shared_baskets
+from tillwise.operators.estimates import distinct_estimates, inseparable_pairs, monthly_sketches, sample_transactions
 from tillwise.plans import estimates
 from tillwise.sources.tables import save_table
 
@@ -94,3 +96,12 @@ def test_inseparable_pairs_are_found_with_their_exact_similarity(spark, request,
     expected = {(*pair, value) for pair, value in similarity.items() if value >= 0.4}
     found = rows_of(estimates.approx_inseparable_pairs(spark, data_dir))
     assert set(found) <= expected and len(found) == len(set(found)) >= 0.95 * len(expected)
+
+
+def test_an_outsized_basket_counts_towards_similarity_but_proposes_no_pairs(spark, monkeypatch):
+    counter = Mock(wraps=shared_baskets)
+    monkeypatch.setattr("tillwise.operators.estimates.shared_baskets", counter)
+    loners = [f"Loner {number}" for number in range(600)]
+    baskets = [[name] for name in loners] * 4 + [["Nut", "Bolt"]] * 4 + [[*loners, "Nut", "Bolt"], ["Nut"]]
+    assert_same_rows(inseparable_pairs(baskets_frame(spark, baskets)), [("Bolt", "Nut", 5 / 6)])
+    assert counter.call_args.args[0].count() == 1

@@ -118,6 +118,7 @@ def test_the_most_frequent_sets_of_each_size(spark, baskets):
 
 def test_a_set_can_earn_enough_although_its_subsets_do_not(spark, monkeypatch):
     monkeypatch.setattr(pairs, "TILE_SIZE", 3)
+    monkeypatch.setattr("tillwise.operators.revenue.LONG_BRANCH", 4)
     rng = random.Random(3)
     baskets = (rng.sample("abcdefg", rng.randint(1, 5)) for _ in range(60))
     prices = [{name: rng.choice((1.0, 2.0, 30.0)) for name in basket} for basket in baskets]

@@ -16,6 +16,8 @@ from tillwise.operators.frames import computed_once
 # More sets than this are joined to the baskets instead of being sent to every task.
 MAX_BROADCAST_SETS = 500_000
 
+LONG_BASKET = 500
+
 
 class SetIndex:
     """Distinct rows that each have a non-empty product set, arranged for finding those that lie within a basket.
@@ -63,12 +65,26 @@ def count_sets(baskets: DataFrame, sets: DataFrame, by: str | None = None) -> Da
     elif found["count"] <= MAX_BROADCAST_SETS and found["size"] <= scratch.MAX_BROADCAST_BYTES:
         partial = _count_in_place(baskets, sets.toArrow()["items"].combine_chunks())
     else:
-        matches = SetIndex(sets.toDF("wanted"), "wanted").match(baskets)
-        partial = matches.select("group", F.col("wanted").alias("items"), F.lit(1).alias("freq"))
+        partial = _join_with_baskets(baskets, sets.toDF("wanted")).toDF("group", "items").withColumn("freq", F.lit(1))
     groups = [F.col("group").alias(by)] if by else []
     return partial.groupBy(*groups, "items").agg(F.sum("freq").alias("freq"))
 
 
+def _join_with_baskets(baskets: DataFrame, sets: DataFrame) -> DataFrame:
+    """``group`` and ``wanted`` of every match. Long baskets are matched product by product, so as not to be copied."""
+    is_long = F.size("items") > LONG_BASKET
+    in_long = (
+        scratch.spool(baskets.where(is_long).withColumn("basket", F.monotonically_increasing_id()))
+        .select("group", "basket", F.explode("items").alias("member"))
+        .join(sets.withColumn("member", F.explode("wanted")).hint("merge"), "member")
+        .groupBy("group", "basket", "wanted")
+        .count()
+        .where(F.col("count") == F.size("wanted"))
+    )
+    in_others = SetIndex(sets, "wanted").match(baskets.where(~is_long))
+    return in_others.select("group", "wanted").union(in_long.select("group", "wanted"))
+
+
 def _count_in_place(baskets: DataFrame, sets: pa.ListArray) -> DataFrame:
     shipped = baskets.sparkSession.sparkContext.broadcast(sets)
 

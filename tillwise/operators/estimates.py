@@ -11,7 +11,7 @@ from tillwise.functions.validity import is_valid_line
 from tillwise.operators.baskets import basket_items, basket_value
 from tillwise.operators.copurchase import shared_baskets, with_member_counts
 from tillwise.operators.pairs import count_within
-from tillwise.scratch import materialize, spool
+from tillwise.scratch import materialize, measured, spool
 
 # What is counted, and the column whose distinct values it is.
 SKETCHED = {"transactions": "transaction_id", "customers": "customer_id", "products": "product_name"}
@@ -26,6 +26,9 @@ SAMPLE_BASKETS = 120_000
 # Quantiles are off by no more than one in this many baskets.
 QUANTILE_ACCURACY = 2000
 
+# The longest basket is outsized if it has more products than this.
+OUTSIZED_BASKET = 500
+
 
 def monthly_sketches(lines: DataFrame) -> DataFrame:
     """Per UTC month (``none`` without a time): its valid lines and a mergeable sketch of each distinct count."""
@@ -85,14 +88,19 @@ def inseparable_pairs(
 
     Two products become a candidate if they agree on both min-hashes of a band, and only candidates are
     counted. So similarities are exact, but a pair is missed with probability ``(1 - s**2) ** bands``:
-    one in a thousand at the defaults. The products of a bucket share a basket, which bounds its size.
+    one in a thousand at the defaults.
+
+    The products of a bucket share a basket, which bounds its size. An outsized basket would fill buckets with
+    products that have nothing else in common, so it takes no part in the hashing. For the rarest pairs within
+    it, the risk of a miss then rises to one in a hundred.
     """
-    baskets = spool(baskets.select(F.xxhash64("transaction_id").alias("basket"), "items"))
-    band_keys = (
-        F.xxhash64(*(F.min(F.xxhash64(F.lit(2 * band + row), "basket")) for row in (0, 1))) for band in range(bands)
-    )
+    baskets = baskets.select(F.xxhash64("transaction_id").alias("basket"), "items")
+    baskets, found = measured(baskets, spool, longest=F.max(F.struct(F.size("items"), "basket"))["basket"])
+    is_hashed = (F.size("items") <= OUTSIZED_BASKET) | (F.col("basket") != found["longest"])
+    min_hash = "min(xxhash64({}, basket)) FILTER (WHERE is_hashed)".format
+    band_keys = (F.expr(f"xxhash64({min_hash(2 * band)}, {min_hash(2 * band + 1)})") for band in range(bands))
     products = materialize(
-        basket_items(baskets)
+        basket_items(baskets.withColumn("is_hashed", is_hashed))
         .groupBy("product_name")
         .agg(F.count("*").alias("freq"), F.array(*band_keys).alias("buckets"))
         .where(F.col("freq") >= min_freq)

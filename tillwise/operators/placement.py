@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.errors import SettingError
@@ -32,14 +32,12 @@ def pick_anchors(baskets: DataFrame, limit: int = 20) -> DataFrame:
     while len(picks) < limit and reached < num_baskets:
         leaders = _leaders_per_step(baskets, guess, len(picks), limit)
         for step in range(len(picks), min(limit, len(guess) + 1)):
-            name, new_baskets = leaders[step][0].product_name, leaders[step][0].new_baskets
+            name, new_baskets = next(iter(leaders[step].items()))
             reached += new_baskets
             picks.append((step + 1, name, new_baskets, reached, reached / num_baskets))
             if reached == num_baskets or guess[step : step + 1] != [name]:
                 break
-        guess = [pick[1] for pick in picks]
-        for step in range(len(picks), limit - 1):
-            guess += [row.product_name for row in leaders[step] if row.product_name not in guess][:1]
+        guess = _next_guess([pick[1] for pick in picks], guess, leaders)
 
     schema = "pick_number bigint, product_name string, new_baskets bigint, reached_baskets bigint, reached_share double"
     return inline_table(baskets.sparkSession, schema, picks)
@@ -74,26 +72,37 @@ def arrange_shelves(baskets: DataFrame, zones: int = 12, min_support: float = 0.
     return inline_table(baskets.sparkSession, schema, rows)
 
 
-def _leaders_per_step(baskets: DataFrame, guess: list[str], settled: int, limit: int) -> dict[int, list[Row]]:
+def _leaders_per_step(baskets: DataFrame, guess: list[str], settled: int, limit: int) -> list[dict[str, int]]:
     """For each open step, the products in the most baskets that the guesses before it miss, best first."""
     guessed = F.lit(guess).cast("array<string>")
-    first_held = F.array_min(F.array_remove(F.transform("items", lambda name: F.array_position(guessed, name)), 0))
-    still_open = (F.expr(f"count_if(reached_at >= {step})") for step in range(limit))
+    steps = F.transform(F.filter("items", lambda name: name.isin(guess)), lambda name: F.array_position(guessed, name))
     gains = (
-        baskets.where(~F.arrays_overlap("items", F.slice(guessed, 1, settled)))
-        .withColumn("reached_at", computed_once(F.coalesce(first_held - 1, F.lit(limit))))
+        baskets.withColumn("reached_at", computed_once(F.coalesce(F.array_min(steps), F.lit(limit)) - 1))
+        .where(F.col("reached_at") >= settled)
         .select("reached_at", F.explode("items").alias("product_name"))
-        .groupBy("product_name")
-        .agg(F.array(*still_open).alias("gains"))
-        .select("product_name", F.posexplode("gains").alias("step", "new_baskets"))
+        .groupBy("reached_at", "product_name")
+        .count()
+        .withColumn("step", F.explode(F.sequence(F.lit(settled), "reached_at")))
+        .groupBy("step", "product_name")
+        .agg(F.sum("count").alias("new_baskets"))
     )
-    leaders = {}
+    leaders = [{} for _ in range(limit)]
     best = top(gains, limit, [F.desc("new_baskets"), "product_name"], by=["step"])
     for row in sorted(best.collect(), key=lambda row: row["rank"]):
-        leaders.setdefault(row.step, []).append(row)
+        leaders[row.step][row.product_name] = row.new_baskets
     return leaders
 
 
+def _next_guess(picked: list[str], guess: list[str], leaders: list[dict[str, int]]) -> list[str]:
+    """The picks, then each step's best unused product. One that lost its place competes with its last known gain."""
+    order, gains = list(picked), {}
+    for step, current in enumerate(leaders):
+        gains = {name: gain for name, gain in gains.items() if name in guess[:step]} | current
+        if step >= len(picked):
+            order += sorted(gains.keys() - set(order), key=lambda name: (-gains[name], name))[:1]
+    return order
+
+
 def _exchange_until_stable(affinity: np.ndarray, zones: int) -> np.ndarray:
     """Deal the products out to the zones, then give each in turn its best exchange, until none helps."""
     products = np.arange(len(affinity))

@@ -19,12 +19,14 @@ from tillwise.errors import SettingError
 from tillwise.functions.sets import set_size
 from tillwise.operators.baskets import basket_value
 from tillwise.operators.frames import numbered, stacked
-from tillwise.operators.pairs import tiled_combinations
+from tillwise.operators.pairs import count_repeated, tiled_combinations
 from tillwise.scratch import join_side, lookup_table, materialize, measured, size_in_bytes, spool
 
 # Bounds and revenues are summed in different orders; rounding must not prune a set that qualifies.
 _BOUND_SLACK = 1 - 1e-9
 
+LONG_BRANCH = 500
+
 _SET_KEY = ["prefix", "taken", "product"]
 
 
@@ -55,7 +57,7 @@ def high_revenue_sets(baskets: DataFrame, min_share: float = 0.002, min_freq: in
 
     levels, growing = [], True
     while growing:
-        occurrences = _grown_by_two(_branches(entries))
+        occurrences = _occurrences(_branches(entries), min_freq)
         level = (
             occurrences.groupBy(_SET_KEY)
             .agg(*tally, F.sum("earned").alias("revenue"), (F.sum("outlook") >= min_bound).alias("grows"))
@@ -93,13 +95,24 @@ def _branches(entries: DataFrame) -> DataFrame:
     )
 
 
-def _grown_by_two(branches: DataFrame) -> DataFrame:
+def _occurrences(branches: DataFrame, min_freq: int) -> DataFrame:
+    """The branches ``_grown_by_two``. Long ones yield only the pairs of options that enough branches share."""
+    branches, sizes = measured(branches, longest=F.coalesce(F.max(F.size("options")), F.lit(0)))
+    if sizes["longest"] <= LONG_BRANCH:
+        return _grown_by_two(branches, sizes["longest"])
+    is_long = F.size("options") > LONG_BRANCH
+    shared = count_repeated(branches.select(F.sort_array("options.product").alias("items")), min_freq, sizes["longest"])
+    shared = lookup_table(shared.toDF("taken", "product", "freq"))
+    from_long = _grown_by_two(branches.where(is_long)).join(shared, ["taken", "product"], "semi")
+    return _grown_by_two(branches.where(~is_long)).unionByName(from_long)
+
+
+def _grown_by_two(branches: DataFrame, longest: int | None = None) -> DataFrame:
     """One row per basket and set of a ``prefix``, an option that is ``taken``, and a later ``product``."""
-    branches, sizes = measured(branches, longest=F.max(F.size("options")))
     lists = branches.withColumn("left", F.col("options")).withColumnRenamed("options", "right")
     taken, added = F.col("product_a"), F.col("product_b")
     return (
-        tiled_combinations(lists, sizes["longest"])
+        tiled_combinations(lists, longest)
         .where(taken.grows & (taken.product < added.product))
         .select(
             "basket",
