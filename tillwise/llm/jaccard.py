@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.errors import SettingError
-from tillwise.llm.columns import readable, text_key, unused_name
+from tillwise.llm.columns import readable, text_key
 from tillwise.llm.shingles import ordered_sets
 from tillwise.llm.words import bounds_of, ranges
 from tillwise.network.groups import connected_components
@@ -101,7 +101,7 @@ def _classify_texts(docs: DataFrame, rows: DataFrame, text_col: str, width: int,
     classes = classes.join(index, "key")
     firsts = classes.groupBy("component").agg(F.min(F.struct(F.isnull("id"), "id", "key")).alias("first"))
     own = {"component_id": F.col("first.id"), "is_first": F.col("first.key") == F.col("key")}
-    return classes.join(firsts, "component").withColumns(own)
+    return classes.join(firsts, "component").withColumns(own).drop("id")
 
 
 def _distinct_texts(docs: DataFrame, index: DataFrame, text_col: str) -> tuple[DataFrame, int]:
