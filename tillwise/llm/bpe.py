@@ -89,7 +89,7 @@ class BytePairCodec:
             pieces = tokens.take(pc.index_in(lists.values, known_ids))
             return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, pieces, mask=lists.is_null()), b"")
 
-        return batch_function(join_tokens, "binary")(F.coalesce(ids).cast("array<int>"))
+        return batch_function(join_tokens, "binary")(F.coalesce(ids).try_cast("array<int>"))
 
     def _encoder(self) -> Callable[[pa.Array], pa.Array]:
         merge = partial(merged_ids, self._ranks)

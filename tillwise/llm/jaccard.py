@@ -80,7 +80,8 @@ def _classify_texts(docs: DataFrame, rows: DataFrame, text_col: str, width: int,
     """Per distinct text: ``key``, ``copies``, ``size``, ``links``, ``component_id``, and if it ``is_first`` there."""
     if width < 1 or percent not in range(1, 101):
         raise SettingError(f"need a width of 1 or more and a whole percentage up to 100, not {width} and {percent}")
-    index = spool(rows.groupBy("key", "num_bytes").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    totals = F.min("id").alias("id"), F.count("*").alias("copies"), F.max("num_bytes").alias("num_bytes")
+    index = spool(rows.groupBy("key").agg(*totals))
     texts, num_bytes = _distinct_texts(docs, index, text_col)
     sets = spool(ordered_sets(texts, num_bytes, width, percent).withColumn("twins", _twin_key()))
     members = spool(_members(sets, percent))

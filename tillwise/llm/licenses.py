@@ -39,10 +39,10 @@ def find_licenses(
         words = words_of(texts, word_chars)
         matches = _matches(words, templates)
         first, last, template, coverage = (matches[field].copy() for field in _MATCH.names)
-        start, end = words.char_spans(first, last)
+        text, (start, end) = words.text_of(first), words.char_spans(first, last)
         kind = {"label": labels.take(template), "is_notice": are_notices.take(template)}
-        place = {"first_word": first, "last_word": last, "start": start, "end": end}
-        found = lists_by_text(words.text_of(first), len(texts), **kind, **place, coverage=coverage)
+        place = {"first_word": first - words.firsts[text], "last_word": last - words.firsts[text]}
+        found = lists_by_text(text, len(texts), **kind, **place, start=start, end=end, coverage=coverage)
         return pa.StructArray.from_arrays([words.counts(), found], ["n_words", "licenses"])
 
     scanned = batch_function(scan, f"struct<n_words: bigint, licenses: {_LICENSES}>")(readable(text_col))

@@ -68,9 +68,12 @@ def may_have_format(text: Column) -> Column:
 
 
 def kind_of(mention: Column) -> Column:
-    """The kind of a match of ``mention_pattern``. Null for a card or account number whose check digits are wrong."""
+    """The kind of a match of ``mention_pattern``, or null for a card or account number with wrong check digits.
+
+    Sixteen digits are a card even then, since a mistyped one gives nearly as much away.
+    """
     symbols = F.regexp_replace(F.lower(mention), "[ -]", "")
-    is_sound = {"card": luhn_sum(symbols) == 0, "iban": iban_remainder(symbols) == 1}
+    is_sound = {"card": (F.length(symbols) == 16) | (luhn_sum(symbols) == 0), "iban": iban_remainder(symbols) == 1}
     kind = F.lit(NAME)
     for name, pattern in reversed(FORMATS.items()):
         kind = F.when(mention.rlike(f"^(?:{pattern})$"), F.when(is_sound.get(name, F.lit(True)), name)).otherwise(kind)

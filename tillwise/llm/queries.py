@@ -74,7 +74,7 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those the patterns find, and all spans, learned ones too."""
+    """Each document's secrets: counts and a digest of those the patterns find, all spans, and the best odds."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     found = credentials.find_secrets(docs, credentials.learn_formats(credentials.label_tokens(docs)))
 
@@ -90,6 +90,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in credentials.PATTERNS),
         F.sha2(printed(of_kinds(*credentials.PATTERNS)), 256).alias("base_sha256"),
         printed(F.col("secrets")).alias("spans"),
+        F.array_max("secrets.log_odds").alias("log_odds"),
     )
 
 
