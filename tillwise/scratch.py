@@ -10,6 +10,7 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tillwise.errors import SettingError
 from tillwise.sources import files
@@ -55,15 +56,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def spool(frame: DataFrame) -> DataFrame:
+def spool(frame: DataFrame, **read_as: DataType) -> DataFrame:
     """Like ``materialize``, but as Parquet, which is several times smaller and tells Spark the table's real size.
 
-    Meant for tables that grow with the purchases, and for those that a loop joins with themselves.
+    Meant for tables that grow with the purchases, and for those that a loop joins with themselves. The files go when
+    Spark's JVM ends, or earlier with ``remove_spools``.
+
+    Args:
+        read_as: for some columns, another type that is stored in the same way.
     """
     path = work_folder(frame.sparkSession, "spool")
     _spooled.append(path)
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    file_system, own_folder = files.locate(frame.sparkSession, path)
+    file_system.deleteOnExit(own_folder)
+    columns = [StructField(field.name, read_as.get(field.name, field.dataType)) for field in frame.schema]
+    return frame.sparkSession.read.schema(StructType(columns)).parquet(path)
 
 
 def remove_spools(spark: SparkSession) -> None:
