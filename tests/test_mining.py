@@ -1,9 +1,11 @@
 """Itemset searches, on their usual paths and on those that only large or awkward data takes."""
 
+import logging
 import math
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import Mock
 
 import pytest
 from pyspark.ml.fpm import FPGrowth
@@ -12,12 +14,13 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
 from tests.shop import baskets_frame, line, lines_frame, random_lines
+from tillwise import scratch
 from tillwise.errors import SettingError
 from tillwise.operators import itemsets, pairs, sequences
 from tillwise.operators.baskets import valued_baskets
 from tillwise.operators.mining import ALGORITHMS, mine
 from tillwise.operators.revenue import high_revenue_sets
-from tillwise.operators.rules import RULE_COLUMNS
+from tillwise.operators.rules import RULE_COLUMNS, cross_sell_rules
 from tillwise.operators.top_itemsets import most_frequent_per_size
 from tillwise.plans.mining import top_k_itemsets
 from tillwise.scratch import materialize
@@ -62,6 +65,24 @@ def test_rules_equal_those_of_mllib(spark):
     assert_same_rows(mine(baskets).rules.select(*RULE_COLUMNS), rows_of(expected.select(*RULE_COLUMNS)))
 
 
+def test_a_lift_exactly_at_the_limit_is_kept_in_both_directions(spark):
+    baskets = [["A", "B"]] * 11 + [["A"]] * 4 + [["C"]] * 3
+    rules = cross_sell_rules(mine(baskets_frame(spark, baskets)).rules)
+    assert_same_rows(rules.select("consequent", "lift"), [("A", 1.2), ("B", 1.2)])
+
+
+@pytest.mark.parametrize("max_bytes", [scratch.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "join"])
+def test_the_fallback_is_logged_and_pairs_only_frequent_products(spark, monkeypatch, caplog, max_bytes):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", max_bytes)
+    monkeypatch.setattr(itemsets, "MAX_SETS_PER_CHUNK", 1)
+    monkeypatch.setattr(itemsets, "count_within", pairing := Mock(wraps=pairs.count_within))
+    with caplog.at_level(logging.INFO, "tillwise"):
+        found = itemsets.partitioned_itemsets(baskets_frame(spark, BASKETS), len(BASKETS), 30)
+    assert counts_of(found) == brute_force.itemsets(BASKETS, 30) and "level by level" in caplog.text
+    paired = {name for row in pairing.call_args_list[0].args[0].collect() for name in row["items"]}
+    assert paired == {name for (name,) in brute_force.itemsets(BASKETS, 30, 1)}
+
+
 def test_random_chunks_of_large_data_need_no_second_pass(spark, monkeypatch):
     monkeypatch.delattr(itemsets, "count_sets")
     baskets = random.Random(0).choices(BASKETS, k=60_000)

@@ -15,12 +15,18 @@ def rule_measures(
     consequent_freq: Column | str = "consequent_freq",
     num_baskets: Column | str = "num_baskets",
 ) -> dict[str, Column]:
-    """Support, confidence and lift from the four counts of a rule; null where a divisor is zero."""
-    confidence = F.try_divide(freq, antecedent_freq)
+    """Support, confidence and lift from the four counts of a rule; null where a divisor is zero.
+
+    Each takes a single division, so a measure that is exactly at a limit is not rounded to just below it.
+    """
+
+    def times(first: Column | str, second: Column | str) -> Column:
+        return F.try_multiply(F.try_multiply(F.lit(1.0), first), second)
+
     return {
         "support": F.try_divide(freq, num_baskets),
-        "confidence": confidence,
-        "lift": F.try_divide(confidence, F.try_divide(consequent_freq, num_baskets)),
+        "confidence": F.try_divide(freq, antecedent_freq),
+        "lift": F.try_divide(times(freq, num_baskets), times(antecedent_freq, consequent_freq)),
     }
 
 

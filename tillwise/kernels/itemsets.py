@@ -70,6 +70,13 @@ def chunk_report(baskets: pa.ListArray, floor: int, max_size: int | None, max_se
     )
 
 
+def among(baskets: pa.ListArray, products: pa.Array) -> pa.ListArray:
+    """Each basket with only the given products."""
+    is_kept = pc.is_in(baskets.values, products)
+    kept_before = np.concatenate(([0], np.cumsum(is_kept.to_numpy(zero_copy_only=False))))
+    return pa.ListArray.from_arrays(kept_before[baskets.offsets].astype(np.int32), baskets.values.filter(is_kept))
+
+
 class SetCounter:
     """Counts the baskets that hold each of a fixed list of non-empty product sets."""
 

@@ -24,13 +24,12 @@ MIN_SHARED_BASKETS = 2
 
 def embed_products(baskets: DataFrame, dimensions: int = 32, min_freq: int = 5, steps: int = 3) -> DataFrame:
     """``product_name``, ``freq`` and an ``embedding`` of length 1 for each product in ``min_freq`` baskets or more."""
-    coded = encode(baskets.select(F.xxhash64("transaction_id").alias("basket"), "items"))
+    coded = encode(baskets.select(F.xxhash64("transaction_id").alias("basket"), "items")).without_rare(min_freq)
     # The seed of a product's random start comes from its baskets, so that its name plays no part.
     products = lookup_table(
         coded.baskets.select("basket", F.explode("items").alias("code"))
         .groupBy("code")
         .agg(F.count("*").alias("freq"), F.bit_xor("basket").alias("seed"))
-        .where(F.col("freq") >= min_freq)
     )
     network = materialize(_weighted_network(coded, products))
 

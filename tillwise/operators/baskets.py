@@ -6,12 +6,15 @@ tasks merge labels before the shuffle, even a transaction id on a third of all l
 than the assortment has labels.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tillwise.errors import SettingError
+from tillwise import scratch
 from tillwise.functions.sets import smallest_of_each
 from tillwise.functions.validity import has_text, is_valid_line
+from tillwise.kernels.itemsets import among
 
 
 def collect_labels(condition: Column | None = None) -> Column:
@@ -109,18 +112,24 @@ def product_counts(baskets: DataFrame, min_freq: int = 1) -> DataFrame:
     return counts.where(F.col("freq") >= min_freq)
 
 
-def frequent_products(baskets: DataFrame, min_freq: int, at_most: int) -> list[Row]:
-    """Fetch the ``product_counts`` that reach ``min_freq``, best sellers first, as the dimensions of a model.
+def restricted_to(baskets: DataFrame, products: DataFrame) -> DataFrame:
+    """The same baskets with only the values of the one-column table ``products`` left in their sorted ``items``.
 
-    Raises:
-        SettingError: if there are more than ``at_most``.
+    Some may become empty. Products that fit a broadcast are looked up where the baskets lie; more are joined.
     """
-    products = product_counts(baskets, min_freq).orderBy(F.desc("freq"), "product_name").take(at_most + 1)
-    if len(products) > at_most:
-        raise SettingError(f"more than {at_most} products are in {min_freq} baskets or more; raise min_support")
-    return products
-
-
-def restricted_to(baskets: DataFrame, names: list[str]) -> DataFrame:
-    """The same baskets with only the listed products left in ``items``; some may become empty."""
-    return baskets.withColumn("items", F.filter("items", lambda name: name.isin(names)))
+    products = products.toDF("product").distinct()
+    products, found = scratch.measured(products, size=scratch.size_in_bytes(products))
+    if found["size"] > scratch.MAX_BROADCAST_BYTES:
+        rows = scratch.spool(baskets.withColumn("_row", F.monotonically_increasing_id()))
+        members = rows.select("_row", F.explode("items").alias("product")).join(products, "product")
+        left = members.groupBy("_row").agg(F.sort_array(F.collect_list("product")).alias("_left"))
+        rows = rows.join(left, "_row", "left").withColumn("items", F.coalesce("_left", F.array()))
+        return rows.select(baskets.columns)
+
+    shipped = baskets.sparkSession.sparkContext.broadcast(products.toArrow()["product"].combine_chunks())
+
+    @F.arrow_udf(ArrayType(baskets.schema["items"].dataType.elementType))
+    def restricted(items: pa.Array) -> pa.Array:
+        return among(items, shipped.value)
+
+    return baskets.withColumn("items", restricted("items"))

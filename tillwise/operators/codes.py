@@ -1,13 +1,13 @@
 """Replace product names by numbers, which are several times cheaper to pair up, aggregate and shuffle."""
 
 import itertools
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.baskets import product_counts
+from tillwise.operators.baskets import product_counts, restricted_to
 from tillwise.scratch import join_side, measured, size_in_bytes, spool
 
 
@@ -32,6 +32,14 @@ class CodedBaskets:
             pairs = pairs.withColumnRenamed(f"product_{side}", "code").join(named, "code").drop("code")
         return pairs
 
+    def without_rare(self, min_freq: int) -> "CodedBaskets":
+        """The same baskets without the products that are too rare to be in a pair of ``min_freq`` baskets."""
+        if min_freq <= 1:
+            return self
+        baskets = restricted_to(self.baskets, self.products.where(F.col("freq") >= min_freq).select("code"))
+        baskets, sizes = measured(baskets, spool, longest=_longest())
+        return replace(self, baskets=baskets, **sizes)
+
 
 def encode(baskets: DataFrame) -> CodedBaskets:
     """Code the ``items`` of baskets and keep their other columns.
@@ -45,7 +53,7 @@ def encode(baskets: DataFrame) -> CodedBaskets:
             baskets.withColumn("codes", F.sort_array(F.transform("items", code))),
             spool,
             num_baskets=F.count("*"),
-            longest=F.coalesce(F.max(F.size("items")), F.lit(0)),
+            longest=_longest(),
         )
         products = (
             product_counts(coded)
@@ -60,3 +68,7 @@ def encode(baskets: DataFrame) -> CodedBaskets:
 
 def _hashed(seed: int, name: Column) -> Column:
     return F.xxhash64(F.lit(seed), name)
+
+
+def _longest() -> Column:
+    return F.coalesce(F.max(F.size("items")), F.lit(0))

@@ -20,7 +20,7 @@ def pair_table(baskets: DataFrame, min_freq: int = 1) -> DataFrame:
     Returns:
         ``product_a`` < ``product_b``, ``freq``, ``freq_a``, ``freq_b``, ``support``, ``lift`` and ``num_baskets``.
     """
-    coded = encode(baskets.select("items"))
+    coded = encode(baskets.select("items")).without_rare(min_freq)
     pairs = coded.decode(count_repeated(coded.baskets, min_freq, coded.longest))
     in_order = F.col("product_a") < F.col("product_b")
     return pairs.select(

@@ -12,6 +12,7 @@ Floors lie well below a chunk's share of the required count, so with large data
 pass is enough. Baskets are never shuffled by product: a best seller costs no task more than its share.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 
@@ -22,13 +23,15 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.sets import set_size
 from tillwise.kernels.itemsets import chunk_floor, chunk_report, chunks
-from tillwise.operators.baskets import basket_items
+from tillwise.operators.baskets import basket_items, restricted_to
 from tillwise.operators.containment import count_sets
 from tillwise.operators.frames import stacked
 from tillwise.operators.pairs import count_within
 from tillwise.scratch import counted, lookup_table, materialize, measured, spool
 from tillwise.thresholds import Thresholds
 
+logger = logging.getLogger(__name__)
+
 # A chunk of this many bytes holds about this many ordinary baskets.
 CHUNK_BYTES = 48 * 1024 * 1024
 BASKETS_PER_CHUNK = 250_000
@@ -51,7 +54,11 @@ def partitioned_itemsets(
         A stored table of ``items``, ``num_items``, ``freq``, ``support`` and ``num_baskets``.
     """
     itemsets = chunked_itemsets(baskets, num_baskets, min_count, max_size)
-    return levelwise_itemsets(baskets, num_baskets, min_count, max_size) if itemsets is None else itemsets
+    if itemsets is not None:
+        logger.info("Mined %d baskets chunk by chunk", num_baskets)
+        return itemsets
+    logger.info("Mining %d baskets level by level: chunks cannot vouch for a count of %d", num_baskets, min_count)
+    return levelwise_itemsets(baskets, num_baskets, min_count, max_size)
 
 
 def chunked_itemsets(baskets: DataFrame, num_baskets: int, min_count: int, max_size: int | None) -> DataFrame | None:
@@ -99,7 +106,7 @@ def fp_growth_itemsets(baskets: DataFrame, num_baskets: int, min_count: int) ->
     """
     # Half a basket below the count keeps MLlib's own float ceiling from moving the threshold.
     min_support = min(1.0, (min_count - 0.5) / max(num_baskets, 1))
-    partitions = baskets.sparkSession.sparkContext.defaultParallelism
+    partitions = max(baskets.sparkSession.sparkContext.defaultParallelism, num_baskets // BASKETS_PER_CHUNK)
     found = FPGrowth(minSupport=min_support, numPartitions=partitions).fit(baskets).freqItemsets
     frequent = found.where(F.col("freq") >= min_count).withColumn("items", F.sort_array("items"))
     return with_support(materialize(frequent), F.lit(num_baskets))
@@ -140,6 +147,7 @@ def itemsets_per_group(baskets: DataFrame, by: str, thresholds: Thresholds) -> D
         )
         if not totals["gave_up"]:
             return with_support(materialize(frequent(count_sets(baskets, candidates, by))), F.col("num_baskets"), by)
+    logger.info("Mining each %s level by level: chunks cannot vouch for its support", by)
     return with_support(_level_by_level(baskets, frequent, by, None), F.col("num_baskets"), by)
 
 
@@ -158,11 +166,13 @@ def with_support(counts: DataFrame, num_baskets: Column, *keys: str) -> DataFram
 def _level_by_level(
     baskets: DataFrame, frequent: Callable[[DataFrame], DataFrame], by: str | None, max_size: int | None
 ) -> DataFrame:
-    """Count products, then pairs, then each union of two frequent sets that differ only in their last product."""
+    """Count products, then pairs of frequent ones, then unions of frequent sets that differ in their last product."""
     keys, pair = [by] if by else [], ["product_a", "product_b"]
     products = basket_items(baskets).groupBy(*keys, F.array("product_name").alias("items"))
+    products = materialize(frequent(products.agg(F.count("*").alias("freq"))))
+    baskets = spool(restricted_to(baskets.select(*keys, "items"), products.select(F.col("items")[0])))
     pairs, num_found = counted(frequent(count_within(baskets, keys)))
-    levels = [frequent(products.agg(F.count("*").alias("freq"))), pairs.withColumn("items", F.array(*pair))]
+    levels = [products, pairs.withColumn("items", F.array(*pair))]
     while num_found > 1 and len(levels) < (max_size or math.inf):
         siblings = levels[-1].groupBy(F.slice("items", 1, len(levels) - 1).alias("prefix"))
         siblings = siblings.agg(F.sort_array(F.collect_set(F.element_at("items", -1))).alias("items"))

@@ -5,7 +5,7 @@ from tillwise.plans.shared_sql import WITH_PAIRS
 WITH_LINKS = f"""{WITH_PAIRS},
 links AS (
     SELECT product_a AS src, product_b AS dst, freq AS shared, freq / freq_a AS confidence,
-        freq / freq_a / (freq_b / n) AS lift
+        freq * n / (freq_a * freq_b) AS lift
     FROM pairs WHERE freq >= 3 AND confidence >= 0.3 AND lift >= 1.2)"""
 
 PRODUCT_FAMILIES = f"""{WITH_LINKS},

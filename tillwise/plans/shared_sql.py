@@ -52,7 +52,7 @@ itemsets AS (
     FROM occurrences GROUP BY part, names, n),
 all_rules AS (
     SELECT u.part, a.names AS lhs, a.items AS antecedent, u.consequent, u.support, u.freq / a.freq AS confidence,
-        u.freq / a.freq / c.support AS lift, u.freq, a.freq AS antecedent_freq, c.freq AS consequent_freq, u.n
+        u.freq * u.n / (a.freq * c.freq) AS lift, u.freq, a.freq AS antecedent_freq, c.freq AS consequent_freq, u.n
     FROM (SELECT *, unnest(names) AS consequent FROM itemsets) u
     JOIN itemsets a ON a.part = u.part AND a.names = list_filter(u.names, lambda x: x <> u.consequent)
     JOIN itemsets c ON c.part = u.part AND c.names = [u.consequent]),
