@@ -98,10 +98,21 @@ def test_inseparable_pairs_are_found_with_their_exact_similarity(spark, request,
     assert set(found) <= expected and len(found) == len(set(found)) >= 0.95 * len(expected)
 
 
-def test_an_outsized_basket_counts_towards_similarity_but_proposes_no_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("outsized", [0, 1, 3])
+def test_outsized_baskets_count_in_full_without_flooding_the_candidates(spark, monkeypatch, outsized):
     counter = Mock(wraps=shared_baskets)
     monkeypatch.setattr("tillwise.operators.estimates.shared_baskets", counter)
-    loners = [f"Loner {number}" for number in range(600)]
-    baskets = [[name] for name in loners] * 4 + [["Nut", "Bolt"]] * 4 + [[*loners, "Nut", "Bolt"], ["Nut"]]
-    assert_same_rows(inseparable_pairs(baskets_frame(spark, baskets)), [("Bolt", "Nut", 5 / 6)])
-    assert counter.call_args.args[0].count() == 1
+    loners = [f"Loner {number}" for number in range(1000)]
+    baskets = [[name] for name in loners] * 4 + [["Nut", "Bolt"]] * 5 + [["Nut"], ["Pen"], ["Pen"], ["Ink"], ["Ink"]]
+    baskets += [[*loners, "Nut", "Bolt", "Pen", "Ink"]] * outsized
+    expected = [("Bolt", "Nut", (5 + outsized) / (6 + outsized))] + [("Ink", "Pen", 3 / 7)] * (outsized == 3)
+    assert_same_rows(inseparable_pairs(baskets_frame(spark, baskets)), expected)
+    assert counter.call_args.args[0].count() < 2000
+
+
+def test_the_filters_for_crowded_buckets_lose_no_pair(spark, monkeypatch):
+    baskets = baskets_frame(spark, brute_force.baskets(random_lines(1)).values())
+    expected = rows_of(inseparable_pairs(baskets, min_similarity=0.3, bands=100))
+    monkeypatch.setattr("tillwise.operators.estimates.CROWDED_BUCKET", 1)
+    assert expected
+    assert_same_rows(inseparable_pairs(baskets, min_similarity=0.3), expected)

@@ -36,5 +36,24 @@ def test_no_exchange_improves_the_shelf_layout(spark, shop_dir):
     sizes, score = Counter(zone.values()), sum(row[3] for row in rows)
     assert sorted(sizes) == list(range(1, 13)) and max(sizes.values()) - min(sizes.values()) <= 1
     assert affinities(zone) == {row[0]: row[3] for row in rows}
-    assert all(sum(affinities(zone | {a: zone[b], b: zone[a]}).values()) <= score for a, b in combinations(zone, 2))
+    exchanged = (zone | {a: zone[b], b: zone[a]} for a, b in combinations(zone, 2))
+    assert all(sum(affinities(layout).values()) <= 1.001 * score for layout in exchanged)
     assert_same_rows(shelf_layout(spark, shop_dir), rows)
+
+
+def test_without_a_tolerance_no_exchange_gains_anything(spark):
+    baskets = list(brute_force.baskets(random_lines(2, 100)).values())
+    counts = brute_force.pairs(baskets)
+    zone = {row[0]: row[2] for row in rows_of(arrange_shelves(baskets_frame(spark, baskets), 4, 0.05, min_gain=0))}
+
+    def score(zone):
+        return sum(counts.get(pair, 0) for pair in combinations(sorted(zone), 2) if zone[pair[0]] == zone[pair[1]])
+
+    assert all(score(zone | {a: zone[b], b: zone[a]}) <= score(zone) for a, b in combinations(zone, 2))
+
+
+def test_thousands_of_frequent_products_are_all_placed(spark):
+    baskets = [[f"Product {item}.{basket}" for item in range(31)] for basket in range(100)]
+    rows = rows_of(arrange_shelves(baskets_frame(spark, baskets)))
+    assert len({row[0] for row in rows}) == 3100 and set(Counter(row[2] for row in rows).values()) == {258, 259}
+    assert sum(row[3] for row in rows) > 0.9 * 3100 * 30

@@ -1,41 +1,56 @@
-"""Group baskets into shopping missions and customers into segments, with MLlib's k-means."""
+"""Group baskets into shopping missions and customers into segments, with MLlib's k-means on sparse vectors."""
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.errors import SettingError
 from tillwise.functions.sets import set_size
 from tillwise.functions.validity import is_valid_line
 from tillwise.functions.vectors import squared_length
-from tillwise.operators.baskets import frequent_products
-from tillwise.operators.categories import UNKNOWN_CATEGORY, with_category
-from tillwise.operators.frames import top
-from tillwise.scratch import counted, lookup_table, spool
-from tillwise.sources.tables import save_table
+from tillwise.operators.baskets import product_counts
+from tillwise.operators.categories import with_category
+from tillwise.operators.frames import numbered, top
+from tillwise.scratch import counted, lookup_table, materialize, spool
+from tillwise.sources.tables import save_table, table_path
 from tillwise.thresholds import Thresholds
 
-# Every cluster centre is a dense vector that all tasks hold.
-MAX_DIMENSIONS = 20_000
+
+@dataclass(frozen=True)
+class ClusterModel:
+    """The ``dimension`` that each ``name`` has in the vectors, and the k-means model fitted on those."""
+
+    dimensions: DataFrame
+    centres: PipelineModel
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ClusterModel":
+        """Read the model of a saved ``Clustering``."""
+        return cls(spark.read.parquet(table_path(folder, "dimensions")), PipelineModel.load(f"{folder}/model"))
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the nearest group to distinct rows with ``amounts``, a map from names to numbers."""
+        return self.centres.transform(_with_features(rows, self.dimensions))
 
 
 @dataclass(frozen=True)
 class Clustering:
     """A fitted model, every row's group and squared distance to that group's mean, and what marks each group."""
 
-    model: PipelineModel
+    model: ClusterModel
     assignments: DataFrame
     profiles: DataFrame
 
     def save(self, folder: str) -> None:
         """Write the model and the groups' profiles, replacing earlier ones."""
-        self.model.write().overwrite().save(f"{folder}/model")
+        self.model.centres.write().overwrite().save(f"{folder}/model")
+        save_table(self.model.dimensions, folder, "dimensions")
         save_table(self.profiles, folder, "profiles")
 
 
@@ -44,35 +59,21 @@ def find_missions(
 ) -> Clustering:
     """Cluster baskets by which frequent products they hold. A mission's profile is its ``leading`` products."""
     baskets, num_baskets = counted(baskets.select("transaction_id", "items"), spool)
-    products = frequent_products(baskets, Thresholds(min_support).min_count(num_baskets), MAX_DIMENSIONS)
-    # No basket holds the empty name; it gives the vectors a dimension when no product is frequent.
-    names = [row.product_name for row in products] or [""]
-    encoder = CountVectorizerModel.from_vocabulary(names, "items", "features", binary=True)
-    model, assigned, means = _cluster(encoder, baskets, "mission", missions, iterations=10, seed=seed)
-
-    # The squared distance of a 0/1 vector from the mean needs only the dimensions in which it is 1.
-    ones = F.unwrap_udt("features")["indices"]
-    distance = F.aggregate(ones, "mean_norm", lambda total, i: total + 1 - 2 * F.get("mean", i))
-    assignments = assigned.join(means, "mission").select(
-        "transaction_id",
-        set_size(ones).alias("frequent_items"),
-        "mission",
-        F.greatest(distance, F.lit(0.0)).alias("distance"),
+    products = product_counts(baskets, Thresholds(min_support).min_count(num_baskets)).select("product_name")
+    ones = F.map_from_arrays("items", F.array_repeat(F.lit(1.0), F.size("items"))).alias("amounts")
+    found = _cluster(baskets.select("transaction_id", ones), products, "mission", missions, iterations=10, seed=seed)
+
+    frequent_items = set_size(F.unwrap_udt("features")["indices"]).alias("frequent_items")
+    shares = found.profiles.withColumnRenamed("name", "product_name").where(F.col("share") > 0)
+    return Clustering(
+        found.model,
+        found.assignments.select("transaction_id", frequent_items, "mission", "distance"),
+        top(shares, leading, [F.desc("share"), "product_name"], by=["mission"]),
     )
-    shares = _named_shares(means, "mission", names, "product_name").where(F.col("share") > 0)
-    return Clustering(model, assignments, top(shares, leading, [F.desc("share"), "product_name"], by=["mission"]))
 
 
 def find_segments(lines: DataFrame, catalog: DataFrame, segments: int = 6, seed: int = 0) -> Clustering:
     """Cluster customers by the share of their purchases in each category. A segment's profile is its mean shares."""
-    listed = catalog.select("category").distinct().take(MAX_DIMENSIONS + 1)
-    if len(listed) > MAX_DIMENSIONS:
-        raise SettingError(f"the catalog has more than {MAX_DIMENSIONS} categories")
-    names = sorted({row.category for row in listed} | {UNKNOWN_CATEGORY})
-    shares = {
-        f"share_{index}": F.coalesce(F.try_element_at("counts", F.lit(name)), F.lit(0)) / F.col("purchases")
-        for index, name in enumerate(names)
-    }
     purchases = lines.where(is_valid_line()).select("customer_id", "transaction_id", "product_name").dropna().distinct()
     customers = spool(
         with_category(purchases, catalog)
@@ -82,38 +83,50 @@ def find_segments(lines: DataFrame, catalog: DataFrame, segments: int = 6, seed:
         .agg(
             F.sum("count").alias("purchases"),
             F.min(F.struct(-F.col("count"), "category"))["category"].alias("top_category"),
-            F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("counts"),
+            F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("amounts"),
         )
-        .withColumns(shares)
-        .drop("counts")
+        .withColumn("amounts", F.transform_values("amounts", lambda _, count: count / F.col("purchases")))
     )
-    encoder = VectorAssembler(inputCols=list(shares), outputCol="features")
-    model, assigned, means = _cluster(encoder, customers, "segment", segments, iterations=20, seed=seed)
-
-    distance = squared_length(F.zip_with(vector_to_array(F.col("features")), "mean", lambda own, mean: own - mean))
-    assignments = assigned.join(means, "segment").select(
-        "customer_id", "purchases", "top_category", "segment", distance.alias("distance")
-    )
-    return Clustering(model, assignments, _named_shares(means, "segment", names, "category"))
+    categories = customers.select(F.explode(F.map_keys("amounts"))).distinct()
+    found = _cluster(customers, categories, "segment", segments, iterations=20, seed=seed)
+    assignments = found.assignments.select("customer_id", "purchases", "top_category", "segment", "distance")
+    return Clustering(found.model, assignments, found.profiles.withColumnRenamed("name", "category"))
 
 
-def _cluster(
-    encoder: Transformer, rows: DataFrame, group: str, k: int, iterations: int, seed: int
-) -> tuple[PipelineModel, DataFrame, DataFrame]:
-    """The model, the rows with ``features`` and ``group``, and each group's ``mean`` with its squared norm."""
+def _cluster(rows: DataFrame, names: DataFrame, group: str, k: int, iterations: int, seed: int) -> Clustering:
+    """Cluster rows by their ``amounts`` of the given names. The profiles hold each group's mean ``share`` of each."""
+    dimensions = numbered(materialize(names.toDF("name")), ["name"], "dimension", start=0)
+    rows = _with_features(rows, dimensions)
     # Equal rows are fitted once, with a weight.
-    distinct = encoder.transform(rows).groupBy("features").agg(F.count("*").alias("weight"))
-    distinct, num_distinct = counted(distinct, spool)
+    distinct, num_distinct = counted(rows.groupBy("features").agg(F.count("*").alias("weight")), spool)
     # The default seeding favours outliers, such as trade baskets, and spends a group on each.
     estimator = KMeans(k=k, predictionCol=group, weightCol="weight", initMode="random", maxIter=iterations, seed=seed)
     one_group = SQLTransformer(statement=f"SELECT *, 0 AS {group} FROM __THIS__")
     fitted = estimator.fit(distinct) if num_distinct else one_group
     mean = vector_to_array(Summarizer.mean(F.col("features"), F.col("weight").cast("double")))
     means = fitted.transform(distinct).groupBy(F.col(group).cast("long").alias(group)).agg(mean.alias("mean"))
-    model = PipelineModel([encoder, fitted])
-    assigned = model.transform(rows).withColumn(group, F.col(group).cast("long"))
-    return model, assigned, lookup_table(means.withColumn("mean_norm", squared_length("mean")))
-
-
-def _named_shares(means: DataFrame, group: str, names: list[str], dimension: str) -> DataFrame:
-    return means.select(group, F.inline(F.arrays_zip(F.lit(names), "mean")).alias(dimension, "share"))
+    means = lookup_table(means.withColumn("mean_norm", squared_length("mean")))
+
+    assigned = fitted.transform(rows).withColumn(group, F.col(group).cast("long")).join(means, group)
+    shares = means.select(group, F.posexplode("mean").alias("dimension", "share")).join(dimensions, "dimension")
+    model = ClusterModel(dimensions, PipelineModel([fitted]))
+    return Clustering(model, assigned.withColumn("distance", _distance()), shares.select(group, "name", "share"))
+
+
+def _with_features(rows: DataFrame, dimensions: DataFrame) -> DataFrame:
+    """The rows, stored, with the sparse vector ``features`` in place of ``amounts``. Unknown names are left out."""
+    keys = rows.drop("amounts").columns
+    entries = rows.select(*keys, F.explode_outer("amounts").alias("name", "amount"))
+    entries = entries.join(lookup_table(dimensions), "name", "left")
+    known = F.sort_array(F.collect_list(F.when(F.isnotnull("dimension"), F.struct("dimension", "amount"))))
+    # These are the fields in which MLlib stores a sparse vector. It needs a dimension even if there are no names.
+    vector = F.struct(F.lit(0), F.lit(max(dimensions.count(), 1)), known["dimension"], known["amount"])
+    vector = vector.cast("struct<type: tinyint, size: int, indices: array<int>, values: array<double>>")
+    return spool(entries.groupBy(*keys).agg(vector.alias("features")), features=VectorUDT())
+
+
+def _distance() -> Column:
+    """The squared distance of a sparse vector from its group's mean, from its own dimensions alone."""
+    vector = F.unwrap_udt("features")
+    terms = F.zip_with(vector["indices"], vector["values"], lambda at, value: value * (value - 2 * F.get("mean", at)))
+    return F.greatest(F.aggregate(terms, "mean_norm", lambda total, term: total + term), F.lit(0.0))

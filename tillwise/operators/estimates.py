@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import utc
@@ -10,8 +10,8 @@ from tillwise.functions.sets import set_size
 from tillwise.functions.validity import is_valid_line
 from tillwise.operators.baskets import basket_items, basket_value
 from tillwise.operators.copurchase import shared_baskets, with_member_counts
-from tillwise.operators.pairs import count_within
-from tillwise.scratch import materialize, measured, spool
+from tillwise.operators.pairs import count_between, count_within
+from tillwise.scratch import lookup_table, materialize, measured, spool
 
 # What is counted, and the column whose distinct values it is.
 SKETCHED = {"transactions": "transaction_id", "customers": "customer_id", "products": "product_name"}
@@ -26,8 +26,10 @@ SAMPLE_BASKETS = 120_000
 # Quantiles are off by no more than one in this many baskets.
 QUANTILE_ACCURACY = 2000
 
-# The longest basket is outsized if it has more products than this.
-OUTSIZED_BASKET = 500
+# The products of a MinHash bucket with more than this many are paired by an exact filter instead of all with all.
+CROWDED_BUCKET = 16
+
+_PAIR = ("product_a", "product_b")
 
 
 def monthly_sketches(lines: DataFrame) -> DataFrame:
@@ -90,28 +92,53 @@ def inseparable_pairs(
     counted. So similarities are exact, but a pair is missed with probability ``(1 - s**2) ** bands``:
     one in a thousand at the defaults.
 
-    The products of a bucket share a basket, which bounds its size. An outsized basket would fill buckets with
-    products that have nothing else in common, so it takes no part in the hashing. For the rarest pairs within
-    it, the risk of a miss then rises to one in a hundred.
+    Very long baskets fill buckets with products that have little else in common. Those buckets are thinned by
+    filters that lose no similar pair.
     """
-    baskets = baskets.select(F.xxhash64("transaction_id").alias("basket"), "items")
-    baskets, found = measured(baskets, spool, longest=F.max(F.struct(F.size("items"), "basket"))["basket"])
-    is_hashed = (F.size("items") <= OUTSIZED_BASKET) | (F.col("basket") != found["longest"])
-    min_hash = "min(xxhash64({}, basket)) FILTER (WHERE is_hashed)".format
+    baskets = spool(baskets.select(F.xxhash64("transaction_id").alias("basket"), "items"))
+    min_hash = "min(xxhash64({}, basket))".format
     band_keys = (F.expr(f"xxhash64({min_hash(2 * band)}, {min_hash(2 * band + 1)})") for band in range(bands))
     products = materialize(
-        basket_items(baskets.withColumn("is_hashed", is_hashed))
+        basket_items(baskets)
         .groupBy("product_name")
         .agg(F.count("*").alias("freq"), F.array(*band_keys).alias("buckets"))
         .where(F.col("freq") >= min_freq)
     )
-    buckets = materialize(
+    is_crowded = F.size("items") > CROWDED_BUCKET
+    buckets, found = measured(
         products.select("product_name", F.posexplode("buckets").alias("band", "bucket"))
         .groupBy("band", "bucket")
         .agg(F.sort_array(F.collect_list("product_name")).alias("items"))
-        .where(F.size("items") > 1)
+        .where(F.size("items") > 1),
+        crowded=F.count_if(is_crowded),
     )
-    pairs = with_member_counts(shared_baskets(count_within(buckets).drop("freq"), baskets), products)
+    # A little less, so that rounding filters out no pair that is exactly at the limit.
+    lenient = min_similarity * (1 - 1e-9)
+    candidates = count_within(buckets.where(~is_crowded), longest=CROWDED_BUCKET).drop("freq")
+    if found["crowded"]:
+        crowd = products.drop("buckets").join(basket_items(buckets.where(is_crowded)), "product_name", "semi")
+        others = candidates.join(with_member_counts(candidates, crowd), list(_PAIR), "anti")
+        candidates = others.union(_prefix_pairs(baskets, crowd, lenient))
+    sizes_agree = F.least("freq_a", "freq_b") >= lenient * F.greatest("freq_a", "freq_b")
+    pairs = shared_baskets(with_member_counts(candidates, products).where(sizes_agree), baskets)
     similarity = F.col("shared_baskets") / (F.col("freq_a") + F.col("freq_b") - F.col("shared_baskets"))
     similar = pairs.where(similarity >= min_similarity)
     return similar.select("product_a", "product_b", similarity.alias("est_similarity"))
+
+
+def _prefix_pairs(baskets: DataFrame, products: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of ``products`` that first meet early enough to be similar, when baskets go from short to long.
+
+    From their shortest shared basket on, both must have ``similarity`` of their baskets left, and the rarer one
+    ``2s / (1 + s)`` of them: the prefix and position filters of Xiao et al. (WWW 2008).
+    """
+    members = basket_items(baskets.withColumn("size", F.size("items"))).join(lookup_table(products), "product_name")
+    left_over = F.sum("count").over(Window.partitionBy("product_name").orderBy(F.desc("size"))) / F.col("freq")
+    sizes = members.groupBy("product_name", "freq", "size").count().withColumn("left_over", left_over)
+    shares = {"left": 2 * similarity / (1 + similarity), "right": similarity}
+    longest = (F.max(F.when(F.col("left_over") >= share, F.col("size"))).alias(side) for side, share in shares.items())
+    in_prefix = (F.collect_list(F.when(F.col("size") <= F.col(side), F.col("product_name"))) for side in shares)
+    members = members.join(lookup_table(sizes.groupBy("product_name").agg(*longest)), "product_name")
+    pairs = count_between(spool(members.groupBy("basket").agg(*in_prefix).toDF("basket", *shares)))
+    in_order = pairs.where("product_a != product_b").select(F.least(*_PAIR), F.greatest(*_PAIR))
+    return in_order.toDF(*_PAIR).distinct()

@@ -1,22 +1,18 @@
 """Choose products for a promotion and arrange them on the shelves."""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.errors import SettingError
-from tillwise.operators.baskets import frequent_products, restricted_to
-from tillwise.operators.frames import computed_once, top
+from tillwise.operators.baskets import product_counts, restricted_to
+from tillwise.operators.frames import both_ways, computed_once, numbered, stacked, top
 from tillwise.operators.pairs import count_within
-from tillwise.scratch import counted, spool
+from tillwise.scratch import counted, lookup_table, materialize, measured, spool
 from tillwise.sources.tables import inline_table
 from tillwise.thresholds import Thresholds
 
-# The affinities of this many products fill a matrix of 72 MB.
-MAX_SHELF_PRODUCTS = 3000
-
 
 def pick_anchors(baskets: DataFrame, limit: int = 20) -> DataFrame:
     """Pick, one after another, the product found in the most baskets that no earlier pick is in.
@@ -43,33 +39,34 @@ def pick_anchors(baskets: DataFrame, limit: int = 20) -> DataFrame:
     return inline_table(baskets.sparkSession, schema, picks)
 
 
-def arrange_shelves(baskets: DataFrame, zones: int = 12, min_support: float = 0.01) -> DataFrame:
+def arrange_shelves(
+    baskets: DataFrame, zones: int = 12, min_support: float = 0.01, min_gain: float = 0.001
+) -> DataFrame:
     """Place the frequent products in equally full zones so that products bought together share one.
 
-    Spark reduces the baskets to the number that each two frequent products share. There are at most the
-    mean basket size over ``min_support`` such products, at any amount of data, so the search for the
-    layout runs on a small matrix.
-
-    Raises:
-        SettingError: if ``min_support`` admits more than ``MAX_SHELF_PRODUCTS`` products.
+    The affinities, the baskets that two products share, stay a sparse table. The products are lined up behind their
+    closest companions and cut into zones. Then each step finds the best exchange between every two zones and makes
+    those that do not touch the same zone, until none would raise the score by more than ``min_gain`` of it.
     """
+    if zones < 1:
+        raise SettingError(f"zones is {zones}, but must be at least 1")
     thresholds = Thresholds(min_support)
     baskets, num_baskets = counted(baskets.select("items"), spool)
-    products = frequent_products(baskets, thresholds.min_count(num_baskets), MAX_SHELF_PRODUCTS)
-    names = [row.product_name for row in products]
-    pairs = count_within(spool(restricted_to(baskets, names))).toArrow()
-    first, second = (
-        pc.index_in(pairs[side], pa.array(names, pa.string())).to_numpy() for side in ("product_a", "product_b")
-    )
-    affinity = np.zeros((len(names), len(names)), np.int64)
-    affinity[first, second] = affinity[second, first] = pairs["freq"].to_numpy()
-
-    zone = _exchange_until_stable(affinity, zones)
-    rows = [
-        (*product, int(zone[i]) + 1, int(affinity[i, zone == zone[i]].sum())) for i, product in enumerate(products)
-    ]
-    schema = "product_name string, freq bigint, zone bigint, zone_affinity bigint"
-    return inline_table(baskets.sparkSession, schema, rows)
+    products, num_products = counted(product_counts(baskets, thresholds.min_count(num_baskets)))
+    pairs = count_within(spool(restricted_to(baskets, products.select("product_name"))))
+    affinities = spool(both_ways(pairs, ("product_a", "product_b")).toDF("product_name", "other", "affinity"))
+
+    in_line = numbered(_with_leaders(products, affinities), ["root", "leader", "product_name"], "place", start=0)
+    first_zone = F.floor(F.col("place") * zones / max(num_products, 1)) + 1
+    start, moved = lookup_table(in_line.select("product_name", first_zone.alias("zone"))), {}
+    while True:
+        new_zones = F.create_map(*map(F.lit, itertools.chain.from_iterable(moved.items()))).cast("map<string, long>")
+        layout = start.withColumn("zone", F.coalesce(F.try_element_at(new_zones, "product_name"), "zone"))
+        pulls, totals = measured(_pulls(layout, affinities, zones), score=F.coalesce(F.sum("zone_affinity"), F.lit(0)))
+        exchanges = _best_exchanges(pulls, affinities, min_gain * totals["score"] / 2)
+        if not exchanges:
+            return products.join(pulls, "product_name").select("product_name", "freq", "zone", "zone_affinity")
+        moved |= exchanges
 
 
 def _leaders_per_step(baskets: DataFrame, guess: list[str], settled: int, limit: int) -> list[dict[str, int]]:
@@ -103,20 +100,41 @@ def _next_guess(picked: list[str], guess: list[str], leaders: list[dict[str, int
     return order
 
 
-def _exchange_until_stable(affinity: np.ndarray, zones: int) -> np.ndarray:
-    """Deal the products out to the zones, then give each in turn its best exchange, until none helps."""
-    products = np.arange(len(affinity))
-    zone = products % zones
-    pull = affinity @ (zone[:, None] == np.arange(zones))
-    improved = True
-    while improved:
-        improved = False
-        for a in products:
-            gain = pull[a, zone] - pull[a, zone[a]] + pull[:, zone[a]] - pull[products, zone] - 2 * affinity[a]
-            b = gain.argmax()
-            if gain[b] > 0:
-                pull[:, zone[a]] += affinity[b] - affinity[a]
-                pull[:, zone[b]] += affinity[a] - affinity[b]
-                zone[[a, b]] = zone[[b, a]]
-                improved = True
-    return zone
+def _with_leaders(products: DataFrame, affinities: DataFrame) -> DataFrame:
+    """Add ``leader``, the better seller of a product and its closest companion, and ``root``, the leader's leader."""
+    own = F.struct("freq", "product_name")
+    other = F.struct(F.col("other_freq").alias("freq"), F.col("other").alias("product_name"))
+    closest = F.max_by(F.greatest(own, other), F.struct(F.col("affinity") / F.sqrt("other_freq"), "other"))
+    neighbours = affinities.join(products, "product_name").join(products.toDF("other", "other_freq"), "other")
+    leaders = materialize(neighbours.groupBy("product_name").agg(closest["product_name"].alias("leader")))
+    return products.join(leaders, "product_name", "left").join(leaders.toDF("leader", "root"), "leader", "left")
+
+
+def _pulls(layout: DataFrame, affinities: DataFrame, zones: int) -> DataFrame:
+    """Add ``pulls``, each product's total affinity with every zone, and ``zone_affinity``, that with its own."""
+    totals = (F.sum(F.when(F.col("zone") == zone, F.col("affinity")).otherwise(0)) for zone in range(1, zones + 1))
+    neighbours = affinities.join(layout.toDF("other", "zone"), "other")
+    rows = stacked([neighbours, layout.select("product_name", F.col("zone").alias("own"))])
+    pulls = rows.groupBy("product_name").agg(F.max("own").alias("zone"), F.array(*totals).alias("pulls"))
+    return pulls.withColumn("zone_affinity", F.element_at("pulls", F.col("zone").cast("int")))
+
+
+def _best_exchanges(pulls: DataFrame, affinities: DataFrame, min_gain: float) -> dict[str, int]:
+    """The new zones of the products in exchanges that gain more than ``min_gain``, at most one for each zone.
+
+    One of the two moves must gain over half of that alone, so only such moves look for a partner.
+    """
+    moves = pulls.select("product_name", "zone", "zone_affinity", F.posexplode("pulls")).select(
+        "product_name", "zone", (F.col("pos") + 1).cast("long").alias("to"), F.col("col") - F.col("zone_affinity")
+    )
+    eager = moves.toDF("product_name", "zone", "to", "gain").where(2 * F.col("gain") > min_gain)
+    exchanges = eager.join(moves.toDF("other", "to", "zone", "other_gain"), ["zone", "to"])
+    exchanges = exchanges.where(F.col("gain") + F.col("other_gain") > min_gain)
+    gain = F.col("gain") + F.col("other_gain") - 2 * F.coalesce("affinity", F.lit(0))
+    worthwhile = exchanges.join(affinities, ["product_name", "other"], "left").where(gain > min_gain)
+    best = worthwhile.groupBy("zone", "to").agg(F.max(F.struct(gain, "product_name", "other")))
+    new_zones = {}
+    for zone, to, (_, product, other) in sorted(best.collect(), key=lambda row: row[2], reverse=True):
+        if {zone, to}.isdisjoint(new_zones.values()):
+            new_zones |= {product: to, other: zone}
+    return new_zones
