@@ -61,6 +61,15 @@ def test_a_set_that_creeps_up_in_small_refreshes_is_not_missed(spark, tmp_path):
     assert store.itemsets().count() == 4
 
 
+@pytest.mark.parametrize(("loaded", "fed"), [(0, 5), (0, 59), (59, 1)])
+def test_copies_of_a_long_receipt_below_the_threshold_do_not_explode(spark, tmp_path, loaded, fed):
+    store, trade = ItemsetStore(spark, str(tmp_path)), [f"Trade {number}" for number in range(30)]
+    store.load(lines_frame(spark, lines_of([["Bread", "Jam"], ["Tea"]] * 3000 + [trade] * loaded)))
+    changes = store.refresh(lines_frame(spark, lines_of([trade] * fed, prefix="N")))
+    expected = [(items, 3000, "stayed") for items in (["Bread"], ["Jam"], ["Tea"], ["Bread", "Jam"])]
+    assert_same_rows(changes.select("items", "new_freq", "status"), expected)
+
+
 def test_a_stopped_refresh_can_be_run_again(spark, tmp_path, monkeypatch):
     store, old, new = ItemsetStore(spark, str(tmp_path), THRESHOLDS), random_lines(1, 60), random_lines(2, 60, first=30)
     with pytest.raises(MissingResultsError):

@@ -5,6 +5,9 @@ The store tracks exact counts for more sets than are frequent, and an upper boun
 alone, and raises the bound by what an untracked set can have gained there. Only sets that might now be frequent
 are counted in all baskets (as in FUP, Cheung et al., 1996). Mining starts over once the bound has no room left.
 
+Every search below the count that makes a set frequent may give up, as it must when copies of one long receipt
+would qualify all its subsets. Mining then starts over too, so a refresh ends whenever a full recount would.
+
 A refresh can be stopped at any point and run again: the tables stay readable, and end up the same.
 """
 
@@ -18,7 +21,7 @@ from tillwise.functions.sets import set_size
 from tillwise.operators.baskets import basket_of, baskets_with, collect_labels, kept_labels, signed_versions
 from tillwise.operators.containment import count_sets
 from tillwise.operators.frames import stacked
-from tillwise.operators.itemsets import partitioned_itemsets, with_support
+from tillwise.operators.itemsets import chunked_itemsets, partitioned_itemsets, with_support
 from tillwise.scratch import lookup_table, materialize, measured, spool
 from tillwise.sources.batch_tables import AppendTable, UpsertTable
 from tillwise.sources.tables import inline_table
@@ -27,6 +30,9 @@ from tillwise.thresholds import DEFAULT_THRESHOLDS, SLICE_THRESHOLDS, Thresholds
 # Sets are tracked from this share of the count that makes them frequent.
 TRACKED_SHARE = 0.75
 
+# A refresh does not look for rises below this share of the room that the bound has left.
+IGNORED_ROOM = 0.25
+
 _BASKETS = "transaction_id string, items array<string>, labels array<struct<product_id: string, product_name: string>>"
 
 # Only the empty set, whose count is that of all baskets, has an ``untracked_freq``.
@@ -112,16 +118,18 @@ class ItemsetStore:
         baskets, num_baskets = self.baskets.read(before=batch + 1), old_baskets + num_added
 
         room = self._thresholds.min_count(num_baskets) - 1 - untracked_freq
-        min_rise = replace(SLICE_THRESHOLDS, min_support=self._thresholds.min_support).min_count(num_changed)
-        unnoticed_rise = min(min_rise - 1, num_changed)
-        if unnoticed_rise > room:
+        usual_rise = replace(SLICE_THRESHOLDS, min_support=self._thresholds.min_support).min_count(num_changed)
+        min_rise = max(usual_rise, share_of(room, IGNORED_ROOM))
+        if num_changed <= room:
+            recounted, untracked_freq = tracked.limit(0), untracked_freq + num_changed
+        elif min_rise - 1 > room or (risers := chunked_itemsets(changed, num_changed, min_rise, None)) is None:
             recounted, untracked_freq = self._mine(spool(baskets.select("items")), num_baskets)
         else:
             may_enter = F.col("freq") > room
-            risers = partitioned_itemsets(changed, num_changed, min_rise).join(tracked, "items", "anti")
+            risers = risers.join(tracked, "items", "anti")
             risers, rises = measured(risers, harmless=F.max(F.when(~may_enter, F.col("freq"))))
             recounted = count_sets(baskets, risers.where(may_enter))
-            untracked_freq += rises["harmless"] or unnoticed_rise
+            untracked_freq += rises["harmless"] or min_rise - 1
 
         counts = _old_and_new_counts(tracked, recounted, changed)
         self._save(batch, num_baskets, counts.select("items", F.col("new_freq").alias("freq")), untracked_freq)
@@ -132,8 +140,12 @@ class ItemsetStore:
 
     def _mine(self, baskets: DataFrame, num_baskets: int) -> tuple[DataFrame, int]:
         """The sets to track, and the highest count that any other can have."""
-        min_count = share_of(self._thresholds.min_count(num_baskets), TRACKED_SHARE)
-        return partitioned_itemsets(baskets, num_baskets, min_count).select("items", "freq"), min_count - 1
+        min_count = self._thresholds.min_count(num_baskets)
+        tracked_from = share_of(min_count, TRACKED_SHARE)
+        found = chunked_itemsets(baskets, num_baskets, tracked_from, None)
+        if found is None:
+            found, tracked_from = partitioned_itemsets(baskets, num_baskets, min_count), min_count
+        return found.select("items", "freq"), tracked_from - 1
 
     def _save(self, batch: int, num_baskets: int, counts: DataFrame, untracked_freq: int) -> None:
         empty_set = inline_table(counts.sparkSession, _TRACKED, [([], num_baskets, untracked_freq)])
