@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations, pairwise, product
 from unittest.mock import Mock
 
@@ -9,12 +10,14 @@ import numpy as np
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tillwise.kernels.modularity import best_split
 from tillwise.network import groups, links, walks
 from tillwise.plans import network
 from tillwise.plans.network_sql import WITH_LINKS
 from tillwise.sources.tables import inline_table
 
 CHAIN = [(a, b, 3, 0.9, 2.0) for a, b in pairwise(f"p{number:02}" for number in range(40))]
+HUB = {("a", "b"): 19, ("a", "c"): 5, ("a", "d"): 20, ("b", "e"): 14, ("d", "f"): 6}
 TANGLE = [(a, b, 3, 0.3 + n % 8 / 10, 1.5 + n) for n, (a, b) in enumerate("ab ac ba cd de ec bc ef".split())]
 
 
@@ -83,7 +86,9 @@ def test_a_long_shuffled_chain_is_one_component(spark):
     assert_same_rows(groups.connected_components(edges), expected)
 
 
-def test_placement_communities_are_connected_and_gain_nothing_by_merging(spark, shop_dir):
+@pytest.mark.parametrize("piece_nodes", [groups.PIECE_NODES, 3])
+def test_placement_communities_are_connected_and_gain_nothing_by_merging(spark, shop_dir, monkeypatch, piece_nodes):
+    monkeypatch.setattr(groups, "PIECE_NODES", piece_nodes)
     rows = links_in(shop_dir)
     weights = {tuple(sorted(row[:2])): row[2] for row in rows}
     found = rows_of(network.placement_communities(spark, shop_dir))
@@ -99,23 +104,50 @@ def test_placement_communities_are_connected_and_gain_nothing_by_merging(spark,
         assert modularity(weights, merged) <= modularity(weights, community) + 0.001
 
 
-@pytest.mark.parametrize("seed", [0, 1])
-def test_communities_come_close_to_the_best_of_all_splits(spark, seed):
-    rng, names = random.Random(seed), "abcdefgh"
-    weights = {ends: rng.randint(3, 30) for ends in [*pairwise(names), *rng.sample(list(combinations(names, 2)), 6)]}
+def seeded_network(seed):
+    """A tree, a tree around hubs, or a tangle, of five to eight products."""
+    rng = random.Random(seed)
+    names = "abcdefgh"[: rng.randint(5, 8)]
+    ends = [(rng.choice(names[: min(n, 2) if seed % 3 == 1 else n]), names[n]) for n in range(1, len(names))]
+    ends += rng.sample(list(combinations(names, 2)), 6 * (seed % 3 == 2))
+    return {pair: rng.randint(3, 30) for pair in ends}
+
+
+def communities_of(spark, weights):
     found = groups.communities(links_frame(spark, [(*ends, weight, 0.5, 2.0) for ends, weight in weights.items()]))
-    community = dict(found.select("product_name", "community").collect())
-    assert modularity(weights, community) >= max(modularity(weights, split) for split in all_splits(names)) - 0.05
+    return dict(found.select("product_name", "community").collect())
+
+
+def shortfall(weights, community):
+    return max(modularity(weights, split) for split in all_splits(list(community))) - modularity(weights, community)
+
+
+def test_communities_come_close_to_the_best_of_all_splits(spark):
+    networks = [HUB, *map(seeded_network, range(24))]
+    with ThreadPoolExecutor(4) as pool:
+        found = pool.map(lambda weights: communities_of(spark, weights), networks)
+        assert max(map(shortfall, networks, found)) <= 0.01
+
+
+def test_refinement_comes_close_to_the_best_on_many_more_networks():
+    for weights in map(seeded_network, range(24, 300)):
+        names = sorted({name for ends in weights for name in ends})
+        matrix = np.array([[weights.get((min(a, b), max(a, b)), 0) for a in names] for b in names])
+        assert shortfall(weights, dict(zip(names, best_split(matrix, matrix.sum()), strict=True))) <= 0.01
+
+
+def test_a_hub_admits_satellites_only_while_it_gains_from_them(spark, monkeypatch):
+    monkeypatch.setattr(groups, "PIECE_NODES", 1)
+    assert shortfall(HUB, communities_of(spark, HUB)) <= 0.05
 
 
 def test_a_chain_of_rising_weights_is_split_in_few_steps(spark, monkeypatch):
     steps = Mock(wraps=groups._moves)
     monkeypatch.setattr(groups, "_moves", steps)
+    monkeypatch.setattr(groups, "PIECE_NODES", 1)
     weights = {ends: 3 + n for n, ends in enumerate(pairwise(f"p{number:03}" for number in range(200)))}
-    found = groups.communities(links_frame(spark, [(*ends, weight, 0.5, 2.0) for ends, weight in weights.items()]))
     evenly_cut = {name: int(name[1:]) // 14 for ends in weights for name in ends}
-    community = dict(found.select("product_name", "community").collect())
-    assert modularity(weights, community) >= modularity(weights, evenly_cut) - 0.05
+    assert modularity(weights, communities_of(spark, weights)) >= modularity(weights, evenly_cut) - 0.05
     assert steps.call_count < 15
 
 

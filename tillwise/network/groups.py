@@ -6,12 +6,18 @@ step's self-joins raise to a higher power, until Spark spends minutes on multipl
 
 import itertools
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.kernels.modularity import best_split
 from tillwise.operators.frames import both_ways
 from tillwise.scratch import counted, lookup_table, materialize, measured, spool
 
+# One task refines a connected piece of up to this many products or groups of products.
+PIECE_NODES = 400
+
 # A step has stalled if a smaller share of the communities that could gain from a merge gets one.
 STALLED_SHARE = 0.1
 NEAR_TIE = 0.9
@@ -53,25 +59,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def communities(links: DataFrame, min_gain: float = 0.001, min_total_gain: float = 0.01) -> DataFrame:
     """``product_name``, ``weighted_degree`` and ``community`` (its smallest name) in a split of high modularity.
 
-    Products start alone. In each step every community names the neighbour it would gain most from,
-    relative to their sizes (the significance order of Noack and Rotta, 2009), and joins it if that
-    neighbour is heavier and stays put. Communities thus stay connected, and a hub takes all its
-    satellites at once. It ends when no merge would add more than ``min_gain`` to the modularity, and
-    the best merges of all communities together no more than ``min_total_gain``.
+    Connected pieces of the network do not affect each other. A large piece is contracted first: in each step every
+    node names the neighbour it would gain most from, relative to their sizes (the significance order of Noack and
+    Rotta, 2009), and joins it if that neighbour is heavier, stays put and still gains from it. That goes on until
+    the piece has ``PIECE_NODES``, or no merge would add more than ``min_gain`` to the modularity and the best merges
+    of all nodes together no more than ``min_total_gain``.
+
+    Then tasks refine the small pieces, one at a time. They move nodes and whole communities wherever that gains, from
+    several starts, and split any community that falls apart.
     """
-    edges = both_ways(_undirected(links).select("src", "dst", "weight"), ("src", "dst"))
-    edges, totals = measured(edges, spool, volume=F.coalesce(F.sum("weight"), F.lit(1)))
+    ties, totals = measured(_undirected(links), spool, volume=F.coalesce(2 * F.sum("weight"), F.lit(1)))
+    volume, edges = totals["volume"], both_ways(ties.select("src", "dst", "weight"), ("src", "dst"))
     members = _degrees(edges, "product_name", "weighted_degree").withColumn("label", F.col("product_name"))
+    edges = spool(edges.join(connected_components(ties).toDF("src", "piece"), "src"))
+    is_large = F.col("nodes") > PIECE_NODES
     is_worthwhile = (F.max("gain") > min_gain) | (F.sum("gain") > min_total_gain)
     for step in itertools.count():
-        choices = _best_partners(edges, totals["volume"])
+        pieces = edges.groupBy("piece").agg(F.count_distinct("src").alias("nodes"))
+        pieces, found = measured(pieces, spool, large=F.count_if(is_large))
+        if not found["large"]:
+            break
+        choices = _best_partners(edges.join(pieces.where(is_large), "piece", "semi"), volume)
         choices, outlook = measured(choices, count=F.count("*"), is_worthwhile=is_worthwhile)
         if not outlook["is_worthwhile"]:
             break
-        moves = lookup_table(_moves(choices, outlook["count"], step))
+        moves = lookup_table(_admitted(_moves(choices, outlook["count"], step), choices, volume))
         members = materialize(_relabel(members, "label", moves))
         merged = _relabel(_relabel(edges, "src", moves), "dst", moves)
-        edges = spool(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        edges = spool(merged.groupBy("piece", "src", "dst").agg(F.sum("weight").alias("weight")))
+
+    def refine(piece: pa.Table) -> pa.Table:
+        nodes, ends = np.unique([piece["src"].to_numpy(), piece["dst"].to_numpy()], return_inverse=True)
+        weights = np.zeros((len(nodes), len(nodes)))
+        weights[tuple(ends.reshape(2, -1))] = piece["weight"].to_numpy()
+        return pa.table({"src": nodes, "partner": nodes[best_split(weights, volume)]})
+
+    small = edges.join(pieces.where(~is_large), "piece", "semi").groupBy("piece")
+    members = materialize(_relabel(members, "label", small.applyInArrow(refine, "src string, partner string")))
     names = members.groupBy("label").agg(F.min("product_name").alias("community"))
     return members.join(names, "label").select("product_name", "weighted_degree", "community")
 
@@ -95,8 +119,8 @@ def _best_partners(edges: DataFrame, volume: int) -> DataFrame:
         F.struct(F.col(f"{end}_degree").alias("degree"), F.xxhash64(end).alias("draw"), F.col(end).alias("name"))
         for end in ("src", "dst")
     )
-    choice = [F.col("dst").alias("partner"), (other > own).alias("is_heavier")]
-    preferred = F.max(F.struct((gain / F.sqrt(by_chance)).alias("liking"), F.xxhash64("dst"), *choice))
+    choice = [F.col("dst").alias("partner"), (other > own).alias("is_heavier"), "weight", "src_degree", "dst_degree"]
+    preferred = F.max(F.struct((gain / F.sqrt(by_chance)).alias("liking"), F.xxhash64("dst").alias("draw"), *choice))
     return (
         edges.where(F.col("src") != F.col("dst"))
         .join(_degrees(edges, "src", "src_degree"), "src")
@@ -104,7 +128,7 @@ def _best_partners(edges: DataFrame, volume: int) -> DataFrame:
         .where(gain > 0)
         .groupBy("src")
         .agg(preferred.alias("preferred"), F.max(gain).alias("gain"))
-        .select("src", "preferred.partner", "preferred.liking", "preferred.is_heavier", "gain")
+        .select("src", "preferred.*", "gain")
     )
 
 
@@ -125,6 +149,15 @@ def _moves(choices: DataFrame, num_choices: int, step: int) -> DataFrame:
     return moves.unionByName(paired.select("src", "partner"))
 
 
+def _admitted(moves: DataFrame, choices: DataFrame, volume: int) -> DataFrame:
+    """A partner takes its most devoted joiners first, and each only if that gains at the degree it has by then."""
+    devotion = F.col("weight") / F.col("src_degree")
+    in_turn = Window.partitionBy("partner").orderBy(devotion.desc(), "src")
+    degree_by_then = F.col("dst_degree") + F.sum("src_degree").over(in_turn) - F.col("src_degree")
+    joiners = choices.join(moves, "src", "semi").withColumn("gains", devotion >= degree_by_then / volume)
+    return joiners.where("gains").select("src", "partner")
+
+
 def _relabel(frame: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     moved = frame.join(moves.withColumnRenamed("src", column), column, "left")
     return moved.withColumn(column, F.coalesce("partner", column)).drop("partner")
