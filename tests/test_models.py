@@ -6,17 +6,17 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import assert_same_rows, lines_in, rows_of, run_sql
-from tests.shop import NEW_YEAR, baskets_frame, lines_frame, random_lines
+from tests.shop import NEW_YEAR, baskets_frame, line, lines_frame, random_lines
 from tillwise.models import tastes
+from tillwise.models.clusters import ClusterModel, find_missions, find_segments
 from tillwise.models.embeddings import embed_products
 from tillwise.models.propensity import PropensityModel
 from tillwise.plans import learning
-from tillwise.sources.tables import table_path
+from tillwise.sources.tables import inline_table, save_table, table_path
 
 HOLDOUT_START = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
 
@@ -52,8 +52,24 @@ def test_shopping_missions_explain_the_baskets(spark, data_dir, tmp_path):
     assert sorted(transactions) == sorted(baskets) and list(sizes) == [sum(point) for point in points]
     assert_clustered(points, missions, distances, num_groups=20, max_share=0.85)
 
-    reloaded = PipelineModel.load(str(tmp_path / "model")).transform(baskets_frame(spark, [baskets[transactions[0]]]))
-    assert reloaded.first().mission == missions[0]
+    basket = [("T", dict.fromkeys(baskets[transactions[0]], 1.0))]
+    described = inline_table(spark, "transaction_id string, amounts map<string, double>", basket)
+    assert ClusterModel.load(spark, str(tmp_path)).assign(described).first().mission == missions[0]
+
+
+def test_clusters_take_tens_of_thousands_of_dimensions(spark):
+    baskets = [[f"{basket}.{item}" for item in range(250)] for basket in range(100)]
+    missions = find_missions(baskets_frame(spark, baskets)).assignments
+    assert [row.frequent_items for row in missions.collect()] == [250] * 100
+    lines = [line(f"T{n}", name, customer_id=f"C{n}") for n, basket in enumerate(baskets) for name in basket]
+    catalog = inline_table(spark, "product_name string, category string", [(sale.product_name,) * 2 for sale in lines])
+    assert find_segments(lines_frame(spark, lines), catalog).assignments.count() == 100
+
+
+def test_baskets_without_a_frequent_product_share_a_mission_and_no_baskets_have_none(spark):
+    missions = find_missions(baskets_frame(spark, [["Jam"], ["Tea"]]), min_support=1).assignments
+    assert_same_rows(missions, [("T0", 0, 0, 0.0), ("T1", 0, 0, 0.0)])
+    assert find_missions(baskets_frame(spark, [])).assignments.isEmpty()
 
 
 @both_folders
@@ -131,6 +147,44 @@ def test_scoring_in_blocks_gives_the_best_of_all_products(spark, tmp_path, monke
     assert_same_rows(model.recommend(limit=2).drop("rank"), expected)
 
 
+@pytest.mark.parametrize("num_products", [0, 6, 66])
+def test_products_may_end_exactly_with_a_block(spark, monkeypatch, num_products):
+    monkeypatch.setattr(tastes, "FIRST_BLOCK_PRODUCTS", 6)
+    lines = [line("T1", f"Product {n}", customer_id="C1" if n < 5 else "C2") for n in range(num_products)]
+    recommended = tastes.TasteModel.fit(lines_frame(spark, lines)).recommend().where("customer_id = 'C2'")
+    assert_same_rows(recommended.select("product_name"), [(sale.product_name,) for sale in lines[:5]])
+
+
+@pytest.mark.parametrize("query", [learning.personal_recommendations, learning.repurchase_forecast])
+def test_later_lines_change_no_prediction(spark, shop_dir, tmp_path, query):
+    earlier = [sale for sale in lines_in(shop_dir) if sale.timestamp and sale.timestamp < HOLDOUT_START]
+    other = [line("T0", name, timestamp=HOLDOUT_START) for name in ("Jam", "Brand new")]
+    save_table(lines_frame(spark, earlier + other).coalesce(1), str(tmp_path), "purchase_lines")
+    expected = rows_of(query(spark, shop_dir).drop("bought_again"))
+    assert_same_rows(query(spark, str(tmp_path)).drop("bought_again"), expected)
+
+
+@both_folders
+def test_repurchases_are_forecast_for_every_past_product_and_beat_any_constant(spark, data_dir, tmp_path):
+    earlier, later = defaultdict(set), set()
+    for sale in valid_lines(data_dir):
+        if sale.customer_id is not None and sale.timestamp and sale.timestamp < HOLDOUT_START:
+            earlier[sale.customer_id, sale.product_name].add(sale.timestamp.date())
+        elif sale.timestamp and sale.timestamp < HOLDOUT_START + dt.timedelta(days=28):
+            later.add((sale.customer_id, sale.product_name))
+    rows = rows_of(learning.repurchase_forecast(spark, data_dir, str(tmp_path)))
+    expected = [(*pair, len(days), max(days), pair in later) for pair, days in earlier.items()]
+    assert_same_rows([row[:5] for row in rows], expected)
+    assert all(0 < row[5] < 1 for row in rows)
+
+    rate = np.mean([row[4] for row in rows])
+    loss = -np.mean([math.log(p if again else 1 - p) for *_, again, p in rows])
+    constant_loss = -rate * math.log(rate) - (1 - rate) * math.log(1 - rate)
+    reported = spark.read.parquet(table_path(tmp_path, "evaluation")).first()
+    assert tuple(reported) == pytest.approx((len(rows), loss, constant_loss))
+    assert len(rows) < 5000 or loss <= 0.92 * constant_loss
+
+
 @both_folders
 def test_propensities_cover_every_offer_and_beat_any_constant(spark, data_dir):
     baskets, sold_at = brute_force.baskets(lines_in(data_dir)), {}

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions import utc
+from tillwise.functions.odds import log_loss, log_odds_of, probability_of
 from tillwise.operators.frames import computed_once
 from tillwise.operators.itemsets import partitioned_itemsets
 from tillwise.operators.rules import derive_rules, one_product_rules
@@ -17,9 +18,6 @@ from tillwise.thresholds import CROSS_SELL_MIN_CONFIDENCE, Thresholds
 
 OFFER_THRESHOLDS = Thresholds(min_confidence=CROSS_SELL_MIN_CONFIDENCE)
 
-# Probabilities stay this far from 0 and 1, so that their logarithms are finite.
-_MARGIN = 1e-6
-
 
 @dataclass(frozen=True)
 class PropensityModel:
@@ -66,7 +64,7 @@ class PropensityModel:
     def predict(self, baskets: DataFrame) -> DataFrame:
         """One row per dated basket and offer it triggers: ``bought``, its ``probability``, and ``confidence``."""
         log_odds = sum((weight * F.col(name) for name, weight in self.weights.items()), F.lit(self.intercept))
-        probability = _inside(1 / (1 + F.exp(-log_odds))).alias("probability")
+        probability = probability_of(log_odds).alias("probability")
         return _examples(baskets, self.offers).select(
             "transaction_id", "trigger_product", "offer", "bought", probability, "confidence"
         )
@@ -74,14 +72,10 @@ class PropensityModel:
 
 def log_losses(predictions: DataFrame) -> DataFrame:
     """One row with the log loss of the model, and of predicting each offer's training confidence."""
-
-    def log_loss(probability: Column) -> Column:
-        return -F.avg(F.log(F.when(F.col("bought"), probability).otherwise(1 - probability)))
-
     return predictions.agg(
         F.count("*").alias("predictions"),
-        log_loss(F.col("probability")).alias("model_log_loss"),
-        log_loss(_inside(F.col("confidence"))).alias("confidence_log_loss"),
+        log_loss(F.col("probability"), F.col("bought")).alias("model_log_loss"),
+        log_loss(F.col("confidence"), F.col("bought")).alias("confidence_log_loss"),
     )
 
 
@@ -109,19 +103,11 @@ def _features() -> dict[str, Column]:
     """What the classifier sees. Nothing here depends on whether the basket holds the offered product."""
     best_confidence = F.element_at("confidences", F.array_position("triggers", F.col("held")[0]).cast("int"))
     exact = {
-        "own_log_odds": _log_odds(F.col("confidence")),
-        "best_log_odds": _log_odds(best_confidence),
+        "own_log_odds": log_odds_of(F.col("confidence")),
+        "best_log_odds": log_odds_of(best_confidence),
         "log_triggers": F.log(F.size("held")),
         "log_other_items": F.log(F.size("items") - F.col("bought").cast("int")),
         "weekend": F.coalesce(utc.is_weekend("sold_at").cast("double"), F.lit(0.0)),
     }
     # One decimal is all that matters to the fit, and lets far more examples merge.
     return {name: F.rint(value * 10) / 10 for name, value in exact.items()}
-
-
-def _log_odds(probability: Column) -> Column:
-    return -F.log(1 / _inside(probability) - 1)
-
-
-def _inside(probability: Column) -> Column:
-    return F.greatest(F.lit(_MARGIN), F.least(F.lit(1 - _MARGIN), probability))

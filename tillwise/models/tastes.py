@@ -27,6 +27,8 @@ FIRST_BLOCK_PRODUCTS = 1_000
 MAX_BLOCK_PRODUCTS = 100_000
 SCORES_PER_STEP = 4_000_000
 
+_SCORES = "customer_id string, product bigint, score double"
+
 
 @dataclass(frozen=True)
 class TasteModel:
@@ -77,22 +79,22 @@ class TasteModel:
         lengths, so a customer is done once no later block could improve the list.
         """
         products = numbered(self.products.withColumn("length", _length()), [F.desc("length"), "product"], "position")
-        waiting, lists, scored, size = self.customers, [], 0, FIRST_BLOCK_PRODUCTS
-        while True:
+        num_products, waiting, scored, size = products.count(), self.customers, 0, FIRST_BLOCK_PRODUCTS
+        lists = inline_table(products.sparkSession, f"{_SCORES}, rank bigint")
+        while scored < num_products:
             block = products.where(F.col("position").between(scored + 1, scored + size))
             block = block.select("product", "factors", "length").toArrow()
-            candidates = stacked([*lists, _best_of_block(waiting, block, limit)])
-            lists = [spool(top(candidates, limit, [F.desc("score"), "product"], by=["customer_id"]))]
-            if len(block) < size:
-                break
-            to_beat = lists[0].where(F.col("rank") == limit).select("customer_id", "score")
-            can_improve = F.isnull("score") | (F.col("score") < _length() * pc.min(block["length"]).as_py())
-            waiting = waiting.join(to_beat, "customer_id", "left").where(can_improve).drop("score")
-            waiting, num_waiting = counted(waiting, spool)
-            if not num_waiting:
-                break
+            candidates = stacked([lists, _best_of_block(waiting, block, limit)])
+            lists = spool(top(candidates, limit, [F.desc("score"), "product"], by=["customer_id"]))
             scored, size = scored + size, min(10 * size, MAX_BLOCK_PRODUCTS)
-        return lists[0].join(self.products, "product").select("customer_id", "rank", "product_name", "score")
+            if scored < num_products:
+                to_beat = lists.where(F.col("rank") == limit).select("customer_id", "score")
+                can_improve = F.isnull("score") | (F.col("score") < _length() * pc.min(block["length"]).as_py())
+                waiting = waiting.join(to_beat, "customer_id", "left").where(can_improve).drop("score")
+                waiting, num_waiting = counted(waiting, spool)
+                if not num_waiting:
+                    break
+        return lists.join(self.products, "product").select("customer_id", "rank", "product_name", "score")
 
     def most_bought(self, limit: int = 10) -> DataFrame:
         """The baseline to beat: for each customer, the unbought products with the most customers."""
@@ -149,4 +151,4 @@ def _best_of_block(customers: DataFrame, block: pa.Table, limit: int) -> DataFra
             for start in range(0, len(batch), customers_per_step):
                 yield best_unbought(batch.slice(start, customers_per_step), shipped.value[0], limit)
 
-    return customers.mapInArrow(score_partition, "customer_id string, product bigint, score double")
+    return customers.mapInArrow(score_partition, _SCORES)

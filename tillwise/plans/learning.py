@@ -10,6 +10,7 @@ from tillwise.functions import utc
 from tillwise.models.clusters import find_missions, find_segments
 from tillwise.models.embeddings import embed_products
 from tillwise.models.propensity import PropensityModel, log_losses
+from tillwise.models.repurchase import RepurchaseModel, forecast_losses, purchase_days
 from tillwise.models.tastes import TasteModel, count_hits
 from tillwise.operators.baskets import dated_baskets
 from tillwise.operators.validation import split_by_date
@@ -46,6 +47,17 @@ def cross_sell_propensity(
     return predictions.drop("confidence")
 
 
+def repurchase_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: dt.date = HOLDOUT_START
+) -> DataFrame:
+    """Forecast which past products each customer buys again within four weeks, and report the log loss."""
+    folder, purchases = output_dir or work_folder(spark, "repurchase"), spool(purchase_days(lines_in(spark, data_dir)))
+    RepurchaseModel.fit(purchases, test_from).save(spark, f"{folder}/model")
+    forecasts = RepurchaseModel.load(spark, f"{folder}/model").forecast(purchases, test_from)
+    _report(forecast_losses(forecasts), folder)
+    return forecasts
+
+
 def product_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and save a vector for each product, close to the vectors of the products it is bought with."""
     folder = output_dir or work_folder(spark, "embeddings")
