@@ -63,5 +63,5 @@ def test_a_sequence_continues_only_on_a_later_day(histories, steps):
         return any(list(choice) == sorted(set(choice)) for choice in product(*days))
 
     entry = pa.struct({"product": pa.int64(), "day": pa.int32()})
-    counted = Histories(pa.array(map(list, histories), pa.list_(entry)), 3).continuations(steps)
+    counted = Histories(pa.array(map(list, histories), pa.list_(entry)), 3).continuations(steps, [0, 1, 2])
     assert counted.tolist() == [sum(supports(history, [*steps, last]) for history in histories) for last in range(3)]

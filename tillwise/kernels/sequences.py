@@ -20,8 +20,8 @@ class Histories:
         self._last_day = np.zeros((len(histories), num_products), np.int32)
         np.maximum.at(self._last_day, (customer, product), day)
 
-    def continuations(self, steps: Sequence[int]) -> np.ndarray:
-        """For each product, the customers who bought it on a day after their earliest match of ``steps``."""
+    def continuations(self, steps: Sequence[int], options: Sequence[int]) -> np.ndarray:
+        """For each of the options, the customers who bought it on a day after their earliest match of ``steps``."""
         num_customers = len(self._last_day)
         customers, matched_on = np.arange(num_customers), np.zeros(num_customers, np.int32)
         for product in steps:
@@ -30,4 +30,4 @@ class Histories:
             start = (product * num_customers + customers) * self._span
             following = np.searchsorted(self._purchases, start + matched_on, side="right")
             matched_on = (self._purchases[following] - start).astype(np.int32)
-        return (self._last_day[customers] > matched_on[:, None]).sum(axis=0, dtype=np.int32)
+        return (self._last_day[customers][:, options] > matched_on[:, None]).sum(axis=0, dtype=np.int32)

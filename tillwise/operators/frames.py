@@ -1,12 +1,15 @@
 """Ranking, numbering and combining DataFrames without sending a whole table through one task."""
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillwise.scratch import Store, materialize, measured
+from tillwise.scratch import Store, materialize, measured, spool
 
 # monotonically_increasing_id keeps a row's number within its partition in this many low bits.
 _ROW_BITS = 33
@@ -69,3 +72,29 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a scan with fewer partitions than cores out to all of them, by ``key``. A large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def scan_with_blocks(
+    frame: DataFrame,
+    table: DataFrame,
+    key: str,
+    num_blocks: float,
+    kernel: Callable[[Iterator[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]],
+    schema: str | StructType,
+    finish: Callable[[DataFrame], DataFrame] = spool,
+) -> DataFrame:
+    """Run ``kernel`` over the partitions of ``frame`` once for each block of ``table``, which is dealt by ``key``.
+
+    The caller chooses ``num_blocks`` so that one fits a broadcast. ``finish`` must store each scan's rows, because
+    its block is taken back from the executors before the next is sent.
+    """
+    num_blocks = max(1, math.ceil(num_blocks))
+
+    def scan(number: int) -> DataFrame:
+        block = table.where(F.pmod(F.xxhash64(key), F.lit(num_blocks)) == number)
+        shipped = frame.sparkSession.sparkContext.broadcast(block.toArrow())
+        stored = finish(frame.mapInArrow(lambda batches: kernel(batches, shipped.value), schema))
+        shipped.destroy()
+        return stored
+
+    return stacked(map(scan, range(num_blocks)))

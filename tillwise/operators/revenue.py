@@ -9,25 +9,31 @@ ones. Summed over the baskets that hold a set:
   dropped from everything that grows from the shorter set.
 
 Each pass adds one product and works on what the pass before left of the baskets: *branches*, each with the
-``prefix`` that a basket holds and the ``options`` that may still join it there.
+``options`` that may still join a set in one basket. An option carries the number of the ``set`` that it would make.
+Branches are pruned where they lie; only partial sums are shuffled.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.errors import SettingError
 from tillwise.functions.sets import set_size
+from tillwise.kernels.branches import Pruner
 from tillwise.operators.baskets import basket_value
-from tillwise.operators.frames import numbered, stacked
+from tillwise.operators.frames import numbered, scan_with_blocks, stacked
 from tillwise.operators.pairs import count_repeated, tiled_combinations
-from tillwise.scratch import join_side, lookup_table, materialize, measured, size_in_bytes, spool
+from tillwise.scratch import counted, lookup_table, measured, spool
 
 # Bounds and revenues are summed in different orders; rounding must not prune a set that qualifies.
 _BOUND_SLACK = 1 - 1e-9
 
 LONG_BRANCH = 500
 
-_SET_KEY = ["prefix", "taken", "product"]
+# So many sets, of 25 bytes each, go to the tasks at a time.
+SETS_PER_BLOCK = 2_000_000
 
 
 def high_revenue_sets(baskets: DataFrame, min_share: float = 0.002, min_freq: int = 5) -> DataFrame:
@@ -49,87 +55,92 @@ def high_revenue_sets(baskets: DataFrame, min_share: float = 0.002, min_freq: in
 
     sold = baskets.select("basket", "ceiling", F.inline(F.arrays_zip("items", "values")).alias("name", "value"))
     # Products with low ceilings come first, so that best sellers have few products left to join them.
-    products = materialize(sold.groupBy("name").agg(*tally).where(is_promising))
-    products = lookup_table(numbered(products, ["ceiling", "name"], "product").select("name", "product"))
-    entries = sold.join(products, "name").withColumns(
-        {"prefix": F.array().cast("array<long>"), "earned": F.col("value"), "grows": F.lit(True)}
-    )
+    products, num_products = counted(sold.groupBy("name").agg(*tally).where(is_promising))
+    products = lookup_table(numbered(products, ["ceiling", "name"], "product", start=0).select("name", "product"))
+    branches = spool(_first_branches(sold.join(products, "name")))
 
-    levels, growing = [], True
-    while growing:
-        occurrences = _occurrences(_branches(entries), min_freq)
+    levels = [products.select(F.col("product").alias("set"), F.array("name").alias("items"))]
+    while True:
         level = (
-            occurrences.groupBy(_SET_KEY)
+            _occurrences(branches, min_freq)
+            .groupBy("taken", "product")
             .agg(*tally, F.sum("earned").alias("revenue"), (F.sum("outlook") >= min_bound).alias("grows"))
             .where(is_promising)
             .transform(_with_use)
             .where(F.col("is_needed") | (F.col("revenue") >= min_revenue))
+            .join(levels[-1].select(F.col("set").alias("taken"), "items"), "taken")
+            .join(products, "product")
+            .withColumns({"set": F.monotonically_increasing_id(), "items": F.array_append("items", F.col("name"))})
         )
-        level, found = measured(level, spool, size=size_in_bytes(level), needed=F.count_if("is_needed"))
-        needed = join_side(level.where("is_needed").select(*_SET_KEY, "grows"), found["size"])
-        entries = occurrences.join(needed, _SET_KEY).withColumn("prefix", F.array_append("prefix", F.col("taken")))
+        level, found = measured(level, spool, needed=F.count_if("is_needed"))
         levels.append(level)
-        growing = found["needed"] > 0
-
-    return (
-        stacked(levels)
-        .where(F.col("revenue") >= min_revenue)
-        .withColumn("members", F.concat("prefix", F.array("taken", "product")))
-        .withColumn("product", F.explode("members"))
-        .join(products, "product")
-        .groupBy("members", "freq", "revenue")
-        .agg(F.sort_array(F.collect_list("name")).alias("items"))
-        .select("items", set_size("items").alias("num_items"), "freq", "revenue")
-        .withColumn("revenue_share", F.col("revenue") / totals["revenue"])
+        if not found["needed"]:
+            break
+        branches = _pruned(branches, level.where("is_needed"), found["needed"], num_products)
+
+    earners = stacked(levels[1:]).where(F.col("revenue") >= min_revenue)
+    return earners.select(
+        F.sort_array("items").alias("items"),
+        set_size("items").alias("num_items"),
+        "freq",
+        "revenue",
+        (F.col("revenue") / totals["revenue"]).alias("revenue_share"),
     )
 
 
-def _branches(entries: DataFrame) -> DataFrame:
-    """Gather the products that may join a prefix in a basket, each with the value of those after it."""
-    later = Window.partitionBy("basket", "prefix").orderBy(F.desc("product")).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        entries.withColumn("onwards", F.coalesce(F.sum("value").over(later), F.lit(0.0)))
-        .groupBy("basket", "prefix")
-        .agg(F.collect_list(F.struct("product", "value", "earned", "onwards", "grows")).alias("options"))
-        .where(F.size("options") > 1)
-    )
+def _first_branches(sold: DataFrame) -> DataFrame:
+    """Each basket's promising products as the options that may join the empty set."""
+    outlook = F.sum("value").over(Window.partitionBy("basket").orderBy(F.desc("product")))
+    own = {"earned": F.col("value"), "outlook": outlook, "set": F.col("product"), "grows": F.lit(True)}
+    options = F.sort_array(F.collect_list(F.struct("product", "value", *own))).alias("options")
+    return sold.withColumns(own).groupBy("basket").agg(options).where(F.size("options") > 1).select("options")
+
+
+def _pruned(branches: DataFrame, needed: DataFrame, num_needed: int, num_products: int) -> DataFrame:
+    """The next pass's branches. All sets that grew from the same one are in the same block."""
+
+    def prune(batches: Iterator[pa.RecordBatch], block: pa.Table) -> Iterator[pa.RecordBatch]:
+        pruner = Pruner(block, num_products)
+        for batch in batches:
+            yield from (pa.record_batch({"options": grown}) for grown in pruner.grown(batch["options"]))
+
+    needed = needed.select("taken", "product", "set", "grows")
+    return scan_with_blocks(branches, needed, "taken", num_needed / SETS_PER_BLOCK, prune, branches.schema)
 
 
 def _occurrences(branches: DataFrame, min_freq: int) -> DataFrame:
     """The branches ``_grown_by_two``. Long ones yield only the pairs of options that enough branches share."""
-    branches, sizes = measured(branches, longest=F.coalesce(F.max(F.size("options")), F.lit(0)))
-    if sizes["longest"] <= LONG_BRANCH:
-        return _grown_by_two(branches, sizes["longest"])
+    longest = branches.agg(F.max(F.size("options.product"))).first()[0] or 0
+    if longest <= LONG_BRANCH:
+        return _grown_by_two(branches, longest)
     is_long = F.size("options") > LONG_BRANCH
-    shared = count_repeated(branches.select(F.sort_array("options.product").alias("items")), min_freq, sizes["longest"])
-    shared = lookup_table(shared.toDF("taken", "product", "freq"))
-    from_long = _grown_by_two(branches.where(is_long)).join(shared, ["taken", "product"], "semi")
+    shared = count_repeated(branches.select(F.col("options.product").alias("items")), min_freq, longest)
+    shared = lookup_table(shared.toDF("taken_product", "product", "freq"))
+    from_long = _grown_by_two(branches.where(is_long)).join(shared, ["taken_product", "product"], "semi")
     return _grown_by_two(branches.where(~is_long)).unionByName(from_long)
 
 
 def _grown_by_two(branches: DataFrame, longest: int | None = None) -> DataFrame:
-    """One row per basket and set of a ``prefix``, an option that is ``taken``, and a later ``product``."""
+    """For an aggregate to consume: each branch with every option that is ``taken`` and every later ``product``."""
     lists = branches.withColumn("left", F.col("options")).withColumnRenamed("options", "right")
     taken, added = F.col("product_a"), F.col("product_b")
     return (
         tiled_combinations(lists, longest)
         .where(taken.grows & (taken.product < added.product))
         .select(
-            "basket",
-            "prefix",
-            taken.product.alias("taken"),
+            taken["set"].alias("taken"),
+            taken.product.alias("taken_product"),
             added.product.alias("product"),
-            added.value.alias("value"),
             (taken.earned + added.value).alias("earned"),
-            (taken.earned + added.value + added.onwards).alias("outlook"),
-            (taken.earned + taken.onwards).alias("ceiling"),
+            (taken.value + added.outlook).alias("outlook"),
+            taken.outlook.alias("ceiling"),
         )
     )
 
 
 def _with_use(level: DataFrame) -> DataFrame:
     """Mark the sets that the next pass needs: it joins one that grows with a later one of the same start."""
-    siblings = Window.partitionBy("prefix", "taken")
+    siblings = Window.partitionBy("taken")
     first_growing = F.min(F.when(F.col("grows"), F.col("product"))).over(siblings)
     is_needed = (F.col("product") >= first_growing) & (first_growing < F.max("product").over(siblings))
     return level.withColumn("is_needed", F.coalesce(is_needed, F.lit(False)))

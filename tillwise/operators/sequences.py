@@ -1,6 +1,5 @@
-"""What customers buy one after another. No step gathers a customer's lines or baskets in one task."""
+"""What customers buy one after another. A customer's lines are reduced before they meet, or never meet at all."""
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,21 +15,22 @@ from tillwise.functions.validity import is_valid_line
 from tillwise.kernels.sequences import Histories
 from tillwise.operators.baskets import baskets_with, product_counts
 from tillwise.operators.codes import encode
-from tillwise.operators.frames import numbered, stacked
+from tillwise.operators.frames import numbered, scan_with_blocks, stacked
 from tillwise.operators.pairs import count_between
-from tillwise.scratch import counted, join_side, lookup_table, measured, size_in_bytes, spool
+from tillwise.scratch import counted, lookup_table, measured, spool
 from tillwise.thresholds import Thresholds
 
-# The largest matrix that a task fills, be it of customers or of sequences by products.
-MAX_CELLS = 8_000_000
+# The most counters that a task holds, be it for customers by products or for candidate sequences.
+MAX_CELLS = 4_000_000
 
 
 def frequent_sequences(lines: DataFrame, min_support: float = 0.05, max_steps: int = 3) -> DataFrame:
     """Sequences of two to ``max_steps`` products that a share of the customers bought on increasing UTC days.
 
-    Frequent sequences are grown from their earliest match, as in PrefixSpan, by one step in each pass. A
-    customer's history holds only products with enough lines to be frequent, and only their distinct days,
-    so that even a walk-in account's is bounded by the threshold and the calendar.
+    Frequent sequences are grown from their earliest match, as in PrefixSpan, by one step in each pass. A sequence
+    is counted only if it stays frequent without its first step, and without its last but one. A customer's history
+    is one row. It holds distinct days of frequent products only, so even a walk-in account's is no longer than those
+    products times the days of the calendar.
 
     Returns:
         ``steps`` (the names in order), ``num_steps``, ``customers`` and ``support``.
@@ -39,36 +39,25 @@ def frequent_sequences(lines: DataFrame, min_support: float = 0.05, max_steps: i
     if max_steps < 2:
         raise SettingError(f"max_steps is {max_steps}, but must be at least 2")
     lines = lines.where(is_valid_line() & F.isnotnull("customer_id") & F.isnotnull("timestamp"))
-    num_customers = lines.select("customer_id").distinct().count()
+    day = F.unix_date(utc.day("timestamp"))
+    bought = spool(lines.groupBy("customer_id", "product_name").agg(F.collect_set(day).alias("days")))
+    num_customers = bought.select("customer_id").distinct().count()
     min_count = thresholds.min_count(num_customers)
 
-    products = lines.groupBy("product_name").count().where(F.col("count") >= min_count).drop("count")
-    products = numbered(products, ["product_name"], "product", start=0)
-    products, found = measured(products, count=F.count("*"), size=size_in_bytes(products))
-    histories = spool(
-        lines.join(join_side(products, found["size"]), "product_name")
-        .groupBy("customer_id")
-        .agg(F.collect_set(F.struct("product", F.unix_date(utc.day("timestamp")).alias("day"))).alias("history"))
-        .select("history")
-    )
-
-    known = products.select(F.col("product").alias("sequence"), F.array("product"), F.array("product_name"))
-    levels, num_known = [known.toDF("sequence", "numbers", "steps")], found["count"]
-    while len(levels) < max_steps:
-        level, num_known = counted(
-            _continuations(histories, levels[-1], num_known, found["count"])
-            .where(F.col("customers") >= min_count)
-            .join(levels[-1].drop("customers"), "sequence")
-            .join(join_side(products, found["size"]), "product")
-            .select(
-                F.monotonically_increasing_id().alias("sequence"),
-                F.array_append("numbers", F.col("product")).alias("numbers"),
-                F.array_append("steps", F.col("product_name")).alias("steps"),
-                "customers",
-            )
-        )
-        levels.append(level)
-    return stacked(levels[1:]).select(
+    products, num_products = counted(bought.groupBy("product_name").count().where(F.col("count") >= min_count))
+    products = lookup_table(numbered(products.drop("count"), ["product_name"], "product", start=0))
+    purchases = bought.join(products, "product_name").select("customer_id", "product", F.explode("days").alias("day"))
+    histories = purchases.groupBy("customer_id").agg(F.collect_list(F.struct("product", "day")).alias("history"))
+    histories = spool(histories.select("history"))
+
+    every_product = F.sequence(F.lit(0), F.lit(num_products - 1)).cast("array<long>")
+    candidates, levels = products.select(F.array("product").alias("numbers"), every_product.alias("options")), []
+    while len(levels) < max_steps - 1:
+        levels.append(_frequent_continuations(histories, candidates, num_products, min_count))
+        candidates = _candidates_from(levels[-1])
+    steps = stacked(levels).select("numbers", "customers", F.posexplode("numbers").alias("step", "product"))
+    names = F.sort_array(F.collect_list(F.struct("step", "product_name")))["product_name"].alias("steps")
+    return steps.join(products, "product").groupBy("numbers", "customers").agg(names).select(
         "steps",
         set_size("steps").alias("num_steps"),
         "customers",
@@ -82,7 +71,8 @@ def basket_transitions(lines: DataFrame, min_transitions: int = 5) -> DataFrame:
     Neighbouring baskets are found by their positions in one range-partitioned sort. Unlike a window per
     customer, that spreads a walk-in account's baskets over as many tasks as they need.
     """
-    coded = encode(baskets_with(lines, customer_id=F.min("customer_id"), sold_at=F.min("timestamp")).dropna())
+    baskets = baskets_with(lines, customer_id=F.min("customer_id"), sold_at=F.min("timestamp")).dropna()
+    coded = encode(baskets).without_rare(min_transitions)
     ordered = numbered(coded.baskets, ["customer_id", "sold_at", "transaction_id"], "position", store=spool)
     earlier = ordered.select("customer_id", (F.col("position") + 1).alias("position"), F.col("items").alias("left"))
     later = ordered.select("customer_id", "position", F.col("items").alias("right"))
@@ -103,38 +93,39 @@ def basket_transitions(lines: DataFrame, min_transitions: int = 5) -> DataFrame:
     )
 
 
-def _continuations(histories: DataFrame, known: DataFrame, num_known: int, num_products: int) -> DataFrame:
-    """``sequence``, ``product`` and the ``customers`` who bought the product after that known sequence.
-
-    The sequences go to the tasks in blocks of about ``MAX_CELLS`` counters, each in a scan of its own.
-    """
-    num_blocks = max(1, math.ceil(num_known * num_products / MAX_CELLS))
-    block_of = F.pmod(F.xxhash64("sequence"), F.lit(num_blocks))
-    blocks = (known.where(block_of == block).select("sequence", "numbers").toArrow() for block in range(num_blocks))
-    return (
-        stacked(_count_block(histories, block, num_products) for block in blocks)
-        # Counts cross the network as one array per sequence and task.
-        .repartition("sequence")
-        .select("sequence", F.posexplode("customers").alias("product", "customers"))
-        .groupBy("sequence", "product")
-        .agg(F.sum("customers").alias("customers"))
-        .withColumn("product", F.col("product").cast("long"))
-    )
+def _candidates_from(frequent: DataFrame) -> DataFrame:
+    """Each sequence of ``numbers`` with the ``options`` that may continue it."""
+    size = F.size("numbers")
+    without_last, without_first = F.slice("numbers", 1, size - 1), F.slice("numbers", 2, size)
+    followers = frequent.groupBy(without_last).agg(F.collect_list(F.element_at("numbers", -1)))
+    known = frequent.select("numbers", without_last.alias("head"), without_first.alias("tail"))
+    known = known.join(followers.toDF("head", "after_head"), "head").join(followers.toDF("tail", "after_tail"), "tail")
+    return known.select("numbers", F.array_intersect("after_head", "after_tail").alias("options"))
 
 
-def _count_block(histories: DataFrame, block: pa.Table, num_products: int) -> DataFrame:
-    shipped = histories.sparkSession.sparkContext.broadcast(block.to_pydict())
+def _frequent_continuations(
+    histories: DataFrame, candidates: DataFrame, num_products: int, min_count: int
+) -> DataFrame:
+    """``numbers`` and ``customers`` of the frequent candidates. One scan counts about ``MAX_CELLS`` of them."""
     customers_per_step = max(1, MAX_CELLS // max(1, num_products))
 
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shipped.value
-        totals = np.zeros((len(known["sequence"]), num_products), np.int64)
-        for batch in batches:
+    def count(batches: Iterator[pa.RecordBatch], block: pa.Table) -> Iterator[pa.RecordBatch]:
+        known = list(zip(block["numbers"].to_pylist(), block["options"].to_numpy(), strict=True))
+        options = block["options"].combine_chunks()
+        totals = np.zeros(len(options.values), np.int64)
+        for batch in batches if known else ():
             for start in range(0, len(batch), customers_per_step):
                 customers = Histories(batch["history"].slice(start, customers_per_step), num_products)
-                for total, steps in zip(totals, known["numbers"], strict=True):
-                    total += customers.continuations(steps)
-        columns = [pa.array(known["sequence"], pa.int64()), pa.array(list(totals), pa.list_(pa.int64()))]
-        yield pa.record_batch(columns, ["sequence", "customers"])
-
-    return histories.mapInArrow(count_partition, "sequence bigint, customers array<bigint>")
+                totals += np.concatenate([customers.continuations(*candidate) for candidate in known])
+        seen = np.flatnonzero(totals)
+        numbers = block["numbers"].take(options.value_parent_indices().take(seen))
+        counts = {"numbers": numbers, "product": options.values.take(seen), "customers": totals[seen]}
+        yield from pa.table(counts).to_batches()
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy(F.array_append("numbers", F.col("product"))).agg(F.sum("customers"))
+        return spool(totals.toDF("numbers", "customers").where(F.col("customers") >= min_count))
+
+    candidates, found = measured(candidates, cells=F.coalesce(F.sum(F.size("options")), F.lit(0)))
+    schema = "numbers array<bigint>, product bigint, customers bigint"
+    return scan_with_blocks(histories, candidates, "numbers", found["cells"] / MAX_CELLS, count, schema, add_up)
