@@ -1,17 +1,19 @@
 """Streaming jobs lose and double nothing when they crash and resume, and count lines however late they come."""
 
 import datetime as dt
+import random
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_of
-from tests.shop import NEW_YEAR, as_csv, as_feed, line, shop_tables
+from tests.shop import NEW_YEAR, as_csv, as_feed, line, lines_frame, lines_of, shop_tables
 from tillwise.plans import streams
 from tillwise.plans.registry import QUERIES
 from tillwise.sources.batch_tables import AppendTable
-from tillwise.sources.tables import SCHEMAS, inline_table, table_path
+from tillwise.sources.tables import SCHEMAS, inline_table, save_table, table_path
 from tillwise.streaming.carts import HeavyPairs
 from tillwise.streaming.deliveries import ExportLoader, watch_folder
 from tillwise.streaming.lines import LineCleaner
@@ -105,6 +107,52 @@ def test_a_late_line_fuses_two_trips(spark, tmp_path):
     assert_same_rows(deliver(job, [between, last]), trips)
 
 
+def test_a_very_late_line_opens_only_the_days_of_its_own_trip(spark, tmp_path, monkeypatch):
+    job, load, opened = TripBuilder(spark, str(tmp_path)), AppendTable._load, set()
+    midnights = [NEW_YEAR + dt.timedelta(days=days) for days in range(1, 21)]
+    minutes = [dt.timedelta(minutes=minutes) for minutes in (-10, 10, 40)]
+    deliver(job, [line("T1", "Jam", timestamp=midnight + shift) for midnight in midnights for shift in minutes[:2]])
+
+    def load_and_note(table, *arguments):
+        rows = load(table, *arguments)
+        opened.update(re.findall(r"filed_on=([\d-]+)", " ".join(rows.inputFiles())))
+        return rows
+
+    with monkeypatch.context() as watched:
+        watched.setattr(AppendTable, "_load", load_and_note)
+        watched.setattr(TripBuilder, "result", lambda _: None)
+        deliver(job, [line("T2", "Tea", timestamp=midnights[1] + minutes[2])])
+    assert opened == {"2025-01-02", "2025-01-03"}
+    assert job.result().count() == 20
+    extended = ("C1", midnights[1] + minutes[0], midnights[1] + minutes[2], 2, 2)
+    assert_same_rows(job.result().where("transactions > 1"), [extended])
+
+
+def test_offers_meet_their_first_sale_in_whatever_order_carts_and_lines_come(spark, tmp_path):
+    rng = random.Random(0)
+
+    def some_time():
+        return NEW_YEAR + dt.timedelta(hours=12 * rng.randrange(50))
+
+    def someone():
+        return rng.choice([None, "C1", "C1", "C1", *(f"C{number}" for number in range(12))])
+
+    sales = [line(f"T{n}", rng.choice(["Jam", "Tea"]), customer_id=someone(), timestamp=some_time()) for n in range(90)]
+    carts = [(n, someone(), some_time(), [rng.choice(["Jam", "Tea", "Soap"])]) for n in range(400)]
+    save_table(lines_frame(spark, lines_of([["Jam", "Tea"]])), str(tmp_path), "purchase_lines")
+    for name, rows in (("line_feed", as_feed(sales + sales[:9])), ("checkout_carts", carts)):
+        save_table(inline_table(spark, SCHEMAS[name], rows), str(tmp_path), name)
+
+    expected = []
+    for cart_id, customer, requested_at, (product,) in carts:
+        offer, closes = {"Jam": "Tea", "Tea": "Jam"}.get(product), requested_at + dt.timedelta(weeks=1)
+        own = (sale for sale in sales if (sale.customer_id, sale.product_name) == (customer, offer))
+        matches = [(sale.timestamp, sale.transaction_id) for sale in own if requested_at <= sale.timestamp < closes]
+        if customer and offer:
+            expected.append((cart_id, offer, *min(matches, default=(None, None)), customer == "C1"))
+    assert_same_rows(streams.stream_offer_conversions(spark, str(tmp_path)), expected)
+
+
 def test_a_watched_folder_loads_each_content_once(spark, tmp_path):
     job, export = ExportLoader(spark, str(tmp_path / "job")), as_csv([line("T1", "Jam"), line("T2", "Tea")])
     arrivals = {"monday": {"north.csv": export}, "tuesday": {"north.csv": export, "south.csv": "a,b\n1,2"}}

@@ -5,11 +5,12 @@ Called again with the same ``output_dir``, a query resumes where it was stopped.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.plans.inputs import saved_rules, shown
+from tillwise.plans.inputs import lines_in, saved_rules, shown
 from tillwise.scratch import work_folder
 from tillwise.sources.results import RULES, ResultsFolder
 from tillwise.sources.tables import SCHEMAS, table_path
 from tillwise.streaming.carts import HeavyPairs, OfferService
+from tillwise.streaming.conversions import OfferTracker
 from tillwise.streaming.deliveries import ExportLoader
 from tillwise.streaming.job import StreamJob
 from tillwise.streaming.lines import BasketKeeper, LineCleaner, QualityMonitor
@@ -59,6 +60,17 @@ def stream_checkout_offers(spark: SparkSession, data_dir: str, output_dir: str |
     return _run(OfferService(spark, folder, _published_rules(spark, data_dir, folder)), data_dir, "checkout_carts")
 
 
+def stream_offer_conversions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Follow each cart's offer into the feed: was it bought within a week, and was it new to the customer?"""
+    folder = _folder(spark, output_dir)
+    job = OfferTracker(spark, folder, _published_rules(spark, data_dir, folder), lines_in(spark, data_dir))
+    (carts, _), (lines, partitions) = (
+        job.replayed(table_path(data_dir, table), SCHEMAS[table], landing=f"landing/{table}")
+        for table in ("checkout_carts", "line_feed")
+    )
+    return job.catch_up(job.events(carts, lines), partitions)
+
+
 def approx_heavy_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate the commonest pairs in the stream of carts, keeping only 10,000 counters."""
     return _run(HeavyPairs(spark, _folder(spark, output_dir)), data_dir, "checkout_carts")

@@ -55,6 +55,15 @@ STREAM_CHECKOUT_OFFERS = f"""{WITH_CART_OFFERS}
 SELECT c.cart_id, consequent AS offer, confidence, lift
 FROM checkout_carts c LEFT JOIN cart_offers o ON o.cart_id = c.cart_id AND rank = 1"""
 
+STREAM_OFFER_CONVERSIONS = f"""{WITH_CART_OFFERS}, {baskets("line_feed", prefix="live_")}
+SELECT cart_id, consequent AS offer, sale."timestamp" AS bought_at, sale.transaction_id,
+    EXISTS (FROM valid WHERE customer_id = c.customer_id AND product_name = consequent) AS bought_before
+FROM checkout_carts c JOIN cart_offers USING (cart_id)
+LEFT JOIN live_valid sale ON sale.customer_id = c.customer_id AND sale.product_name = consequent
+    AND sale."timestamp" >= requested_at AND sale."timestamp" < requested_at + INTERVAL 168 HOUR
+WHERE rank = 1 AND c.customer_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY cart_id ORDER BY sale."timestamp", sale.transaction_id) = 1"""
+
 STREAM_EXPORT_INGEST = f"""WITH {EXPORTS}
 SELECT file_name, count(*) AS deliveries, count(*) FILTER (status <> 'ok') AS refused,
     count(*) FILTER (status = 'ok' AND nth = 1) AS loaded,

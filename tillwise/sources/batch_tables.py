@@ -2,10 +2,12 @@
 
 Each batch is a folder of its own, which readers ignore until Spark has marked it complete. Writing a batch
 number again replaces that batch, so a retried step doubles nothing. A write costs as much as its changes,
-and a snapshot now and then keeps reads short. Superseded folders stay, for the storage's retention rules.
+and a snapshot now and then keeps reads short. Superseded folders stay, for the storage's retention rules, but lie
+on shelves that a read does not list: it looks back only as far as the latest snapshot.
 """
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Collection, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,14 +20,17 @@ from tillwise.sources import files
 MIN_BATCHES_PER_SNAPSHOT = 32
 SNAPSHOT_SHARE = 0.1
 
+BATCHES_PER_SHELF = 256
+
 
 class AppendTable:
-    """A table that holds the rows of all its batches."""
+    """A table that holds the rows of all its batches. ``by_day`` files them by their non-null date column ``day``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, by_day: bool = False) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
+        self._by_day = by_day
 
     def commit(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the changes of this batch, and return them as read from there."""
@@ -39,59 +44,68 @@ class AppendTable:
         """Make ``rows`` the whole table as of this batch."""
         self._write("snapshot", batch, rows)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, days: Collection[dt.date] | None = None
+    ) -> DataFrame:
         """The table as it is, or as it was ``before`` a batch.
 
         Args:
             matching: keep only the rows that agree with one of these on its columns, which must be key columns.
+            days: open only the files of these days.
         """
         snapshot, changes = self._folders(before)
-        parts = [self._load(snapshot), self._load(changes)]
+        parts = [self._load(snapshot, days), self._load(changes, days)]
         if matching is not None:
             parts = [part.join(matching, matching.columns, "semi") for part in parts]
         return (self._combine(*parts) if changes else parts[0]).drop("_batch")
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch; 0 for a new table."""
-        return max((batch for batch, _ in self._complete()), default=-1) + 1
+        return next((batch + 1 for batch, _ in self._complete(None)), 0)
 
     def _combine(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         return snapshot.unionByName(changes)
 
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
         rows = rows.to(StructType.fromDDL(self._schema)).withColumn("_batch", F.lit(batch).cast("long"))
-        rows.write.parquet(self._folder(kind, batch), mode="overwrite")
-
-    def _load(self, folders: Sequence[str]) -> DataFrame:
-        return self._spark.read.schema(f"{self._schema}, _batch bigint").parquet(*folders)
+        writer = rows.write
+        if self._by_day:
+            writer = rows.withColumn("filed_on", F.col("day")).hint("rebalance", "day").write.partitionBy("filed_on")
+        writer.option("partitionOverwriteMode", "static").parquet(self._folder(kind, batch), mode="overwrite")
+
+    def _load(self, folders: Sequence[str], days: Collection[dt.date] | None = None) -> DataFrame:
+        if days is not None:
+            patterns = (f"{folder}/filed_on={{{','.join(map(str, days))}}}" for folder in folders if days)
+            folders = [path for pattern in patterns for path in files.matching(self._spark, pattern)]
+        reader = self._spark.read.schema(f"{self._schema}, _batch bigint")
+        return reader.option("recursiveFileLookup", self._by_day).parquet(*folders)
 
     def _folder(self, kind: str, batch: int) -> str:
-        return f"{self._path}/{kind}-{batch:010d}"
+        return f"{self._path}/shelf-{batch // BATCHES_PER_SHELF:08d}/{batch:010d}-{kind}"
 
-    def _complete(self) -> list[tuple[int, str]]:
-        """Number and kind of every finished folder, in order. A batch sorts before the snapshot that holds it."""
-        markers = files.matching(self._spark, f"{self._path}/{{batch,snapshot}}-[0-9]*/_SUCCESS")
-        names = (marker.split("/")[-2].split("-") for marker in markers)
-        return sorted((int(batch), kind) for kind, batch in names)
+    def _complete(self, before: int | None) -> Iterator[tuple[int, str]]:
+        """Number and kind of the finished folders, latest first. A snapshot is later than the batch it holds."""
+        for shelf in sorted(files.matching(self._spark, f"{self._path}/shelf-[0-9]*"), reverse=True):
+            for marker in sorted(files.matching(self._spark, f"{shelf}/[0-9]*/_SUCCESS"), reverse=True):
+                batch, kind = marker.split("/")[-2].split("-")
+                if before is None or int(batch) < before:
+                    yield int(batch), kind
 
     def _folders(self, before: int | None) -> tuple[list[str], list[str]]:
         """The latest snapshot, if any, and the batches after it."""
-        snapshot, changes = [], []
-        for batch, kind in self._complete():
-            if before is not None and batch >= before:
-                break
+        changes = []
+        for batch, kind in self._complete(before):
             if kind == "snapshot":
-                snapshot, changes = [self._folder(kind, batch)], []
-            else:
-                changes.append(self._folder(kind, batch))
-        return snapshot, changes
+                return [self._folder(kind, batch)], changes
+            changes.append(self._folder(kind, batch))
+        return [], changes
 
 
 class UpsertTable(AppendTable):
     """A table that holds, for each key, the row of the latest batch. Null key values equal each other."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], by_day: bool = False) -> None:
+        super().__init__(spark, path, schema, by_day)
         self._key = key
 
     def _combine(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Look at paths through Hadoop's file system layer, so that HDFS and object stores work like local disks."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple:
@@ -48,3 +48,16 @@ def first_data_file(spark: SparkSession, pattern: str) -> str | None:
             if not name.startswith(("_", ".")):
                 return name
     return None
+
+
+def count_inputs(scan: DataFrame) -> int:
+    """How many files a scan reads. Their paths stay in the JVM."""
+    return len(scan._jdf.inputFiles())
+
+
+def inputs_of(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark listed for a scan, empty ones too. They never pass through Python."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("path")

@@ -71,22 +71,27 @@ class StreamJob(ABC):
         return self.result()
 
     def replay(self, path: str, schema: str, batches: int = 3) -> DataFrame:
-        """Stream a stored Parquet table through the job, unchanged and in several batches, and return the result.
+        """Stream a stored Parquet table through the job, unchanged and in several batches, and return the result."""
+        return self.catch_up(*self.replayed(path, schema, batches))
 
-        A table with enough files is streamed where it lies. One with fewer is first cut into files in the
-        job's folder. That happens once, so a resumed job finds the files that it has already read.
+    def replayed(self, path: str, schema: str, batches: int = 3, landing: str = "landing") -> tuple[DataFrame, int]:
+        """A stored Parquet table as a stream, and as many partitions as one of its batches or the cluster calls for.
+
+        A table with enough files is streamed where it lies. One with fewer is first cut into files in the job's
+        subfolder ``landing``. That happens once, so a resumed job finds the files that it has already read.
         """
         table = self.spark.read.schema(schema).parquet(path)
         splits = max(1, table.rdd.getNumPartitions())
-        if len(table.inputFiles()) < max(2, batches):
-            path = f"{self.folder}/landing"
+        if files.count_inputs(table) < max(2, batches):
+            path = f"{self.folder}/{landing}"
             if not files.is_complete(self.spark, path):
                 rows_per_file = math.ceil(table.count() / batches / splits)
                 table.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
             table = self.spark.read.schema(schema).parquet(path)
-        files_per_batch = min(MAX_FILES_PER_BATCH, max(1, round(len(table.inputFiles()) / batches)))
+        num_files = max(1, files.count_inputs(table))
+        files_per_batch = min(MAX_FILES_PER_BATCH, max(1, round(num_files / batches)))
         stream = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-        return self.catch_up(stream, partitions=max(splits, self.spark.sparkContext.defaultParallelism))
+        return stream, max(splits * files_per_batch // num_files, self.spark.sparkContext.defaultParallelism)
 
 
 @contextmanager

@@ -3,23 +3,27 @@
 A session window would bring all lines of the walk-in account to one task. Instead, time is cut into slots
 as long as the allowed gap, so that all lines of a slot are on the same trip. Only one span per slot is
 ordered per customer, and distinct values are counted by an ordinary two-stage aggregate.
+
+Purchases and trips are stored by day, a trip under every day it spans. So a batch opens only the days of the trips
+that it touches, however late its lines are.
 """
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwise.functions import utc
 from tillwise.functions.validity import is_valid_line
 from tillwise.operators.frames import stacked
-from tillwise.scratch import measured
+from tillwise.scratch import materialize, measured
 from tillwise.sources.batch_tables import AppendTable, UpsertTable
 from tillwise.streaming.job import StreamJob
 
 _PURCHASES = "customer_id string, timestamp timestamp, slot bigint, transaction_id string, product_name string"
 _TRIPS = "customer_id string, trip_start timestamp, trip_end timestamp, transactions bigint, num_items bigint"
+_TRIP_KEY = ["customer_id", "trip_start", "day"]
 
 
 class TripBuilder(StreamJob):
@@ -30,60 +34,63 @@ class TripBuilder(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, max_gap: dt.timedelta = dt.timedelta(minutes=30)) -> None:
         super().__init__(spark, folder)
-        self.purchases = AppendTable(spark, f"{folder}/purchases", _PURCHASES)
-        self.trips = UpsertTable(spark, f"{folder}/trips", _TRIPS, key=["customer_id", "trip_start"])
+        self.purchases = AppendTable(spark, f"{folder}/purchases", f"{_PURCHASES}, day date", by_day=True)
+        self.trips = UpsertTable(spark, f"{folder}/trips", f"{_TRIPS}, day date", _TRIP_KEY, by_day=True)
         self._max_gap = max_gap
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         lines = stream.where(is_valid_line()).select("customer_id", "timestamp", "transaction_id", "product_name")
         slotted = lines.dropna().withColumn("slot", utc.slot_number("timestamp", self._max_gap))
-        return {"trips": slotted.writeStream.foreachBatch(self._update)}
+        return {"trips": slotted.withColumn("day", utc.day("timestamp")).writeStream.foreachBatch(self._update)}
 
     def result(self) -> DataFrame:
-        return self.trips.read().where(F.isnotnull("trip_end"))
+        return self.trips.read().where(F.isnotnull("trip_end") & (F.col("day") == utc.day("trip_start"))).drop("day")
 
     def _update(self, lines: DataFrame, batch: int) -> None:
-        lines = self.purchases.commit(batch, lines)
-        first_slot, last_slot = (utc.slot_number(name, self._max_gap) for name in ("trip_start", "trip_end"))
-        spans, touched = measured(self._spans_of_touched_trips(lines, batch), first_slot=F.min(first_slot))
-
+        spans = materialize(self._spans_of_touched_trips(self.purchases.commit(batch, lines), batch))
         trip = ["customer_id", "trip_start", "trip_end"]
-        slots = spans.select(*trip).distinct().withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
+        trips = spans.select(*trip).distinct()
+        days = [row.day for row in trips.select(_each_day("trip_start", "trip_end")).distinct().collect()]
+
+        first_slot, last_slot = (utc.slot_number(name, self._max_gap) for name in ("trip_start", "trip_end"))
         rebuilt = (
-            self.purchases.read(before=batch + 1)
-            .where(F.col("slot") >= touched["first_slot"])
-            .join(slots, ["customer_id", "slot"])
+            self.purchases.read(before=batch + 1, days=days)
+            .join(trips.withColumn("slot", F.explode(F.sequence(first_slot, last_slot))), ["customer_id", "slot"])
             .groupBy(*trip)
             .agg(
                 F.count_distinct("transaction_id").alias("transactions"),
                 F.count_distinct("product_name").alias("num_items"),
             )
+            .select("*", _each_day("trip_start", "trip_end"))
         )
         absorbed = spans.where(~F.col("is_new") & (F.col("first") != F.col("trip_start")))
-        self.trips.commit(batch, stacked([rebuilt, absorbed.select("customer_id", F.col("first").alias("trip_start"))]))
+        absorbed = absorbed.select("customer_id", F.col("first").alias("trip_start"), _each_day("first", "last"))
+        self.trips.commit(batch, stacked([rebuilt, absorbed]))
 
     def _spans_of_touched_trips(self, lines: DataFrame, batch: int) -> DataFrame:
         """The batch's slots and the stored trips they connect to, each with the trip that it is now part of."""
         arrived = lines.groupBy("customer_id", "slot").agg(
             F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.lit(True).alias("is_new")
         )
-        stored = self.trips.read(before=batch, matching=lines.select("customer_id").distinct()).select(
+        gap = utc.micros(self._max_gap)
+        since, until = F.timestamp_micros(F.unix_micros("first") - gap), F.timestamp_micros(F.unix_micros("last") + gap)
+        arrived, near = measured(arrived.select("*", _each_day(since, until)), days=F.collect_set("day"))
+        stored = self.trips.read(batch, matching=arrived.select("customer_id", "day").distinct(), days=near["days"])
+        adjoining = stored.join(arrived, ["customer_id", "day"])
+        adjoining = adjoining.where((F.col("trip_start") <= until) & (F.col("trip_end") >= since)).select(
             "customer_id", F.col("trip_start").alias("first"), F.col("trip_end").alias("last")
         )
+
         in_time = Window.partitionBy("customer_id").orderBy("first")
         reached = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        opens_trip = F.unix_micros("first") - F.unix_micros(reached) > utc.micros(self._max_gap)
         whole_trip = Window.partitionBy("customer_id", "trip")
         return (
-            stacked([arrived.drop("slot"), stored.dropna().withColumn("is_new", F.lit(False))])
-            .withColumn("opens_trip", opens_trip)
+            stacked([arrived.drop("slot", "day"), adjoining.distinct().withColumn("is_new", F.lit(False))])
+            .withColumn("opens_trip", since > reached)
             .withColumn("trip", F.count_if("opens_trip").over(in_time))
-            .withColumns(
-                {
-                    "trip_start": F.min("first").over(whole_trip),
-                    "trip_end": F.max("last").over(whole_trip),
-                    "is_touched": F.bool_or("is_new").over(whole_trip),
-                }
-            )
-            .where("is_touched")
+            .withColumns({"trip_start": F.min("first").over(whole_trip), "trip_end": F.max("last").over(whole_trip)})
         )
+
+
+def _each_day(first: Column | str, last: Column | str) -> Column:
+    return F.explode(F.sequence(utc.day(first), utc.day(last))).alias("day")
