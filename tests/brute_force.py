@@ -1,8 +1,10 @@
 """The definitions behind the operators, in plain Python and without regard for speed."""
 
+import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import combinations
+from typing import NamedTuple
 
 from tests.shop import Line
 
@@ -35,3 +37,38 @@ def itemsets(all_baskets: Iterable[Iterable[str]], min_count: int = 1, max_size:
 def pairs(all_baskets: Iterable[Iterable[str]], min_count: int = 1) -> dict[tuple, int]:
     """The ``itemsets`` of two products."""
     return {items: count for items, count in itemsets(all_baskets, min_count, 2).items() if len(items) == 2}
+
+
+class Rule(NamedTuple):
+    """A rule with its measures. They are null where a divisor is zero."""
+
+    lhs: tuple[str, ...]
+    consequent: str
+    support: float | None
+    confidence: float | None
+    lift: float | None
+
+    @property
+    def sides(self) -> tuple[str, str]:
+        """The printed antecedent and the consequent."""
+        return ", ".join(self.lhs), self.consequent
+
+    def is_triggered(self, basket: Iterable[str]) -> bool:
+        """Whether a basket holds the antecedent."""
+        return set(self.lhs) <= set(basket)
+
+
+def measure(lhs: tuple[str, ...], consequent: str, all_baskets: Sequence[Iterable[str]]) -> Rule:
+    """A rule as it holds in the given baskets."""
+    both, left, right = (
+        sum(set(wanted) <= set(basket) for basket in all_baskets) for wanted in ((*lhs, consequent), lhs, [consequent])
+    )
+    ratios = (both, len(all_baskets)), (both, left), (both * len(all_baskets), left * right)
+    return Rule(lhs, consequent, *(top / bottom if bottom else None for top, bottom in ratios))
+
+
+def rules(all_baskets: Sequence[Iterable[str]]) -> list[Rule]:
+    """The rules of one basket in a hundred, with a confidence of a fifth."""
+    frequent = itemsets(all_baskets, math.ceil(len(all_baskets) / 100))
+    sides = ((tuple(name for name in items if name != last), last) for items in frequent for last in items)
+    return [rule for lhs, last in sides if lhs and (rule := measure(lhs, last, all_baskets)).confidence >= 0.2]

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.functions import utc
 from tillwise.operators.baskets import cart_baskets, dated_baskets, valued_baskets
 from tillwise.operators.categories import category_baskets
+from tillwise.operators.contrasts import change_points
 from tillwise.operators.frames import spread
 from tillwise.operators.itemsets import itemsets_per_group
 from tillwise.operators.mining import mine
@@ -60,6 +61,13 @@ def monthly_rules(spark: SparkSession, data_dir: str, thresholds: Thresholds = S
     return shown(derive_rules(itemsets, thresholds.min_confidence, by=["month_start"]), "month_start", *RULE_COLUMNS)
 
 
+def combination_change_points(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Find the day on which each frequent combination's support shifted most, to see when it set in or faded."""
+    return shown(change_points(dated_baskets(lines_in(spark, data_dir)), thresholds))
+
+
 def closed_and_maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the long-tail itemsets to those from which all counts follow, and mark the largest."""
     closed = closed_itemsets(patterns_in(spark, data_dir, LONG_TAIL_THRESHOLDS).itemsets)

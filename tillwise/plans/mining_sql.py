@@ -68,3 +68,17 @@ SELECT row_number() OVER (ORDER BY s, c) AS setting, s AS min_support, c AS min_
     CASE WHEN accepted THEN (SELECT count(*) FROM all_rules WHERE support >= s AND confidence >= c) END AS num_rules
 FROM (SELECT s, c, s > 0 AND s <= 1 AND c BETWEEN 0 AND 1 AS accepted
       FROM unnest([0, 0.005, 0.01, 0.02, 0.05, 1]::DOUBLE[]) a(s), unnest([0, 0.2, 0.5, 1.1]::DOUBLE[]) b(c))"""
+
+COMBINATION_CHANGE_POINTS = f"""{WITH_BASKETS},
+dated AS (SELECT basket, products, sold_at::DATE AS day FROM baskets WHERE sold_at IS NOT NULL),
+{patterns("SELECT members.* FROM members JOIN dated USING (basket)")},
+splits AS (
+    SELECT names, day, sum(hits) OVER earlier / sum(total) OVER earlier AS support_before,
+        (freq - sum(hits) OVER earlier) / (n - sum(total) OVER earlier) AS support_after,
+        sum(total) OVER earlier / n AS w, abs(support_after - support_before) * sqrt(w * (1 - w)) AS score
+    FROM (SELECT names, freq, n, day, count(*) AS total, count(*) FILTER (list_has_all(products, names)) AS hits
+          FROM itemsets, dated GROUP BY ALL)
+    WINDOW earlier AS (PARTITION BY names ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT items, day AS change_day, support_before, support_after, score
+FROM itemsets i LEFT JOIN splits s ON s.names = i.names AND score IS NOT NULL WHERE num_items > 1
+QUALIFY row_number() OVER (PARTITION BY i.names ORDER BY round(score, 9) DESC, day) = 1"""

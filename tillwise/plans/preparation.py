@@ -7,6 +7,7 @@ from tillwise.jobs.analysis import prepare_dataset
 from tillwise.jobs.shop_exports import load_exports
 from tillwise.operators.categories import product_table
 from tillwise.operators.cleaning import deduplicated_lines, funnel, invalid_lines
+from tillwise.operators.conflicts import conflicting_receipts, master_names, name_variants, relabelled
 from tillwise.operators.frames import spread
 from tillwise.plans.inputs import catalog_in, lines_in
 from tillwise.scratch import work_folder
@@ -43,6 +44,24 @@ def product_dimension(spark: SparkSession, data_dir: str, output_dir: str | None
     return save_table(product_table(lines_in(spark, data_dir), catalog_in(spark, data_dir)), folder, "products")
 
 
+def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spellings under which one product id is sold, since each splits that product's support."""
+    return name_variants(lines_in(spark, data_dir))
+
+
+def product_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write one master name for all spellings of a product, and the valid lines under those names, ready to mine."""
+    folder, lines = output_dir or work_folder(spark, "cleaning"), lines_in(spark, data_dir)
+    names = save_table(master_names(lines), folder, "master_names")
+    save_table(relabelled(lines, names), folder, "relabelled_lines")
+    return names
+
+
+def receipt_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the receipts whose lines disagree on customer or time, which suggests a reused transaction id."""
+    return conflicting_receipts(lines_in(spark, data_dir))
+
+
 def csv_export_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every delivered file whether it can be loaded, and if not, why."""
     verdicts = exports.inspect(read_table(spark, data_dir, "export_files"))
