@@ -2,14 +2,18 @@
 
 import csv
 import json
+import logging
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.shop import as_csv, lines_of
 from tillwise import Dashboard, MissingResultsError, Thresholds, cli, read_catalog, run_analysis
-from tillwise.jobs.analysis import publish_insights
+from tillwise.jobs.analysis import prepare_dataset, publish_insights
+from tillwise.jobs.dashboard import scaling_table, summary_fields
+from tillwise.plans import runs, runs_sql
 from tillwise.plans.registry import QUERIES
 from tillwise.sources import results
 from tillwise.sources.results import ResultsFolder
@@ -53,10 +57,10 @@ def test_a_run_writes_sorted_reports_a_summary_and_a_log(finished):
     assert len({insight["insight_type"] for insight in report(finished / results.INSIGHT_REPORT)}) == 5
 
     summary = json.loads(text_of(finished / results.SUMMARY))
-    assert summary["parameters"] == {"min_support": 0.2, "min_confidence": 0.3}
+    assert summary["parameters"] == {"minSupport": 0.2, "minConfidence": 0.3}
     assert list(summary["dataset"].values()) == [21, 19, 1, 10, 4]
     assert summary["results"]["num_association_rules"] == len(rules)
-    assert summary["results"]["fit_time_seconds"] > 0
+    assert summary["results"]["fpgrowth_fit_time_seconds"] > 0
     assert summary["rule_quality"]["max_lift"] == 1.6667
     assert "duplicates_removed 1" in text_of(finished / results.RUN_LOG)
 
@@ -64,7 +68,47 @@ def test_a_run_writes_sorted_reports_a_summary_and_a_log(finished):
 def test_the_scaling_report_has_counts_and_timings_per_size(finished):
     sizes = report(finished / results.SCALING_REPORT)
     assert [size["dataset_size_transactions"] for size in sizes] == ["6", "11"]
-    assert all(float(size["total_seconds"]) > 0 and float(size["baskets_per_second"]) > 0 for size in sizes)
+    assert all(float(size["total_time_sec"]) > 0 and float(size["throughput_txn_per_sec"]) > 0 for size in sizes)
+
+
+def test_the_funnel_and_the_insights_per_type_are_logged(spark, dataset, finished, caplog):
+    with caplog.at_level(logging.INFO, "tillwise"):
+        prepare_dataset(spark, dataset)
+        insights = publish_insights(spark, str(finished), read_catalog(spark, dataset))
+    funnel, per_type = (message.partition(": ")[2].split(", ") for message in caplog.messages)
+    assert [int(entry.split()[1]) for entry in funnel] == [21, 21, 21, 21, 20, 1, 19, 10, 4]
+    counts = Counter(row.insight_type for row in insights.collect())
+    assert sorted(per_type) == sorted(f"{name} {count}" for name, count in counts.items()) and len(counts) == 5
+
+
+def test_the_summary_panel_has_the_figures_of_the_run(spark, shop_dir, tmp_path):
+    rows = runs.summary_panel(spark, shop_dir, str(tmp_path)).collect()
+    names = {"minSupport": "min_support", "minConfidence": "min_confidence"}
+    values = [(names.get(name := row.field.split(".")[-1], name), row.value) for row in rows if row.value is not None]
+    assert_same_rows(values, rows_of(run_sql(shop_dir, runs_sql.SUMMARY_PANEL_VALUES)))
+    assert len(rows) == 17 and all(row.shown for row in rows)
+    assert text_of(tmp_path / results.SUMMARY).count("\n  ") > 17
+
+
+def test_the_scaling_panel_has_the_counts_of_the_study_and_consistent_times(spark, shop_dir):
+    rows = sorted(runs.scaling_panel(spark, shop_dir).collect())
+    expected = sorted(rows_of(run_sql(shop_dir, runs_sql.SCALING_STUDY)))
+    assert [(*row[:5], *row[8:10]) for row in rows] == [(n, *row[1:]) for n, row in enumerate(expected, start=1)]
+    assert all(abs(row.total_time_sec - row.preprocessing_time_sec - row.fpgrowth_time_sec) <= 0.002 for row in rows)
+
+
+def test_panels_read_reports_that_others_wrote_or_nobody_did(spark, tmp_path, caplog):
+    assert summary_fields(spark, str(tmp_path)).isEmpty() and scaling_table(spark, str(tmp_path)).isEmpty()
+    (tmp_path / results.SCALING_REPORT).write_text("")
+    assert scaling_table(spark, str(tmp_path)).isEmpty() and caplog.text.count("no scaling report") == 2
+
+    summary = {"rule_quality": {"avg_lift": None, "max_lift": 2}, "extra": 1, "parameters": {"minSupport": 0.05}}
+    (tmp_path / results.SUMMARY).write_text(json.dumps(summary, indent=2))
+    (tmp_path / results.SCALING_REPORT).write_text("total_time_sec,x,dataset_size_transactions\n2.5,,100\n1,,20\n1,,20")
+    fields = summary_fields(spark, str(tmp_path)).dropna()
+    assert_same_rows(fields, [("parameters.minSupport", 0.05, "0.05"), ("rule_quality.max_lift", 2.0, "2.0")])
+    table = scaling_table(spark, str(tmp_path)).select("position", "dataset_size_transactions", "total_time_sec")
+    assert_same_rows(table, [(1, 20, 1.0), (2, 20, 1.0), (3, 100, 2.5)])
 
 
 def test_a_rerun_without_rules_replaces_every_earlier_result_and_nothing_else(spark, dataset, tmp_path):

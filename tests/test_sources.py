@@ -2,6 +2,7 @@
 
 import datetime as dt
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, rows_of
 from tests.shop import NEW_YEAR, as_csv, line, lines_frame, random_lines
 from tillwise.errors import InputError
-from tillwise.sources import batch_tables, exports
+from tillwise.plans import preparation, runs
+from tillwise.sources import batch_tables, exports, files
 from tillwise.sources.batch_tables import AppendTable, CounterTable, UpsertTable
 from tillwise.sources.csv_files import write_csv
 from tillwise.sources.purchases import LINE_COLUMNS, read_catalog, read_purchases
+from tillwise.sources.results import REFUSED_FILES_REPORT, ResultsFolder
 from tillwise.sources.tables import inline_table
 
 HEADER = ",".join(LINE_COLUMNS)
@@ -120,6 +123,28 @@ def test_each_file_of_a_folder_is_read_by_its_own_header_even_when_split(spark,
     )
 
 
+@pytest.mark.parametrize(
+    ("query", "results"), [(runs.csv_exports_to_rules, "results"), (runs.shop_rule_comparison, "")]
+)
+def test_refusals_name_every_delivery_that_validation_refuses(spark, shop_dir, tmp_path, query, results):
+    query(spark, shop_dir, str(tmp_path))
+    expected = exports.refused(preparation.csv_export_validation(spark, shop_dir))
+    listed = ResultsFolder(spark, str(tmp_path / results)).read_optional(REFUSED_FILES_REPORT)
+    assert_same_rows(listed.select(expected.columns), rows_of(expected))
+    assert {row.status for row in listed.collect()} == {"not_found", "empty", "no_rows", "missing_columns"}
+
+
+def test_a_read_lists_no_shelf_before_that_of_the_latest_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "BATCHES_PER_SHELF", 2)
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    for batch in (0, 3, 5, 900):
+        (table.replace if batch == 5 else table.commit)(batch, spark.range(batch, batch + 1))
+    monkeypatch.setattr(files, "matching", listing := Mock(wraps=files.matching))
+    assert_same_rows(table.read(), [(5,), (900,)])
+    assert listing.call_count == 3
+    assert_same_rows(table.read(before=5), [(0,), (3,)])
+
+
 @pytest.mark.parametrize("batches_per_snapshot", [2, 32])
 def test_batch_tables_append_upsert_and_add_up(spark, tmp_path, monkeypatch, batches_per_snapshot):
     monkeypatch.setattr(batch_tables, "MIN_BATCHES_PER_SNAPSHOT", batches_per_snapshot)
@@ -143,6 +168,6 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     table.replace(0, spark.range(2))
     with pytest.raises(PySparkException, match="stopped"):
         table.replace(1, spark.range(9).where(F.isnull(F.assert_true(F.col("id") < 8, "stopped"))))
-    assert Path(tmp_path, "snapshot-0000000001").exists()
+    assert Path(table._folder("snapshot", 1)).exists()
     assert_same_rows(table.read(), [(0,), (1,)])
     assert table.next_batch() == 1

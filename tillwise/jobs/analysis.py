@@ -2,7 +2,7 @@
 
 import logging
 import time
-from dataclasses import asdict, replace
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ from tillwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 logger = logging.getLogger(__name__)
 
+_EVALUATION_NOTES = (
+    "These measures describe the baskets that were mined. "
+    "To see whether the rules hold on later purchases, run the query rule_holdout_validation."
+)
+
 
 def prepare_dataset(spark: SparkSession, dataset: str, multiline: bool = False) -> Prepared:
     """Validate and clean the dataset at a path, build its baskets, and log the cleaning funnel.
@@ -140,14 +145,15 @@ def _summary(prepared: Prepared, patterns: Patterns) -> DataFrame:
     def constants(**values: float) -> Column:
         return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
 
-    quality = rule_quality(patterns.rules)
-    fit_time = F.lit(round(patterns.fit_seconds, 3)).alias("fit_time_seconds")
+    quality, limits = rule_quality(patterns.rules), patterns.thresholds
+    fit_time = F.lit(round(patterns.fit_seconds, 3)).alias(results.FIT_TIME)
     return side_by_side(patterns.itemsets.agg(F.count("*").alias("num_frequent_itemsets")), quality).select(
         F.lit(patterns.algorithm).alias("algorithm"),
-        constants(**asdict(patterns.thresholds)).alias("parameters"),
+        constants(minSupport=limits.min_support, minConfidence=limits.min_confidence).alias("parameters"),
         constants(**prepared.statistics).alias("dataset"),
         F.struct("num_frequent_itemsets", "num_association_rules", fit_time).alias("results"),
         F.struct(*quality.drop("num_association_rules").columns).alias("rule_quality"),
+        F.lit(_EVALUATION_NOTES).alias("evaluation_notes"),
     )
 
 

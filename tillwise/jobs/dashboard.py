@@ -1,25 +1,52 @@
 """Every table of a results dashboard, served from a finished run's folder without mining again."""
 
+import logging
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.network.links import node_degrees
 from tillwise.operators import browsing
 from tillwise.operators.categories import category_links
-from tillwise.operators.frames import side_by_side
+from tillwise.operators.frames import numbered, side_by_side
 from tillwise.operators.insights import LIST_LENGTH, best_combinations, best_sellers, insights_of_type
 from tillwise.operators.rules import RULE_COLUMNS, filter_rules
 from tillwise.sources import files, results
 from tillwise.sources.purchases import read_purchases
 from tillwise.sources.results import ResultsFolder
-from tillwise.sources.tables import inline_table
+
+logger = logging.getLogger(__name__)
 
 _ITEMSET_COLUMNS = ("items", "num_items", "freq", "support")
 
 
+def summary_fields(spark: SparkSession, results_dir: str) -> DataFrame:
+    """``field``, ``value`` and ``shown`` of everything in the saved summary; no rows if there is none.
+
+    Every value is ``shown`` as text. Texts have no numeric ``value``, and neither has the fit time, which differs
+    from run to run.
+    """
+    summary = ResultsFolder(spark, results_dir).read_optional(results.SUMMARY)
+    entries = []
+    for part in summary.schema:
+        is_section = isinstance(part.dataType, StructType)
+        for field in [f"{part.name}.{name}" for name in part.dataType.names] if is_section else [part.name]:
+            value = F.col(field) if is_section and not field.endswith(results.FIT_TIME) else F.lit(None)
+            entries += [F.lit(field), value.cast("double"), F.col(field).cast("string")]
+    return summary.select(F.stack(F.lit(len(entries) // 3), *entries).alias("field", "value", "shown"))
+
+
+def scaling_table(spark: SparkSession, results_dir: str) -> DataFrame:
+    """The saved scaling report, with each record's ``position`` by size. A missing or empty one gives a notice."""
+    report = ResultsFolder(spark, results_dir).read_optional(results.SCALING_REPORT)
+    if report.isEmpty():
+        logger.warning("There is no scaling report in %s; run the scaling study first", results_dir)
+    return numbered(report, report.columns, "position").select("position", *report.columns)
+
+
 class Dashboard:
     """One method per panel. Ranked panels come in their order.
 
@@ -38,10 +65,7 @@ class Dashboard:
         could tell is null.
         """
         spark, folder = self._folder.spark, self._folder
-        if folder.has(results.SUMMARY):
-            summary = folder.read(results.SUMMARY)
-        else:
-            summary = inline_table(spark, results.SCHEMAS[results.SUMMARY])
+        summary = folder.read_optional(results.SUMMARY)
         clean = raw = summary.select("dataset.num_transactions", "dataset.num_unique_products")
         if dataset is not None and files.any_match(spark, dataset):
             counts = (F.count_distinct(F.nullif(name, F.lit(""))) for name in ("transaction_id", "product_name"))
@@ -51,7 +75,7 @@ class Dashboard:
             clean.toDF("clean_transactions", "clean_products"),
             folder.read(results.ITEMSET_REPORT).agg(F.count("*").alias("num_itemsets")),
             folder.read(results.RULE_REPORT).agg(F.count("*").alias("num_rules")),
-            summary.select("parameters.*"),
+            summary.select("parameters.*").toDF("min_support", "min_confidence"),
         )
 
     def itemsets(self, sort_by: str = "support") -> DataFrame:
@@ -110,7 +134,11 @@ class Dashboard:
 
     def scaling(self) -> DataFrame:
         """The counts and timings of the scaling study, smallest size first."""
-        return self._folder.read(results.SCALING_REPORT).orderBy("dataset_size_transactions")
+        return scaling_table(self._folder.spark, self._folder.path).orderBy("position")
+
+    def summary(self) -> DataFrame:
+        """Every field of the run's summary."""
+        return summary_fields(self._folder.spark, self._folder.path)
 
     @cached_property
     def _model(self) -> tuple[DataFrame, DataFrame]:

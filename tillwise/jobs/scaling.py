@@ -13,7 +13,8 @@ from tillwise.operators.cleaning import prepare
 from tillwise.operators.frames import numbered
 from tillwise.operators.mining import mine
 from tillwise.scratch import counted
-from tillwise.sources.results import SCALING_REPORT, ResultsFolder
+from tillwise.sources.results import SCALING_REPORT, SCHEMAS, ResultsFolder
+from tillwise.sources.tables import inline_table
 from tillwise.thresholds import SLICE_THRESHOLDS, Thresholds, share_of
 
 DEFAULT_PERCENTS = (2, 10, 20, 100)
@@ -28,7 +29,8 @@ def study_scaling(
 ) -> DataFrame:
     """Analyse and time each size on its own, and write and return one row of counts and seconds per size.
 
-    A size is the transactions with the smallest ids, with all their lines, valid or not.
+    A size is the transactions with the smallest ids, with all their lines, valid or not. The returned rows have
+    its ``share_percent`` before the columns of the report.
 
     Args:
         percents: the sizes as shares of all transactions, rounded up.
@@ -50,9 +52,8 @@ def study_scaling(
         (percent, size, *_measure(lines.where(F.col("transaction_id") <= last_id.get(size)), thresholds))
         for percent, size in sizes
     ]
-    folder = ResultsFolder(lines.sparkSession, results_dir)
-    folder.write_rows(SCALING_REPORT, rows)
-    return folder.read(SCALING_REPORT)
+    ResultsFolder(lines.sparkSession, results_dir).write_rows(SCALING_REPORT, [row[1:] for row in rows])
+    return inline_table(lines.sparkSession, f"share_percent double, {SCHEMAS[SCALING_REPORT]}", rows)
 
 
 def _measure(lines: DataFrame, thresholds: Thresholds) -> tuple:
@@ -66,7 +67,7 @@ def _measure(lines: DataFrame, thresholds: Thresholds) -> tuple:
         prepared.statistics["raw_row_count"],
         prepared.num_baskets,
         prepared.statistics["num_unique_products"],
-        *found,
         *(round(seconds, 3) for seconds in (cleaned - started, finished - cleaned, finished - started)),
+        *found,
         round(prepared.num_baskets / (finished - started), 2),
     )

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tillwise.jobs.analysis import mine_and_save
 from tillwise.operators.cleaning import prepare
+from tillwise.operators.contrasts import rules_by_shop
 from tillwise.operators.mining import Patterns
-from tillwise.scratch import measured
+from tillwise.scratch import lookup_table, measured
 from tillwise.sources import exports
 from tillwise.sources.csv_files import write_csv
 from tillwise.sources.results import REFUSED_FILES_REPORT, ResultsFolder
 from tillwise.sources.tables import save_table
-from tillwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
+from tillwise.thresholds import DEFAULT_THRESHOLDS, SLICE_THRESHOLDS, Thresholds
 
 
 def load_exports(deliveries: DataFrame, output_dir: str) -> DataFrame:
@@ -20,22 +21,44 @@ def load_exports(deliveries: DataFrame, output_dir: str) -> DataFrame:
     Returns:
         The written line table.
     """
-    verdicts = exports.inspect(deliveries).withColumn("bytes", F.octet_length("content")).drop("content")
-    verdicts, sizes = measured(verdicts, largest=F.max("bytes"))
-    write_csv(exports.refused(verdicts), output_dir, REFUSED_FILES_REPORT)
-    return save_table(exports.typed_lines(deliveries, sizes["largest"]), output_dir, "lines")
+    return save_table(_usable_lines(deliveries, output_dir), output_dir, "lines")
+
+
+def compare_shops(deliveries: DataFrame, output_dir: str, thresholds: Thresholds = SLICE_THRESHOLDS) -> DataFrame:
+    """Write each shop's rules, set against all other shops, and the list of refused deliveries. Returns the rules.
+
+    A delivery's shop is its ``file_name`` up to the first underscore.
+    """
+    shops = lookup_table(deliveries.select("file_id", F.substring_index("file_name", "_", 1).alias("shop")))
+    rules = rules_by_shop(_usable_lines(deliveries, output_dir).join(shops, "file_id"), thresholds)
+    return save_table(rules.hint("rebalance", "shop").sortWithinPartitions("shop"), output_dir, "shop_rules")
 
 
 def mine_export_folder(
-    spark: SparkSession, export_dir: str, results_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession,
+    export_dir: str,
+    results_dir: str,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    deliveries: DataFrame | None = None,
 ) -> Patterns:
     """Mine the pooled records of a folder's usable files, so that a transaction may span several of them.
 
     Saves the refused files, the itemsets, the rules, the cleaning statistics and the summary in ``results_dir``.
 
+    Args:
+        deliveries: those that were unpacked into the folder, so that a refusal names the file that the shop sent.
+
     Raises:
         InputError: if the folder is absent.
     """
     found, folder = exports.read_folder(spark, export_dir), ResultsFolder(spark, results_dir)
-    folder.write(REFUSED_FILES_REPORT, exports.refused(found.verdicts))
+    folder.write(REFUSED_FILES_REPORT, exports.refused(exports.traced(found.verdicts, deliveries)))
     return mine_and_save(prepare(found.lines, allow_empty=True), folder, thresholds)
+
+
+def _usable_lines(deliveries: DataFrame, output_dir: str) -> DataFrame:
+    """Write the list of refused deliveries, and give the typed lines of the others."""
+    verdicts = exports.inspect(deliveries).withColumn("bytes", F.octet_length("content")).drop("content")
+    verdicts, sizes = measured(verdicts, largest=F.max("bytes"))
+    write_csv(exports.refused(verdicts), output_dir, REFUSED_FILES_REPORT)
+    return exports.typed_lines(deliveries, sizes["largest"])

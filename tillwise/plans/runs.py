@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.measures import by_lift_and_confidence
 from tillwise.jobs.analysis import mine_dataset, publish_insights, rederive_rules, run_analysis
-from tillwise.jobs.dashboard import Dashboard
+from tillwise.jobs.dashboard import Dashboard, scaling_table, summary_fields
 from tillwise.jobs.scaling import study_scaling
-from tillwise.jobs.shop_exports import mine_export_folder
+from tillwise.jobs.shop_exports import compare_shops, mine_export_folder
 from tillwise.operators.frames import spread, top
 from tillwise.operators.insights import FREQUENT_COMBINATION, STRONG_ASSOCIATION, insights_of_type
 from tillwise.operators.rules import RULE_COLUMNS
@@ -17,7 +17,7 @@ from tillwise.plans.inputs import catalog_in, lines_in, patterns_in, ranked_rule
 from tillwise.scratch import work_folder
 from tillwise.sources import exports
 from tillwise.sources.csv_files import write_csv
-from tillwise.sources.results import ResultsFolder
+from tillwise.sources.results import FIT_TIME, ResultsFolder
 from tillwise.sources.tables import read_table, table_path
 from tillwise.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
@@ -29,7 +29,8 @@ def end_to_end_analysis(
     folder = output_dir or work_folder(spark, "analysis")
     dataset = write_csv(spread(lines_in(spark, data_dir), "transaction_id"), folder, "staged_purchases")
     summary = run_analysis(spark, dataset, f"{folder}/results", thresholds, catalog_in(spark, data_dir), multiline=True)
-    return summary.select("parameters.*", "dataset.*", "results.*", "rule_quality.*").drop("fit_time_seconds")
+    flat = summary.select("parameters.*", "dataset.*", "results.*", "rule_quality.*").drop(FIT_TIME)
+    return flat.withColumnsRenamed({"minSupport": "min_support", "minConfidence": "min_confidence"})
 
 
 def mine_and_save_patterns(
@@ -74,15 +75,35 @@ def dashboard_overview(spark: SparkSession, data_dir: str, output_dir: str | Non
     return Dashboard(spark, folder).overview(dataset)
 
 
+def summary_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mine and save a run, then list every field of its summary from the saved file alone."""
+    folder = output_dir or work_folder(spark, "results")
+    mine_dataset(spark, table_path(data_dir, "purchase_lines"), folder)
+    return summary_fields(spark, folder)
+
+
 def scaling_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the patterns in 2, 10, 20 and 100 percent of the transactions. The written report adds the timings."""
     report = study_scaling(lines_in(spark, data_dir), output_dir or work_folder(spark, "results"))
-    counts = report.drop("preprocessing_seconds", "mining_seconds", "total_seconds", "baskets_per_second")
+    counts = report.drop("preprocessing_time_sec", "fpgrowth_time_sec", "total_time_sec", "throughput_txn_per_sec")
     return counts.withColumn("share_percent", F.col("share_percent").cast("long"))
 
 
+def scaling_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the scaling study, then give its counts, times and throughput from the saved report alone."""
+    folder = output_dir or work_folder(spark, "results")
+    study_scaling(lines_in(spark, data_dir), folder)
+    return scaling_table(spark, folder)
+
+
 def csv_exports_to_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the delivered files into a folder, and mine the rules of the usable ones straight from there."""
-    folder = output_dir or work_folder(spark, "exports")
-    export_dir = exports.unpack(spread(read_table(spark, data_dir, "export_files"), "file_id"), folder)
-    return shown(mine_export_folder(spark, export_dir, f"{folder}/results").rules, *RULE_COLUMNS)
+    folder, deliveries = output_dir or work_folder(spark, "exports"), read_table(spark, data_dir, "export_files")
+    export_dir = exports.unpack(spread(deliveries, "file_id"), folder)
+    return shown(mine_export_folder(spark, export_dir, f"{folder}/results", deliveries=deliveries).rules, *RULE_COLUMNS)
+
+
+def shop_rule_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mine each shop's exports, and set its rules against the baskets of all other shops."""
+    deliveries = spread(read_table(spark, data_dir, "export_files"), "file_id")
+    return shown(compare_shops(deliveries, output_dir or work_folder(spark, "shops")))

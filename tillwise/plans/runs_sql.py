@@ -60,6 +60,10 @@ SELECT count(DISTINCT nullif(transaction_id, '')) AS raw_transactions,
     0.01::DOUBLE AS min_support, 0.2::DOUBLE AS min_confidence
 FROM purchase_lines"""
 
+SUMMARY_PANEL_VALUES = f"""
+SELECT name, value FROM (SELECT COLUMNS(*)::DOUBLE FROM ({END_TO_END_ANALYSIS}))
+UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(*)))"""
+
 SCALING_STUDY = f"""WITH RECURSIVE
 shares(share) AS (VALUES (2), (10), (20), (100)),
 ids AS (
@@ -78,3 +82,19 @@ SELECT share::BIGINT AS share_percent,
 FROM shares s"""
 
 CSV_EXPORTS_TO_RULES = f"WITH RECURSIVE {EXPORTS}, {baskets('export_lines')}, {patterns()} SELECT {RULE} FROM rules"
+
+_SHOP_LINES = "export_lines JOIN (SELECT file_id, file_name FROM export_files) USING (file_id)"
+
+SHOP_RULE_COMPARISON = f"""WITH RECURSIVE {EXPORTS},
+{baskets(_SHOP_LINES, part="split_part(file_name, '_', 1)")}, {patterns(min_freq=5)},
+per_shop AS (
+    SELECT lhs, consequent, part, count(*) AS baskets, count(*) FILTER (list_has_all(products, lhs)) AS triggered,
+        count(*) FILTER (list_contains(products, consequent)) AS buying,
+        count(*) FILTER (list_has_all(products, lhs) AND list_contains(products, consequent)) AS confirmed
+    FROM (SELECT DISTINCT lhs, consequent FROM rules), baskets GROUP BY ALL)
+SELECT r.part AS shop, antecedent, r.consequent, support, confidence, lift,
+    count(*) OVER (PARTITION BY r.lhs, r.consequent) AS shops_with_rule,
+    sum(confirmed) / nullif(sum(triggered), 0) AS other_confidence,
+    sum(confirmed) * sum(o.baskets) / nullif(sum(triggered) * sum(buying), 0) AS other_lift
+FROM rules r LEFT JOIN per_shop o ON o.lhs = r.lhs AND o.consequent = r.consequent AND o.part <> r.part
+GROUP BY r.part, r.lhs, antecedent, r.consequent, support, confidence, lift"""

@@ -15,13 +15,13 @@ from tillwise.functions.sets import printed
 from tillwise.scratch import lookup_table, materialize
 from tillwise.sources import files
 from tillwise.sources.purchases import LINE_COLUMNS
-from tillwise.sources.tables import inline_table
 
 USABLE = "ok"
 VERDICT_COLUMNS = ("status", "data_rows", "missing_columns")
 
 LARGE_FILE_BYTES = 4 * 1024 * 1024
 
+_NOT_FOUND = {"status": "not_found", "data_rows": 0}
 _READERS = {"timestamp": csv_text.plain_time, "quantity": csv_text.plain_decimal, "price": csv_text.plain_decimal}
 
 
@@ -67,12 +67,29 @@ def refused(verdicts: DataFrame) -> DataFrame:
 
 
 def unpack(exports: DataFrame, folder: str) -> str:
-    """Write each delivered ``content`` as a file of its own into a subfolder, and return that subfolder."""
+    """Write each delivered ``content`` as a file under ``file_id=<id>`` in a subfolder, and return that subfolder."""
     path = f"{folder}/unpacked_exports"
-    exports.select("content").dropna().write.option("maxRecordsPerFile", 1).mode("overwrite").text(path)
+    writer = exports.select("file_id", "content").dropna().write.partitionBy("file_id")
+    writer.option("partitionOverwriteMode", "static").mode("overwrite").text(path)
     return path
 
 
+def traced(verdicts: DataFrame, deliveries: DataFrame | None) -> DataFrame:
+    """Add ``file_id`` and ``file_name`` to a folder's verdicts.
+
+    Args:
+        deliveries: both columns of the deliveries that were to be unpacked there. One without a file is added as
+            not_found. A file of no delivery has no id, and goes by its own name.
+    """
+    file_id = F.regexp_extract("path", r"/file_id=(-?\d+)/[^/]+$", 1).try_cast("long")
+    own_name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+    verdicts = verdicts.withColumn("file_id", file_id)
+    if deliveries is None:
+        return verdicts.withColumn("file_name", own_name)
+    verdicts = verdicts.join(deliveries.select("file_id", "file_name"), "file_id", "full")
+    return verdicts.withColumn("file_name", F.coalesce("file_name", own_name)).fillna(_NOT_FOUND)
+
+
 def read_folder(spark: SparkSession, folder: str) -> ExportFolder:
     """Read every file under ``folder`` by its own header.
 
@@ -103,7 +120,7 @@ def read_folder(spark: SparkSession, folder: str) -> ExportFolder:
     data = records.join(lookup_table(layouts), "path").where(F.col("_record") != F.col("_header_line"))
 
     # Files without a record show up in the listing only. Its paths spell an empty host differently.
-    listed = inline_table(spark, "path string", [(path.replace(":///", ":/"),) for path in text.inputFiles()])
+    listed = files.inputs_of(text).withColumn("path", F.replace("path", F.lit(":///"), F.lit(":/")))
     verdicts = listed.join(headers, "path", "full").withColumns(
         _verdict(F.col("_header"), F.coalesce("_count", F.lit(0)))
     )
@@ -138,7 +155,7 @@ def _layout(header: Column) -> Column:
 
 def _verdict(header: Column, num_records: Column) -> dict[str, Column]:
     status = (
-        F.when(num_records.isNull(), "not_found")
+        F.when(num_records.isNull(), _NOT_FOUND["status"])
         .when(num_records == 0, "empty")
         .when(num_records == 1, "no_rows")
         .when(F.size(_absent(header)) > 0, "missing_columns")

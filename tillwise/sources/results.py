@@ -30,6 +30,9 @@ SUMMARY = "evaluation_summary.json"
 CLEANING_STATISTICS = "cleaning_statistics.json"
 RUN_LOG = "run_log.txt"
 
+# The summary's field for the seconds that mining took, by whichever algorithm.
+FIT_TIME = "fpgrowth_fit_time_seconds"
+
 SCHEMAS = {
     ITEMSETS: "items array<string>, num_items bigint, freq bigint, support double, num_baskets bigint, run_id string",
     RULES: (
@@ -40,20 +43,24 @@ SCHEMAS = {
     RULE_REPORT: "antecedent string, consequent string, confidence double, lift double, support double",
     INSIGHT_REPORT: "insight_type string, detail string, metric string, value double",
     SCALING_REPORT: (
-        "share_percent double, dataset_size_transactions bigint, raw_row_count bigint, "
+        "dataset_size_transactions bigint, raw_row_count bigint, "
         "num_transactions_after_cleaning bigint, num_unique_products bigint, "
-        "num_frequent_itemsets bigint, num_association_rules bigint, "
-        "preprocessing_seconds double, mining_seconds double, total_seconds double, baskets_per_second double"
+        "preprocessing_time_sec double, fpgrowth_time_sec double, total_time_sec double, "
+        "num_frequent_itemsets bigint, num_association_rules bigint, throughput_txn_per_sec double"
+    ),
+    REFUSED_FILES_REPORT: (
+        "file_id bigint, file_name string, status string, data_rows bigint, missing_columns string, path string"
     ),
-    REFUSED_FILES_REPORT: "path string, status string, data_rows bigint, missing_columns string",
     SUMMARY: (
         "algorithm string, "
-        "parameters struct<min_support: double, min_confidence: double>, "
+        "parameters struct<minSupport: double, minConfidence: double>, "
         "dataset struct<raw_row_count: bigint, clean_row_count: bigint, duplicates_removed: bigint, "
         "num_transactions: bigint, num_unique_products: bigint>, "
-        "results struct<num_frequent_itemsets: bigint, num_association_rules: bigint, fit_time_seconds: double>, "
+        "results struct<num_frequent_itemsets: bigint, num_association_rules: bigint, "
+        f"{FIT_TIME}: double>, "
         "rule_quality struct<avg_support: double, avg_confidence: double, avg_lift: double, max_lift: double, "
-        "rules_with_lift_above_1: bigint>"
+        "rules_with_lift_above_1: bigint>, "
+        "evaluation_notes string"
     ),
     CLEANING_STATISTICS: (
         "raw_row_count bigint, after_transaction_id_validation bigint, after_product_name_validation bigint, "
@@ -87,11 +94,11 @@ class ResultsFolder:
 
     def write(self, name: str, frame: DataFrame) -> None:
         """Write the declared columns of ``frame`` in the format that the name ends in, or as Parquet."""
-        frame = frame.to(StructType.fromDDL(SCHEMAS[name]))
+        frame = frame.to(_columns(name))
         if name.endswith(".csv"):
             write_csv(frame, self.path, name)
         else:
-            frame.write.save(self.location(name), _format(name), "overwrite", ignoreNullFields=False)
+            frame.write.save(self.location(name), _format(name), "overwrite", ignoreNullFields=False, pretty=True)
 
     def write_rows(self, name: str, rows: Sequence[Sequence]) -> None:
         """Write a few rows, given in the declared column order, as a single file."""
@@ -110,6 +117,19 @@ class ResultsFolder:
             reader = self.spark.read.format(_format(name)).option("multiLine", True)
         return reader.load(self.location(name), schema=SCHEMAS[name])
 
+    def read_optional(self, name: str) -> DataFrame:
+        """Read a report that anyone may have written, by the names of its columns. Without it there are no rows.
+
+        A column that it lacks or that is unreadable is null.
+        """
+        if not self.has(name):
+            return inline_table(self.spark, SCHEMAS[name])
+        if not name.endswith(".csv"):
+            return self.read(name)
+        texts = csv_reader(self.spark, multiline=True).load(self.location(name))
+        values = {field: F.col(field.name) if field.name in texts.columns else F.lit(None) for field in _columns(name)}
+        return texts.select(*(value.try_cast(field.dataType).alias(field.name) for field, value in values.items()))
+
     def save_itemsets(self, itemsets: DataFrame) -> str:
         """Save itemsets under a new run id, and return that id."""
         run_id = uuid.uuid4().hex
@@ -149,5 +169,9 @@ class ResultsFolder:
         return itemsets.drop("run_id"), rules.drop("run_id")
 
 
+def _columns(name: str) -> StructType:
+    return StructType.fromDDL(SCHEMAS[name])
+
+
 def _format(name: str) -> str:
     return {"json": "json", "txt": "text"}.get(name.rpartition(".")[2], "parquet")
