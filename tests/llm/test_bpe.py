@@ -72,5 +72,6 @@ def test_the_query_digests_the_ids_of_the_library(spark, small_dir, library):
     expected = []
     for doc in records(small_dir, "documents"):
         ids = np.array(library.encode_ordinary(doc["text"]), "<u4")
-        expected.append((doc["doc_id"], len(ids), *(hashlib.sha256(raw).hexdigest() for raw in (ids, doc["text"].encode()))))
+        digests = (hashlib.sha256(raw).hexdigest() for raw in (ids, doc["text"].encode()))
+        expected.append((doc["doc_id"], len(ids), *digests))
     assert_same_rows(queries.bpe_round_trip(spark, small_dir), expected)

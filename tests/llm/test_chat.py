@@ -69,7 +69,8 @@ def test_every_turn_is_new_once_and_only_a_single_turn_can_break_the_budget(spar
         has_system = whole[0][0] == "system" and window.first_turn > 0
         assert window.first_turn == len(seen[window.conv_id]) and window.n_tokens == len(window.text)
         assert window.over_budget == (window.n_tokens > budget) and (len(window.turns) == 1 or not window.over_budget)
-        assert repeated == whole[:has_system] + whole[window.first_turn - len(repeated) + has_system : window.first_turn]
+        history_from = window.first_turn - len(repeated) + has_system
+        assert repeated == whole[:has_system] + whole[history_from : window.first_turn]
         pieces = re.findall(r"(?s).*?(?:<</SYS>>|\[/INST]|</s>|\[/SAYS])\n", window.text)
         assert len("".join(pieces[has_system : window.n_repeated])) <= history
         assert window.targets == [text for role, text in window.turns if role == "assistant"]

@@ -34,7 +34,8 @@ def notices_in(spark, texts):
 def test_an_automaton_accepts_what_the_same_regular_expression_does():
     markup = """c <<beginOptional>>a<<endOptional>> X Y <<beginOptional>>a <<beginOptional>>b<<endOptional>> a
         <<endOptional>> c <<var;name="free";words="1,2">> b"""
-    template, hashes = compile_template(markup), dict(zip("abcxy", text_hashes(pa.array("abcxy")).tolist(), strict=True))
+    template = compile_template(markup)
+    hashes = dict(zip("abcxy", text_hashes(pa.array("abcxy")).tolist(), strict=True))
     tails = ("".join(tail) for size in range(8) for tail in itertools.product("abc", repeat=size))
     for head, tail in itertools.product(["", "c", "ca", "caa", "bc"], tails):
         match = template.match([hashes[word] for word in f"{head}xy{tail}"], len(head))
@@ -84,5 +85,6 @@ def test_the_query_counts_every_mention_also_in_odd_texts(spark, small_dir, tmp_
         expected.append((doc_id, len(words), len(found), *places, ",".join(sorted(set(found.values())))))
     result = queries.license_scan(spark, str(tmp_path)).collect()
     assert_same_rows([row[:6] for row in result], expected)
-    assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} and 0 <= row.score <= 1 for row in result)
+    assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} for row in result)
+    assert all(0 <= row.score <= 1 for row in result)
     assert any(row.labels != row.base_labels and row.score > 0 for row in result)

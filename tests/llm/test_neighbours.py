@@ -29,7 +29,8 @@ def recall(found, expected):
 
 def test_a_calibrated_search_reaches_its_recall_on_other_queries_in_few_leaves(spark):
     draw = np.random.default_rng(0)
-    rows = list(enumerate((draw.normal(size=(30, 12))[draw.integers(30, size=3000)] + draw.normal(0, 0.4, (3000, 12))).tolist()))
+    centres = draw.normal(size=(30, 12))[draw.integers(30, size=3000)]
+    rows = list(enumerate((centres + draw.normal(0, 0.4, centres.shape)).tolist()))
     vectors = inline_table(spark, VECTORS, rows)
     index = build_index(vectors, branching=8, leaf_size=8, max_sample=1000)
     calibration = calibrate(index, vectors.where("vec_id % 10 = 1"), k=5, max_probes=100)
@@ -53,7 +54,8 @@ def test_visiting_every_leaf_is_exact_with_a_hot_vector_spread_over_shards(spark
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [-1.0, 0.0]), (3, [1.0, -1.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [1.0, -float("inf")], [1.0, 2.0, 3.0]]
-    rows = [usable[0], usable[0], (1, [1e300, 1e300]), (2, [-1e-300, 0.0]), usable[3], (None, [1.0, 0.0]), *enumerate(odd, 4)]
+    rows = [usable[0], usable[0], (1, [1e300, 1e300]), (2, [-1e-300, 0.0]), usable[3], (None, [1.0, 0.0])]
+    rows += enumerate(odd, start=4)
     vectors = with_clashing_columns(inline_table(spark, VECTORS, rows), ["id", "vector", "leaf"])
     found = nearest_neighbours(build_index(vectors, branching=2, leaf_size=1), vectors, k=5, num_visits=1)
     assert_same_rows(found, exact_neighbours(usable, 1, 5))

@@ -33,7 +33,8 @@ def test_each_stage_acts_on_its_own_case_and_keeps_the_columns(spark, small_dir)
     assert left == [[3, 3, 4, 4, 5, 5, 6, 6], [4, 5, 6], [4, 6], [4, 6], [4, 6]]
     texts = by_id(frame, "text")
     assert texts[-4] == clean and texts[-6].startswith(private) and "example" not in texts[-6]
-    assert frame.where("round_trips AND n_chars = length(text) AND n_tokens > 0").count() == len(texts) > 0.8 * len(docs)
+    assert frame.where("round_trips AND n_chars = length(text) AND n_tokens > 0").count() == len(texts)
+    assert len(texts) > 0.8 * len(docs)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None, None)]])

@@ -59,7 +59,8 @@ def test_one_entity_has_one_surrogate_however_it_is_written_and_the_key_decides_
 def test_names_keep_gender_script_and_coreference(spark):
     texts = ["Mary Quillfeather met John Quillfeather. Ms. Quillfeather left, but MARY stayed.", "Mary had a lamb."]
     family, lamb, russian, greek = replaced(spark, [*texts, "Ольга Петрова и Иван Петров", "Νίκος Παπαδόπουλος"])
-    wife, surname, husband, shouted = re.fullmatch(r"(\w+) (\w+) met (\w+) \2\. Ms\. \2 left, but (\w+) stayed\.", family).groups()
+    retold = re.fullmatch(r"(\w+) (\w+) met (\w+) \2\. Ms\. \2 left, but (\w+) stayed\.", family)
+    wife, surname, husband, shouted = retold.groups()
     assert wife in set(GIVEN_NAMES["Latin", "female"]) - {"Mary"} and shouted == wife.upper()
     assert husband in set(GIVEN_NAMES["Latin", "male"]) - {"John"} and surname != "Quillfeather" and surname.istitle()
     assert lamb == texts[1]
@@ -94,7 +95,8 @@ def test_everything_else_is_left_alone(spark, monkeypatch, set_conf):
 
 @pytest.mark.parametrize("key", ["k", "long" * 30])
 def test_the_keyed_hash_is_hmac(spark, key):
-    assert spark.range(1).select(surrogates._hmac(key, F.lit("é"))).first()[0] == hmac.digest(key.encode(), "é".encode(), "sha256")
+    digest = spark.range(1).select(surrogates._hmac(key, F.lit("é"))).first()[0]
+    assert digest == hmac.digest(key.encode(), "é".encode(), "sha256")
 
 
 def test_an_empty_key_is_refused(spark):

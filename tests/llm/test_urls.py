@@ -14,7 +14,9 @@ from tillwise.llm import queries, urls
 from tillwise.llm.urls import judge_urls, mine_url_rules
 from tillwise.sources.tables import inline_table, save_table
 
-LABELLED, LISTED, PAGES = "url string, verdict string", "host string, path string, verdict string", "page_id bigint, url string"
+LABELLED = "url string, verdict string"
+LISTED = "host string, path string, verdict string"
+PAGES = "page_id bigint, url string"
 THRESHOLDS = Thresholds(min_support=0.02, min_confidence=0.8)
 
 
@@ -69,7 +71,8 @@ def test_held_out_pages_follow_the_mined_rules_unless_one_is_listed(spark, mined
 def test_many_copies_of_a_very_long_url_do_not_explode_the_mining(spark, monkeypatch):
     monkeypatch.setattr(urls, "MINED_TOKENS", 4)
     long = "http://spam.test/" + "/".join(prose(1, 500))
-    rules = mine_url_rules(inline_table(spark, LABELLED, [(long, "block"), ("http://good.test/", "allow")] * 50), max_examples=60)
+    labelled = inline_table(spark, LABELLED, [(long, "block"), ("http://good.test/", "allow")] * 50)
+    rules = mine_url_rules(labelled, max_examples=60)
     assert {row.freq for row in rules.collect()} == {50}
     judged = judge_urls(inline_table(spark, PAGES, [(0, long)]), inline_table(spark, LISTED), rules)
     assert judged.first().verdict == "block"
@@ -82,7 +85,8 @@ def test_empty_tables_give_no_rules_and_no_rows(spark):
 
 def test_the_query_applies_the_longest_listed_rule_also_to_odd_urls(spark, medium_dir, tmp_path):
     odd = [None, "", "example.com/en/", "://", "x://com/", "http://a.com", "http://a.com?x=/", "http://a.com:80/"]
-    odd += ["HTTP://WWW.Example.COM/en/a#b", "http://awww.example.com/en/", "http://example.com/EN/", "http://É.net/es/\n"]
+    odd += ["HTTP://WWW.Example.COM/en/a#b", "http://awww.example.com/en/", "http://example.com/EN/"]
+    odd += ["http://É.net/es/\n", "http://user@example.com/en/"]
     odd += ["http://anet/es/", "http://a.org/?to=http://b.net/fr/", "http://" + "a." * 5000 + "net/fr/"] * 2
     rows = list(enumerate([page["url"] for page in records(medium_dir, "pages")] + odd))
     save_table(inline_table(spark, PAGES, rows), str(tmp_path), "pages")

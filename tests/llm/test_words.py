@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tillwise.llm.words import alphabet, split_words, text_hashes
 
+LOOK_ALIKES = [b"", b"\0", b"a", b"a\0", b"a" * 8 + b"b" * 8, b"b" * 8 + b"a" * 8]
 TEXTS = st.lists(st.text(st.sampled_from("ab \n\0é中😀.") | st.characters(codec="utf-8"), max_size=30), max_size=6)
 
 
@@ -23,7 +24,7 @@ def test_words_are_the_matches_of_their_class(texts):
     assert words.hashes().tolist() == text_hashes(words.spelled(every)).tolist()
 
 
-@given(st.lists(st.binary(max_size=20) | st.sampled_from([b"", b"\0", b"a\0", b"a" * 8 + b"b" * 8, b"b" * 8 + b"a" * 8])))
+@given(st.lists(st.binary(max_size=20) | st.sampled_from(LOOK_ALIKES)))
 @settings(deadline=None)
 def test_only_equal_bytes_hash_alike(values):
     hashes = text_hashes(pa.array(values, pa.binary())).tolist()
