@@ -4,13 +4,14 @@ import itertools
 import random
 import re
 
+import duckdb
 import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import DOCS, documents, prose, records, with_clashing_columns
 from tillwise import SettingError, scratch
-from tillwise.llm import jaccard, queries, shingles
-from tillwise.sources.tables import inline_table
+from tillwise.llm import jaccard, queries, queries_sql, shingles
+from tillwise.sources.tables import inline_table, table_path
 
 
 def all_pairs(rows, width, percent):
@@ -68,9 +69,13 @@ def test_tiny_tiles_and_blocks_and_no_broadcast_change_nothing(spark, monkeypatc
     assert_same_rows(jaccard.similarity_classes(inline_table(spark, DOCS, rows), 2, 60), all_pairs(rows, 2, 60))
 
 
-def test_the_query_agrees_with_all_pairs(spark, medium_dir):
+def test_the_query_agrees_with_all_pairs_and_with_its_sql(spark, medium_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in records(medium_dir, "documents")]
-    assert_same_rows(queries.jaccard_components(spark, medium_dir), all_pairs(rows, 4, 85))
+    found = queries.jaccard_components(spark, medium_dir).collect()
+    assert_same_rows(found, all_pairs(rows, 4, 85))
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{table_path(medium_dir, 'documents')}'")
+        assert_same_rows(found, connection.sql(queries_sql.JACCARD_COMPONENTS).fetchall())
 
 
 def test_one_row_of_each_component_stays_with_its_columns(spark):

@@ -237,16 +237,16 @@ def _best_paths(scores: np.ndarray, firsts: np.ndarray, penalty: float) -> np.nd
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     step = np.repeat(np.arange(len(running)), running)
     in_turn = firsts[np.argsort(-lengths)][ranges(0, running)] + step
-    steps = np.stack((bounds_of(running)[:-2], bounds_of(running)[1:-1], running[1:]), axis=1).tolist()
+    steps = [memoryview(column) for column in (bounds_of(running)[:-2], bounds_of(running)[1:-1], running[1:])]
 
     best = scores[in_turn]
-    for before, now, count in steps:
+    for before, now, count in zip(*steps, strict=True):
         earlier = best[before : before + count]
         best[now : now + count] += np.maximum(earlier - earlier.max(axis=1, keepdims=True), -penalty)
     path = best.argmax(axis=1)
     may_stay = best >= np.take_along_axis(best, path[:, None], axis=1) - penalty
     place = np.arange(len(path))
-    for before, now, count in reversed(steps):
+    for before, now, count in zip(*map(reversed, steps), strict=True):
         following = path[now : now + count]
         np.copyto(path[before : before + count], following, where=may_stay[place[before : before + count], following])
     by_word = np.empty_like(path)
