@@ -7,7 +7,7 @@ others are merged pair by pair, lowest rank first, with a heap over their linked
 import base64
 import heapq
 from array import array
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import lru_cache, partial
 from pathlib import Path
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.errors import InputError
-from tillwise.llm.columns import batch_function, readable, task_function
+from tillwise.llm.columns import Kernel, batch_function, readable, task_function
 from tillwise.llm.words import bounds_of, mixed, ranges, text_hashes
 
 # The published split pattern of the byte-level vocabularies of 50,000 tokens.
@@ -83,15 +83,33 @@ class BytePairCodec:
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for. Null if the list is null, or holds a null or an unknown id."""
-        tokens, known_ids = self._tokens, pa.array(self._ids)
+        return batch_function(self._decoded, "binary")(F.coalesce(ids).try_cast("array<int>"))
 
-        def join_tokens(lists: pa.Array) -> pa.Array:
-            pieces = tokens.take(pc.index_in(lists.values, known_ids))
-            return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, pieces, mask=lists.is_null()), b"")
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """A text's ``ids`` and the bytes ``decoded`` from them, from one Python worker instead of two.
 
-        return batch_function(join_tokens, "binary")(F.coalesce(ids).try_cast("array<int>"))
+        Args:
+            packed: give the ids as little-endian 32-bit integers, the way that training files hold them.
+        """
 
-    def _encoder(self) -> Callable[[pa.Array], pa.Array]:
+        def new_kernel() -> Kernel:
+            encode = self._encoder()
+
+            def there_and_back(texts: pa.Array) -> pa.Array:
+                ids = encode(texts)
+                given = pa.array([own.astype("<u4").tobytes() for own in ids.to_numpy(False)]) if packed else ids
+                return pa.StructArray.from_arrays([given, self._decoded(ids)], ["ids", "decoded"])
+
+            return there_and_back
+
+        result_type = f"struct<ids: {'binary' if packed else 'array<int>'}, decoded: binary>"
+        return task_function(new_kernel, result_type)(readable(text))
+
+    def _decoded(self, lists: pa.Array) -> pa.Array:
+        pieces = self._tokens.take(pc.index_in(lists.values, pa.array(self._ids)))
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, pieces, mask=lists.is_null()), b"")
+
+    def _encoder(self) -> Kernel:
         merge = partial(merged_ids, self._ranks)
         remembered = lru_cache(REMEMBERED_PIECES)(merge)
 
