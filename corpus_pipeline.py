@@ -4,13 +4,17 @@ A stage takes the session, the documents so far and the data folder. All but the
 columns, extra ones too. An empty table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import bpe, decontamination, jaccard, language, surrogates
+from tillwise.llm import decontamination, jaccard, language, surrogates
 from tillwise.llm.columns import readable
 from tillwise.llm.queries import multilingual_codec, read_corpus_table, surrogate_key
 from tillwise.scratch import spool
+from tillwise.session import build_session
+from tillwise.sources.tables import save_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +43,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``round_trips``: whether the ids decode to the text."""
-    codec = multilingual_codec()
-    round_trips = codec.decode("token_ids") == readable("text").cast("binary")
-    return bpe.tokenize(docs, codec).withColumn("round_trips", round_trips)
+    both = multilingual_codec().round_trip("text")
+    round_trips = both["decoded"] == readable("text").cast("binary")
+    num_tokens = F.size(both["ids"]).cast("long")
+    return docs.withColumns({"token_ids": both["ids"], "n_tokens": num_tokens, "round_trips": round_trips})
 
 
 STAGES = [
@@ -59,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = spool(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder, and write its result as the table ``tokens``."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir")
+    options = parser.parse_args()
+    save_table(run(build_session("corpus-pipeline"), options.data_dir), options.output_dir, "tokens")
+
+
+if __name__ == "__main__":
+    main()
