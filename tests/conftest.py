@@ -1,6 +1,7 @@
 """One small Spark session for all tests, and the data folders they share."""
 
 import os
+import threading
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -45,16 +46,40 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def losing_executors(spark: SparkSession, set_conf: Callable[[str, str], None]) -> Iterator[None]:
+    """Discards all shuffle output again and again, at growing intervals, until the end of the test."""
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose_the_executor() -> None:
+        pause = 0.1
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.1
+
+    threading.Thread(target=lose_the_executor).start()
+    yield
+    finished.set()
+
+
+def data_folder(name: str) -> str:
+    """One of the shared data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """About a thousand transactions."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """About ten thousand transactions: enough to judge a model by."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

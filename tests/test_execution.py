@@ -1,7 +1,6 @@
 """How jobs run: what they read and broadcast, where they keep intermediate results, and how they take failures."""
 
 import random
-import threading
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -64,22 +63,11 @@ def test_a_task_that_fails_after_its_rows_is_counted_once(spark, store):
     assert num_rows == stored.count() == 100
 
 
-@pytest.mark.parametrize("name", ["association_rules", "next_basket_transitions", "stream_pair_counts"])
-def test_queries_survive_losing_all_shuffle_output_again_and_again(spark, small_dir, set_conf, name):
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
-
-    def lose_the_executor():
-        pause = 0.1
-        while not finished.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            pause *= 1.1
-
-    threading.Thread(target=lose_the_executor).start()
-    try:
-        assert_matches_sql(QUERIES[name](spark, small_dir), small_dir, sql_of(QUERIES[name]))
-    finally:
-        finished.set()
+@pytest.mark.parametrize(
+    "name", ["association_rules", "next_basket_transitions", "high_revenue_itemsets", "stream_pair_counts"]
+)
+def test_queries_survive_losing_all_shuffle_output_again_and_again(spark, small_dir, losing_executors, name):
+    assert_matches_sql(QUERIES[name](spark, small_dir), small_dir, sql_of(QUERIES[name]))
 
 
 def test_intermediate_results_lie_in_the_shared_folder_and_only_spools_are_removed(spark, monkeypatch):
