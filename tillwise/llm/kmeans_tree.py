@@ -2,6 +2,7 @@
 
 import heapq
 import itertools
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,10 +19,10 @@ class KMeansTree:
 
     @classmethod
     def fit(cls, vectors: np.ndarray, branching: int, leaf_size: int) -> "KMeansTree":
-        """Split the vectors ``branching`` ways until at most ``leaf_size`` are left, or they cannot be told apart."""
+        """Split the vectors up to ``branching`` ways until about ``leaf_size`` are left, or all are alike."""
         centres, children, members = [vectors[0]], [], [np.arange(len(vectors))]
         for own in members:
-            clusters = _clusters(vectors[own], min(branching, -(-len(own) // leaf_size)))
+            clusters = _clusters(vectors[own], _fan_out(len(own) // leaf_size, branching))
             clusters = clusters if len(clusters) > 1 else []
             children.append(range(len(centres), len(centres) + len(clusters)))
             centres += [centre for centre, _ in clusters]
@@ -56,10 +57,17 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)
 
 
+def _fan_out(num_leaves: int, branching: int) -> int:
+    """The same number of children on all the levels that so many leaves need, so that no level is nearly idle."""
+    if num_leaves < 2:
+        return 1
+    return min(branching, math.ceil(num_leaves ** (1 / math.ceil(math.log(num_leaves, branching)))))
+
+
 def _clusters(vectors: np.ndarray, count: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Centre and rows of up to ``count`` clusters by spherical k-means. The vectors come in a random order."""
     centres = vectors[:count]
-    for _ in range(_ITERATIONS):
+    for _ in range(_ITERATIONS if count > 1 else 1):
         is_member = (vectors @ centres.T).argmax(axis=1) == np.arange(len(centres))[:, None]
         is_member = is_member[is_member.any(axis=1)]
         centres = unit(is_member @ vectors)

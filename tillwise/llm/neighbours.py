@@ -4,6 +4,7 @@ Every vector is filed under a leaf. Neighbouring leaves are packed into shards o
 spreads over several. A query goes, in a block with others, to the shards that hold the leaves it visits.
 """
 
+import itertools
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,8 +26,8 @@ from tillwise.sources.tables import inline_table
 SHARD_ROWS = 4096
 BLOCK_QUERIES = 1024
 
-# Scores from a matrix product differ from the exact ones by far less than this.
-_ROUNDING = 1e-9
+# Scores in single precision differ from the exact ones by far less than this.
+_ROUNDING = 1e-6
 _FOUND = "query_id bigint, vec_id bigint, score double, leaf int"
 
 
@@ -177,21 +178,39 @@ def _visits(index: VectorIndex, queries: DataFrame, k: int, num_visits: int) ->
             yield copies.append_column("shard", pa.array(shards)).append_column("leaves", own)
 
     vector_type = queries.schema["vector"].dataType.simpleString()
+    # A fixed partition count, since adaptive execution would merge queries that are small in bytes but not in work.
+    queries = queries.repartition(queries.sparkSession.sparkContext.defaultParallelism, "id")
     return map_batches(queries, route, f"id bigint, vector {vector_type}, shard bigint, leaves array<int>")
 
 
 def _scan(visitors: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     """Each visitor's nearest rows among its leaves. The best are scored again one by one, so that equal ones tie."""
-    ids, leaf, vectors = shard["id"].to_numpy(), shard["leaf"].to_numpy(), _matrix(shard["vector"])
-    norms = np.sqrt((vectors * vectors).sum(axis=1))
     found = []
-    queries = _matrix(visitors["vector"]) if visitors.num_rows else ()
-    for query_id, query, leaves in zip(visitors["id"].to_pylist(), queries, visitors["leaves"].to_numpy(), strict=True):
-        rows = np.flatnonzero(np.isin(leaf, leaves) & (ids != query_id))
-        scale = norms[rows] * np.sqrt((query * query).sum())
-        rough = vectors[rows] @ query / scale
-        is_close = rough >= np.sort(rough)[-k:].min(initial=1) - _ROUNDING
-        rows, scores = rows[is_close], (vectors[rows[is_close]] * query).sum(axis=1) / scale[is_close]
-        found += [(query_id, ids[rows[at]], scores[at], leaf[rows[at]]) for at in np.lexsort((ids[rows], -scores))[:k]]
+    if visitors.num_rows and shard.num_rows:
+        ids, leaf, vectors = shard["id"].to_numpy(), shard["leaf"].to_numpy(), _matrix(shard["vector"])
+        query_ids, queries = visitors["id"].to_numpy(), _matrix(visitors["vector"])
+        rough = _rough_scores(unit(queries), visitors["leaves"].combine_chunks(), unit(vectors), leaf)
+        rough[query_ids[:, None] == ids] = -np.inf
+        for query_id, query, own in zip(query_ids, queries, rough, strict=True):
+            rows = np.flatnonzero(own > np.sort(own)[-k:][0] - _ROUNDING)
+            scores = (vectors[rows] * query).sum(axis=1) / (_lengths(vectors[rows]) * _lengths(query))
+            best = np.lexsort((ids[rows], -scores))[:k]
+            found += zip(itertools.repeat(query_id), ids[rows[best]], scores[best], leaf[rows[best]])
     found = np.array(found, [("query_id", np.int64), ("vec_id", np.int64), ("score", np.float64), ("leaf", np.int32)])
     return pa.table({name: found[name].copy() for name in found.dtype.names})
+
+
+def _rough_scores(queries: np.ndarray, visited: pa.ListArray, vectors: np.ndarray, leaf: np.ndarray) -> np.ndarray:
+    """One matrix product for each leaf and its visitors. Rows that a query does not visit score minus infinity."""
+    scores = np.full((len(queries), len(vectors)), -np.inf, np.float32)
+    visitor, visit = visited.value_parent_indices().to_numpy(), visited.flatten().to_numpy()
+    by_leaf = np.argsort(visit)
+    leaves, starts = np.unique(visit[by_leaf], return_index=True)
+    for own, guests in zip(leaves, np.split(visitor[by_leaf], starts[1:]), strict=True):
+        rows = np.flatnonzero(leaf == own)
+        scores[np.ix_(guests, rows)] = queries[guests] @ vectors[rows].T
+    return scores
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt((vectors * vectors).sum(axis=-1))
