@@ -47,7 +47,9 @@ def test_escaping_leaves_no_control_string_and_is_reversible(spark):
         assert escaped == text or any(marker in text.replace("\\", "") for marker in CONTROL_STRINGS)
 
 
-def test_windows_repeat_the_system_turn_and_history_but_not_their_loss(spark):
+@pytest.mark.parametrize("stretch_turns", [chat.STRETCH_TURNS, 5])
+def test_windows_repeat_the_system_turn_and_history_but_not_their_loss(spark, monkeypatch, stretch_turns):
+    monkeypatch.setattr(chat, "STRETCH_TURNS", stretch_turns)
     rows = [(1, turn, role, f"{role[0]}{turn}") for turn, role in enumerate(["system", *["user", "assistant"] * 3])]
     windows = format_conversations(inline_table(spark, TURNS, rows), lambda _: F.lit(10), budget=50, history=20)
     first, second = windows.orderBy("first_turn").collect()

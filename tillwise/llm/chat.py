@@ -1,23 +1,29 @@
 """Format conversations as training windows that fit a token budget.
 
-Prefix sums of the turns' tokens lay a conversation out on an axis, which is cut into cells as wide as the budget
-allows. The turns that end in one cell are a window's new turns; if the first of them begins too early for all to
-fit, it gets a window of its own. No cut depends on the one before, so even an endless conversation spreads over tasks.
+One shuffle brings a conversation's turns together, and prefix sums of their tokens choose the windows. A very long
+conversation is first cut into stretches, each with the earlier turns that its windows may repeat, so that it spreads
+over many tasks.
 """
 
-from collections.abc import Callable, Sequence
+import itertools
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.errors import SettingError
 from tillwise.llm import chat_template
 from tillwise.llm.chat_template import ASSISTANT, SYSTEM
-from tillwise.llm.columns import readable
-from tillwise.scratch import spool
+from tillwise.llm.columns import batch_function, readable
+from tillwise.operators.frames import numbered, stacked
+from tillwise.scratch import counted, lookup_table, spool
 
-# Prefix sums are taken within stretches of so many turn numbers, and then across the stretches' totals.
-STRETCH_TURNS = 4096
+# A window always ends after so many turns of a conversation.
+STRETCH_TURNS = 2048
+
+_SPAN = pa.struct({"history": pa.int32(), "start": pa.int32(), "end": pa.int32()})
 
 
 def format_conversations(
@@ -26,34 +32,38 @@ def format_conversations(
     """One row for each window over rows of ``conv_id``, ``turn``, ``role`` and ``text``. Other columns are ignored.
 
     A window repeats the conversation's opening system turn, if it has one, and whole earlier turns of up to
-    ``history`` tokens. Then come its new turns; each turn is new in exactly one window. Columns: ``conv_id``;
-    ``first_turn``, the place of its first new turn, from 0; ``n_repeated``, the turns before that; ``text``;
-    ``loss_spans``, ``start`` and ``end`` in code points of the new assistant texts; ``n_tokens`` by ``count_tokens``
-    on each written turn; and ``over_budget``. No turn is ever cut: one too long for the budget stands alone with the
-    system turn, and its window is marked.
+    ``history`` tokens. Then come as many new turns as fit; each turn is new in exactly one window. Columns:
+    ``conv_id``; ``first_turn``, the place of its first new turn, from 0; ``n_repeated``, the turns before that;
+    ``text``; ``loss_spans``, ``start`` and ``end`` in code points of the new assistant texts; ``n_tokens`` by
+    ``count_tokens`` on each written turn; and ``over_budget``. No turn is ever cut: one too long for the budget
+    stands alone with the system turn, and its window is marked.
 
     Turns go by ``turn``, nulls last, then role and text. Repeated rows are all turns. A null role or text is empty,
-    and the rows with a null ``conv_id`` are one conversation.
+    and the rows with a null ``conv_id`` are one conversation. No rows give no windows.
     """
     if not 0 <= 2 * history <= budget or budget < 1:
         raise SettingError(f"the history can take at most half of a positive budget, not {history} of {budget}")
-    role = readable("role")
-    written = turns.select(
-        F.struct("conv_id").alias("conv"),
-        "turn",
-        role.alias("role"),
-        chat_template.escaped(readable("text")).alias("body"),
+    entry = F.struct(F.isnull("turn").alias("last"), "turn", *(readable(name).alias(name) for name in ("role", "text")))
+    rows = _in_stretches(turns.select(F.struct("conv_id").alias("conv"), entry.alias("entry")), history)
+    rows = rows.withColumn("tokens", F.greatest(count_tokens(_written(F.col("entry"))), F.lit(1)).cast("long"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "entry", "tokens"))).alias("turns")
+    stretches = rows.groupBy("conv", "begin").agg(in_order)
+
+    first = F.col("turns")[0]
+    stretches = stretches.withColumns(
+        {
+            "retained": ((first["entry"]["role"] == SYSTEM) & (first["place"] == 0)).cast("int"),
+            "earlier": F.size(F.filter("turns.place", lambda place: place < F.col("begin"))),
+        }
     )
-    tokens = F.greatest(count_tokens(_piece()), F.lit(1)).cast("long")
-    placed = spool(_with_prefix_sums(spool(written.withColumn("tokens", tokens))))
 
-    room = F.greatest(budget - F.col("system_tokens"), F.lit(1))
-    lead = F.least(F.lit(history), F.floor(room / 2))
-    cell = F.greatest(F.ceil((F.col("end") - F.col("system_tokens") - lead) / (room - lead)) - 1, F.lit(0))
-    cell_begin = F.col("system_tokens") + cell * (room - lead)
-    overhangs = (F.col("end") - F.col("tokens") < cell_begin) & (cell > 0)
-    placed = placed.withColumns({"room": room, "lead": lead, "cell": cell, "overhangs": overhangs})
-    return _assembled(_window_turns(placed)).withColumn("over_budget", F.col("n_tokens") > budget)
+    def choose(batch: pa.Array) -> pa.Array:
+        return pa.array([list(_spans(*row.values(), budget, history)) for row in batch.to_pylist()], pa.list_(_SPAN))
+
+    spans = batch_function(choose, "array<struct<history: int, start: int, end: int>>")
+    stretches = stretches.withColumn("spans", spans(F.struct("turns.tokens", "retained", "earlier")))
+    windows = stretches.select("conv.conv_id", F.inline_outer(F.transform("spans", _window)))
+    return windows.withColumn("over_budget", F.col("n_tokens") > budget)
 
 
 def read_back(windows: DataFrame) -> DataFrame:
@@ -67,60 +77,59 @@ def read_back(windows: DataFrame) -> DataFrame:
     return windows.withColumns({"turns": new_turns, "targets": F.transform("loss_spans", target)})
 
 
-def _piece() -> Column:
-    return chat_template.rendered(F.col("role"), F.col("body"))
-
-
-def _with_prefix_sums(turns: DataFrame) -> DataFrame:
-    """Add each turn's ``place``, the tokens up to its ``end``, and its conversation's ``system_tokens``."""
+def _in_stretches(rows: DataFrame, history: int) -> DataFrame:
+    """Add each turn's ``place``, and the place at which its stretch has its ``begin``: 0 in a short conversation.
 
-    def so_far(amount: Column, within: Sequence[str], order: Sequence[Column | str]) -> Column:
-        return F.sum(amount).over(Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-
-    order = ["turn", "role", chat_template.unescaped(F.col("body"))]
-    turns = turns.withColumn("stretch", F.struct(F.isnull("turn"), F.floor(F.col("turn") / STRETCH_TURNS)))
-    own = F.when(F.col("role") == SYSTEM, F.col("tokens")).otherwise(0).alias("system_tokens")
-    first = F.min(F.struct(*order[:2], F.when(F.col("role") == SYSTEM, order[2]), own))["system_tokens"].alias("first")
-    totals = turns.groupBy("conv", "stretch").agg(F.count("*").alias("count"), F.sum("tokens").alias("sum"), first)
-    earlier = totals.select(
-        "conv",
-        "stretch",
-        *((so_far(F.col(name), ["conv"], ["stretch"]) - F.col(name)).alias(name) for name in ("count", "sum")),
-        F.first("first").over(Window.partitionBy("conv").orderBy("stretch")).alias("system_tokens"),
-    )
-    sums = {
-        "place": F.col("count") + so_far(F.lit(1), ["conv", "stretch"], order) - 1,
-        "end": F.col("sum") + so_far(F.col("tokens"), ["conv", "stretch"], order),
-    }
-    return turns.join(earlier, ["conv", "stretch"]).withColumns(sums).drop("turn", "stretch", "count", "sum")
-
-
-def _window_turns(placed: DataFrame) -> DataFrame:
-    """Each turn once for every window it stands in. History lies in the window's own cell or in the one before."""
-    start, end = F.col("end") - F.col("tokens"), F.col("end")
-    spans = placed.groupBy("conv", "cell", "overhangs").agg(
-        F.min("place").alias("first_turn"),
-        F.max("place").alias("last_turn"),
-        F.greatest(F.min(start - F.col("lead")), F.max(end - F.col("room"))).alias("history_from"),
-    )
-    is_system = (F.col("place") == 0) & (F.col("role") == SYSTEM)
-    system_cell = F.lit(-2)
-    spans = spans.withColumn("cell", F.explode(F.array("cell", F.col("cell") - 1, system_cell))).drop("overhangs")
-    turns = placed.withColumn("cell", F.when(is_system, system_cell).otherwise(F.col("cell")))
-    is_wanted = is_system | (F.col("place") >= F.col("first_turn")) | (start >= F.col("history_from"))
-    return turns.join(spans, ["conv", "cell"]).where(is_wanted & (F.col("place") <= F.col("last_turn")))
-
-
-def _assembled(turns: DataFrame) -> DataFrame:
-    is_new = F.col("place") >= F.col("first_turn")
-    in_window = Window.partitionBy("conv", "first_turn").orderBy("place")
-    body_end = F.sum(F.length("piece")).over(in_window) - F.length(chat_template.closing(F.col("role")))
-    span = F.struct((body_end - F.length("body")).alias("start"), body_end.alias("end"))
-    turns = turns.withColumn("piece", _piece()).withColumn("span", F.when(is_new & (F.col("role") == ASSISTANT), span))
-    windows = turns.groupBy("conv", "first_turn").agg(
-        F.count_if(~is_new).alias("n_repeated"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("place", "piece")))["piece"], "").alias("text"),
-        F.sort_array(F.collect_list("span")).alias("loss_spans"),
-        F.sum("tokens").alias("n_tokens"),
+    A turn comes again in the later stretches that may repeat it. Each turn has a token, so ``history`` turns suffice.
+    """
+    long, num_long = counted(rows.groupBy("conv").count().where(F.col("count") > STRETCH_TURNS))
+    unnumbered = dict.fromkeys(("place", "begin"), F.lit(0).cast("long"))
+    if not num_long:
+        return rows.withColumns(unnumbered)
+    long = lookup_table(long)
+    ordered = numbered(rows.join(long, "conv"), ["conv", "entry"], "position", store=spool)
+    firsts = lookup_table(ordered.groupBy("conv").agg(F.min("position").alias("first")))
+    place = F.col("position") - F.col("first")
+    last_use = F.least(F.when((place > 0) | (F.col("entry.role") != SYSTEM), place + history), F.col("count") - 1)
+    begins = F.sequence(place - place % STRETCH_TURNS, last_use, F.lit(STRETCH_TURNS))
+    stretched = ordered.join(firsts, "conv").withColumn("place", place).withColumn("begin", F.explode(begins))
+    return stacked([rows.join(long, "conv", "anti").withColumns(unnumbered), stretched])
+
+
+def _spans(tokens: list[int], retained: int, earlier: int, budget: int, history: int) -> Iterator[tuple[int, int, int]]:
+    """Where each window's history begins, and its new turns begin and end. The first ``earlier`` turns are not new."""
+    sums, start = [0, *itertools.accumulate(tokens)], earlier
+    while start < len(tokens):
+        kept = min(retained, start)
+        room = budget - sums[kept]
+        begin = bisect_left(sums, max(sums[start] - history, sums[start + 1] - room), kept, start)
+        end = max(start + 1, bisect_right(sums, sums[begin] + room) - 1)
+        yield begin, start, end
+        start = end
+
+
+def _written(entry: Column) -> Column:
+    return chat_template.rendered(entry["role"], entry["text"])
+
+
+def _window(span: Column) -> Column:
+    kept = F.slice("turns", 1, F.least("retained", span["start"]))
+    repeated = F.concat(kept, F.slice("turns", span["history"] + 1, span["start"] - span["history"]))
+    new = F.slice("turns", span["start"] + 1, span["end"] - span["start"])
+
+    def append(window: Column, entry: Column) -> Column:
+        text = F.concat(window["text"], _written(entry))
+        start = F.length(window["text"]) + F.length(chat_template.opening(entry["role"]))
+        end = F.length(text) - F.length(chat_template.closing(entry["role"]))
+        with_target = F.array_append(window["loss_spans"], F.struct(start.alias("start"), end.alias("end")))
+        spans = F.when(entry["role"] == ASSISTANT, with_target).otherwise(window["loss_spans"])
+        return window.withField("text", text).withField("loss_spans", spans)
+
+    head = F.struct(
+        (F.col("begin") + span["start"] - F.col("earlier")).alias("first_turn"),
+        F.size(repeated).alias("n_repeated"),
+        F.array_join(F.transform(repeated["entry"], _written), "").alias("text"),
+        F.array().cast("array<struct<start: int, end: int>>").alias("loss_spans"),
+        F.aggregate(F.concat(repeated, new)["tokens"], F.lit(0).cast("long"), lambda a, b: a + b).alias("n_tokens"),
     )
-    return windows.select("conv.conv_id", "first_turn", "n_repeated", "text", "loss_spans", "n_tokens")
+    return F.aggregate(new["entry"], head, append)

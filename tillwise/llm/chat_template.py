@@ -45,9 +45,9 @@ def closing(role: Column) -> Column:
     return F.concat(marker, F.lit("\n"))
 
 
-def rendered(role: Column, body: Column) -> Column:
-    """A whole turn around an ``escaped`` text."""
-    return F.concat(opening(role), body, closing(role))
+def rendered(role: Column, text: Column) -> Column:
+    """A whole turn."""
+    return F.concat(opening(role), escaped(text), closing(role))
 
 
 def parsed(formatted: Column) -> Column:

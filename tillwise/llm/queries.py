@@ -162,23 +162,18 @@ def chat_round_trip(turns: DataFrame, tokenizer_dir: str | None = None) -> DataF
     A digest needs its conversation in order. The windows stream through it, so none is held whole.
     """
     codec = multilingual_codec(tokenizer_dir)
-    windows = chat.read_back(chat.format_conversations(turns, lambda text: F.size(codec.encode(text))))
+    windows = chat.format_conversations(turns, lambda text: F.size(codec.encode(text)))
+    windows = chat.read_back(windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn"))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     parts = windows.select(
         F.col("conv_id").cast("long"),
-        "first_turn",
         F.size("turns").alias("n_turns"),
         F.array_join(lines, "").alias("turns"),
         F.array_join("targets", "").alias("loss"),
         F.length("text").alias("formatted_chars"),
     )
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
     columns = "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string"
-    return in_order.mapInArrow(_conversation_digests, f"{columns}, formatted_chars bigint, n_windows bigint")
-
-
-def _little_endian(lists: pa.Array) -> pa.Array:
-    return pa.array([ids.astype("<u4").tobytes() for ids in lists.to_numpy(zero_copy_only=False)], pa.binary())
+    return parts.mapInArrow(_conversation_digests, f"{columns}, formatted_chars bigint, n_windows bigint")
 
 
 def _conversation_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
