@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import by_id, records, with_clashing_columns
 from tillwise.llm.queries import read_corpus_table
 from tillwise.scratch import spool
@@ -43,3 +44,9 @@ def test_a_corpus_without_texts_gives_no_rows(spark, small_dir, tmp_path, rows):
     save_table(read_corpus_table(spark, small_dir, "benchmark"), str(tmp_path), "benchmark")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.count() == 0 and "token_ids" in result.columns
+
+
+def test_losing_all_shuffle_output_again_and_again_changes_nothing(spark, small_dir, request):
+    expected = rows_of(corpus_pipeline.run(spark, small_dir))
+    request.getfixturevalue("losing_executors")
+    assert_same_rows(corpus_pipeline.run(spark, small_dir), expected)

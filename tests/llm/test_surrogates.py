@@ -66,10 +66,15 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert lamb == texts[1]
     her, hers, _, him, his = russian.split()
     assert her in GIVEN_NAMES["Cyrillic", "female"] and him in GIVEN_NAMES["Cyrillic", "male"]
-    assert regex.fullmatch(r"\p{Cyrillic}{4}ова \p{Cyrillic}{4}ов", f"{hers} {his}") and "Петров" not in russian
+    assert regex.fullmatch(r"(\p{Cyrillic}{4})ова \1ов", f"{hers} {his}") and "Петров" not in russian
     assert greek.split()[0] in GIVEN_NAMES["Greek", "male"] and regex.fullmatch(r"\p{Greek}+ \p{Greek}{10}ος", greek)
 
 
+def test_a_mistyped_card_is_replaced_and_stays_apart_from_the_right_one(spark):
+    cards = ["4111111111111111", "4111111111111112"]
+    assert len({*cards, *replaced(spark, cards)}) == 4
+
+
 def test_crowded_formats_still_give_every_entity_a_value_of_its_own(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "PATIENCE", 1)
     entities = [("ip", f"1.{number // 100}.{number // 10 % 10}.{number % 10}") for number in range(1000)]

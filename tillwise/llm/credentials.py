@@ -4,6 +4,7 @@ The patterns need a telltale keyword or shape. A learned format also finds a cre
 long token is scored by each format's automaton, and by one for the corpus's ordinary long words.
 """
 
+import math
 import re
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -42,6 +43,8 @@ MAX_EXAMPLE_CHARS = 200
 
 # A member of a format is at most so much less likely than its examples, in natural logarithms for each character.
 _SLACK = 0.4
+# Without examples of ordinary words, any of a candidate's 66 characters is as likely as another.
+_BY_CHANCE = -math.log(66)
 _ORDINARY = ""
 _SAMPLE_SHARDS = 64
 _SECRETS = "array<struct<kind: string, start: bigint, end: bigint, log_odds: double>>"
@@ -66,7 +69,7 @@ class Formats:
         if not fits:
             return None
         likelihood, kind = max(fits)
-        return likelihood - (self.ordinary.log_likelihood(token) if self.ordinary else -float("inf")), kind
+        return likelihood - (self.ordinary.log_likelihood(token) if self.ordinary else _BY_CHANCE * len(token)), kind
 
 
 def label_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:

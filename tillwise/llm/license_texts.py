@@ -43,9 +43,7 @@ _GNU = {
     "agpl-3.0": ("GNU Affero General Public License", "3"),
 }
 
-# Wording that grants a license or withholds one.
-NOTICES = (
-    ("all-rights-reserved", f"{_COPYRIGHT} All rights reserved."),
+_GRANTS = (
     (
         "apache-2.0",
         f"""{_UNDER} Apache License, {_optional("Version")} 2.0
@@ -95,3 +93,10 @@ NOTICES = (
     ),
     ("unlicense", "This is free and unencumbered software released into the public domain."),
 )
+
+# Wording that grants a license, declares one in a source file, or withholds all.
+NOTICES = (
+    *_GRANTS,
+    *((label, f"SPDX-License-Identifier: {label}") for label in dict(_GRANTS)),
+    ("all-rights-reserved", f"{_COPYRIGHT} All rights reserved."),
+)

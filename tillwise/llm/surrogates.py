@@ -86,7 +86,8 @@ def assign_surrogates(entities: DataFrame, key: str, names: GivenNames = GIVEN_N
     waiting, settled = entities, []
     for attempt in itertools.count():
         taken = stacked([entities.withColumn("surrogate", entity), *settled]).select("kind", "surrogate")
-        drawn = waiting.withColumn("seed", computed_once(_hmac(key, F.concat_ws(":", kind, F.lit(attempt), entity))))
+        seed = _hmac(key, F.concat_ws(":", kind, F.lit(attempt), *_parts(kind, entity)[:2]))
+        drawn = waiting.withColumn("seed", computed_once(seed))
         fresh = _drawn(kind, entity, F.col("seed"), attempt // PATIENCE)
         claims = stacked([drawn.select(kind, entity, F.coalesce(traded, fresh).alias("surrogate")), taken])
         is_first = F.row_number().over(Window.partitionBy(kind, surrogate).orderBy(entity.asc_nulls_first())) == 1
@@ -134,8 +135,11 @@ def _hmac(key: str, message: Column) -> Column:
     return digest
 
 
-def _drawn(kind: Column, entity: Column, seed: Column, growth: int) -> Column:
-    """A value in the entity's format that ``seed`` decides, longer by ``growth`` symbols."""
+def _parts(kind: Column, entity: Column) -> list[Column]:
+    """The head that stays, the body that is replaced, and the tail that stays. Check digits are in none of them.
+
+    The tail does not enter the draw, so the female and male forms of a family name remain one family.
+    """
     kept_ends = (
         F.when(kind == "email", r"^()(.*)(\.[^.]+)$")
         .when(kind == "card", "^(.)(.*).()$")
@@ -143,7 +147,12 @@ def _drawn(kind: Column, entity: Column, seed: Column, growth: int) -> Column:
         .when(kind == NAME, f"^()(.{{2,}}?)({'|'.join(GENDERED_ENDINGS)}|)$")
         .otherwise("^()(.*)()$")
     )
-    head, body, tail = (F.regexp_replace(entity, kept_ends, F.lit(f"${group}")) for group in (1, 2, 3))
+    return [F.regexp_replace(entity, kept_ends, F.lit(f"${group}")) for group in (1, 2, 3)]
+
+
+def _drawn(kind: Column, entity: Column, seed: Column, growth: int) -> Column:
+    """A value in the entity's format that ``seed`` decides, longer by ``growth`` symbols."""
+    head, body, tail = _parts(kind, entity)
     body = _scrambled(F.concat(F.repeat(F.left(body, F.lit(1)), growth), body), seed)
     luhn_digit = (10 - personal_data.luhn_sum(F.concat(head, body, F.lit("0")))) % 10
     iban_digits = F.format_string("%02d", 98 - personal_data.iban_remainder(F.concat(head, F.lit("00"), body)))
