@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tillwise.errors import SettingError
 from tillwise.llm import bpe, chat, credentials, decontamination, jaccard, language, licenses, neighbours, urls
-from tillwise.llm.columns import batch_function
 from tillwise.llm.surrogates import replace_personal_data
 from tillwise.sources.tables import inline_table, table_path
 
@@ -140,11 +139,12 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, a digest of its ids, and a digest of the bytes they decode to."""
-    codec = multilingual_codec(tokenizer_dir)
-    encoded = bpe.tokenize(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), codec)
-    packed = batch_function(_little_endian, "binary")("token_ids")
-    digests = F.sha2(packed, 256).alias("ids_sha256"), F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256")
-    return encoded.select("doc_id", "n_tokens", *digests)
+    both = multilingual_codec(tokenizer_dir).round_trip("text", packed=True).alias("both")
+    return read_corpus_table(spark, data_dir, "documents").select("doc_id", both).select(
+        "doc_id",
+        (F.length("both.ids") / 4).cast("long").alias("n_tokens"),
+        *(F.sha2(f"both.{name}", 256).alias(f"{name}_sha256") for name in ("ids", "decoded")),
+    )
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
