@@ -1,7 +1,6 @@
 """A hierarchical k-means tree over unit vectors, and its best-bin-first traversal (Muja and Lowe, 2009)."""
 
 import heapq
-import itertools
 import math
 from dataclasses import dataclass
 
@@ -9,12 +8,19 @@ import numpy as np
 
 _ITERATIONS = 10
 
+# An unopened node is credited with a leaf that is so many standard deviations nearer than its own centre.
+_OPTIMISM = 2.5
+
 
 @dataclass(frozen=True)
 class KMeansTree:
-    """Node 0 is the root. Each node has a unit ``centre`` and a range of ``children``, which is empty for a leaf."""
+    """Node 0 is the root. Each node has a unit ``centre`` and a range of ``children``, which is empty for a leaf.
+
+    Its ``spread`` is the standard deviation by which a query's cosine with its leaves differs from that with itself.
+    """
 
     centres: np.ndarray
+    spreads: np.ndarray
     children: list[range]
 
     @classmethod
@@ -27,7 +33,11 @@ class KMeansTree:
             children.append(range(len(centres), len(centres) + len(clusters)))
             centres += [centre for centre, _ in clusters]
             members += [own[rows] for _, rows in clusters]
-        return cls(np.array(centres), children)
+        centres, variances = np.array(centres), np.zeros(len(centres))
+        for node, below in reversed(list(enumerate(children))):
+            if below:
+                variances[node] = np.mean((centres[below] - centres[node]) ** 2) + variances[below].mean()
+        return cls(centres, np.sqrt(variances), children)
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by going to the nearest child every time."""
@@ -39,13 +49,14 @@ class KMeansTree:
         return leaves
 
     def best_bins(self, vector: np.ndarray, num_visits: int) -> list[int]:
-        """The first leaves to come off a queue that always opens the nearest node not yet explored."""
-        queue, visited = [(0.0, 0)], []
+        """The first leaves to come off a queue that always opens the most promising node not yet explored."""
+        queue, visited, vector = [(0.0, 0)], [], vector / np.linalg.norm(vector)
         while queue and len(visited) < num_visits:
             _, node = heapq.heappop(queue)
             if children := self.children[node]:
-                distances = -(self.centres[children.start : children.stop] @ vector)
-                for entry in zip(distances.tolist(), itertools.count(children.start)):
+                below = slice(children.start, children.stop)
+                distances = -(self.centres[below] @ vector) - _OPTIMISM * self.spreads[below]
+                for entry in zip(distances.tolist(), children, strict=True):
                     heapq.heappush(queue, entry)
             else:
                 visited.append(node)
