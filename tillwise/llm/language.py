@@ -104,7 +104,7 @@ def train_languages(
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), readable(text_col).alias("text"))
     counts = map_batches(labelled.where("lang IS NOT NULL"), count_grams, "lang string, gram bigint, count bigint")
     counts = spool(counts.where("gram > 0").groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
+    totals = lookup_table(counts.groupBy("lang").agg(F.sum("count").alias("total")))
     shares = counts.join(totals, "lang").groupBy("gram").agg(F.max(F.col("count") / F.col("total")).alias("share"))
     kept = lookup_table(shares.orderBy(F.desc("share"), "gram").limit(max_grams).select("gram"))
     return _model_of(counts.join(kept, "gram").toArrow())

@@ -85,7 +85,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, url_col: s
     rule = F.col("rule")
     strongest = F.max_by(rule, F.struct(rule["confidence"], rule["freq"], rule["verdict"], rule["tokens"]))
     matched = _matching(urls.withColumn("tokens", tokens_of(F.col("url"))), mined).groupBy("url").agg(strongest)
-    decided = _longest_listed(urls, listed).join(matched, "url", "full").toDF(url, by_list, by_mining)
+    decided = spool(_longest_listed(urls, listed).join(matched, "url", "full").toDF(url, by_list, by_mining))
     columns = {
         "host": host_of(F.col(url_col)),
         "path": path_of(F.col(url_col)),
