@@ -10,7 +10,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import DOCS, documents, prose, records, with_clashing_columns
 from tillwise import SettingError, scratch
-from tillwise.llm import jaccard, queries, queries_sql, shingles
+from tillwise.llm import jaccard, queries, queries_sql, shingles, tiles
 from tillwise.sources.tables import inline_table, table_path
 
 
@@ -61,7 +61,7 @@ def test_components_and_links_are_those_of_all_pairs(spark, seed, width, percent
 
 def test_tiny_tiles_and_blocks_and_no_broadcast_change_nothing(spark, monkeypatch, set_conf):
     monkeypatch.setattr(jaccard, "TILE_MEMBERS", 4)
-    monkeypatch.setattr(jaccard, "_MATRIX_COLUMNS", 16)
+    monkeypatch.setattr(tiles, "_MATRIX_COLUMNS", 16)
     monkeypatch.setattr(shingles, "BLOCK_BYTES", 2000)
     monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 0)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")

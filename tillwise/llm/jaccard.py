@@ -7,30 +7,25 @@
    the homes of its shingles. So near copies travel once or twice, not once for every shingle.
 4. A home filters its pairs of groups, expands what is left to members, and verifies those. A crowded home is cut
    into tiles of a bounded size. A tile returns a spanning forest and link counts, never the pairs.
-"""
 
-from collections.abc import Callable
+Aggregates are stored before they are joined back, because Spark splits a hot key only in a join of two plain tables.
+"""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.errors import SettingError
 from tillwise.llm.columns import readable, text_key
 from tillwise.llm.shingles import ordered_sets
-from tillwise.llm.words import bounds_of, ranges
+from tillwise.llm.tiles import tile_join
 from tillwise.network.groups import connected_components
-from tillwise.scratch import lookup_table, spool
+from tillwise.scratch import lookup_table, measured, spool
 
 # About how much one side of a tile holds.
 TILE_MEMBERS = 500
 TILE_SHINGLES = 250_000
 
 _ROW_BYTES = 64
-_MATRIX_COLUMNS = 4096
-_FOUND = "twins binary, root binary, links bigint"
 
 
 def similarity_classes(
@@ -45,8 +40,9 @@ def similarity_classes(
     A text that is null or has no words links with nothing. Repeated rows link with each other like any copies.
     A row with a null id takes part, but names no component. No rows give no rows.
     """
-    rows = spool(_keyed_rows(docs, id_col, text_col))
-    return rows.join(_classify_texts(docs, rows, text_col, width, percent), "key").select(
+    texts = _keyed_texts(docs, id_col, text_col)
+    rows = spool(_sizes(texts))
+    return rows.join(_classify_texts(texts, rows, width, percent), "key").select(
         F.col("id").alias(id_col),
         F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
@@ -61,8 +57,8 @@ def drop_near_duplicates(
 
     Of a repeated row one stays. Rows without words are nobody's duplicates, and all stay.
     """
-    rows = _keyed_rows(docs, id_col, text_col)
-    linked = _classify_texts(docs, rows, text_col, width, percent).where("size > 0 AND links > 0")
+    texts = _keyed_texts(docs, id_col, text_col)
+    linked = _classify_texts(texts, _sizes(texts), width, percent).where("size > 0 AND links > 0")
     whole = docs.select(F.struct("*").alias("row"), text_key(text_col).alias("key"))
     whole = whole.join(lookup_table(linked.select("key", "copies", "is_first")), "key", "left")
     row_id = F.col("row")[id_col]
@@ -72,46 +68,40 @@ def drop_near_duplicates(
     return single.select("row.*").union(copied.select("row.*"))
 
 
-def _keyed_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(id_col, text_key(text_col), F.octet_length(text_col)).toDF("id", "key", "num_bytes")
+def _keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(id_col, text_key(text_col), readable(text_col)).toDF("id", "key", "text")
+
 
+def _sizes(texts: DataFrame) -> DataFrame:
+    return texts.select("id", "key", F.octet_length("text").alias("num_bytes"))
 
-def _classify_texts(docs: DataFrame, rows: DataFrame, text_col: str, width: int, percent: int) -> DataFrame:
+
+def _classify_texts(texts: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """Per distinct text: ``key``, ``copies``, ``size``, ``links``, ``component_id``, and if it ``is_first`` there."""
     if width < 1 or percent not in range(1, 101):
         raise SettingError(f"need a width of 1 or more and a whole percentage up to 100, not {width} and {percent}")
-    totals = F.min("id").alias("id"), F.count("*").alias("copies"), F.max("num_bytes").alias("num_bytes")
-    index = spool(rows.groupBy("key").agg(*totals))
-    texts, num_bytes = _distinct_texts(docs, index, text_col)
-    sets = spool(ordered_sets(texts, num_bytes, width, percent).withColumn("twins", _twin_key()))
+    texts, num_bytes = _distinct_texts(texts, rows)
+    # Texts are ordered by their smallest id, so that the root of a component is the one that names it.
+    rank = F.struct(F.isnull("id").alias("is_nameless"), "id", "key")
+    sets = spool(ordered_sets(texts, num_bytes, width, percent).withColumns({"twins": _twin_key(), "rank": rank}))
     members = spool(_members(sets, percent))
-    found = spool(_tiles(members).groupBy("home", "low", "high").applyInArrow(_tile_join(percent), _FOUND))
 
-    size, overlap, copies = F.col("size"), F.col("num_shared"), F.col("copies")
-    outside = found.groupBy("twins").agg(F.sum("links").alias("outside"))
-    forest = found.where("twins != root").select(F.col("twins").alias("src"), F.col("root").alias("dst")).distinct()
-    reach = members.select("twins", "weight", "num_shared").join(outside, "twins", "left")
-    reach = reach.join(connected_components(forest).toDF("twins", "root"), "twins", "left")
+    size, overlap = F.col("size"), F.col("num_shared")
     twins_link = 100 * overlap >= percent * (2 * size - overlap)
-    classes = sets.join(reach, "twins", "left").select(
-        "key",
-        "size",
-        F.coalesce("root", F.when(twins_link, F.col("twins")), "key").alias("component"),
-        (F.when(twins_link, F.col("weight")).otherwise(copies) - 1 + F.coalesce("outside", F.lit(0))).alias("links"),
-    )
-    classes = classes.join(index, "key")
-    firsts = classes.groupBy("component").agg(F.min(F.struct(F.isnull("id"), "id", "key")).alias("first"))
-    own = {"component_id": F.col("first.id"), "is_first": F.col("first.key") == F.col("key")}
-    return classes.join(firsts, "component").withColumns(own).drop("id")
+    links = F.when(twins_link, F.col("weight")).otherwise(F.col("copies")) - 1 + F.coalesce("outside", F.lit(0))
+    first = F.coalesce("root", F.when(twins_link, F.col("member")), "rank")
+    own = first["id"].alias("component_id"), (first["key"] == F.col("key")).alias("is_first")
+    classes = sets.join(spool(_reach(members, percent)), "twins", "left")
+    return spool(classes.select("key", "copies", "size", links.alias("links"), *own))
 
 
-def _distinct_texts(docs: DataFrame, index: DataFrame, text_col: str) -> tuple[DataFrame, int]:
-    """``key``, ``copies`` and ``text`` of each text once, and their bytes. Only copied texts are shuffled for it."""
-    num_bytes = index.agg(F.sum(F.col("num_bytes") + _ROW_BYTES)).first()[0] or 0
-    texts = docs.select(text_key(text_col).alias("key"), readable(text_col).alias("text"))
+def _distinct_texts(texts: DataFrame, rows: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``text`` once, with ``key``, ``copies`` and smallest ``id``, and their bytes. Only copies are shuffled."""
+    index = rows.groupBy("key").agg(F.count("*").alias("copies"), F.max("num_bytes").alias("num_bytes"))
+    index, totals = measured(index, spool, num_bytes=F.coalesce(F.sum(F.col("num_bytes") + _ROW_BYTES), F.lit(0)))
     texts = texts.join(lookup_table(index.where("copies > 1").select("key", "copies")), "key", "left")
-    single = texts.where("copies IS NULL").withColumn("copies", F.lit(1))
-    return single.unionByName(texts.where("copies > 1").distinct()), num_bytes
+    once = texts.where("copies > 1").groupBy("key", "text", "copies").agg(F.min("id").alias("id"))
+    return texts.where("copies IS NULL").withColumn("copies", F.lit(1)).unionByName(once), totals["num_bytes"]
 
 
 def _twin_key() -> Column:
@@ -120,34 +110,49 @@ def _twin_key() -> Column:
 
 
 def _members(sets: DataFrame, percent: int) -> DataFrame:
-    """One row for all twins, with their number as ``weight``, their ``group`` and the length of its prefix.
+    """One ``member`` for all twins, with their rows as ``weight``, their ``group`` and the length of its prefix.
 
     A prefix is one shingle longer than a similar set can lack. Shingles of a single text are already left out.
     """
-    members = sets.where(F.size("shared") > 0).groupBy("twins", "size", "shared").agg(F.sum("copies").alias("weight"))
+    twins = sets.where(F.size("shared") > 0).groupBy("twins", "size", "shared")
+    members = twins.agg(F.min("rank").alias("member"), F.sum("copies").alias("weight"))
     prefix_size = (F.size("shared") - F.ceil(F.col("size") * percent / 100) + 1).cast("int")
     prefix = F.slice("shared", 1, prefix_size).cast("array<string>")
     group = text_key(F.concat_ws(",", "size", prefix))
     return members.withColumns({"num_shared": F.size("shared"), "prefix_size": prefix_size, "group": group})
 
 
-def _homes(members: DataFrame) -> DataFrame:
-    """``group`` and its ``homes``. Two groups whose prefixes overlap have a home in common."""
-    groups = members.select("group", F.slice("shared", 1, F.col("prefix_size")).alias("prefix")).distinct()
-    claim = F.struct(F.size("prefix"), F.xxhash64("group").alias("home")).alias("claim")
-    postings = groups.select("group", claim, "prefix").select("group", "claim", F.explode("prefix").alias("shingle"))
-    homes = postings.groupBy("shingle").agg(F.max("claim")["home"].alias("home"))
-    return postings.join(homes, "shingle").groupBy("group").agg(F.collect_set("home").alias("homes"))
+def _reach(members: DataFrame, percent: int) -> DataFrame:
+    """Each member with the rows ``outside`` it that it links with, and its component's ``root``; null without links."""
+    rank = members.schema["member"].dataType.simpleString()
+    tiles = _tiles(members).groupBy("home", "low", "high")
+    found = spool(tiles.applyInArrow(tile_join(percent), f"member {rank}, root {rank}, links bigint"))
+    outside = found.groupBy("member").agg(F.sum("links").alias("outside"))
+    roots = connected_components(found.where("member != root").toDF("src", "dst", "links")).toDF("member", "root")
+    linked = outside.join(roots, "member")
+    return members.select("twins", "member", "weight", "num_shared").join(linked, "member", "left")
+
+
+def _stays(members: DataFrame) -> DataFrame:
+    """Each ``group`` and its ``stays``: the homes that have two members or more, and the ``parts`` of each.
+
+    Two groups whose prefixes overlap have a home in common.
+    """
+    load = F.sum(F.greatest(F.lit(1 / TILE_MEMBERS), F.col("num_shared") / TILE_SHINGLES)).alias("load")
+    prefix = F.slice("shared", 1, F.col("prefix_size")).alias("prefix")
+    groups = members.groupBy("group", "prefix_size", prefix).agg(F.count("*").alias("count"), load)
+    postings = spool(groups.withColumn("shingle", F.explode("prefix")).drop("prefix"))
+    home = F.xxhash64(F.max(F.struct("prefix_size", "group"))).alias("home")
+    housed = postings.join(spool(postings.groupBy("shingle").agg(home)), "shingle")
+    housed = spool(housed.select("group", "home", "count", "load").distinct())
+    homes = housed.groupBy("home").agg(F.sum("count").alias("guests"), F.ceil(F.sum("load")).alias("parts"))
+    stays = housed.join(spool(homes.where("guests > 1")), "home").groupBy("group")
+    return spool(stays.agg(F.collect_list(F.struct("home", "parts")).alias("stays")))
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """The members of each ``home`` of two or more, dealt into parts, once for each tile of parts ``low``, ``high``."""
-    housed = members.select("twins", "group", "num_shared").join(_homes(members), "group")
-    housed = spool(housed.select("twins", "num_shared", F.explode("homes").alias("home")))
-    load = F.greatest(F.count("*") / TILE_MEMBERS, F.sum("num_shared") / TILE_SHINGLES)
-    homes = housed.groupBy("home").agg(F.count("*").alias("count"), F.ceil(load).alias("parts")).where("count > 1")
-    stays = housed.join(homes, "home").groupBy("twins").agg(F.collect_list(F.struct("home", "parts")).alias("stays"))
-    visits = members.join(stays, "twins").select("*", F.inline("stays"))
+    """The members of each ``home``, dealt into its parts, once for every tile of the parts ``low`` and ``high``."""
+    visits = members.join(_stays(members), "group").select("*", F.inline("stays"))
     visits = visits.withColumns(
         {
             "earlier_homes": F.filter("stays.home", lambda home: home < F.col("home")),
@@ -156,85 +161,3 @@ def _tiles(members: DataFrame) -> DataFrame:
     )
     tiles = visits.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return tiles.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("stays")
-
-
-def _tile_join(percent: int) -> Callable[[pa.Table], pa.Table]:
-    def join(tile: pa.Table) -> pa.Table:
-        """For each member with links here: how many rows it links with, and one member for all it is connected to."""
-        sides = [np.flatnonzero(pc.equal(tile["part"], tile[side]).to_numpy()) for side in ("low", "high")]
-        linked = np.zeros((tile.num_rows, tile.num_rows), bool)
-        linked[np.ix_(*sides)] = _similar(*(tile.take(side) for side in sides), percent)
-        linked |= linked.T
-        np.fill_diagonal(linked, False)
-        links = linked @ tile["weight"].to_numpy()
-        found = {"twins": tile["twins"], "root": tile["twins"].take(_roots(linked)), "links": links}
-        return pa.table(found).filter(links > 0)
-
-    return join
-
-
-def _similar(left: pa.Table, right: pa.Table, percent: int) -> np.ndarray:
-    """Which members link. A pair that has an earlier home in common is left to that home."""
-    (left_groups, left_group), (right_groups, right_group) = _groups(left), _groups(right)
-    prefixes = (_flat(side["shared"], side["prefix_size"]) for side in (left_groups, right_groups))
-    homes = (_flat(side["earlier_homes"]) for side in (left_groups, right_groups))
-    most_overlap = np.minimum.outer(left_groups["num_shared"].to_numpy(), right_groups["num_shared"].to_numpy())
-    group_pairs = _suffices(most_overlap, left_groups, right_groups, percent)
-    group_pairs &= (_overlaps(*prefixes) > 0) & (_overlaps(*homes) == 0)
-
-    pairs = group_pairs[np.ix_(left_group, right_group)]
-    rows, columns = np.flatnonzero(pairs.any(axis=1)), np.flatnonzero(pairs.any(axis=0))
-    left, right = left.take(rows), right.take(columns)
-    overlap = _overlaps(_flat(left["shared"]), _flat(right["shared"]))
-    pairs[np.ix_(rows, columns)] &= _suffices(overlap, left, right, percent)
-    return pairs
-
-
-def _groups(members: pa.Table) -> tuple[pa.Table, np.ndarray]:
-    """One member of each group, and every member's group."""
-    _, first, group = np.unique(members["group"].to_numpy(), return_index=True, return_inverse=True)
-    return members.take(first), group
-
-
-def _suffices(overlap: np.ndarray, left: pa.Table, right: pa.Table, percent: int) -> np.ndarray:
-    sizes = np.add.outer(left["size"].to_numpy(), right["size"].to_numpy())
-    return (100 + percent) * overlap.astype(np.int64) >= percent * sizes
-
-
-def _flat(lists: pa.ChunkedArray, leading: pa.ChunkedArray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The entries of all lists, or the ``leading`` ones of each, and how many each list gave."""
-    values, sizes = pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy()
-    if leading is None:
-        return values, sizes
-    return values[ranges(bounds_of(sizes)[:-1], leading.to_numpy())], leading.to_numpy()
-
-
-def _overlaps(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The size of each left set's intersection with each right set, by products of incidence matrices."""
-    common = np.intersect1d(left[0], right[0])
-    overlap = np.zeros((len(left[1]), len(right[1])), np.int64)
-    for start in range(0, len(common), _MATRIX_COLUMNS):
-        columns = common[start : start + _MATRIX_COLUMNS]
-        overlap += (_incidence(*left, columns) @ _incidence(*right, columns).T).astype(np.int64)
-    return overlap
-
-
-def _incidence(values: np.ndarray, sizes: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    near = np.flatnonzero((values >= columns[0]) & (values <= columns[-1]))
-    column = np.searchsorted(columns, values[near])
-    is_there = columns[column] == values[near]
-    matrix = np.zeros((len(sizes), len(columns)), np.float32)
-    matrix[np.searchsorted(np.cumsum(sizes), near[is_there], "right"), column[is_there]] = 1
-    return matrix
-
-
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """For each node of an adjacency matrix, the first node it is connected to."""
-    roots, unreached = np.arange(len(linked)), linked.any(axis=1)
-    while unreached.any():
-        frontier = np.flatnonzero(unreached)[:1]
-        root = frontier[0]
-        while len(frontier):
-            roots[frontier], unreached[frontier] = root, False
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & unreached)
-    return roots

@@ -24,7 +24,7 @@ BLOCKS_PER_BUCKET = 4
 
 
 def ordered_sets(texts: DataFrame, num_bytes: int, width: int, percent: int) -> DataFrame:
-    """``key``, ``copies``, ``size`` and ``shared`` for distinct texts with ``key``, ``copies`` and ``text``.
+    """Rows that each have a ``key`` and a ``text`` of their own, with ``size`` and ``shared`` in place of the text.
 
     ``size`` counts the distinct shingles of ``width`` words. ``shared`` has the 64-bit hashes of those that other
     texts hold too, rarest first. It is empty if they are under ``percent`` of the set, since such a text cannot
@@ -33,7 +33,7 @@ def ordered_sets(texts: DataFrame, num_bytes: int, width: int, percent: int) ->
     cores = texts.sparkSession.sparkContext.defaultParallelism
     num_blocks = max(cores, math.ceil(num_bytes / BLOCK_BYTES))
     num_buckets = max(cores, num_blocks // BLOCKS_PER_BUCKET)
-    word_chars = alphabet(WORD_CHARS)
+    word_chars, kept = alphabet(WORD_CHARS), texts.drop("text").schema
 
     def ask(block: pa.Table) -> pa.Table:
         shingles, _ = _shingle_sets(block, word_chars, width)
@@ -44,12 +44,12 @@ def ordered_sets(texts: DataFrame, num_bytes: int, width: int, percent: int) ->
         _, asked_as = np.unique(_addresses(shingles, num_buckets), return_inverse=True)
         commonness = bytes_of(answers.sort_by("bucket")["commonness"].combine_chunks())[0][asked_as]
         shared = _rarest_first(shingles, sizes, commonness, percent)
-        return pa.table({"key": block["key"], "copies": block["copies"], "size": sizes, "shared": shared})
+        return block.select(kept.names).append_column("size", [sizes]).append_column("shared", shared)
 
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(num_blocks))).groupBy("block")
     questions = blocks.applyInArrow(ask, "block bigint, bucket bigint, shingles binary, counts binary")
     answers = questions.groupBy("bucket").applyInArrow(_answers, "block bigint, bucket bigint, commonness binary")
-    schema = "key binary, copies bigint, size bigint, shared array<bigint>"
+    schema = f"{kept.toDDL()}, size bigint, shared array<bigint>"
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(order, schema)
 
 
