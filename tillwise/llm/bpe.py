@@ -60,7 +60,10 @@ class PerfectHash:
 
 
 class BytePairCodec:
-    """Encodes and decodes columns. A token's id is its rank. Special tokens are not recognised: they are text."""
+    """Encodes and decodes columns. A token's id is its rank. Special tokens are not recognised: they are text.
+
+    What the pattern takes for a letter or digit follows the Unicode version of the installed ``regex`` package.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)) or len(set(ranks.values())) < len(ranks):
