@@ -65,6 +65,12 @@ def test_rules_equal_those_of_mllib(spark):
     assert_same_rows(mine(baskets).rules.select(*RULE_COLUMNS), rows_of(expected.select(*RULE_COLUMNS)))
 
 
+def test_fp_growth_in_shards_finds_the_same_sets(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "BASKETS_PER_SHARD", 500)
+    found = itemsets.fp_growth_itemsets(baskets_frame(spark, BASKETS * 10), 10 * len(BASKETS), 110)
+    assert counts_of(found) == brute_force.itemsets(BASKETS * 10, 110)
+
+
 def test_a_lift_exactly_at_the_limit_is_kept_in_both_directions(spark):
     baskets = [["A", "B"]] * 11 + [["A"]] * 4 + [["C"]] * 3
     rules = cross_sell_rules(mine(baskets_frame(spark, baskets)).rules)
@@ -138,6 +144,8 @@ def test_the_most_frequent_sets_of_each_size(spark, baskets):
 
 
 def test_a_set_can_earn_enough_although_its_subsets_do_not(spark, monkeypatch):
+    monkeypatch.setattr("tillwise.operators.revenue.SETS_PER_BLOCK", 6)
+    monkeypatch.setattr("tillwise.kernels.branches._PAIRS_PER_STEP", 7)
     monkeypatch.setattr(pairs, "TILE_SIZE", 3)
     monkeypatch.setattr("tillwise.operators.revenue.LONG_BRANCH", 4)
     rng = random.Random(3)

@@ -147,6 +147,16 @@ def test_scoring_in_blocks_gives_the_best_of_all_products(spark, tmp_path, monke
     assert_same_rows(model.recommend(limit=2).drop("rank"), expected)
 
 
+def test_best_sellers_learned_in_parts_still_follow_the_customers_tastes(spark, monkeypatch):
+    monkeypatch.setattr(tastes, "BUYERS_PER_PART", 40)
+    aisles = [[f"{aisle} {number}" for number in range(8)] for aisle in ("Tea", "Soap")]
+    missing = {f"C{n}": aisles[n % 2][n // 2 % 8] for n in range(240)}
+    lines = [line("T", name, customer_id=f"C{n}") for n in range(240) for name in aisles[n % 2]]
+    lines = lines_frame(spark, [sale for sale in lines if sale.product_name != missing[sale.customer_id]])
+    recommended = tastes.TasteModel.fit(lines, rank=2).recommend(limit=1)
+    assert_same_rows(recommended.select("customer_id", "product_name"), missing.items())
+
+
 @pytest.mark.parametrize("num_products", [0, 6, 66])
 def test_products_may_end_exactly_with_a_block(spark, monkeypatch, num_products):
     monkeypatch.setattr(tastes, "FIRST_BLOCK_PRODUCTS", 6)

@@ -22,6 +22,9 @@ POPULARITY_WEIGHT = 2.0
 
 PURCHASES_PER_BLOCK = 20_000_000
 
+# ALS brings all buyers of a product to one task. One with more is learned in parts, whose factors add up.
+BUYERS_PER_PART = 1_000_000
+
 # How many products' factors are sent to the tasks at a time, and how many scores a task holds at once.
 FIRST_BLOCK_PRODUCTS = 1_000
 MAX_BLOCK_PRODUCTS = 100_000
@@ -54,8 +57,10 @@ class TasteModel:
         histories, num_customers = counted(histories, spool)
         customers = numbered(histories, ["customer_id"], "customer", store=spool)
 
-        purchases = customers.select("customer", F.explode("bought"))
-        customer_factors, product_factors = _factorize(purchases, num_purchases, rank, iterations, seed)
+        purchases = customers.select("customer", F.explode("bought").alias("product"))
+        purchases = purchases.join(lookup_table(products.select("product", "count")), "product")
+        sizes = num_purchases, products.count()
+        customer_factors, product_factors = _factorize(purchases, *sizes, rank, iterations, seed)
         popularity = POPULARITY_WEIGHT * F.col("count") / num_customers
         return cls(
             _with_factor(customer_factors, "customer", customers, F.lit(1.0)).drop("customer"),
@@ -130,15 +135,22 @@ def _with_factor(factors: DataFrame, key: str, owners: DataFrame, extra: Column)
     return learned.withColumn("factors", F.array_append(F.col("factors").cast("array<double>"), extra))
 
 
-def _factorize(purchases: DataFrame, size: int, rank: int, iterations: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """The factors of the customers and of the products in ``size`` distinct purchases."""
+def _factorize(
+    purchases: DataFrame, size: int, num_products: int, rank: int, iterations: int, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The factors of customers and products, from ``size`` distinct purchases with their product's buyer ``count``."""
     spark = purchases.sparkSession
     if not size:
         return (inline_table(spark, "id int, features array<float>"),) * 2
     estimator = ALS(rank=rank, maxIter=iterations, seed=seed, implicitPrefs=True, alpha=2.0, regParam=0.3)
-    estimator.setNumBlocks(max(spark.sparkContext.defaultParallelism, size // PURCHASES_PER_BLOCK))
-    fitted = estimator.fit(purchases.toDF("user", "item").withColumn("rating", F.lit(1)))
-    return fitted.userFactors, fitted.itemFactors
+    blocks = max(spark.sparkContext.defaultParallelism, size // PURCHASES_PER_BLOCK)
+    # ALS deals items to blocks by the remainder of their number, so this stride sends each part to the next block.
+    stride = (num_products // blocks + 1) * blocks + 1
+    part = F.pmod(F.xxhash64("customer"), F.ceil(F.col("count") / BUYERS_PER_PART))
+    ratings = purchases.select("customer", F.col("product") + part * stride, F.lit(1))
+    fitted = estimator.setNumBlocks(blocks).fit(ratings.toDF("user", "item", "rating"))
+    added_up = F.array(*(F.sum(F.col("features")[axis]) for axis in range(rank)))
+    return fitted.userFactors, fitted.itemFactors.groupBy(F.col("id") % stride).agg(added_up)
 
 
 def _best_of_block(customers: DataFrame, block: pa.Table, limit: int) -> DataFrame:

@@ -42,6 +42,9 @@ MIN_COUNT_PER_CHUNK = 25
 # A chunk with more sets than this gives up, and the search goes on level by level if that leaves any doubt.
 MAX_SETS_PER_CHUNK = 400_000
 
+# FP-Growth mines about this many baskets together, which bounds the tree of even a best seller.
+BASKETS_PER_SHARD = 2_000_000
+
 _REPORT = "items array<string>, freq bigint, slack bigint"
 
 
@@ -101,14 +104,18 @@ def levelwise_itemsets(baskets: DataFrame, num_baskets: int, min_count: int, max
 def fp_growth_itemsets(baskets: DataFrame, num_baskets: int, min_count: int) -> DataFrame:
     """The same table from MLlib's FP-Growth.
 
-    FP-Growth builds the tree of all baskets that hold a product within one task, so it suits data
-    whose trees fit an executor's memory.
+    FP-Growth builds the tree of all baskets that hold a product within one task. So the baskets are dealt into
+    shards, and each shard's products get names of their own: one fit then mines all shards apart. A frequent set
+    reaches its share of the count in some shard, and the sets found in any are counted in all baskets.
     """
-    # Half a basket below the count keeps MLlib's own float ceiling from moving the threshold.
-    min_support = min(1.0, (min_count - 0.5) / max(num_baskets, 1))
-    partitions = max(baskets.sparkSession.sparkContext.defaultParallelism, num_baskets // BASKETS_PER_CHUNK)
-    found = FPGrowth(minSupport=min_support, numPartitions=partitions).fit(baskets).freqItemsets
-    frequent = found.where(F.col("freq") >= min_count).withColumn("items", F.sort_array("items"))
+    shards = max(1, min(math.ceil(num_baskets / BASKETS_PER_SHARD), min_count // MIN_COUNT_PER_CHUNK))
+    if shards == 1:
+        return with_support(materialize(_fp_growth(baskets, num_baskets, min_count)), F.lit(num_baskets))
+    dealt = baskets.withColumn("shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)))
+    renamed = spool(dealt.select(F.transform("items", lambda name: F.concat_ws(" ", "shard", name)).alias("items")))
+    found = _fp_growth(renamed, num_baskets, math.ceil(min_count / shards))
+    names = F.transform("items", lambda name: F.substr(name, F.instr(name, " ") + 1)).alias("items")
+    frequent = count_sets(baskets, found.select(names)).where(F.col("freq") >= min_count)
     return with_support(materialize(frequent), F.lit(num_baskets))
 
 
@@ -163,6 +170,14 @@ def with_support(counts: DataFrame, num_baskets: Column, *keys: str) -> DataFram
     )
 
 
+def _fp_growth(baskets: DataFrame, num_baskets: int, min_count: int) -> DataFrame:
+    # Half a basket below the count keeps MLlib's own float ceiling from moving the threshold.
+    min_support = min(1.0, (min_count - 0.5) / max(num_baskets, 1))
+    partitions = max(baskets.sparkSession.sparkContext.defaultParallelism, num_baskets // BASKETS_PER_CHUNK)
+    found = FPGrowth(minSupport=min_support, numPartitions=partitions).fit(baskets).freqItemsets
+    return found.where(F.col("freq") >= min_count).withColumn("items", F.sort_array("items"))
+
+
 def _level_by_level(
     baskets: DataFrame, frequent: Callable[[DataFrame], DataFrame], by: str | None, max_size: int | None
 ) -> DataFrame:
