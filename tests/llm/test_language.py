@@ -74,6 +74,7 @@ def test_odd_texts_have_a_defined_language_and_only_identified_ones_are_kept(spa
 def test_empty_tables_teach_nothing_and_give_nothing(spark, model):
     ignorant = train_languages(inline_table(spark, LABELLED))
     assert by_id(identify_languages(documents(spark, ["some words"]), ignorant), "lang_pred") == {0: "und"}
+    assert by_id(keep_identified(documents(spark, ["some words", "123", None]), ignorant), "text") == {0: "some words"}
     assert identify_languages(documents(spark, []), model).count() == 0
 
 

@@ -70,6 +70,11 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert greek.split()[0] in GIVEN_NAMES["Greek", "male"] and regex.fullmatch(r"\p{Greek}+ \p{Greek}{10}ος", greek)
 
 
+def test_without_listed_names_a_title_still_announces_one(spark):
+    result = replace_personal_data(documents(spark, ["Mrs. Zelda Quill met John Roe."]), "test key", names={})
+    assert re.fullmatch(r"Mrs\. (?!Zelda)[A-Z][a-z]{3}a (?!Quill)[A-Z][a-z]{4} met John Roe\.", result.first().text)
+
+
 def test_a_mistyped_card_is_replaced_and_stays_apart_from_the_right_one(spark):
     cards = ["4111111111111111", "4111111111111112"]
     assert len({*cards, *replaced(spark, cards)}) == 4

@@ -129,7 +129,12 @@ def identify_languages(
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text", switch_penalty: float = 12.0
 ) -> DataFrame:
-    """The rows, unchanged, to which ``identify_languages`` gives a language with at least ``min_score``."""
+    """The rows, unchanged, to which ``identify_languages`` gives a language with at least ``min_score``.
+
+    An empty model can judge nothing, so it keeps every row that has a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col(text_col).rlike(_LETTERS))
     spans = unused_name(docs, "spans")
     leader = _leading_language(F.col(spans))
     spanned = docs.withColumn(spans, language_spans(text_col, model, switch_penalty))

@@ -64,10 +64,13 @@ def build_index(
     if branching < 2 or leaf_size < 1 or max_sample < 1:
         raise SettingError("a tree needs a branching of 2 or more, and a positive leaf size and sample")
     rows = spool(_usable(frame, id_col, vector_col))
-    commonest = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    rows = rows.where(F.size("vector") == (commonest["size"] if commonest else 0))
-    sample = rows.orderBy(F.xxhash64("id")).limit(max_sample).toArrow()["vector"]
-    tree = KMeansTree.fit(unit(_matrix(sample)) if commonest else np.ones((1, 1)), branching, leaf_size)
+    lengths = rows.groupBy(F.size("vector").alias("size")).count()
+    length, num_rows = lengths.orderBy(F.desc("count"), "size").first() or (0, 0)
+    rows = rows.where(F.size("vector") == length)
+    # Thinned first, since a plain limit would take that many rows from every partition.
+    drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(max(num_rows, 1))) < max_sample)
+    sample = drawn.orderBy(F.xxhash64("id")).limit(max_sample).toArrow()["vector"]
+    tree = KMeansTree.fit(unit(_matrix(sample)) if len(sample) else np.ones((1, length or 1)), branching, leaf_size)
 
     file_under = batch_function(lambda vectors: pa.array(tree.leaves_of(_matrix(vectors))), "int")
     rows = rows.withColumn("leaf", file_under("vector"))

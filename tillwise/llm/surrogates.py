@@ -82,6 +82,7 @@ def assign_surrogates(entities: DataFrame, key: str, names: GivenNames = GIVEN_N
     """
     kind, entity, surrogate = F.col("kind"), F.col("entity"), F.col("surrogate")
     trades = F.create_map(*map(F.lit, itertools.chain.from_iterable(_traded_names(key, names).items())))
+    trades = trades.cast("map<string, string>")
     traded = F.when(kind == NAME, F.try_element_at(trades, entity))
     waiting, settled = entities, []
     for attempt in itertools.count():
