@@ -48,6 +48,7 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, monkeypatch):
 )
 def test_queries_give_the_same_result_when_nothing_fits_a_broadcast(spark, shop_dir, monkeypatch, set_conf, name):
     monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("tillwise.operators.containment.LONG_BASKET", 3)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_matches_sql(QUERIES[name](spark, shop_dir), shop_dir, sql_of(QUERIES[name]))
 

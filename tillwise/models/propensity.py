@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import utc
 from tillwise.functions.odds import log_loss, log_odds_of, probability_of
+from tillwise.operators.containment import ProductLookup
 from tillwise.operators.frames import computed_once
 from tillwise.operators.itemsets import partitioned_itemsets
 from tillwise.operators.rules import derive_rules, one_product_rules
-from tillwise.scratch import counted, lookup_table
+from tillwise.scratch import counted, materialize
 from tillwise.sources.tables import inline_table, save_table, table_path
 from tillwise.thresholds import CROSS_SELL_MIN_CONFIDENCE, Thresholds
 
@@ -38,7 +39,7 @@ class PropensityModel:
         pairs = partitioned_itemsets(baskets, num_baskets, thresholds.min_count(num_baskets), max_size=2)
         rules = one_product_rules(derive_rules(pairs, thresholds.min_confidence))
         offers = rules.select("trigger_product", F.col("consequent").alias("offer"), "confidence")
-        offers = lookup_table(_with_rivals(offers))
+        offers = materialize(_with_rivals(offers))
         # Examples with equal features are fitted once, with a weight: their number levels off as data grows.
         features = list(_features())
         label = F.col("bought").cast("double").alias("label")
@@ -53,7 +54,7 @@ class PropensityModel:
     def load(cls, spark: SparkSession, folder: str) -> "PropensityModel":
         """Read a saved model."""
         intercept, weights = spark.read.parquet(table_path(folder, "weights")).first()
-        return cls(lookup_table(spark.read.parquet(table_path(folder, "offers"))), intercept, weights)
+        return cls(spark.read.parquet(table_path(folder, "offers")), intercept, weights)
 
     def save(self, folder: str) -> None:
         """Write the offers and the weights, replacing earlier ones."""
@@ -90,9 +91,8 @@ def _with_rivals(offers: DataFrame) -> DataFrame:
 
 def _examples(baskets: DataFrame, offers: DataFrame) -> DataFrame:
     return (
-        baskets.withColumn("items", computed_once(F.array_distinct("items")))
-        .withColumn("trigger_product", F.explode("items"))
-        .join(offers, "trigger_product")
+        ProductLookup(offers, "trigger_product")
+        .join(baskets)
         .withColumn("held", computed_once(F.array_intersect("triggers", "items")))
         .withColumn("bought", F.array_contains("items", F.col("offer")))
         .withColumns(_features())

@@ -19,6 +19,32 @@ MAX_BROADCAST_SETS = 500_000
 LONG_BASKET = 500
 
 
+class ProductLookup:
+    """Stored rows that each name a product in their column ``key``, for joining with the baskets that hold it."""
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        rows, found = scratch.measured(rows, size=scratch.size_in_bytes(rows))
+        self._rows, self._key = scratch.join_side(rows, found["size"]), key
+        self._is_broadcast = found["size"] <= scratch.MAX_BROADCAST_BYTES
+
+    def join(self, baskets: DataFrame) -> DataFrame:
+        """One row, with the columns of both, for each basket and row whose product is among its ``items``.
+
+        Without a broadcast, a basket is shuffled once for each of its products. A long one sends only its number.
+        """
+        baskets = baskets.withColumn("items", computed_once(F.array_distinct("items")))
+        if self._is_broadcast:
+            return self._by_product(baskets)
+        baskets = scratch.spool(baskets.withColumn("_basket", F.monotonically_increasing_id()))
+        is_long = F.size("items") > LONG_BASKET
+        met = self._by_product(baskets.where(is_long)).select("_basket", *self._rows.columns)
+        in_long = baskets.where(is_long).join(met, "_basket")
+        return self._by_product(baskets.where(~is_long)).unionByName(in_long).drop("_basket")
+
+    def _by_product(self, baskets: DataFrame) -> DataFrame:
+        return baskets.withColumn(self._key, F.explode_outer("items")).join(self._rows, self._key)
+
+
 class SetIndex:
     """Distinct rows that each have a non-empty product set, arranged for finding those that lie within a basket.
 
@@ -30,22 +56,18 @@ class SetIndex:
     def __init__(self, patterns: DataFrame, members: str) -> None:
         spread = patterns.withColumn("_anchor", F.explode(members))
         rarest = F.min(F.struct("_uses", "_anchor"))["_anchor"]
-        self._filed = scratch.lookup_table(
+        filed = (
             spread.join(spread.groupBy("_anchor").agg(F.count("*").alias("_uses")), "_anchor")
             .groupBy(members)
             .agg(rarest.alias("_anchor"), F.collect_set(F.struct(*patterns.columns)).alias("_rows"))
             .select("_anchor", F.array_remove(members, F.col("_anchor")).alias("_others"), "_rows")
         )
+        self._filed = ProductLookup(filed, "_anchor")
 
     def match(self, baskets: DataFrame) -> DataFrame:
         """One row, with the columns of both, for each basket and indexed row whose set is among its ``items``."""
-        return (
-            baskets.withColumn("items", computed_once(F.array_distinct("items")))
-            .withColumn("_anchor", F.explode_outer("items"))
-            .join(self._filed, "_anchor")
-            .where(contains_all("items", "_others"))
-            .select(*baskets.columns, F.inline("_rows"))
-        )
+        matches = self._filed.join(baskets).where(contains_all("items", "_others"))
+        return matches.select(*baskets.columns, F.inline("_rows"))
 
 
 def count_sets(baskets: DataFrame, sets: DataFrame, by: str | None = None) -> DataFrame:
@@ -65,26 +87,12 @@ def count_sets(baskets: DataFrame, sets: DataFrame, by: str | None = None) -> Da
     elif found["count"] <= MAX_BROADCAST_SETS and found["size"] <= scratch.MAX_BROADCAST_BYTES:
         partial = _count_in_place(baskets, sets.toArrow()["items"].combine_chunks())
     else:
-        partial = _join_with_baskets(baskets, sets.toDF("wanted")).toDF("group", "items").withColumn("freq", F.lit(1))
+        matches = SetIndex(sets.toDF("wanted"), "wanted").match(baskets)
+        partial = matches.select("group", F.col("wanted").alias("items"), F.lit(1).alias("freq"))
     groups = [F.col("group").alias(by)] if by else []
     return partial.groupBy(*groups, "items").agg(F.sum("freq").alias("freq"))
 
 
-def _join_with_baskets(baskets: DataFrame, sets: DataFrame) -> DataFrame:
-    """``group`` and ``wanted`` of every match. Long baskets are matched product by product, so as not to be copied."""
-    is_long = F.size("items") > LONG_BASKET
-    in_long = (
-        scratch.spool(baskets.where(is_long).withColumn("basket", F.monotonically_increasing_id()))
-        .select("group", "basket", F.explode("items").alias("member"))
-        .join(sets.withColumn("member", F.explode("wanted")).hint("merge"), "member")
-        .groupBy("group", "basket", "wanted")
-        .count()
-        .where(F.col("count") == F.size("wanted"))
-    )
-    in_others = SetIndex(sets, "wanted").match(baskets.where(~is_long))
-    return in_others.select("group", "wanted").union(in_long.select("group", "wanted"))
-
-
 def _count_in_place(baskets: DataFrame, sets: pa.ListArray) -> DataFrame:
     shipped = baskets.sparkSession.sparkContext.broadcast(sets)
 
