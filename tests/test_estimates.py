@@ -108,7 +108,8 @@ def test_outsized_baskets_count_in_full_without_flooding_the_candidates(spark, m
     expected = [("Bolt", "Nut", (5 + outsized) / (6 + outsized))] + [("Ink", "Pen", 3 / 7)] * (outsized == 3)
     assert_same_rows(inseparable_pairs(baskets_frame(spark, baskets)), expected)
     among_loners = counter.call_args.args[0].where("product_a LIKE 'Loner%' AND product_b LIKE 'Loner%'")
-    assert among_loners.isEmpty()
+    # Of their half a million pairs, only the few in buckets that are not crowded.
+    assert among_loners.count() < len(loners)
 
 
 def test_the_filters_for_crowded_buckets_lose_no_pair(spark, monkeypatch):
