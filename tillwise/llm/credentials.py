@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.automata import Automaton, infer_automata
 from tillwise.llm.columns import batch_function, readable
-from tillwise.operators.frames import top
-from tillwise.scratch import spool
+from tillwise.scratch import lookup_table, spool
 
 
 class Pattern(NamedTuple):
@@ -46,7 +45,6 @@ _SLACK = 0.4
 # Without examples of ordinary words, any of a candidate's 66 characters is as likely as another.
 _BY_CHANCE = -math.log(66)
 _ORDINARY = ""
-_SAMPLE_SHARDS = 64
 _SECRETS = "array<struct<kind: string, start: bigint, end: bigint, log_odds: double>>"
 _SECRET = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64()})
 
@@ -97,17 +95,15 @@ def label_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def learn_formats(labelled: DataFrame, max_examples: int = 1000, min_examples: int = 5) -> Formats:
     """Infer the formats of rows of ``kind`` and ``value``. A null kind marks an ordinary word.
 
-    Each kind is fitted on at most ``max_examples`` distinct values, drawn by hash. Values that are null or could
+    Each kind is fitted on about ``max_examples`` distinct values at most, drawn by hash. Values that are null or could
     not be a candidate are passed over, and a kind that has fewer than ``min_examples`` left gets no format.
     """
     value = F.rtrim("value", F.lit("=."))
     values = labelled.select(F.coalesce("kind", F.lit(_ORDINARY)).alias("kind"), value.alias("value"))
     values = values.where(F.col("value").rlike(rf"\A{CANDIDATE}\z") & (F.length("value") <= MAX_EXAMPLE_CHARS))
-    draw = F.xxhash64("value")
-    sharded = values.distinct().withColumn("shard", F.pmod(draw, F.lit(_SAMPLE_SHARDS)))
-    sample = spool(top(top(sharded, max_examples, [draw], ["kind", "shard"]), max_examples, [draw], ["kind"]))
-    attested = sample.groupBy("kind").count().where(F.col("count") >= min_examples)
-    automata = infer_automata(sample.join(attested, "kind", "semi"))
+    values = spool(values.distinct())
+    attested = lookup_table(values.groupBy("kind").count().where(F.col("count") >= min_examples))
+    automata = infer_automata(values.join(attested, "kind").where(F.pmod(F.xxhash64("value"), "count") < max_examples))
     ordinary = automata.pop(_ORDINARY, None)
     return Formats(automata, ordinary)
 
