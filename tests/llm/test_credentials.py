@@ -100,4 +100,5 @@ def test_the_query_keeps_every_span_of_the_patterns(spark, medium_dir):
         counts = (sum(secret[0] == kind for secret in base) for kind in ("assign", "access", "hex"))
         expected.append((doc["doc_id"], *counts, hashlib.sha256(",".join(printed).encode()).hexdigest()))
     assert_same_rows(result.drop("spans", "log_odds"), expected)
-    assert result.where("log_odds > 10").count() == result.where("spans != ''").count() > 0
+    num_leaky = sum(map(bool, spans.values()))
+    assert result.where("log_odds > 10 AND contains(spans, 'like_')").count() == num_leaky > 0

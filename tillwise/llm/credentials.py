@@ -111,26 +111,25 @@ def learn_formats(labelled: DataFrame, max_examples: int = 1000, min_examples: i
 def find_secrets(docs: DataFrame, formats: Formats, text_col: str = "text", min_log_odds: float = 10.0) -> DataFrame:
     """The rows with ``secrets``, which replaces any column of that name. A null or empty text has none.
 
-    Each secret has ``kind``, ``start`` and ``end`` in code points, and the ``log_odds`` of its best format, if it
-    fits one. A pattern's span is its whole match, leftmost and without overlaps among its own kind. The formats add
-    every candidate that reaches ``min_log_odds``, unless a pattern has just that span. Secrets are sorted by start,
-    then as in ``PATTERNS``, with learned ones last.
+    Each secret has ``kind``, ``start`` and ``end`` in code points, and ``log_odds``. A pattern's span is its whole
+    match, leftmost and without overlaps among its own kind, and has null odds. The formats add every candidate that
+    reaches ``min_log_odds``, whether or not a pattern has it too. Secrets are sorted by start, then as in
+    ``PATTERNS``, with learned ones last.
     """
     patterns = {kind: re.compile(pattern.regex, re.ASCII) for kind, pattern in PATTERNS.items()}
     candidates = re.compile(CANDIDATE)
 
     def secrets_in(text: str) -> list[tuple]:
-        fits = {token.span(): fit for token in candidates.finditer(text) if (fit := formats.best_fit(token[0]))}
         found = [
-            (kind, *match.span(), fits.get(match.span(group), (None,))[0])
+            (kind, *match.span(), None)
             for kind, (_, group, min_length) in PATTERNS.items()
             for match in patterns[kind].finditer(text)
             if len(match[group]) >= min_length
         ]
-        for span in fits.keys() - {secret[1:3] for secret in found}:
-            log_odds, kind = fits[span]
-            if log_odds >= min_log_odds:
-                found.append((LEARNED + kind, *span, log_odds))
+        for token in candidates.finditer(text):
+            log_odds, kind = formats.best_fit(token[0]) or (-math.inf, None)
+            if kind and log_odds >= min_log_odds:
+                found.append((LEARNED + kind, *token.span(), log_odds))
         return sorted(found, key=lambda secret: secret[1])
 
     scan = batch_function(lambda texts: pa.array(map(secrets_in, texts.to_pylist()), pa.list_(_SECRET)), _SECRETS)
