@@ -12,9 +12,10 @@ _MATRIX_COLUMNS = 4096
 
 
 def tile_join(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Gives, for each linked member of a tile, how many rows it links with and one ``root`` for all it reaches."""
+    """Gives, for each linked member of a tile, how many rows it links with and ``root``, the smallest it reaches."""
 
     def join(tile: pa.Table) -> pa.Table:
+        tile = tile.take(pc.array_sort_indices(tile["member"].combine_chunks()))
         sides = [np.flatnonzero(pc.equal(tile["part"], tile[side]).to_numpy()) for side in ("low", "high")]
         linked = np.zeros((tile.num_rows, tile.num_rows), bool)
         linked[np.ix_(*sides)] = _similar(*(tile.take(side) for side in sides), percent)
