@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import sys
 from pathlib import Path
 
 import numpy as np
@@ -48,6 +49,18 @@ def test_odd_texts_encode_as_in_the_library_and_decode_again(spark, library):
     assert rows_of(encoded.select("token_ids", "n_tokens", codec.decode("token_ids"), "key")) == expected
 
 
+def test_every_code_point_is_split_as_in_the_library(spark):
+    # With these tokens, the ids show whether the character after an "a" or a "1" is in the same pre-token.
+    pairs = (bytes([first, second]) for first in b"a1" for second in range(256))
+    ranks = BYTES | {pair: rank for rank, pair in enumerate(pairs, len(BYTES))}
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    blocks = (range(first, first + 0x800) for first in range(0, sys.maxunicode, 0x800) if first != 0xD800)
+    texts = ["".join(f"a{char}1{char}" for char in map(chr, block)) for block in blocks]
+    encoded = tokenize(documents(spark, texts), BytePairCodec(ranks)).select("doc_id", "token_ids").toArrow()
+    for text, ids in zip(texts, encoded.sort_by("doc_id")["token_ids"], strict=True):
+        assert np.array_equal(ids.values, library.encode_ordinary(text)), f"in the block from U+{ord(text[1]):04X}"
+
+
 def test_a_whole_token_is_taken_even_if_no_merges_lead_to_it(spark):
     codec = BytePairCodec(BYTES | {b"abc": 300, b"aa": 301})
     encoded = tokenize(documents(spark, ["abc", "abcd", "aaa"]), codec).orderBy("doc_id")

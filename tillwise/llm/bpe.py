@@ -25,6 +25,17 @@ from tillwise.llm.words import bounds_of, mixed, ranges, text_hashes
 # The published split pattern of the byte-level vocabularies of 50,000 tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and digits that Unicode added after version 16.0. The tiktoken library splits them off like symbols.
+NEWER_THAN_UNICODE_16 = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U0003fc3f]"
+)
+
 # A task remembers the merges of so many pre-tokens of up to so many bytes.
 REMEMBERED_PIECES, REMEMBERED_BYTES = 200_000, 64
 
@@ -62,7 +73,7 @@ class PerfectHash:
 class BytePairCodec:
     """Encodes and decodes columns. A token's id is its rank. Special tokens are not recognised: they are text.
 
-    What the pattern takes for a letter or digit follows the Unicode version of the installed ``regex`` package.
+    The pattern's letters and digits are those of Unicode 16.0, even though the ``regex`` package knows later ones.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -112,12 +123,19 @@ class BytePairCodec:
         pieces = self._tokens.take(pc.index_in(lists.values, pa.array(self._ids)))
         return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, pieces, mask=lists.is_null()), b"")
 
+    def _pre_tokens(self, text: str, has_newer_chars: bool) -> list[str]:
+        if not has_newer_chars:
+            return self._pattern.findall(text)
+        as_symbols = regex.sub(NEWER_THAN_UNICODE_16, "\N{REPLACEMENT CHARACTER}", text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(as_symbols)]
+
     def _encoder(self) -> Kernel:
         merge = partial(merged_ids, self._ranks)
         remembered = lru_cache(REMEMBERED_PIECES)(merge)
 
         def encode(texts: pa.Array) -> pa.Array:
-            split = [pa.array(self._pattern.findall(text), pa.binary()) for text in texts.to_pylist()]
+            has_newer_chars = pc.match_substring_regex(texts, NEWER_THAN_UNICODE_16).to_pylist()
+            split = [pa.array(own, pa.binary()) for own in map(self._pre_tokens, texts.to_pylist(), has_newer_chars)]
             pieces = pa.concat_arrays(split).dictionary_encode()
             distinct, piece = pieces.dictionary, pieces.indices.to_numpy()
             slots = self._hash.slots(text_hashes(distinct))
