@@ -80,7 +80,19 @@ def test_every_turn_is_new_once_and_only_a_single_turn_can_break_the_budget(spar
     assert seen == conversations
 
 
-def test_digests_read_back_from_the_windows_are_those_of_the_rows(spark, medium_dir):
+@pytest.mark.parametrize("stretch_turns", [chat.STRETCH_TURNS, 60])
+def test_windows_in_order_follow_each_other_whether_or_not_they_were_scattered(spark, monkeypatch, stretch_turns):
+    monkeypatch.setattr(chat, "STRETCH_TURNS", stretch_turns)
+    rows = hostile_rows(3)
+    windows = format_conversations(inline_table(spark, TURNS, rows), F.length, 300, 100, in_order=True)
+    places = windows.select(F.spark_partition_id(), "conv_id", "first_turn").collect()
+    runs = [[row.first_turn for row in run] for _, run in itertools.groupby(places, lambda row: row[:2])]
+    assert len(runs) == len(in_order(rows)) and all(run == sorted(run) for run in runs)
+
+
+@pytest.mark.parametrize("stretch_turns", [chat.STRETCH_TURNS, 7])
+def test_digests_read_back_from_the_windows_are_those_of_the_rows(spark, medium_dir, monkeypatch, stretch_turns):
+    monkeypatch.setattr(chat, "STRETCH_TURNS", stretch_turns)
     rows = [tuple(row.values()) for row in records(medium_dir, "conversations")] + hostile_rows(0)
     expected = []
     for conv_id, turns in in_order(rows).items():

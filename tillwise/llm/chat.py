@@ -8,6 +8,7 @@ over many tasks.
 import itertools
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from tillwise.errors import SettingError
 from tillwise.llm import chat_template
 from tillwise.llm.chat_template import ASSISTANT, SYSTEM
 from tillwise.llm.columns import batch_function, readable
-from tillwise.operators.frames import numbered, stacked
+from tillwise.operators.frames import numbered
 from tillwise.scratch import counted, lookup_table, spool
 
 # A window always ends after so many turns of a conversation.
@@ -27,7 +28,11 @@ _SPAN = pa.struct({"history": pa.int32(), "start": pa.int32(), "end": pa.int32()
 
 
 def format_conversations(
-    turns: DataFrame, count_tokens: Callable[[Column], Column], budget: int = 2048, history: int = 512
+    turns: DataFrame,
+    count_tokens: Callable[[Column], Column],
+    budget: int = 2048,
+    history: int = 512,
+    in_order: bool = False,
 ) -> DataFrame:
     """One row for each window over rows of ``conv_id``, ``turn``, ``role`` and ``text``. Other columns are ignored.
 
@@ -40,11 +45,40 @@ def format_conversations(
 
     Turns go by ``turn``, nulls last, then role and text. Repeated rows are all turns. A null role or text is empty,
     and the rows with a null ``conv_id`` are one conversation. No rows give no windows.
+
+    Args:
+        in_order: give each conversation's windows one after another, in one partition. That costs a second shuffle
+            only for conversations of more than ``STRETCH_TURNS`` turns.
     """
     if not 0 <= 2 * history <= budget or budget < 1:
         raise SettingError(f"the history can take at most half of a positive budget, not {history} of {budget}")
     entry = F.struct(F.isnull("turn").alias("last"), "turn", *(readable(name).alias(name) for name in ("role", "text")))
-    rows = _in_stretches(turns.select(F.struct("conv_id").alias("conv"), entry.alias("entry")), history)
+    rows = turns.select(F.struct("conv_id").alias("conv"), entry.alias("entry"))
+    unnumbered = rows.withColumns(dict.fromkeys(("place", "begin"), F.lit(0).cast("long")))
+    windows_of = partial(_windows, count_tokens=count_tokens, budget=budget, history=history)
+    long, num_long = counted(rows.groupBy("conv").count().where(F.col("count") > STRETCH_TURNS))
+    if not num_long:
+        return windows_of(unnumbered)
+    long = lookup_table(long)
+    scattered = windows_of(_in_stretches(rows.join(long, "conv"), history))
+    if in_order:
+        scattered = scattered.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return windows_of(unnumbered.join(long, "conv", "anti")).union(scattered)
+
+
+def read_back(windows: DataFrame) -> DataFrame:
+    """The windows with their new ``turns`` and the ``targets`` under their loss spans, parsed from their text."""
+    turns = chat_template.parsed(F.col("text"))
+
+    def target(span: Column) -> Column:
+        return chat_template.unescaped(F.substr("text", span["start"] + 1, span["end"] - span["start"]))
+
+    new_turns = F.filter(turns, lambda _, place: place >= F.col("n_repeated"))
+    return windows.withColumns({"turns": new_turns, "targets": F.transform("loss_spans", target)})
+
+
+def _windows(rows: DataFrame, count_tokens: Callable[[Column], Column], budget: int, history: int) -> DataFrame:
+    """The windows of each stretch, one after another. A short conversation is one stretch, with all places 0."""
     rows = rows.withColumn("tokens", F.greatest(count_tokens(_written(F.col("entry"))), F.lit(1)).cast("long"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "entry", "tokens"))).alias("turns")
     stretches = rows.groupBy("conv", "begin").agg(in_order)
@@ -66,34 +100,17 @@ def format_conversations(
     return windows.withColumn("over_budget", F.col("n_tokens") > budget)
 
 
-def read_back(windows: DataFrame) -> DataFrame:
-    """The windows with their new ``turns`` and the ``targets`` under their loss spans, parsed from their text."""
-    turns = chat_template.parsed(F.col("text"))
-
-    def target(span: Column) -> Column:
-        return chat_template.unescaped(F.substr("text", span["start"] + 1, span["end"] - span["start"]))
-
-    new_turns = F.filter(turns, lambda _, place: place >= F.col("n_repeated"))
-    return windows.withColumns({"turns": new_turns, "targets": F.transform("loss_spans", target)})
-
-
 def _in_stretches(rows: DataFrame, history: int) -> DataFrame:
-    """Add each turn's ``place``, and the place at which its stretch has its ``begin``: 0 in a short conversation.
+    """Add each turn's ``place`` among the ``count`` of its conversation, and where its stretch has its ``begin``.
 
     A turn comes again in the later stretches that may repeat it. Each turn has a token, so ``history`` turns suffice.
     """
-    long, num_long = counted(rows.groupBy("conv").count().where(F.col("count") > STRETCH_TURNS))
-    unnumbered = dict.fromkeys(("place", "begin"), F.lit(0).cast("long"))
-    if not num_long:
-        return rows.withColumns(unnumbered)
-    long = lookup_table(long)
-    ordered = numbered(rows.join(long, "conv"), ["conv", "entry"], "position", store=spool)
+    ordered = numbered(rows, ["conv", "entry"], "position", store=spool)
     firsts = lookup_table(ordered.groupBy("conv").agg(F.min("position").alias("first")))
     place = F.col("position") - F.col("first")
     last_use = F.least(F.when((place > 0) | (F.col("entry.role") != SYSTEM), place + history), F.col("count") - 1)
     begins = F.sequence(place - place % STRETCH_TURNS, last_use, F.lit(STRETCH_TURNS))
-    stretched = ordered.join(firsts, "conv").withColumn("place", place).withColumn("begin", F.explode(begins))
-    return stacked([rows.join(long, "conv", "anti").withColumns(unnumbered), stretched])
+    return ordered.join(firsts, "conv").withColumn("place", place).withColumn("begin", F.explode(begins))
 
 
 def _spans(tokens: list[int], retained: int, earlier: int, budget: int, history: int) -> Iterator[tuple[int, int, int]]:

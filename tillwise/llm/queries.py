@@ -162,8 +162,7 @@ def chat_round_trip(turns: DataFrame, tokenizer_dir: str | None = None) -> DataF
     A digest needs its conversation in order. The windows stream through it, so none is held whole.
     """
     codec = multilingual_codec(tokenizer_dir)
-    windows = chat.format_conversations(turns, lambda text: F.size(codec.encode(text)))
-    windows = chat.read_back(windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn"))
+    windows = chat.read_back(chat.format_conversations(turns, lambda text: F.size(codec.encode(text)), in_order=True))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     parts = windows.select(
         F.col("conv_id").cast("long"),
