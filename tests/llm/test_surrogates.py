@@ -75,6 +75,47 @@ def test_without_listed_names_a_title_still_announces_one(spark):
     assert re.fullmatch(r"Mrs\. (?!Zelda)[A-Z][a-z]{3}a (?!Quill)[A-Z][a-z]{4} met John Roe\.", result.first().text)
 
 
+def test_an_introduction_announces_a_name_that_is_not_listed(spark):
+    texts = ["My name is Zelda Quill. Call me Zelda.", "Hallo, ich heiße Wendelin.", "my name is not known"]
+    english, german, nameless = replaced(spark, texts)
+    assert re.fullmatch(r"My name is (?!Zelda)([A-Z][a-z]{3}a) (?!Quill)[A-Z][a-z]{4}\. Call me \1\.", english)
+    assert re.fullmatch(r"Hallo, ich heiße (?!Wendelin)[A-Z][a-z]{7}\.", german) and nameless == texts[2]
+
+
+def test_every_spelling_of_an_ipv6_address_gets_the_same_surrogate_in_its_own_layout(spark):
+    same = ["2001:db8::a0:7", "2001:DB8:0:0:0:0:A0:7", "2001:0db8:0000:0000:0000:0000:00a0:0007"]
+    texts = [*same, "2001:db8:a0::7", "2001:db8:5::", "fdab::ab:cd", "fe80::1ff:fe23:4567:890a"]
+    new = [re.fullmatch(r"at \[(.+)]\.", text)[1] for text in replaced(spark, [f"at [{text}]." for text in texts])]
+    assert [re.sub(r"\w", "x", text) for text in new] == [re.sub(r"\w", "x", text) for text in texts]
+    addresses = list(map(ipaddress.IPv6Address, new))
+    assert len(set(addresses[:3])) == 1 and len({*addresses, *map(ipaddress.IPv6Address, texts)}) == 10
+    assert new[1] == new[1].upper() and addresses[-1].is_link_local
+
+
+def test_a_mac_address_keeps_its_separators_and_case(spark):
+    colons, dashes, letters = replaced(spark, ["MAC:00:00:5e:00:53:af", "00-00-5E-00-53-AF", "aa:bb:cc:dd:ee:ff"])
+    assert colons == "MAC:" + dashes.lower().replace("-", ":") and dashes == dashes.upper() != "00-00-5E-00-53-AF"
+    assert re.fullmatch(r"(?!aa:bb:cc)[\da-f]{2}(:[\da-f]{2}){5}", letters)
+
+
+def test_a_street_address_keeps_its_wording_and_loses_name_and_number(spark):
+    shapes = {
+        "417B Old Quillmoor Road": r"[1-9]\d\d[A-Z] \w{3} (?!Quillmoor)\w{9} Road",
+        "Zwirbelstraße 12": r"(?!Zwirbel)\w{7}straße [1-9]\d",
+        "8, rue de la Plumette": r"[1-9], rue de la (?!Plumette)\w{8}",
+        "Calle del Zorzalito, 305": r"Calle del (?!Zorzalito)\w{9}, [1-9]\d\d",
+    }
+    new = replaced(spark, [f"to {text} or ({text})." for text in shapes])
+    for (before, shape), after in zip(shapes.items(), new, strict=True):
+        assert layout(re.fullmatch(rf"to ({shape}) or \(\1\)\.", after)[1]) == layout(before)
+
+
+def test_what_only_resembles_an_address_stays(spark):
+    texts = ["2024:01:15 10:30:00", "rows[2000::2]", "face::add", "2001:0:0::", "2001::1::2", "24-01-15-10-30-00"]
+    texts += ["aa:bb:cc:dd:ee:ff:00:11", "12 Angry Streets", "Wall Street fell 3 points", "er war weg 3 Tage lang"]
+    assert replaced(spark, texts) == texts
+
+
 def test_a_mistyped_card_is_replaced_and_stays_apart_from_the_right_one(spark):
     cards = ["4111111111111111", "4111111111111112"]
     assert len({*cards, *replaced(spark, cards)}) == 4
@@ -84,6 +125,8 @@ def test_crowded_formats_still_give_every_entity_a_value_of_its_own(spark, monke
     monkeypatch.setattr(surrogates, "PATIENCE", 1)
     entities = [("ip", f"1.{number // 100}.{number // 10 % 10}.{number % 10}") for number in range(1000)]
     entities += [("name", first + second) for first in "bcdfghjklmnprstvwz" for second in "aeiou"]
+    entities += [("ipv6", f"fe80:0:0:0:0:0:0:{number:x}") for number in range(1, 16)]
+    entities += [("street", f"{number} {vowel}weg road") for number in range(1, 10) for vowel in "aeiou"]
     found = assign_surrogates(inline_table(spark, "kind string, entity string", entities), "test key").collect()
     assert sorted((row.kind, row.entity) for row in found) == sorted(entities)
     assert len({(row.kind, row.surrogate) for row in found} - set(entities)) == len(entities)

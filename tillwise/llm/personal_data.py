@@ -24,35 +24,61 @@ GIVEN_NAMES = {
 # Forms of address that announce a name.
 TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 
+# Phrases after which people give their name.
+INTRODUCTIONS = ("ich heiße", "je m'appelle", "me llamo", "mein Name ist", "mi nombre es", "my name is")
+
+# Words for a street: English ones follow its name, German ones end it, and French and Spanish ones lead it.
+STREET_WORDS = {
+    "en": "Avenue Ave Boulevard Blvd Lane Road Rd Street St Terrace".split(),
+    "de": "allee gasse strasse straße weg".split(),
+    "fr": "allée avenue boulevard chemin impasse quai rue".split(),
+    "es": "Avenida Calle Paseo".split(),
+}
+
+# Articles that may stand between such a leading word and the name.
+STREET_ARTICLES = ("de la", "de las", "de los", "de", "del", "des", "du")
+
 _LETTERS = r"A-Za-zÀ-ÖØ-öø-ɏΆ-ώЀ-ӿ"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX = r"[\dA-Fa-f]"
+_CAPITALISED = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,40}+(?!\p{L})"
+_HOUSE = r"[1-9]\d{0,4}[A-Fa-f]?"
+_STREET = {language: f"(?:{'|'.join(words)})" for language, words in STREET_WORDS.items()}
+_STREET_NAME = rf"(?:(?:{'|'.join(STREET_ARTICLES)}) )?{_CAPITALISED}(?:[ -]{_CAPITALISED}){{0,2}}"
 
 # Each format begins where no letter or digit precedes it. Of two that fit, the first is taken.
 FORMATS = {
     "email": rf"[{_LETTERS}\d][{_LETTERS}\d._%+-]{{0,127}}+@"
     rf"(?:[{_LETTERS}\d-]{{1,63}}+\.){{1,8}}[{_LETTERS}]{{2,24}}",
     "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
+    "ipv6": rf"(?i:[23]{_HEX}{{3}}|f[cd]{_HEX}{{2}}|fe80)(?:::?{_HEX}{{1,4}}){{2,7}}(?:::)?+(?![:.]?\w)",
+    "mac": rf"{_HEX}{{2}}(?=[:-])(?<!\b{_HEX}{{2}}[:-]..)(?:[:-]{_HEX}{{2}}){{5}}(?![:-]?\w)",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)(?!\w)",
     "card": r"(?<!\d\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w)",
     "ssn": r"\d{3}-\d\d-\d{4}(?!\d)",
     "phone": r"(?:(?:\+\d{1,3}[ .-]?|1[ .-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}-\d{3}-|\d{3}\.\d{3}\.)\d{4}"
     r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){6,10})(?!\d)",
+    "street": rf"(?:{_HOUSE}(?: {_STREET_NAME} {_STREET['en']}|,? {_STREET['fr']} {_STREET_NAME})"
+    rf"|(?=\p{{Lu}})(?:{_CAPITALISED}(?<={_STREET['de']})|{_STREET['es']} {_STREET_NAME},?) {_HOUSE})(?![\p{{L}}\d])",
 }
 
+# The digits of an IPv6 group without its leading zeros. A group of zeros has none.
+SIGNIFICANT_DIGITS = rf"[1-9A-Fa-f]{_HEX}*"
+
 _ANY_FORMAT = rf"(?<![{_LETTERS}\d])(?:{'|'.join(FORMATS.values())})"
-_CAPITALISED = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,40}+(?!\p{L})"
 _COUNTRY_CODE = r"^(?:\+\d{1,3}(?=\D)|\+\d{1,3}(?=(?:\D*\d){10}$)|1(?=\D))"
 
 GivenNames = Mapping[tuple[str, str], Sequence[str]]
 
 
 def names_in(text: Column, given_names: GivenNames) -> Column:
-    """The parts of the names in a text: up to three capitalised words after a title or a listed given name."""
+    """The parts of the names in a text: up to three capitalised words after a title, introduction or listed name."""
     listed = "|".join(rf"\Q{name}\E" for names in given_names.values() for name in names)
     word = f"{_CAPITALISED}(?:-{_CAPITALISED})?"
     opening = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}|(?:{listed})(?:-{_CAPITALISED})? (?:\p{{Lu}}\. )?"
     person = rf"(?=\p{{Lu}}\p{{Ll}}++\.?[ -]\p{{Lu}})(?<!\p{{L}})(?:{opening}){word}(?: {word}){{0,2}}"
-    people = F.array_join(F.regexp_extract_all(text, F.lit(person), 0), " ")
+    introduced = rf"(?=\p{{Lu}})(?<=(?iu:{'|'.join(INTRODUCTIONS)}) ){word}(?: {word}){{0,2}}"
+    people = F.array_join(F.regexp_extract_all(text, F.lit(f"{person}|{introduced}"), 0), " ")
     return F.array_except(F.regexp_extract_all(people, F.lit(_CAPITALISED), 0), F.lit(TITLES))
 
 
@@ -64,16 +90,23 @@ def mention_pattern(names: Column) -> Column:
 
 def may_have_format(text: Column) -> Column:
     """A cheap test that every text with one of the formats passes."""
-    return text.rlike("[0-9@]")
+    return text.rlike(f"[0-9@]|[:-]{_HEX}{{1,4}}[:-]")
 
 
 def kind_of(mention: Column) -> Column:
-    """The kind of a match of ``mention_pattern``, or null for a card or account number with wrong check digits.
+    """The kind of a match of ``mention_pattern``, or null if it only looks like one.
 
-    Sixteen digits are a card even then, since a mistyped one gives nearly as much away.
+    Cards and accounts need sound check digits, but sixteen digits are always a card, since a mistyped one gives nearly
+    as much away. An IPv6 address has eight groups or one gap. Six numbers with dashes are a time, not a MAC address.
     """
     symbols = F.regexp_replace(F.lower(mention), "[ -]", "")
-    is_sound = {"card": (F.length(symbols) == 16) | (luhn_sum(symbols) == 0), "iban": iban_remainder(symbols) == 1}
+    has_all_groups = F.regexp_count(mention, F.lit("::")) == (_missing_groups(mention) > 0).cast("int")
+    is_sound = {
+        "card": (F.length(symbols) == 16) | (luhn_sum(symbols) == 0),
+        "iban": iban_remainder(symbols) == 1,
+        "ipv6": has_all_groups & mention.rlike(f":0*{SIGNIFICANT_DIGITS}"),
+        "mac": ~mention.contains("-") | mention.rlike("[A-Fa-f]"),
+    }
     kind = F.lit(NAME)
     for name, pattern in reversed(FORMATS.items()):
         kind = F.when(mention.rlike(f"^(?:{pattern})$"), F.when(is_sound.get(name, F.lit(True)), name)).otherwise(kind)
@@ -81,19 +114,22 @@ def kind_of(mention: Column) -> Column:
 
 
 def entity_of(mention: Column, kind: Column) -> Column:
-    """What all mentions of one entity share: lower case, and for numbers neither separators nor country code."""
+    """What all mentions of one entity share: lower case, numbers without separators or country code, IPv6 in full."""
     number = F.regexp_replace(F.substr(mention, F.length(_country_code(mention, kind)) + 1), r"\W", "")
-    return F.lower(F.when(_is_number(kind), number).otherwise(mention))
+    gap = F.concat(F.lit(":"), F.repeat(F.lit("0:"), _missing_groups(mention)))
+    groups = F.regexp_replace(F.replace(mention, F.lit("::"), gap), r"\b0+\B|:$", "")
+    return F.lower(F.when(_is_number(kind), number).when(kind == "ipv6", groups).otherwise(mention))
 
 
 def written_like(entity: Column, mention: Column, kind: Column) -> Column:
     """An entity with the capitals, separators and country code of a mention: the reverse of ``entity_of``."""
-    symbols, country_code = F.split(entity, ""), _country_code(mention, kind)
+    country_code = _country_code(mention, kind)
     separators = F.split(F.substr(mention, F.length(country_code) + 1), r"\w")
-    number = F.concat(country_code, F.upper(interleaved(separators, symbols)))
-    cased = F.zip_with(symbols, F.split(mention, ""), lambda new, old: F.when(old != F.lower(old), F.upper(new)))
-    word = F.array_join(F.zip_with(cased, symbols, lambda upper, lower: F.coalesce(upper, lower)), "")
-    return F.when(_is_number(kind), number).when(mention == F.upper(mention), F.upper(entity)).otherwise(word)
+    groups = F.regexp_extract_all(entity, F.lit(SIGNIFICANT_DIGITS), 0)
+    number = F.when(_is_number(kind), F.concat(country_code, interleaved(separators, F.split(entity, ""))))
+    number = number.when(kind == "ipv6", interleaved(F.split(mention, SIGNIFICANT_DIGITS), groups))
+    words = F.array_join(F.zip_with(F.split(entity, " "), F.split(mention, " "), _cased_like), " ")
+    return F.coalesce(F.when(mention != F.lower(mention), F.upper(number)).otherwise(number), words)
 
 
 def interleaved(first: Column, second: Column) -> Column:
@@ -114,7 +150,19 @@ def iban_remainder(symbols: Column) -> Column:
 
 
 def _is_number(kind: Column) -> Column:
-    return kind.isin("iban", "card", "ssn", "phone")
+    return kind.isin("mac", "iban", "card", "ssn", "phone")
+
+
+def _missing_groups(address: Column) -> Column:
+    return 8 - F.regexp_count(address, F.lit(f"{_HEX}+"))
+
+
+def _cased_like(word: Column, model: Column) -> Column:
+    def cased(new: Column, old: Column) -> Column:
+        return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
+
+    letters = F.zip_with(F.split(word, ""), F.split(model, ""), cased)
+    return F.when(model == F.upper(model), F.upper(word)).otherwise(F.array_join(letters, ""))
 
 
 def _country_code(mention: Column, kind: Column) -> Column:

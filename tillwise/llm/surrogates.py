@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwise.errors import SettingError
 from tillwise.llm import personal_data
 from tillwise.llm.columns import text_key, unused_name
-from tillwise.llm.personal_data import GIVEN_NAMES, NAME, GivenNames
+from tillwise.llm.personal_data import GIVEN_NAMES, NAME, STREET_ARTICLES, STREET_WORDS, GivenNames
 from tillwise.operators.frames import computed_once, stacked
 from tillwise.scratch import lookup_table, measured, spool
 
@@ -36,6 +36,12 @@ ALPHABETS = {
 # Endings by which a name shows its bearer's gender. They stay.
 GENDERED_ENDINGS = "a ová ova ska ski sky son dóttir а ая ев ева ий ин ина ов ова α ας η ης ος ου".split()
 
+# What makes a street address read as one. It stays.
+_STREET_WORDING = r"(?:{endings}|(?<![^ ])(?:{words}))(?![^ ])".format(
+    endings="|".join(STREET_WORDS["de"]),
+    words="|".join(itertools.chain(*STREET_WORDS.values(), STREET_ARTICLES)).lower(),
+)
+
 _HMAC_BLOCK_BYTES = 64
 
 
@@ -44,9 +50,10 @@ def replace_personal_data(
 ) -> DataFrame:
     """The rows with surrogates in their text, and the number of replaced mentions in ``count_col``, if one is named.
 
-    Replaced are e-mail and IPv4 addresses, phone, card, IBAN and social security numbers, and people's names. A
-    name is recognised after a title or one of ``names``, and then wherever its parts stand in the same text.
-    Listed given names trade places within their script and gender. No other surrogate is an entity of the corpus.
+    Replaced are e-mail, IPv4, IPv6, MAC and street addresses, phone, card, IBAN and social security numbers, and
+    people's names. A name is recognised after a title, an introduction such as "my name is" or one of ``names``, and
+    then wherever its parts stand in the same text. Listed given names trade places within their script and gender.
+    No other surrogate is an entity of the corpus.
 
     Other columns pass through. So do texts without personal data, null and empty ones too. Equal texts stay equal.
     The key is part of the query plan: keep Spark's event logs as private as the key.
@@ -159,6 +166,9 @@ def _drawn(kind: Column, entity: Column, seed: Column, growth: int) -> Column:
     iban_digits = F.format_string("%02d", 98 - personal_data.iban_remainder(F.concat(head, F.lit("00"), body)))
     return (
         F.when(kind == "ip", _drawn_address(entity, seed, growth))
+        .when(kind == "ipv6", _drawn_groups(entity, seed, growth))
+        .when(kind == "mac", F.left(F.lower(F.hex(seed)), F.length(entity)))
+        .when(kind == "street", _drawn_street(entity, seed, growth))
         .when(kind == "card", F.concat(head, body, luhn_digit))
         .when(kind == "iban", F.concat(head, iban_digits, body))
         .otherwise(F.concat(head, body, tail))
@@ -183,3 +193,22 @@ def _drawn_address(address: Column, seed: Column, growth: int) -> Column:
         return (lowest + F.pmod(F.xxhash64(seed, place), highest - lowest + 1)).cast("string")
 
     return F.array_join(F.transform(F.split(address, r"\."), replaced), ".")
+
+
+def _drawn_groups(address: Column, seed: Column, growth: int) -> Column:
+    """IPv6 groups of as many digits as before. The first, which tells the address's scope, stays, and so do zeros."""
+
+    def replaced(group: Column, place: Column) -> Column:
+        num_digits = F.lit(3 + growth) if growth else F.length(group)
+        lowest = F.pow(16, num_digits - 1).cast("long")
+        drawn = F.lower(F.hex(lowest + F.pmod(F.xxhash64(seed, place), 15 * lowest)))
+        return F.when((place == 0) | (group == "0"), group).otherwise(drawn)
+
+    return F.array_join(F.transform(F.split(address, ":"), replaced), ":")
+
+
+def _drawn_street(address: Column, seed: Column, growth: int) -> Column:
+    """Another house number and street name within the same wording. If those are crowded, a longer number."""
+    particulars = F.regexp_replace(F.regexp_replace(address, _STREET_WORDING, "|"), r"\d+", "1" * growth + "$0")
+    drawn = F.regexp_replace(_scrambled(particulars, seed), r"(?<!\d)0", "1")
+    return personal_data.interleaved(F.split(drawn, r"\|"), F.regexp_extract_all(address, F.lit(_STREET_WORDING), 0))
