@@ -14,7 +14,7 @@ from tillwise.plans import streams
 from tillwise.plans.registry import QUERIES
 from tillwise.sources.batch_tables import AppendTable
 from tillwise.sources.tables import SCHEMAS, inline_table, save_table, table_path
-from tillwise.streaming.carts import HeavyPairs
+from tillwise.streaming.carts import HeavyPairs, task_summaries
 from tillwise.streaming.deliveries import ExportLoader, watch_folder
 from tillwise.streaming.lines import LineCleaner
 from tillwise.streaming.patterns import PairCounter
@@ -92,6 +92,16 @@ def test_heavy_pairs_keep_their_error_bounds_with_far_fewer_counters_than_pairs(
     assert all(0.001 * total <= row[2] <= counts[row[:2]] <= row[2] + 0.001 * total for row in rows)
 
 
+def test_a_task_hands_on_only_its_counters_and_loses_a_bounded_share_of_each_count(spark, monkeypatch, set_conf):
+    monkeypatch.setattr("tillwise.streaming.carts.POOLED_PAIRS", 100)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    pairs = spark.range(0, 6000, 1, 2).selectExpr("'Jam' AS product_a", "IF(id % 3 = 0, 'Tea', string(id)) product_b")
+    rows = task_summaries(pairs, 9).collect()
+    assert len(rows) == 2 * 9 and all(row.freq <= 1 for row in rows if row.product_b != "Tea")
+    assert 2000 - 6000 / 10 <= sum(row.freq for row in rows if row.product_b == "Tea") <= 2000
+    assert task_summaries(pairs.where("product_b = ''"), 9).count() == 0
+
+
 def test_a_late_line_takes_back_the_pairs_of_the_name_it_displaces(spark, tmp_path):
     job = PairCounter(spark, str(tmp_path), min_freq=1)
     assert_same_rows(deliver(job, [line("T1", "Jam"), line("T1", "Tea"), line("T2", "Jam")]), [("Jam", "Tea", 1, 0.5)])

@@ -21,9 +21,14 @@ def count_within(
 
     The items must be sorted and distinct. If the size of the ``longest`` is known, it can spare a scan.
     """
+    return _count(pairs_within(sets, longest), by, weight)
+
+
+def pairs_within(sets: DataFrame, longest: int | None = None) -> DataFrame:
+    """Each row with every ``product_a`` < ``product_b`` of its sorted ``items``, for an aggregate to consume."""
     tiles = _tiles(sets.withColumn("left", F.col("items")).withColumnRenamed("items", "right"), longest)
     tiles = tiles.where(F.get("left", 0) < F.try_element_at("right", F.lit(-1)))
-    return _count(_combinations(tiles).where(F.col("product_a") < F.col("product_b")), by, weight)
+    return _combinations(tiles).where(F.col("product_a") < F.col("product_b"))
 
 
 def count_between(lists: DataFrame, weight: str | None = None) -> DataFrame:

@@ -1,7 +1,10 @@
 """Answer and summarise the carts that tills submit at checkout."""
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,11 +14,16 @@ from tillwise.functions.sets import set_size
 from tillwise.operators.baskets import cart_baskets
 from tillwise.operators.frames import top
 from tillwise.operators.offers import best_offer, index_rules
-from tillwise.operators.pairs import count_within
-from tillwise.scratch import measured
+from tillwise.operators.pairs import pairs_within
+from tillwise.scratch import materialize, measured
 from tillwise.sources.batch_tables import AppendTable
 from tillwise.streaming.job import StreamJob
 
+# A task adds at least so many pairs to its summary at a time.
+POOLED_PAIRS = 500_000
+
+_PAIR = ["product_a", "product_b"]
+
 
 class OfferService(StreamJob):
     """Appends the best offer for each arriving cart to a table."""
@@ -39,9 +47,9 @@ class OfferService(StreamJob):
 class HeavyPairs(StreamJob):
     """Tracks the commonest product pairs of all carts in a fixed number of counters.
 
-    The state is a Misra-Gries summary (mergeable by Agarwal et al., PODS 2012). A batch's pair counts are
-    added to it, and then the first count that no longer fits is taken off all of them. An estimate is
-    never too high, and too low by less than ``max_error`` of all pairs seen. Every pair with
+    The state is a Misra-Gries summary (mergeable by Agarwal et al., PODS 2012). Each task of a batch makes one
+    of its own. These are added to the state, and then the first count that no longer fits is taken off all of
+    them. An estimate is never too high, and too low by less than ``max_error`` of all pairs seen. Every pair with
     ``min_share`` of them is reported, and none with less than ``min_share - max_error``.
     """
 
@@ -67,12 +75,37 @@ class HeavyPairs(StreamJob):
         summary = self.summary.read(before=batch)
         total_pairs = (summary.agg(F.max("total_pairs")).first()[0] or 0) + arrived["ordered_pairs"] // 2
 
-        pair = ["product_a", "product_b"]
-        pooled = count_within(carts).unionByName(summary.drop("total_pairs"))
-        counts = pooled.groupBy(*pair).agg(F.sum("freq").alias("freq"))
+        pooled = task_summaries(pairs_within(carts), self._counters).unionByName(summary.drop("total_pairs"))
+        counts = pooled.groupBy(*_PAIR).agg(F.sum("freq").alias("freq"))
         overflow = F.max(F.when(F.col("rank") > self._counters, F.col("freq")).otherwise(0))
-        kept, cut = measured(top(counts, self._counters + 1, [F.desc("freq"), *pair]), overflow=overflow)
+        kept, cut = measured(top(counts, self._counters + 1, [F.desc("freq"), *_PAIR]), overflow=overflow)
         # Counters that reach zero stay, so that some row always carries the total.
         self.summary.replace(
             batch, kept.withColumns({"freq": F.col("freq") - cut["overflow"], "total_pairs": F.lit(total_pairs)})
         )
+
+
+def task_summaries(pairs: DataFrame, counters: int) -> DataFrame:
+    """A Misra-Gries summary of each partition: at most ``counters`` pairs with their ``freq``, however many it has.
+
+    They are stored, because a retried task may see its rows in another order and summarise them differently.
+    """
+
+    def merged(parts: list[pa.Table]) -> pa.Table:
+        counts = pa.concat_tables(parts).group_by(_PAIR, use_threads=False).aggregate([("freq", "sum")])
+        counts = counts.sort_by([("freq_sum", "descending")])
+        overflow = counts["freq_sum"][counters] if counts.num_rows > counters else 0
+        kept = counts.slice(0, counters)
+        return kept.select(_PAIR).append_column("freq", pc.subtract(kept["freq_sum"], overflow)).cast(parts[0].schema)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in batches:
+            parts.append(pa.table(batch))
+            if sum(map(len, parts)) >= counters + POOLED_PAIRS:
+                parts = [merged(parts)]
+        if parts:
+            yield from merged(parts).to_batches()
+
+    ones = pairs.select(*_PAIR, F.lit(1).cast("long").alias("freq"))
+    return materialize(ones.mapInArrow(summarise, ones.schema))
