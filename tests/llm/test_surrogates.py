@@ -82,6 +82,15 @@ def test_an_introduction_announces_a_name_that_is_not_listed(spark):
     assert re.fullmatch(r"Hallo, ich heiße (?!Wendelin)[A-Z][a-z]{7}\.", german) and nameless == texts[2]
 
 
+def test_a_long_directory_keeps_all_its_people_apart(spark):
+    surnames = [word.title() for word in prose(2, 30_000)] + ["Qu", "Qui", "Quil", "Quill", "Quills", "İlkerson"]
+    (new,) = replaced(spark, [" ".join(f"Dr. {name} is {name.upper()};" for name in surnames) + " Quilt Q"])
+    people = re.findall(r"Dr\. (\w+) is (\w+);", new)
+    pairs = {(before, after) for before, (after, _) in zip(surnames, people, strict=True)}
+    assert all(name.upper() == shouted for name, shouted in people) and new.endswith("; Quilt Q")
+    assert len(pairs) == len(set(surnames)) == len({after for _, after in pairs} - set(surnames))
+
+
 def test_every_spelling_of_an_ipv6_address_gets_the_same_surrogate_in_its_own_layout(spark):
     same = ["2001:db8::a0:7", "2001:DB8:0:0:0:0:A0:7", "2001:0db8:0000:0000:0000:0000:00a0:0007"]
     texts = [*same, "2001:db8:a0::7", "2001:db8:5::", "fdab::ab:cd", "fe80::1ff:fe23:4567:890a"]
@@ -113,6 +122,7 @@ def test_a_street_address_keeps_its_wording_and_loses_name_and_number(spark):
 def test_what_only_resembles_an_address_stays(spark):
     texts = ["2024:01:15 10:30:00", "rows[2000::2]", "face::add", "2001:0:0::", "2001::1::2", "24-01-15-10-30-00"]
     texts += ["aa:bb:cc:dd:ee:ff:00:11", "12 Angry Streets", "Wall Street fell 3 points", "er war weg 3 Tage lang"]
+    texts.append(":".join(["2a4f"] * 16))
     assert replaced(spark, texts) == texts
 
 

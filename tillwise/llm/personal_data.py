@@ -51,7 +51,8 @@ FORMATS = {
     "email": rf"[{_LETTERS}\d][{_LETTERS}\d._%+-]{{0,127}}+@"
     rf"(?:[{_LETTERS}\d-]{{1,63}}+\.){{1,8}}[{_LETTERS}]{{2,24}}",
     "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
-    "ipv6": rf"(?i:[23]{_HEX}{{3}}|f[cd]{_HEX}{{2}}|fe80)(?:::?{_HEX}{{1,4}}){{2,7}}(?:::)?+(?![:.]?\w)",
+    "ipv6": rf"(?i:[23]{_HEX}{{3}}|f[cd]{_HEX}{{2}}|fe80)(?<!\b{_HEX}{{4}}:....)"
+    rf"(?:::?{_HEX}{{1,4}}){{2,7}}(?:::)?+(?![:.]?\w)",
     "mac": rf"{_HEX}{{2}}(?=[:-])(?<!\b{_HEX}{{2}}[:-]..)(?:[:-]{_HEX}{{2}}){{5}}(?![:-]?\w)",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)(?!\w)",
     "card": r"(?<!\d\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w)",
@@ -68,23 +69,26 @@ SIGNIFICANT_DIGITS = rf"[1-9A-Fa-f]{_HEX}*"
 _ANY_FORMAT = rf"(?<![{_LETTERS}\d])(?:{'|'.join(FORMATS.values())})"
 _COUNTRY_CODE = r"^(?:\+\d{1,3}(?=\D)|\+\d{1,3}(?=(?:\D*\d){10}$)|1(?=\D))"
 
+# A text's names are matched through a tree of so many of their first letters.
+_TREE_DEPTH = 4
+
 GivenNames = Mapping[tuple[str, str], Sequence[str]]
 
 
 def names_in(text: Column, given_names: GivenNames) -> Column:
-    """The parts of the names in a text: up to three capitalised words after a title, introduction or listed name."""
+    """The sorted parts of a text's names: up to three capitalised words after a title, introduction or listed name."""
     listed = "|".join(rf"\Q{name}\E" for names in given_names.values() for name in names)
     word = f"{_CAPITALISED}(?:-{_CAPITALISED})?"
     opening = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}|(?:{listed})(?:-{_CAPITALISED})? (?:\p{{Lu}}\. )?"
     person = rf"(?=\p{{Lu}}\p{{Ll}}++\.?[ -]\p{{Lu}})(?<!\p{{L}})(?:{opening}){word}(?: {word}){{0,2}}"
     introduced = rf"(?=\p{{Lu}})(?<=(?iu:{'|'.join(INTRODUCTIONS)}) ){word}(?: {word}){{0,2}}"
     people = F.array_join(F.regexp_extract_all(text, F.lit(f"{person}|{introduced}"), 0), " ")
-    return F.array_except(F.regexp_extract_all(people, F.lit(_CAPITALISED), 0), F.lit(TITLES))
+    return F.sort_array(F.array_except(F.regexp_extract_all(people, F.lit(_CAPITALISED), 0), F.lit(TITLES)))
 
 
 def mention_pattern(names: Column) -> Column:
-    """A pattern for all formats and for these names, also where one stands alone or in capitals."""
-    named = F.concat(F.lit(r"|(?=\p{Lu})(?<!\p{L})(?iu:"), F.array_join(names, "|"), F.lit(r")(?!\p{L})"))
+    """A pattern for all formats and for these sorted names, also where one stands alone or in capitals."""
+    named = F.concat(F.lit(r"|(?=\p{Lu})(?<!\p{L})(?iu:"), _letter_tree(names), F.lit(r")(?!\p{L})"))
     return F.concat(F.lit(_ANY_FORMAT), F.when(F.size(names) > 0, named).otherwise(""))
 
 
@@ -118,7 +122,9 @@ def entity_of(mention: Column, kind: Column) -> Column:
     number = F.regexp_replace(F.substr(mention, F.length(_country_code(mention, kind)) + 1), r"\W", "")
     gap = F.concat(F.lit(":"), F.repeat(F.lit("0:"), _missing_groups(mention)))
     groups = F.regexp_replace(F.replace(mention, F.lit("::"), gap), r"\b0+\B|:$", "")
-    return F.lower(F.when(_is_number(kind), number).when(kind == "ipv6", groups).otherwise(mention))
+    # The lower case of the Turkish capital would be two characters.
+    words = F.translate(mention, "İ", "I")
+    return F.lower(F.when(_is_number(kind), number).when(kind == "ipv6", groups).otherwise(words))
 
 
 def written_like(entity: Column, mention: Column, kind: Column) -> Column:
@@ -149,6 +155,20 @@ def iban_remainder(symbols: Column) -> Column:
     return F.aggregate(rotated, F.lit(0), lambda rest, symbol: F.concat(rest, F.conv(symbol, 36, 10)).cast("int") % 97)
 
 
+def _letter_tree(names: Column) -> Column:
+    """Sorted names as nested alternatives, so that a word of a long directory is not tried against all of them."""
+
+    def branch(name: Column, place: Column) -> Column:
+        previous, levels = F.get(names, place - 1), range(1, _TREE_DEPTH + 1)
+        is_new = {level: ~name.substr(1, level).eqNullSafe(previous.substr(1, level)) for level in levels}
+        closed = (F.when(is_new[level], ")") for level in levels)
+        opened = (F.when(is_new[level], F.concat(name.substr(level, 1), F.lit("(?:"))) for level in levels)
+        return F.concat_ws("", *closed, F.lit("|"), *opened, F.substr(name, F.lit(_TREE_DEPTH + 1)))
+
+    no_name = F.lit("(?!)" + "(?:" * _TREE_DEPTH)
+    return F.concat(no_name, F.array_join(F.transform(names, branch), ""), F.lit(")" * _TREE_DEPTH))
+
+
 def _is_number(kind: Column) -> Column:
     return kind.isin("mac", "iban", "card", "ssn", "phone")
 

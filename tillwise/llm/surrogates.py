@@ -65,10 +65,9 @@ def replace_personal_data(
     placed = mentions.join(lookup_table(assign_surrogates(entities, key, names)), ["kind", "entity"], "left")
     written = personal_data.written_like(F.col("surrogate"), F.col("mention"), F.col("kind"))
     new = F.when(F.col("kind").isNull(), F.col("mention")).otherwise(written).alias("new")
+    in_order = F.sort_array(F.collect_list(F.struct("place", new, "names")))
     by_text = F.struct(
-        F.sort_array(F.collect_list(F.struct("place", new)))["new"].alias("mentions"),
-        F.max("names").alias("names"),
-        F.count("kind").alias("count"),
+        in_order["new"].alias("mentions"), in_order[0]["names"].alias("names"), F.count("kind").alias("count")
     )
     own_key, edits = unused_name(docs, "key"), unused_name(docs, "edits")
     by_text = placed.groupBy(F.col("key").alias(own_key)).agg(by_text.alias(edits))
@@ -110,16 +109,20 @@ def assign_surrogates(entities: DataFrame, key: str, names: GivenNames = GIVEN_N
 
 def _mentions(docs: DataFrame, text_col: str, names: GivenNames) -> DataFrame:
     """Each distinct text's mentions, by ``key`` and ``place``. The first one carries the text's ``names``."""
+
+    def entry(found: Column, place: Column) -> Column:
+        return F.struct(place.alias("place"), found.alias("mention"), F.when(place == 0, F.col("names")).alias("names"))
+
     text, mention = F.col("text"), F.col("mention")
     texts = docs.select(F.col(text_col).alias("text"))
     texts = texts.withColumn("names", computed_once(personal_data.names_in(text, names)))
     texts = texts.where((F.size("names") > 0) | personal_data.may_have_format(text))
     found = F.regexp_extract_all(text, personal_data.mention_pattern(F.col("names")), 0)
     mentions = texts.select(text_key(text).alias("key"), "names", found.alias("found")).distinct()
-    mentions = mentions.select("key", "names", F.posexplode_outer("found").alias("place", "mention"))
+    # Spark buffers all rows that one row explodes into, so the names must not be a column of each.
+    mentions = mentions.select("key", F.inline_outer(F.transform("found", entry)))
     mentions = mentions.where(mention.isNotNull()).withColumn("kind", personal_data.kind_of(mention))
-    entity = personal_data.entity_of(mention, F.col("kind"))
-    return mentions.withColumns({"entity": entity, "names": F.when(F.col("place") == 0, F.col("names"))})
+    return mentions.withColumn("entity", personal_data.entity_of(mention, F.col("kind")))
 
 
 def _traded_names(key: str, names: GivenNames) -> dict[str, str]:
