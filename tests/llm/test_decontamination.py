@@ -99,3 +99,10 @@ def test_the_query_flags_the_documents_that_hold_an_item(spark, medium_dir):
     leaked = [doc_id for doc_id, text in texts.items() if any(item in text for item in items)]
     assert flags.keys() == texts.keys() and leaked and all(map(flags.get, leaked))
     assert all(any(stretch in texts[doc_id] for stretch in stretches) for doc_id in filter(flags.get, flags))
+
+
+def test_a_long_run_of_one_word_is_not_paired_place_by_place(spark):
+    items = inline_table(spark, ITEMS, [(1, "the matrix " + "0 " * 5000)])
+    docs = documents(spark, ["0 " * 100_000, "1 " * 100_000])
+    assert by_id(flag_contaminated(docs, items), "longest_overlap") == {0: 100_000, 1: 0}
+    assert [row.doc_id for row in drop_contaminated(docs, items).collect()] == [1]

@@ -3,6 +3,8 @@
 A mask such as ``11001111`` hashes the words under its ones and ignores the others. The seeds of both sides are
 joined, and the words around each hit are compared. Only the training seeds that pass a Bloom filter of the
 benchmark's seeds leave their task. The filter has a bounded size; an overfull one lets more through and loses none.
+
+A seed that a text repeats among the same words, as in a table of zeros, is joined and verified once for all its places.
 """
 
 import itertools
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 
 from tillwise.errors import SettingError
 from tillwise.llm.columns import map_batches, readable, text_key, unused_name
-from tillwise.llm.words import alphabet, sequence_hashes, split_words
-from tillwise.scratch import counted, join_side, lookup_table, spool
+from tillwise.llm.words import alphabet, bounds_of, sequence_hashes, span_hashes, split_words
+from tillwise.scratch import join_side, lookup_table, measured, size_in_bytes, spool
 
 # The Bloom filter has at most this many cells of eight bytes.
 MAX_FILTER_CELLS = 1 << 21
@@ -77,20 +79,26 @@ def find_overlaps(
     is no evidence. Null texts overlap nothing, repeated items count once, and ids may be null or repeated.
     """
     rows = docs.select(F.col(id_col).alias("id"), text_key(text_col).alias("key"))
-    found = rows.join(lookup_table(_passages(docs, benchmark, seeds, text_col)), "key")
+    windows = _at_each_place(_windows(docs, benchmark, seeds, text_col), "places", "doc_start")
+    windows = _at_each_place(windows, "item_places", "start")
+    passages = _chained(windows.withColumn("diagonal", F.col("doc_start") - F.col("start")))
+    found = rows.join(lookup_table(_with_item_ids(passages, benchmark)), "key")
     return found.select(F.col("id").alias(id_col), "item_id", "doc_word", "item_word", "n_words", "n_substituted")
 
 
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = DEFAULT_SEEDS, text_col: str = "text"
 ) -> DataFrame:
-    """The rows with ``contaminated``, ``n_items`` and ``longest_overlap`` (in words) by ``find_overlaps``.
+    """The rows with ``contaminated`` and ``n_items`` by ``find_overlaps``, and with ``longest_overlap``.
 
-    These replace any columns of the same names. A clean row has false, 0 and 0.
+    That is the most words in a row that overlapping passages of one item cover. The three replace any columns of
+    the same names. A clean row has false, 0 and 0.
     """
     key, found = unused_name(docs, "key"), unused_name(docs, "found")
     totals = F.struct(F.count_distinct(F.struct("item_id")).alias("items"), F.max("n_words").alias("words"))
-    by_text = _passages(docs, benchmark, seeds, text_col).groupBy(F.col("key").alias(key)).agg(totals.alias(found))
+    windows = _at_each_place(_windows(docs, benchmark, seeds, text_col), "places", "start")
+    covered = _chained(windows.withColumns(dict.fromkeys(("diagonal", "differing"), F.lit(0))))
+    by_text = _with_item_ids(covered, benchmark).groupBy(F.col("key").alias(key)).agg(totals.alias(found))
     flags = {
         "contaminated": F.col(found).isNotNull(),
         "n_items": F.coalesce(F.col(found)["items"], F.lit(0)),
@@ -105,25 +113,31 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, in which ``find_overlaps`` finds nothing."""
     key = unused_name(docs, "key")
-    leaked = _passages(docs, benchmark, seeds, text_col).select(F.col("key").alias(key)).distinct()
+    leaked = _windows(docs, benchmark, seeds, text_col).select(F.col("key").alias(key)).distinct()
     return docs.join(lookup_table(leaked), text_key(text_col) == F.col(key), "anti")
 
 
-def _passages(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, text_col: str) -> DataFrame:
-    """``find_overlaps`` for each distinct text, by its ``key``."""
-    items = benchmark.select("item_id", "text").distinct()
-    item_seeds, num_seeds = counted(_seeds(items.select("text").distinct(), "text", seeds, None), spool)
-    row_bytes = 8 * (seeds.lead + seeds.window + 12)
-    wanted = join_side(item_seeds.toDF("item_key", "item_size", "item_at", "seed", "item_words"), num_seeds * row_bytes)
-    hits = _seeds(docs, text_col, seeds, _bloom_filter(item_seeds, num_seeds)).join(wanted, "seed")
-    passages = _chained(_verified_windows(hits, seeds))
-    return passages.join(items.select("item_id", text_key("text").alias("item_key")), "item_key")
+def _windows(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, text_col: str) -> DataFrame:
+    """The windows in which a text, by its ``key``, overlaps an item. They begin ``shift`` words from their places."""
+    item_seeds = _seeds(benchmark.select("text").distinct(), "text", seeds, None)
+    item_seeds, totals = measured(item_seeds, spool, rows=F.count("*"), size=size_in_bytes(item_seeds))
+    wanted = join_side(item_seeds.toDF("item_key", "item_size", "item_places", "seed", "item_words"), totals["size"])
+    hits = _seeds(docs, text_col, seeds, _bloom_filter(item_seeds, totals["rows"])).join(wanted, "seed")
+    return _verified_windows(hits, seeds)
+
+
+def _at_each_place(windows: DataFrame, places: str, start: str) -> DataFrame:
+    return windows.withColumn(start, F.explode(places)).withColumn(start, F.col(start) + F.col("shift"))
+
+
+def _with_item_ids(passages: DataFrame, benchmark: DataFrame) -> DataFrame:
+    return passages.join(benchmark.select("item_id", text_key("text").alias("item_key")).distinct(), "item_key")
 
 
 def _seeds(
     frame: DataFrame, text_col: str, seeds: SpacedSeeds, may_match: Callable[[np.ndarray], np.ndarray] | None
 ) -> DataFrame:
-    """Each seed with its text's key and size, its place, and the hashes of the words around it: 0 beyond the text."""
+    """Each seed with its text's key and size, the hashes of the words around it (0 beyond the text) and its places."""
     word_chars, masks, around = alphabet(_WORD_CHARS), seeds.masks, np.arange(-seeds.lead, seeds.window)
 
     def hash_texts(batch: pa.RecordBatch):
@@ -135,13 +149,26 @@ def _seeds(
             at = at[line[at] != 0]
             at = at[line[at + len(mask) - 1] != 0]
             text = np.searchsorted(origins, at, "right") - 1
+            first, places = _same_surroundings(line, at, around, text, at - origins[text])
+            at, text = at[first], text[first]
             nearby = pa.FixedSizeListArray.from_arrays(line.view(np.int64)[at[:, None] + around].ravel(), len(around))
-            place = {"key": batch["key"].take(text), "size": words.counts()[text], "at": at - origins[text]}
+            place = {"key": batch["key"].take(text), "size": words.counts()[text], "places": places}
             seed = {"seed": hashes[at].view(np.int64), "words": nearby.cast(pa.list_(pa.int64()))}
             yield pa.record_batch(place | seed)
 
     texts = frame.select(text_key(text_col).alias("key"), readable(text_col).alias("text"))
-    return map_batches(texts, hash_texts, "key binary, size bigint, at bigint, seed bigint, words array<bigint>")
+    schema = "key binary, size bigint, places array<bigint>, seed bigint, words array<bigint>"
+    return map_batches(texts, hash_texts, schema)
+
+
+def _same_surroundings(
+    line: np.ndarray, at: np.ndarray, around: np.ndarray, text: np.ndarray, places: np.ndarray
+) -> tuple[np.ndarray, pa.Array]:
+    """Group the seeds of one text that have the same words around them: the first of each group, and its places."""
+    starts, ends = (line.itemsize * (at + offset) for offset in (around[0], around[-1] + 1))
+    surroundings = span_hashes(line.view(np.uint8), starts, ends) + text.view(np.uint64)
+    _, first, sizes = np.unique(surroundings, return_index=True, return_counts=True)
+    return first, pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), places[np.argsort(surroundings)])
 
 
 def _bloom_filter(item_seeds: DataFrame, num_seeds: int) -> Callable[[np.ndarray], np.ndarray]:
@@ -160,7 +187,7 @@ def _bloom_filter(item_seeds: DataFrame, num_seeds: int) -> Callable[[np.ndarray
 
 
 def _verified_windows(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """The distinct windows around hits that differ little enough. ``differing`` has a bit for each changed word."""
+    """The windows around hits that differ little enough. ``differing`` has a bit for each changed word."""
 
     def bit_for_each(is_set: Callable[[Column, Column], Column]) -> Column:
         flags = F.zip_with("words", "item_words", lambda own, other: is_set(own, other).cast("long"))
@@ -177,17 +204,19 @@ def _verified_windows(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         "key",
         "item_key",
         "width",
-        (F.col("at") - F.col("item_at")).alias("diagonal"),
-        (F.col("item_at") - seeds.lead + F.col("offset")).alias("start"),
+        "places",
+        "item_places",
+        (F.col("offset") - seeds.lead).alias("shift"),
         *(F.expr(f"({bits} >> offset) & ((1L << width) - 1)").alias(bits) for bits in ("differing", "beyond")),
     )
     allowed = F.when(F.col("width") == seeds.window, seeds.max_substitutions).otherwise(0)
-    return windows.where((F.col("beyond") == 0) & (F.bit_count("differing") <= allowed)).drop("beyond").distinct()
+    return windows.where((F.col("beyond") == 0) & (F.bit_count("differing") <= allowed)).drop("beyond")
 
 
 def _chained(windows: DataFrame) -> DataFrame:
-    """Join up the overlapping windows of one alignment, which are at most as many as the item has words."""
+    """Join up the overlapping windows of one alignment, which are at most as many as the text has words."""
     alignment = ["key", "item_key", "diagonal"]
+    windows = windows.select(*alignment, "start", "width", "differing").distinct()
     along = Window.partitionBy(*alignment).orderBy("start")
     new_words = F.least(F.col("start") - F.lag("start").over(along), "width").cast("int")
     passage = F.count_if(F.col("new_words") == F.col("width")).over(along)
