@@ -68,7 +68,8 @@ def test_every_turn_is_new_once_and_only_a_single_turn_can_break_the_budget(spar
     conversations, seen = in_order(rows), defaultdict(list)
     for window in windows.withColumn("all", chat_template.parsed(F.col("text"))).collect():
         whole, repeated = conversations[window.conv_id], window.all[: window.n_repeated]
-        has_system = whole[0][0] == "system" and window.first_turn > 0
+        leaves_room = len(f"<<SYS>>{whole[0][1]}<</SYS>>\n".replace("[INST]", "[\\INST]")) < budget
+        has_system = whole[0][0] == "system" and window.first_turn > 0 and leaves_room
         assert window.first_turn == len(seen[window.conv_id]) and window.n_tokens == len(window.text)
         assert window.over_budget == (window.n_tokens > budget) and (len(window.turns) == 1 or not window.over_budget)
         history_from = window.first_turn - len(repeated) + has_system
@@ -104,6 +105,13 @@ def test_digests_read_back_from_the_windows_are_those_of_the_rows(spark, medium_
     assert_same_rows(result.drop("formatted_chars", "n_windows"), expected)
 
 
+def test_a_system_turn_that_fills_the_budget_is_written_once(spark):
+    rows = [(1, 0, "system", "so long " * 20_000), *((1, turn, "assistant", "ok") for turn in range(1, 2000))]
+    first, *rest = format_conversations(inline_table(spark, TURNS, rows), F.length, in_order=True).collect()
+    assert first.over_budget and not any(window.over_budget or "<<SYS>>" in window.text for window in rest)
+    assert sum(len(window.loss_spans) for window in rest) == 1999
+
+
 def test_no_turns_give_no_windows_and_too_much_history_is_refused(spark):
     assert format_conversations(inline_table(spark, TURNS), F.length).count() == 0
     with pytest.raises(SettingError):

@@ -41,7 +41,8 @@ def format_conversations(
     ``conv_id``; ``first_turn``, the place of its first new turn, from 0; ``n_repeated``, the turns before that;
     ``text``; ``loss_spans``, ``start`` and ``end`` in code points of the new assistant texts; ``n_tokens`` by
     ``count_tokens`` on each written turn; and ``over_budget``. No turn is ever cut: one too long for the budget
-    stands alone with the system turn, and its window is marked.
+    stands alone with the system turn, and its window is marked. A system turn that fills the budget by itself is
+    not repeated, since no window could be used then.
 
     Turns go by ``turn``, nulls last, then role and text. Repeated rows are all turns. A null role or text is empty,
     and the rows with a null ``conv_id`` are one conversation. No rows give no windows.
@@ -84,9 +85,10 @@ def _windows(rows: DataFrame, count_tokens: Callable[[Column], Column], budget:
     stretches = rows.groupBy("conv", "begin").agg(in_order)
 
     first = F.col("turns")[0]
+    is_retained = (first["entry"]["role"] == SYSTEM) & (first["place"] == 0) & (first["tokens"] < budget)
     stretches = stretches.withColumns(
         {
-            "retained": ((first["entry"]["role"] == SYSTEM) & (first["place"] == 0)).cast("int"),
+            "retained": is_retained.cast("int"),
             "earlier": F.size(F.filter("turns.place", lambda place: place < F.col("begin"))),
         }
     )
