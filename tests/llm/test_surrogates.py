@@ -167,6 +167,12 @@ def test_an_empty_key_is_refused(spark):
         replace_personal_data(documents(spark, []), "")
 
 
+def test_only_the_public_key_draws_a_warning(spark, set_conf, caplog):
+    assert queries.surrogate_key(spark) == queries.PUBLIC_KEY and queries.KEY_SETTING in caplog.text
+    set_conf(queries.KEY_SETTING, "test key")
+    assert queries.surrogate_key(spark) == "test key" and len(caplog.records) == 1
+
+
 def test_the_query_replaces_all_personal_data_without_python_tasks(spark, medium_dir):
     personal = re.compile(r"[\w.]+@[\w.]+\w|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+|\b\d{16}\b")
     result = queries.pii_surrogates(spark, medium_dir)

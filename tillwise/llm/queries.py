@@ -6,6 +6,7 @@ toxic), ``pages`` (page_id, url), ``embeddings`` (vec_id, embedding) and ``conve
 
 import hashlib
 import itertools
+import logging
 import os
 from collections.abc import Iterator
 from operator import itemgetter
@@ -20,6 +21,8 @@ from tillwise.llm import bpe, chat, credentials, decontamination, jaccard, langu
 from tillwise.llm.surrogates import replace_personal_data
 from tillwise.sources.tables import inline_table, table_path
 
+logger = logging.getLogger(__name__)
+
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 # The session setting that holds the key for surrogates. Anyone can reproduce what the public default gives.
@@ -43,8 +46,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The session's key for surrogates."""
-    return spark.conf.get(KEY_SETTING, PUBLIC_KEY)
+    """The session's key for surrogates, or else the public one, with a warning."""
+    key = spark.conf.get(KEY_SETTING, PUBLIC_KEY)
+    if key == PUBLIC_KEY:
+        logger.warning("Anyone can replay these surrogates. Set %s to a key of your own.", KEY_SETTING)
+    return key
 
 
 def multilingual_codec(tokenizer_dir: str | None = None) -> bpe.BytePairCodec:
