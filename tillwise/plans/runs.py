@@ -26,8 +26,8 @@ def end_to_end_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Export the purchases as CSV, run the whole analysis on that dataset, and give its summary as one flat row."""
-    folder = output_dir or work_folder(spark, "analysis")
-    dataset = write_csv(spread(lines_in(spark, data_dir), "transaction_id"), folder, "staged_purchases")
+    folder, staging = output_dir or work_folder(spark, "analysis"), work_folder(spark, "staging")
+    dataset = write_csv(spread(lines_in(spark, data_dir), "transaction_id"), staging, "purchases")
     summary = run_analysis(spark, dataset, f"{folder}/results", thresholds, catalog_in(spark, data_dir), multiline=True)
     flat = summary.select("parameters.*", "dataset.*", "results.*", "rule_quality.*").drop(FIT_TIME)
     return flat.withColumnsRenamed({"minSupport": "min_support", "minConfidence": "min_confidence"})
@@ -99,7 +99,7 @@ def scaling_panel(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def csv_exports_to_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the delivered files into a folder, and mine the rules of the usable ones straight from there."""
     folder, deliveries = output_dir or work_folder(spark, "exports"), read_table(spark, data_dir, "export_files")
-    export_dir = exports.unpack(spread(deliveries, "file_id"), folder)
+    export_dir = exports.unpack(spread(deliveries, "file_id"))
     return shown(mine_export_folder(spark, export_dir, f"{folder}/results", deliveries=deliveries).rules, *RULE_COLUMNS)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.errors import InputError
 from tillwise.functions import csv_text
 from tillwise.functions.sets import printed
-from tillwise.scratch import lookup_table, materialize
+from tillwise.scratch import lookup_table, materialize, work_folder
 from tillwise.sources import files
 from tillwise.sources.purchases import LINE_COLUMNS
 
@@ -66,11 +66,10 @@ def refused(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("status") != USABLE).drop("content")
 
 
-def unpack(exports: DataFrame, folder: str) -> str:
-    """Write each delivered ``content`` as a file under ``file_id=<id>`` in a subfolder, and return that subfolder."""
-    path = f"{folder}/unpacked_exports"
-    writer = exports.select("file_id", "content").dropna().write.partitionBy("file_id")
-    writer.option("partitionOverwriteMode", "static").mode("overwrite").text(path)
+def unpack(exports: DataFrame) -> str:
+    """Write each delivered ``content`` as a file under ``file_id=<id>`` in a new work folder, and return that."""
+    path = work_folder(exports.sparkSession, "unpacked-exports")
+    exports.select("file_id", "content").dropna().write.partitionBy("file_id").text(path)
     return path
 
 
