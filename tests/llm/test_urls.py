@@ -10,7 +10,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import by_id, prose, records, with_clashing_columns
 from tillwise import Thresholds, scratch
-from tillwise.llm import queries, urls
+from tillwise.llm import queries
 from tillwise.llm.urls import judge_urls, mine_url_rules
 from tillwise.sources.tables import inline_table, save_table
 
@@ -22,7 +22,12 @@ THRESHOLDS = Thresholds(min_support=0.02, min_confidence=0.8)
 
 def tokens(url):
     host, path = re.match(r"\w+://([^/]*)(.*)", url).groups()
-    return {f"{name}:{word}" for name, part in (("host", host), ("path", path)) for word in re.findall("[a-z]+", part)}
+    parts = ("host", host), ("path", path)
+    return {f"{name}:{word}" for name, part in parts for word in re.findall("[a-zäé]+", part)}
+
+
+def subsets_of(items):
+    return [subset for size in range(1, len(items) + 1) for subset in itertools.combinations(items, size)]
 
 
 def labelled_urls(seed, count):
@@ -68,14 +73,46 @@ def test_held_out_pages_follow_the_mined_rules_unless_one_is_listed(spark, mined
     assert set(by_id(judged, "listed", "page_id").values()) == {"listed"}
 
 
-def test_many_copies_of_a_very_long_url_do_not_explode_the_mining(spark, monkeypatch):
-    monkeypatch.setattr(urls, "MINED_TOKENS", 4)
+def test_many_copies_of_a_very_long_url_do_not_explode_the_mining(spark):
     long = "http://spam.test/" + "/".join(prose(1, 500))
     labelled = inline_table(spark, LABELLED, [(long, "block"), ("http://good.test/", "allow")] * 50)
-    rules = mine_url_rules(labelled, max_examples=60)
+    rules = mine_url_rules(labelled)
     assert {row.freq for row in rules.collect()} == {50}
-    judged = judge_urls(inline_table(spark, PAGES, [(0, long)]), inline_table(spark, LISTED), rules)
-    assert judged.first().verdict == "block"
+    blocking = [([token],) for token in tokens(long) - {"host:test"}]
+    assert_same_rows(rules.where("verdict = 'block'").select("tokens"), blocking)
+    pages = inline_table(spark, PAGES, enumerate([long, "http://spam.test/other"]))
+    judged = judge_urls(pages, inline_table(spark, LISTED), rules)
+    assert by_id(judged, "verdict", "page_id") == {0: "block", 1: "block"}
+
+
+def test_urls_of_many_frequent_tokens_give_every_rule(spark):
+    draw, rows, seen, hits = random.Random(0), [], Counter(), Counter()
+    for _ in range(60):
+        words = draw.sample("abcdefghijklmno", 10)
+        is_bad = {"a", "b", "c"} <= set(words)
+        url = "http://shop.test/" + "/".join(words)
+        rows += [(url, "block" if is_bad != (draw.random() < 0.1) else "allow") for _ in range(2)]
+    for url, verdict in rows:
+        seen.update(combinations := subsets_of(sorted(tokens(url))))
+        hits.update((own, verdict) for own in combinations)
+    expected = [
+        (list(own), verdict, freq, freq / len(rows), freq / seen[own])
+        for (own, verdict), freq in hits.items()
+        if freq >= 6 and freq / seen[own] >= 0.8
+        if all(hits[part, verdict] / seen[part] < freq / seen[own] for part in subsets_of(own)[:-1])
+    ]
+    rules = mine_url_rules(inline_table(spark, LABELLED, rows), Thresholds(min_support=0.05, min_confidence=0.8))
+    assert_same_rows(rules.drop("anchor"), expected)
+    assert max(len(rule[0]) for rule in expected) > 4
+
+
+def test_a_long_template_does_not_hide_tokens_that_tell_only_together(spark):
+    template = "/".join(prose(2, 60))
+    verdicts = {("a", "x"): "block", ("a", "y"): "allow", ("b", "x"): "allow", ("b", "y"): "block"}
+    rows = [(f"http://{host}.test/{template}/{last}", verdict) for (host, last), verdict in verdicts.items()]
+    rules = mine_url_rules(inline_table(spark, LABELLED, rows * 10))
+    expected = [([f"host:{host}", f"path:{last}"], verdict) for (host, last), verdict in verdicts.items()]
+    assert_same_rows(rules.select("tokens", "verdict"), expected)
 
 
 def test_empty_tables_give_no_rules_and_no_rows(spark):

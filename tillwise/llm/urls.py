@@ -1,27 +1,23 @@
 """Allow or block pages by their URL: first by a list of host and path rules, then by rules mined from labels.
 
-FP-growth finds the combinations of URL tokens that go with a verdict. A mined rule is indexed under its rarest
-token, so a URL is compared only with the few rules that one of its own tokens leads to.
+Combinations of URL tokens grow as in FP-growth, each within its conditional base, but one token at a time in Spark,
+so that those which can lead to no better rule are dropped before they multiply. A mined rule is indexed under its
+rarest token, so a URL is compared only with the few rules that one of its own tokens leads to.
 """
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.columns import ascii_lower, unused_name
-from tillwise.scratch import counted, lookup_table, spool
-from tillwise.sources.tables import inline_table
+from tillwise.scratch import counted, lookup_table, measured, spool
 from tillwise.thresholds import Thresholds
 
 ALLOW, BLOCK = "allow", "block"
 DEFAULT_THRESHOLDS = Thresholds(min_support=0.002, min_confidence=0.8, min_freq=5)
 
-# FP-growth lists every subset of a frequent URL, so it is shown no more than this many of a URL's tokens.
-MINED_TOKENS = 10
-
 _AFTER_SCHEME = r"(?s)://([^/?#]*)([^?#]*)([^#]*)"
-_VERDICT_TOKEN = "verdict:"
-_RULES = "tokens array<string>, verdict string, freq bigint, support double, confidence double, anchor string"
 
 
 def host_of(url: Column) -> Column:
@@ -44,32 +40,34 @@ def tokens_of(url: Column) -> Column:
     return F.sort_array(F.array_distinct(F.concat(tagged("host", 1), tagged("path", 2), tagged("query", 3))))
 
 
-def mine_url_rules(
-    labelled: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, max_examples: int = 1_000_000
-) -> DataFrame:
+def mine_url_rules(labelled: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """``tokens``, ``verdict``, ``freq``, ``support``, ``confidence`` and ``anchor`` from ``url`` and ``verdict``.
 
-    FP-growth proposes rules from about ``max_examples`` rows at most, each with its ``MINED_TOKENS`` most telling
-    tokens. The proposals are then counted on all rows and tokens. Those stay that reach the thresholds and are more
-    confident than every simpler rule for their verdict. Rows without a verdict are passed over; repeats all count.
+    These are all the rules that reach the thresholds and are more confident than every simpler rule for their
+    verdict, counted on all rows and tokens. Rows without a verdict are passed over; repeats all count.
     """
     examples = labelled.where("verdict IS NOT NULL").select(tokens_of(F.col("url")).alias("tokens"), "verdict")
     examples, num_examples = counted(examples.withColumn("row", F.monotonically_increasing_id()), spool)
     min_freq = thresholds.min_count(num_examples)
-    tokens, num_tokens = counted(_frequent_tokens(examples, min_freq))
-    if not num_tokens:
-        return inline_table(labelled.sparkSession, _RULES)
-    sample = examples.where(F.pmod(F.xxhash64("row"), F.lit(num_examples)) < max_examples)
-    proposed = _proposed_rules(sample, tokens, min_freq / num_examples, thresholds.min_confidence)
-
-    alike = examples.groupBy("tokens", "verdict").count()
-    freq = F.sum(F.when(F.col("verdict") == F.col("rule.verdict"), F.col("count")))
-    measures = freq.alias("freq"), (freq / num_examples).alias("support"), (freq / F.sum("count")).alias("confidence")
-    rules = _matching(alike, proposed).groupBy("rule").agg(*measures)
-    rules = rules.where((F.col("freq") >= min_freq) & (F.col("confidence") >= thresholds.min_confidence))
-    rules = spool(rules.select("rule.tokens", "rule.verdict", "freq", "support", "confidence", "rule.anchor"))
-    is_outdone = "rule.verdict = verdict AND rule.tokens != tokens AND rule.confidence >= confidence"
-    return spool(rules.join(_matching(rules, rules).where(is_outdone), ["tokens", "verdict"], "anti"))
+    # No rule is more confident than the purest group of like URLs among those that it covers.
+    purity = F.col("purity")
+    may_improve = (purity >= thresholds.min_confidence) & (purity > F.greatest("confidence", "to_beat"))
+
+    bases, growing, levels = _first_base(examples, min_freq), None, []
+    while True:
+        level = _combinations(bases, min_freq)
+        level = level.withColumn("to_beat", F.lit(0.0)) if growing is None else _sharper(level, growing)
+        level, found = measured(level, spool, growing=F.count_if(may_improve))
+        levels.append(level)
+        if not found["growing"]:
+            break
+        growing = level.where(may_improve)
+        bases = _conditional_bases(bases, growing)
+
+    is_rule = (F.col("confidence") >= thresholds.min_confidence) & (F.col("confidence") > F.col("to_beat"))
+    rules = reduce(DataFrame.unionByName, levels).where(is_rule)
+    support, anchor = (F.col("freq") / num_examples).alias("support"), F.col("tokens")[0].alias("anchor")
+    return spool(rules.select(F.sort_array("tokens").alias("tokens"), "verdict", "freq", support, "confidence", anchor))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, url_col: str = "url") -> DataFrame:
@@ -115,30 +113,50 @@ def _longest_listed(urls: DataFrame, listed: DataFrame) -> DataFrame:
     return fitting.groupBy("url").agg(F.max(F.struct(F.length(rule), "verdict", rule.alias("rule"))))
 
 
-def _frequent_tokens(examples: DataFrame, min_freq: int) -> DataFrame:
-    """``token``, its ``freq``, and ``lift``: by what factor it raises the share of the verdict that it favours."""
-    counts = examples.select(F.explode("tokens").alias("token"), "verdict").groupBy("token", "verdict").count()
-    totals = examples.groupBy("verdict").agg(F.count("*").alias("total"))
-    lift = F.max(F.col("count") / F.col("total")) / F.sum("count")
-    tokens = counts.join(lookup_table(totals), "verdict").groupBy("token")
-    return tokens.agg(F.sum("count").alias("freq"), lift.alias("lift")).where(F.col("freq") >= min_freq)
-
-
-def _proposed_rules(examples: DataFrame, tokens: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    tokens = lookup_table(tokens)
-    ranked = examples.select("row", "verdict", F.explode("tokens").alias("token")).join(tokens, "token")
-    telling = F.slice(F.sort_array(F.collect_list(F.struct("lift", "token")), asc=False)["token"], 1, MINED_TOKENS)
-    items = F.array_append(telling, F.concat(F.lit(_VERDICT_TOKEN), "verdict")).alias("items")
-    transactions = spool(ranked.groupBy("row", "verdict").agg(items).select("items"))
-    found = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(transactions).associationRules
-    outcome = F.col("consequent")[0]
-    rules = found.where(outcome.startswith(_VERDICT_TOKEN)).select(
-        F.sort_array("antecedent").alias("tokens"),
-        F.substr(outcome, F.lit(len(_VERDICT_TOKEN) + 1)).alias("verdict"),
-        F.explode("antecedent").alias("token"),
-    )
-    rarest = F.min(F.struct("freq", "token"))["token"].alias("anchor")
-    return rules.join(tokens, "token").groupBy("tokens", "verdict").agg(rarest)
+def _first_base(examples: DataFrame, min_freq: int) -> DataFrame:
+    """The base of no ``tokens``. Its ``rest`` is a URL's frequent tokens, the rarest first, and like URLs are merged.
+
+    ``purity`` is the share of the row's verdict among the URLs that have the very same frequent tokens.
+    """
+    uses = examples.select("row", "verdict", F.explode("tokens").alias("token"))
+    frequent = lookup_table(uses.groupBy("token").agg(F.count("*").alias("freq")).where(F.col("freq") >= min_freq))
+    rest = F.sort_array(F.collect_list(F.struct("freq", "token")))["token"].alias("rest")
+    alike = uses.join(frequent, "token").groupBy("row", "verdict").agg(rest).groupBy("rest", "verdict").count()
+    purity = F.col("count") / F.sum("count").over(Window.partitionBy("rest"))
+    return spool(alike.withColumns({"tokens": F.array().cast("array<string>"), "purity": purity}))
+
+
+def _combinations(bases: DataFrame, min_freq: int) -> DataFrame:
+    """The ``tokens`` with one more that are frequent with a ``verdict``. ``misses`` count the other verdicts."""
+    longer = bases.withColumn("token", F.explode("rest")).withColumn("tokens", F.array_append("tokens", F.col("token")))
+    counts = longer.groupBy("tokens", "verdict").agg(F.sum("count").alias("freq"), F.max("purity").alias("purity"))
+    total = F.sum("freq").over(Window.partitionBy("tokens"))
+    measures = {"misses": total - F.col("freq"), "confidence": F.col("freq") / total}
+    return counts.withColumns(measures).where(F.col("freq") >= min_freq)
+
+
+def _sharper(level: DataFrame, growing: DataFrame) -> DataFrame:
+    """The combinations in which every token rules out a miss, with ``to_beat``: the best confidence of a simpler one.
+
+    A token that rules out no miss does not in any longer combination either, so a rule is as confident without it.
+    """
+    best = F.greatest("confidence", "to_beat").alias("best")
+    simpler = growing.select(F.col("tokens").alias("part"), "verdict", F.col("misses").alias("part_misses"), best)
+    parts = level.withColumn("token", F.explode("tokens")).withColumn("part", F.array_remove("tokens", F.col("token")))
+    compared = parts.join(simpler, ["part", "verdict"]).where("misses < part_misses").groupBy(*level.columns)
+    found = compared.agg(F.max("best").alias("to_beat"), F.count("*").alias("parts"))
+    return found.where(F.col("parts") == F.size("tokens")).drop("parts")
+
+
+def _conditional_bases(bases: DataFrame, growing: DataFrame) -> DataFrame:
+    """For the ``tokens`` of each growing combination, the ``rest`` of its URLs: the commoner tokens it may grow by."""
+    stems = growing.groupBy(F.slice("tokens", 1, F.size("tokens") - 1).alias("tokens"))
+    branches = lookup_table(stems.agg(F.collect_set(F.element_at("tokens", -1)).alias("branches")))
+    kept = bases.join(branches, "tokens").withColumn("rest", F.array_intersect("rest", "branches")).drop("branches")
+    grown = kept.select("*", F.posexplode("rest").alias("place", "token")).where("place + 1 < size(rest)")
+    tokens, rest = F.array_append("tokens", F.col("token")), F.slice("rest", F.col("place") + 2, F.size("rest"))
+    alike = grown.groupBy(tokens.alias("tokens"), rest.alias("rest"), "verdict")
+    return spool(alike.agg(F.sum("count").alias("count"), F.max("purity").alias("purity")))
 
 
 def _matching(frame: DataFrame, rules: DataFrame) -> DataFrame:
