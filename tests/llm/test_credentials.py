@@ -26,6 +26,8 @@ def made_up(kind, seed):
         "forge": lambda: "frg_" + run(string.ascii_letters + string.digits, 30),
         "chat": lambda: f"bot-{run(string.digits, 10)}-{run(string.ascii_lowercase, 19)}",
         "cloud": lambda: "CLDK" + run(string.ascii_uppercase + "234567", 16),
+        "session": lambda: "ses_" + run(string.ascii_letters + string.digits + "+/", 296),
+        "bundle": lambda: "KEY" + run(string.ascii_letters + string.digits + "+/", draw.randint(1500, 3000)),
         None: lambda: "_".join(draw.choices(["reader", "table", "window", "internal", "settings", "name"], k=4)),
     }[kind]()
 
@@ -83,6 +85,33 @@ def test_a_corpus_teaches_the_format_of_its_own_bare_credentials(spark):
     assert spans_in(spark, bare, learned) == [[("like_assign", 5, 39)], [], []]
 
 
+@pytest.mark.parametrize("counts", [{"session": 40}, {"bundle": 20}, {"cloud": 3000, "session": 20}])
+def test_long_credentials_are_learned_and_found_bare_also_among_many_short_ones(spark, counts):
+    texts = [f"token={made_up(kind, seed)}" for kind, count in counts.items() for seed in range(count)]
+    texts += [made_up(None, seed) for seed in range(60)]
+    learned = learn_formats(label_tokens(documents(spark, texts)), max_examples=100)
+    keys = [made_up(kind, -seed) for kind in counts for seed in range(1, 20)]
+    assert spans_in(spark, keys, learned) == [[("like_assign", 0, len(key))] for key in keys]
+    assert spans_in(spark, ["_".join(made_up(None, seed) for seed in range(11))], learned) == [[]]
+
+
+def test_rare_and_nearby_lengths_are_scored(spark):
+    rows = [("forge", made_up("forge", seed)) for seed in range(3000)] + [("forge", made_up("forge", 0) + "aB3dE6gH")]
+    rows += [(None, made_up(None, seed)) for seed in range(60)]
+    learned = learn_formats(inline_table(spark, LABELLED, rows), max_examples=100)
+    keys = [made_up("forge", -1) + "Zy8Xw5Vu", made_up("forge", -2) + "q"]
+    assert spans_in(spark, keys, learned) == [[("like_forge", 0, 42)], [("like_forge", 0, 35)]]
+    assert learned.credentials["forge"].lengths == [34, 42]
+
+
+def test_one_huge_value_takes_part_without_drowning_out_the_others(spark):
+    rows = [(kind, made_up(kind, seed)) for kind in ("forge", None) for seed in range(60)]
+    learned = learn_formats(inline_table(spark, LABELLED, [*rows, ("forge", "frg_" + "x" * 500_000)]))
+    assert 500_004 in learned.credentials["forge"].lengths
+    keys = [made_up("forge", -seed) for seed in range(1, 20)]
+    assert spans_in(spark, keys, learned) == [[("like_forge", 0, 34)]] * len(keys)
+
+
 def test_without_examples_only_the_patterns_apply(spark):
     nothing = learn_formats(label_tokens(documents(spark, [])))
     assert spans_in(spark, ["token=" + made_up("forge", 0)], nothing) == [[("assign", 0, 40)]]

@@ -2,9 +2,11 @@
 
 Spark counts the prefix tree. It branches on classes of characters, since no two random strings share a long literal
 prefix, while each state counts the very characters that follow it. A fixed prefix thus keeps states of its own, and
-a random tail folds into a loop.
+a random tail folds into a loop. At ``TREE_DEPTH`` a branch ends in a looping state, which counts the whole rest of its
+strings, so they may have any length.
 """
 
+import bisect
 import math
 import string
 from collections import Counter, defaultdict
@@ -14,6 +16,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.scratch import lookup_table
+
+TREE_DEPTH = 200
+
 # Each character, and beneath it its class. Any other character is a class of its own.
 _CHARS = string.digits + string.ascii_lowercase + string.ascii_uppercase
 _CLASSES = "0" * 10 + "a" * 26 + "A" * 26
@@ -23,18 +29,20 @@ _END = "\0"
 _SYMBOLS = 128
 # Each state is smoothed as if it had seen every symbol this often besides.
 _UNSEEN = 0.01
+# Each character by which a string misses the nearest known length halves its likelihood.
+_OFF_LENGTH = math.log(0.5)
 
 
 @dataclass(frozen=True)
 class Automaton:
     """For each state and ASCII character: the logarithm of its probability there, and the state it leads to.
 
-    ``lengths`` are those of its examples, and ``usual`` is their mean log-likelihood for each character.
+    ``lengths`` are those of all its values, sorted. ``usual`` is an average example's log-likelihood per character.
     """
 
     log_probs: list[list[float]]
     targets: list[list[int]]
-    lengths: range
+    lengths: list[int]
     usual: float
 
     def log_likelihood(self, value: str) -> float:
@@ -45,40 +53,68 @@ class Automaton:
             state = self.targets[state][symbol]
         return total
 
+    def length_term(self, length: int) -> float:
+        """What a string's length adds to its log-likelihood: 0 for a known length, and less the further from one."""
+        place = bisect.bisect(self.lengths, length)
+        return _OFF_LENGTH * min(abs(length - known) for known in self.lengths[max(place - 1, 0) : place + 1])
+
 
 @dataclass(eq=False)
 class _State:
+    """``shares`` counts like ``follows``, but with a total of 1 for each example, however long."""
+
     follows: Counter = field(default_factory=Counter)
+    shares: Counter = field(default_factory=Counter)
     children: dict[str, "_State"] = field(default_factory=dict)
 
 
-def infer_automata(examples: DataFrame, significance: float = 0.01) -> dict[str, Automaton]:
-    """One automaton for each ``kind`` from its ASCII ``value`` rows, whose number and length the caller bounds.
+def infer_automata(values: DataFrame, max_examples: int, significance: float = 0.01) -> dict[str, Automaton]:
+    """One automaton for each ``kind`` from its distinct ASCII ``value`` rows.
 
+    Lengths are taken from all rows, and states from about ``max_examples`` of each kind at most, drawn by hash.
     Two states merge unless Hoeffding's test tells them, or any of their successors, apart at ``significance``.
     """
-    value, depth = F.concat("value", F.lit(_END)), F.col("depth")
-    steps = examples.withColumn("depth", F.explode(F.sequence(F.lit(0), F.length("value"))))
-    tree = steps.groupBy("kind", F.translate(F.left(value, depth), _CHARS, _CLASSES), value.substr(depth + 1, F.lit(1)))
+    known = F.sort_array(F.collect_set(F.length("value"))).alias("lengths")
+    median = F.median(F.length("value")).alias("median")
+    kinds = lookup_table(values.groupBy("kind").agg(F.count("*").alias("count"), known, median))
+    examples = values.join(kinds, "kind").where(F.pmod(F.xxhash64("value"), "count") < max_examples)
     trees: dict[str, dict[str, _State]] = defaultdict(lambda: defaultdict(_State))
-    for kind, path, symbol, count in sorted(tree.count().collect()):
-        trees[kind][path].follows[symbol] = count
+    for kind, path, symbol, weight, share in sorted(_prefix_tree(examples).collect()):
+        state = trees[kind][path]
+        state.follows[symbol], state.shares[symbol] = weight, share
         if path:
-            trees[kind][path[:-1]].children[path[-1]] = trees[kind][path]
-    return {kind: _automaton(states, significance) for kind, states in trees.items()}
+            trees[kind][path[:-1]].children[path[-1]] = state
+    lengths = dict(kinds.select("kind", "lengths").collect())
+    return {kind: _automaton(states[""], lengths[kind], significance) for kind, states in trees.items()}
+
 
+def _prefix_tree(examples: DataFrame) -> DataFrame:
+    """Kind, path of classes and next symbol, with its weight and its share.
 
-def _automaton(tree: dict[str, _State], significance: float) -> Automaton:
-    lengths = [len(path) for path, state in tree.items() if _END in state.follows]
-    states = _merged(tree[""], significance)
+    A value with a looping tail weighs no more than one of the ``median`` length, so that a huge one cannot drown out
+    the others. Sums are in decimals, which do not depend on the order of the rows.
+    """
+    head, size = F.translate(F.substring("value", 1, TREE_DEPTH), _CHARS, _CLASSES).alias("head"), F.length("value")
+    weight = F.when(size > TREE_DEPTH, F.least("median", size) / size).otherwise(1).alias("weight")
+    pieces = F.regexp_extract_all(F.concat("value", F.lit(_END)), F.lit(f"(?s).{{1,{TREE_DEPTH}}}"), 0)
+    weighed = examples.select("kind", head, weight, (1 / (size + 1)).alias("share"), pieces.alias("pieces"))
+    cut = weighed.select("*", F.posexplode("pieces").alias("number", "piece")).drop("pieces")
+    steps = cut.select("*", F.posexplode(F.regexp_extract_all("piece", F.lit("(?s)."), 0)).alias("depth", "symbol"))
+    path = F.when(F.col("number") > 0, F.col("head")).otherwise(F.left("head", "depth"))
+    totals = (F.sum(F.col(amount).cast("decimal(18, 15)")).cast("double") for amount in ("weight", "share"))
+    return steps.groupBy("kind", path, "symbol").agg(*totals)
+
+
+def _automaton(root: _State, lengths: list[int], significance: float) -> Automaton:
+    states = _merged(root, significance)
     number = {state: place for place, state in enumerate(states)}
     symbols = [chr(code) for code in range(_SYMBOLS)]
     counts = np.array([[state.follows[symbol] for symbol in symbols] for state in states])
     log_probs = np.log((counts + _UNSEEN) / (counts + _UNSEEN).sum(axis=1, keepdims=True))
     classes = [symbol.translate(_CLASS_OF) for symbol in symbols]
     targets = [[number[state.children.get(name, state)] for name in classes] for state in states]
-    usual = float(np.average(log_probs, weights=counts))
-    return Automaton(log_probs.tolist(), targets, range(min(lengths), max(lengths) + 1), usual)
+    usual = float(np.average(log_probs, weights=[[state.shares[symbol] for symbol in symbols] for state in states]))
+    return Automaton(log_probs.tolist(), targets, lengths, usual)
 
 
 def _merged(root: _State, significance: float) -> list[_State]:
@@ -119,6 +155,7 @@ def _gaps(first: Counter, second: Counter) -> list[float]:
 
 def _fold(kept: _State, dropped: _State) -> None:
     kept.follows.update(dropped.follows)
+    kept.shares.update(dropped.shares)
     for name, child in dropped.children.items():
         if kept.children.setdefault(name, child) is not child:
             _fold(kept.children[name], child)

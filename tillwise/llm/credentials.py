@@ -6,16 +6,16 @@ long token is scored by each format's automaton, and by one for the corpus's ord
 
 import math
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.automata import Automaton, infer_automata
+from tillwise.llm.automata import TREE_DEPTH, Automaton, infer_automata
 from tillwise.llm.columns import batch_function, readable
-from tillwise.scratch import lookup_table, spool
+from tillwise.scratch import spool
 
 
 class Pattern(NamedTuple):
@@ -37,9 +37,6 @@ LEARNED = "like_"
 
 CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
 
-# Longer values are scanned for, but are no examples of a format.
-MAX_EXAMPLE_CHARS = 200
-
 # A member of a format is at most so much less likely than its examples, in natural logarithms for each character.
 _SLACK = 0.4
 # Without examples of ordinary words, any of a candidate's 66 characters is as likely as another.
@@ -51,18 +48,22 @@ _SECRET = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()
 
 @dataclass(frozen=True)
 class Formats:
-    """An automaton for each kind of credential, and one for ordinary words if there were any."""
+    """An automaton for each kind of credential, and one for ordinary words if there were any.
+
+    A kind that comes both short and long has a second automaton in ``long_forms``.
+    """
 
     credentials: dict[str, Automaton]
     ordinary: Automaton | None
+    long_forms: dict[str, Automaton] = field(default_factory=dict)
 
     def best_fit(self, token: str) -> tuple[float, str] | None:
         """The likeliest kind that the token is typical of, after its log-odds against being an ordinary word."""
         fits = [
             (likelihood, kind)
-            for kind, automaton in self.credentials.items()
-            if len(token) in automaton.lengths
-            and (likelihood := automaton.log_likelihood(token)) >= (automaton.usual - _SLACK) * (len(token) + 1)
+            for kind, automaton in (*self.credentials.items(), *self.long_forms.items())
+            if (likelihood := automaton.log_likelihood(token) + automaton.length_term(len(token)))
+            >= (automaton.usual - _SLACK) * (len(token) + 1)
         ]
         if not fits:
             return None
@@ -95,17 +96,22 @@ def label_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def learn_formats(labelled: DataFrame, max_examples: int = 1000, min_examples: int = 5) -> Formats:
     """Infer the formats of rows of ``kind`` and ``value``. A null kind marks an ordinary word.
 
-    Each kind is fitted on about ``max_examples`` distinct values at most, drawn by hash. Values that are null or could
-    not be a candidate are passed over, and a kind that has fewer than ``min_examples`` left gets no format.
+    Each format is fitted on about ``max_examples`` distinct values at most, of any length and drawn by hash, and knows
+    the lengths of all. Values that are null or could not be a candidate are passed over, and a kind that has fewer
+    than ``min_examples`` left gets no format. A kind with that many on both sides of ``TREE_DEPTH`` characters gets a
+    format for each side, so that neither crowds out the other.
     """
     value = F.rtrim("value", F.lit("=."))
     values = labelled.select(F.coalesce("kind", F.lit(_ORDINARY)).alias("kind"), value.alias("value"))
-    values = values.where(F.col("value").rlike(rf"\A{CANDIDATE}\z") & (F.length("value") <= MAX_EXAMPLE_CHARS))
-    values = spool(values.distinct())
-    attested = lookup_table(values.groupBy("kind").count().where(F.col("count") >= min_examples))
-    automata = infer_automata(values.join(attested, "kind").where(F.pmod(F.xxhash64("value"), "count") < max_examples))
+    values = spool(values.where(F.col("value").rlike(rf"\A{CANDIDATE}\z")).distinct())
+    is_long = F.length("value") > TREE_DEPTH
+    sides = values.groupBy("kind").agg(F.count_if(~is_long), F.count_if(is_long)).collect()
+    attested = [kind for kind, *counts in sides if sum(counts) >= min_examples]
+    twofold = [kind for kind, *counts in sides if min(counts) >= min_examples and kind != _ORDINARY]
+    is_apart = F.col("kind").isin(twofold) & is_long
+    automata = infer_automata(values.where(F.col("kind").isin(attested) & ~is_apart), max_examples)
     ordinary = automata.pop(_ORDINARY, None)
-    return Formats(automata, ordinary)
+    return Formats(automata, ordinary, infer_automata(values.where(is_apart), max_examples) if twofold else {})
 
 
 def find_secrets(docs: DataFrame, formats: Formats, text_col: str = "text", min_log_odds: float = 10.0) -> DataFrame:
