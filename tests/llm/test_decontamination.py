@@ -20,15 +20,16 @@ def words_of(text):
     return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
 
 
-def every_alignment(rows, items, window=13, allowed=2, shortest=8):
+def every_alignment(rows, items, window=13, allowed=2):
     for (doc_id, text), (item_id, item_text) in itertools.product(rows, set(items)):
         doc, item = words_of(text), words_of(item_text)
         width = min(window, len(item))
-        for diagonal in range(-len(item), len(doc)) if width >= shortest else ():
+        most = allowed if width == window else int(width >= 4)
+        for diagonal in range(-len(item), len(doc)):
             differs = {at: word != doc[at + diagonal] for at, word in enumerate(item) if 0 <= at + diagonal < len(doc)}
             passages = []
             for start in differs:
-                if sum(differs.get(at, window) for at in range(start, start + width)) <= allowed * (width == window):
+                if sum(differs.get(at, window) for at in range(start, start + width)) <= most:
                     first = passages.pop()[0] if passages and start < passages[-1][1] else start
                     passages.append((first, start + width))
             for first, end in passages:
@@ -64,7 +65,7 @@ def test_an_overfull_filter_and_no_broadcast_lose_nothing(spark, monkeypatch, se
     rows, items = leaky_corpus(2)
     seeds = SpacedSeeds(("1101",), window=9, max_substitutions=2)
     found = find_overlaps(inline_table(spark, DOCS, rows), inline_table(spark, ITEMS, items), seeds)
-    assert_same_rows(found, every_alignment(rows, items, window=9, shortest=4))
+    assert_same_rows(found, every_alignment(rows, items, window=9))
 
 
 def test_a_passage_at_the_end_of_a_very_long_text_flags_and_drops_it(spark):
@@ -79,6 +80,25 @@ def test_a_passage_at_the_end_of_a_very_long_text_flags_and_drops_it(spark):
     assert_same_rows(kept.select("doc_id", "text"), rows[1:])
 
 
+def test_short_items_are_found_verbatim_and_with_any_one_word_replaced(spark):
+    # Made-up items, and copies with one word deliberately replaced.
+    items = {size: prose(size, size) for size in range(1, 13)}
+    cases = [(size, place) for size in items for place in range(-1, size)]
+    copies = [["changed" if at == place else word for at, word in enumerate(items[size])] for size, place in cases]
+    docs = documents(spark, [" ".join(["before", *words, "after"]) for words in copies])
+    found = find_overlaps(docs, inline_table(spark, ITEMS, [(size, " ".join(item)) for size, item in items.items()]))
+    passages = [(doc_id, size, 1, 0, size, int(place >= 0)) for doc_id, (size, place) in enumerate(cases)]
+    assert_same_rows(found, [passage for passage in passages if passage[1] >= 4 or not passage[-1]])
+
+
+def test_scripts_without_spaces_are_compared_by_character(spark):
+    # Sentences made up for the test.
+    item = "敏捷的棕色狐狸跳过了懒狗，他们和孩子们一起看着"
+    docs = documents(spark, [f"昨天{item}月亮", item.replace("狗", "猫"), "他们昨天一起去了商店"])
+    flagged = flag_contaminated(docs, inline_table(spark, ITEMS, [(0, item)]))
+    assert by_id(flagged, "longest_overlap") == {0: 22, 1: 22, 2: 0}
+
+
 def test_empty_tables_overlap_nothing(spark):
     text = " ".join(prose(1, 20))
     assert drop_contaminated(documents(spark, [text]), inline_table(spark, ITEMS)).count() == 1

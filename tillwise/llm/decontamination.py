@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 
 from tillwise.errors import SettingError
 from tillwise.llm.columns import map_batches, readable, text_key, unused_name
-from tillwise.llm.words import alphabet, bounds_of, sequence_hashes, span_hashes, split_words
+from tillwise.llm.words import Words, alphabet, bounds_of, ranges, sequence_hashes, span_hashes, split_words
 from tillwise.scratch import join_side, lookup_table, measured, size_in_bytes, spool
 
 # The Bloom filter has at most this many cells of eight bytes.
 MAX_FILTER_CELLS = 1 << 21
 
 _WORD_CHARS = r"[\p{L}\p{M}\p{N}]"
+# In scripts that are written without spaces, each character with its marks is a word.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*"
 # A seed's low bits choose its cell, and six bits from each of these places choose a bit in it.
 _FILTER_SHIFTS = (40, 46, 52, 58)
 _MAX_WINDOW = 31
@@ -38,15 +40,21 @@ class SpacedSeeds:
     """An overlap is ``window`` words in a row, of which at most ``max_substitutions`` differ.
 
     The masks must be lossless: wherever those words differ, some mask fits around them. That is checked.
+
+    An item shorter than the window must appear whole, and one of its words may differ. Below ``min_inexact_words``
+    none may, since the one or two words left would be no trace of the item.
     """
 
     masks: tuple[str, ...] = ("11001111", "11101011")
     window: int = 13
     max_substitutions: int = 2
+    min_inexact_words: int = 4
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_substitutions < self.window <= _MAX_WINDOW:
             raise SettingError(f"a window needs more words than substitutions, and at most {_MAX_WINDOW}")
+        if self.min_inexact_words < 2:
+            raise SettingError("an item needs at least two words for one of them to differ")
         for mask in self.masks:
             if set(mask) - {"0", "1"} or mask[:1] + mask[-1:] != "11" or len(mask) > self.window:
                 raise SettingError(f"a mask is zeros and ones, has ones at both ends and fits the window: {mask!r}")
@@ -55,10 +63,19 @@ class SpacedSeeds:
             if all(any(mask >> place & 1 for place in places) for mask in placed):
                 raise SettingError(f"the masks {self.masks} would miss some windows with that many substitutions")
 
-    @property
-    def lead(self) -> int:
-        """How many words before a seed its window can begin."""
-        return self.window - min(map(len, self.masks))
+    def substitutions(self, width: int) -> int:
+        """How many words may differ in a window, or in a whole item of a smaller ``width``."""
+        if width == self.window:
+            return self.max_substitutions
+        return min(self.max_substitutions, int(width >= self.min_inexact_words))
+
+    def masks_for(self, width: int) -> tuple[str, ...]:
+        """Lossless masks for that width. One substitution leaves at least half of a short item in one piece."""
+        return self.masks if width == self.window else ("1" * (width // (self.substitutions(width) + 1)),)
+
+    def lead(self, masks: list[str]) -> int:
+        """How many words before a seed of these masks its window can begin."""
+        return self.window - min(map(len, masks))
 
 
 DEFAULT_SEEDS = SpacedSeeds()
@@ -75,8 +92,8 @@ def find_overlaps(
 
     Columns: the row's id, ``item_id``, ``doc_word`` and ``item_word`` (where it begins, from 0), ``n_words`` and
     ``n_substituted``. A passage is a longest chain of overlapping windows. Words are runs of letters and digits,
-    in lower case. An item shorter than a window must appear whole and unchanged, and one shorter than every mask
-    is no evidence. Null texts overlap nothing, repeated items count once, and ids may be null or repeated.
+    in lower case, or single characters of scripts without spaces. An item shorter than a window must appear whole,
+    as ``SpacedSeeds`` says. Null texts overlap nothing, repeated items count once, and ids may be null or repeated.
     """
     rows = docs.select(F.col(id_col).alias("id"), text_key(text_col).alias("key"))
     windows = _at_each_place(_windows(docs, benchmark, seeds, text_col), "places", "doc_start")
@@ -119,11 +136,27 @@ def drop_contaminated(
 
 def _windows(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, text_col: str) -> DataFrame:
     """The windows in which a text, by its ``key``, overlaps an item. They begin ``shift`` words from their places."""
-    item_seeds = _seeds(benchmark.select("text").distinct(), "text", seeds, None)
+    masks = _needed_masks(benchmark, seeds)
+    item_seeds = _seeds(benchmark.select("text").distinct(), "text", seeds, masks, None)
     item_seeds, totals = measured(item_seeds, spool, rows=F.count("*"), size=size_in_bytes(item_seeds))
     wanted = join_side(item_seeds.toDF("item_key", "item_size", "item_places", "seed", "item_words"), totals["size"])
-    hits = _seeds(docs, text_col, seeds, _bloom_filter(item_seeds, totals["rows"])).join(wanted, "seed")
-    return _verified_windows(hits, seeds)
+    hits = _seeds(docs, text_col, seeds, masks, _bloom_filter(item_seeds, totals["rows"])).join(wanted, "seed")
+    return _verified_windows(hits, seeds, seeds.lead(masks))
+
+
+def _words(texts: pa.Array, word_chars: np.ndarray) -> Words:
+    return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), _UNSPACED, r" \0 "), word_chars)
+
+
+def _needed_masks(benchmark: DataFrame, seeds: SpacedSeeds) -> list[str]:
+    """The window's masks and those of the short items that there are. Each costs one pass over the texts' words."""
+    word_chars = alphabet(_WORD_CHARS)
+
+    def measure(batch: pa.RecordBatch):
+        yield pa.record_batch({"width": np.minimum(_words(batch["text"], word_chars).counts(), seeds.window)})
+
+    widths = map_batches(benchmark.select(readable("text").alias("text")), measure, "width bigint").where("width > 0")
+    return sorted(set(seeds.masks).union(*(seeds.masks_for(row.width) for row in widths.distinct().collect())))
 
 
 def _at_each_place(windows: DataFrame, places: str, start: str) -> DataFrame:
@@ -135,17 +168,29 @@ def _with_item_ids(passages: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _seeds(
-    frame: DataFrame, text_col: str, seeds: SpacedSeeds, may_match: Callable[[np.ndarray], np.ndarray] | None
+    frame: DataFrame,
+    text_col: str,
+    seeds: SpacedSeeds,
+    masks: list[str],
+    may_match: Callable[[np.ndarray], np.ndarray] | None,
 ) -> DataFrame:
-    """Each seed with its text's key and size, the hashes of the words around it (0 beyond the text) and its places."""
-    word_chars, masks, around = alphabet(_WORD_CHARS), seeds.masks, np.arange(-seeds.lead, seeds.window)
+    """Each seed with its text's key and size, the hashes of the words around it (0 beyond the text) and its places.
+
+    Without ``may_match`` the texts are items, and each gets all the seeds of the masks for its own width.
+    """
+    word_chars, around = alphabet(_WORD_CHARS), np.arange(-seeds.lead(masks), seeds.window)
+    widths = [[width for width in range(1, seeds.window + 1) if mask in seeds.masks_for(width)] for mask in masks]
 
     def hash_texts(batch: pa.RecordBatch):
-        words = split_words(pc.utf8_lower(batch["text"]), word_chars)
+        words = _words(batch["text"], word_chars)
         line, origins = words.spaced_hashes(len(around))
         for number, mask in enumerate(masks):
             hashes = sequence_hashes(line, (offset for offset, bit in enumerate(mask) if bit == "1"), number)
-            at = np.arange(len(line)) if may_match is None else may_match(hashes)
+            if may_match is None:
+                is_served = np.isin(np.minimum(words.counts(), seeds.window), widths[number])
+                at = ranges(origins[is_served], words.counts()[is_served])
+            else:
+                at = may_match(hashes)
             at = at[line[at] != 0]
             at = at[line[at + len(mask) - 1] != 0]
             text = np.searchsorted(origins, at, "right") - 1
@@ -186,7 +231,7 @@ def _bloom_filter(item_seeds: DataFrame, num_seeds: int) -> Callable[[np.ndarray
     return may_match
 
 
-def _verified_windows(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _verified_windows(hits: DataFrame, seeds: SpacedSeeds, lead: int) -> DataFrame:
     """The windows around hits that differ little enough. ``differing`` has a bit for each changed word."""
 
     def bit_for_each(is_set: Callable[[Column, Column], Column]) -> Column:
@@ -200,16 +245,16 @@ def _verified_windows(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
             "width": F.least("item_size", F.lit(seeds.window)).cast("int"),
         }
     )
-    windows = compared.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(seeds.lead)))).select(
+    windows = compared.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(lead)))).select(
         "key",
         "item_key",
         "width",
         "places",
         "item_places",
-        (F.col("offset") - seeds.lead).alias("shift"),
+        (F.col("offset") - lead).alias("shift"),
         *(F.expr(f"({bits} >> offset) & ((1L << width) - 1)").alias(bits) for bits in ("differing", "beyond")),
     )
-    allowed = F.when(F.col("width") == seeds.window, seeds.max_substitutions).otherwise(0)
+    allowed = F.lit([seeds.substitutions(width) for width in range(seeds.window + 1)])[F.col("width")]
     return windows.where((F.col("beyond") == 0) & (F.bit_count("differing") <= allowed)).drop("beyond")
 
 
