@@ -71,6 +71,16 @@ def test_odd_texts_have_a_defined_language_and_only_identified_ones_are_kept(spa
     assert by_id(identify_languages(documents(spark, [None]), model), "lang_pred") == {0: "und"}
 
 
+def test_stray_labels_take_no_grams_or_scripts_from_a_language(spark):
+    strays = [(f"stray{letter}", letter) for letter in "αβγδεζηθικλμνξοπ"]
+    labelled = inline_table(spark, LABELLED, [*SAMPLES.items()] * 20 + strays)
+    small, whole = train_languages(labelled, max_grams=20), train_languages(labelled)
+    found = identify_languages(documents(spark, SAMPLES.values()), small)
+    assert by_id(found, "lang_pred") == dict(enumerate(SAMPLES))
+    assert len(small.grams) < len(whole.grams) and np.array_equal(small.writes, whole.writes)
+    assert np.array_equal(small.scores(small.grams), whole.scores(small.grams))
+
+
 def test_empty_tables_teach_nothing_and_give_nothing(spark, model):
     ignorant = train_languages(inline_table(spark, LABELLED))
     assert by_id(identify_languages(documents(spark, ["some words"]), ignorant), "lang_pred") == {0: "und"}

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.columns import batch_function, map_batches, readable, unused_name
@@ -59,6 +59,8 @@ SCRIPT_RANGES = {
 MIN_SCRIPT_SHARE = 0.05
 
 _WORD_CHARS, _LETTERS = r"[\p{L}\p{M}]", r"\p{L}"
+# Each language is smoothed as if it had seen every gram this often besides.
+_SMOOTHING = 0.5
 _CHAR_BITS = 21
 _SPACE = ord(" ")
 _SPANS = "array<struct<lang: string, start: bigint, end: bigint, letters: bigint, confidence: double>>"
@@ -66,13 +68,32 @@ _SPANS = "array<struct<lang: string, start: bigint, end: bigint, letters: bigint
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probs`` has a row for each of ``grams``, ``writes`` one for each script, and both a column per language."""
+    """A sparse table of grams by languages. ``writes`` has a row for each script and a column per language.
+
+    Gram ``i`` has the ``log_probs`` from ``bounds[i]`` on, in the languages that ``columns`` names. In any other it
+    has that language's ``unseen``.
+    """
 
     languages: list[str]
     grams: np.ndarray
+    bounds: np.ndarray
+    columns: np.ndarray
     log_probs: np.ndarray
+    unseen: np.ndarray
     writes: np.ndarray
 
+    def scores(self, grams: np.ndarray) -> np.ndarray:
+        """Each gram's log-probability in each language. An unknown one has zeros, which leave all languages alike."""
+        gram, distinct = pd.factorize(grams)
+        known = np.flatnonzero(np.isin(distinct, self.grams, assume_unique=True))
+        row = np.searchsorted(self.grams, distinct[known])
+        sizes = self.bounds[row + 1] - self.bounds[row]
+        entries = ranges(self.bounds[row], sizes)
+        table = np.zeros((len(distinct), len(self.languages)), np.float32)
+        table[known] = self.unseen
+        table[np.repeat(known, sizes), self.columns[entries]] = self.log_probs[entries]
+        return table[gram]
+
 
 class _Spelling(NamedTuple):
     """The distinct words of a batch, each after a space, as ``chars``. ``grams`` start at each of those."""
@@ -88,8 +109,8 @@ def train_languages(
 ) -> LanguageModel:
     """Learn from every row that has a language and a text with letters. Without such rows the model is empty.
 
-    Spark counts the one-, two- and three-character grams of all words. The model keeps the ``max_grams`` with the
-    highest share in some language, which bounds its size at four bytes for each of them and each language.
+    Spark counts the one-, two- and three-character grams of all words, and each language's total and scripts over
+    all of them. The model keeps the ``max_grams`` commonest of every language, so no language takes another's room.
     """
     word_chars = alphabet(_WORD_CHARS)
 
@@ -104,10 +125,17 @@ def train_languages(
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), readable(text_col).alias("text"))
     counts = map_batches(labelled.where("lang IS NOT NULL"), count_grams, "lang string, gram bigint, count bigint")
     counts = spool(counts.where("gram > 0").groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-    totals = lookup_table(counts.groupBy("lang").agg(F.sum("count").alias("total")))
-    shares = counts.join(totals, "lang").groupBy("gram").agg(F.max(F.col("count") / F.col("total")).alias("share"))
-    kept = lookup_table(shares.orderBy(F.desc("share"), "gram").limit(max_grams).select("gram"))
-    return _model_of(counts.join(kept, "gram").toArrow())
+    sizes = F.sum("count").alias("total"), F.count("*").alias("num_grams")
+    totals = lookup_table(counts.groupBy("lang").agg(*sizes))
+    sized, fits = counts.join(totals, "lang"), F.col("num_grams") <= max_grams
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
+    commonest = sized.where(~fits).withColumn("rank", rank).where(F.col("rank") <= max_grams)
+    kept = lookup_table(sized.where(fits).select("gram").union(commonest.select("gram")).distinct())
+    chars = counts.where(F.col("gram") < 1 << _CHAR_BITS)
+    scripts = chars.groupBy("lang", _script_of(F.col("gram"))).agg(F.sum("count")).collect()
+    num_grams = counts.select("gram").distinct().count()
+    smoothed = {row.lang: row.total + _SMOOTHING * num_grams for row in totals.collect()}
+    return _model_of(counts.join(kept, "gram").toArrow(), smoothed, scripts)
 
 
 def identify_languages(
@@ -206,16 +234,22 @@ def _scripts(chars: np.ndarray) -> np.ndarray:
     return table[chars]
 
 
-def _model_of(counts: pa.Table) -> LanguageModel:
-    languages, column = np.unique(counts["lang"].to_numpy(), return_inverse=True)
-    grams, row = np.unique(counts["gram"].to_numpy(), return_inverse=True)
-    table = np.zeros((len(grams), len(languages)))
-    table[row, column] = counts["count"].to_numpy()
-    is_char = grams >> _CHAR_BITS == 0
+def _script_of(char: Column) -> Column:
+    blocks = [(script, block) for script, blocks in enumerate(SCRIPT_RANGES.values()) for block in blocks]
+    return F.coalesce(*(F.when(char.between(*block), script) for script, block in blocks), F.lit(len(SCRIPT_RANGES)))
+
+
+def _model_of(counts: pa.Table, totals: dict[str, float], scripts: list[tuple[str, int, int]]) -> LanguageModel:
+    languages, counts = sorted(totals), counts.sort_by("gram")
+    columns = pc.index_in(counts["lang"], pa.array(languages, counts["lang"].type)).to_numpy()
+    grams, sizes = np.unique(counts["gram"].to_numpy(), return_counts=True)
+    total = np.array([totals[lang] for lang in languages])
+    log_probs = np.log((counts["count"].to_numpy() + _SMOOTHING) / total[columns]).astype(np.float32)
     by_script = np.zeros((len(SCRIPT_RANGES) + 1, len(languages)))
-    np.add.at(by_script, _scripts(grams[is_char]), table[is_char])
-    log_probs = np.log((table + 0.5) / (table + 0.5).sum(axis=0)).astype(np.float32)
-    return LanguageModel(languages.tolist(), grams, log_probs, by_script >= MIN_SCRIPT_SHARE * by_script.sum(axis=0))
+    for lang, script, count in scripts:
+        by_script[script, languages.index(lang)] = count
+    writes = by_script >= MIN_SCRIPT_SHARE * by_script.sum(axis=0)
+    return LanguageModel(languages, grams, bounds_of(sizes), columns, log_probs, np.log(_SMOOTHING / total), writes)
 
 
 def _word_scores(spelling: _Spelling, model: LanguageModel, letters: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -227,9 +261,7 @@ def _word_scores(spelling: _Spelling, model: LanguageModel, letters: np.ndarray)
     num_letters = np.add.reduceat(is_letter, spelling.starts, dtype=np.int64)
     is_foreign = ~model.writes[_scripts(spelling.chars)] & is_letter[:, None]
     foreign = np.add.reduceat(is_foreign, spelling.starts, dtype=np.int32)
-    # An unknown gram is found at -1, where the added row of zeros leaves all languages alike.
-    known, log_probs = pd.Index(model.grams), np.pad(model.log_probs, ((0, 1), (0, 0)))
-    by_order = (np.add.reduceat(log_probs[known.get_indexer(grams)], spelling.starts) for grams in spelling.grams)
+    by_order = (np.add.reduceat(model.scores(grams), spelling.starts) for grams in spelling.grams)
     scores = sum(by_order) / len(spelling.grams)
     fewest = foreign.min(axis=1)
     scores[foreign > fewest[:, None]] = -np.inf
