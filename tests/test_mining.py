@@ -71,6 +71,21 @@ def test_fp_growth_in_shards_finds_the_same_sets(spark, monkeypatch):
     assert counts_of(found) == brute_force.itemsets(BASKETS * 10, 110)
 
 
+def test_fp_growth_trees_do_not_grow_with_chance_combinations(spark, monkeypatch):
+    rng, fit, distinct_paths = random.Random(0), FPGrowth.fit, []
+    extras = [f"Extra {number:02d}" for number in range(40)]
+    baskets = [sorted(rng.sample(extras, 4) + ["Bread", "Jam", "Tea"] * (n % 8 == 0)) for n in range(2000)]
+
+    def counting_fit(estimator, paths):
+        distinct_paths.append(paths.select(F.sort_array("items")).distinct().count())
+        return fit(estimator, paths)
+
+    monkeypatch.setattr(FPGrowth, "fit", counting_fit)
+    found = itemsets.fp_growth_itemsets(baskets_frame(spark, baskets), len(baskets), 100)
+    assert counts_of(found) == brute_force.itemsets(baskets, 100)
+    assert distinct_paths == [2]
+
+
 def test_a_lift_exactly_at_the_limit_is_kept_in_both_directions(spark):
     baskets = [["A", "B"]] * 11 + [["A"]] * 4 + [["C"]] * 3
     rules = cross_sell_rules(mine(baskets_frame(spark, baskets)).rules)

@@ -17,16 +17,17 @@ import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.sets import set_size
 from tillwise.kernels.itemsets import chunk_floor, chunk_report, chunks
-from tillwise.operators.baskets import basket_items, restricted_to
-from tillwise.operators.containment import count_sets
-from tillwise.operators.frames import stacked
-from tillwise.operators.pairs import count_within
+from tillwise.operators.baskets import basket_items, product_counts, restricted_to
+from tillwise.operators.containment import ProductLookup, count_sets
+from tillwise.operators.frames import computed_once, stacked
+from tillwise.operators.pairs import count_repeated, count_within
 from tillwise.scratch import counted, lookup_table, materialize, measured, spool
 from tillwise.thresholds import Thresholds
 
@@ -104,19 +105,31 @@ def levelwise_itemsets(baskets: DataFrame, num_baskets: int, min_count: int, max
 def fp_growth_itemsets(baskets: DataFrame, num_baskets: int, min_count: int) -> DataFrame:
     """The same table from MLlib's FP-Growth.
 
-    FP-Growth builds the tree of all baskets that hold a product within one task. So the baskets are dealt into
-    shards, and each shard's products get names of their own: one fit then mines all shards apart. A frequent set
-    reaches its share of the count in some shard, and the sets found in any are counted in all baskets.
+    Trees of whole baskets grow with the baskets, and MLlib shuffles them node by node. So it is given the conditional
+    pattern base of each frequent product instead, without the companions that cannot be in a frequent set with it.
+    Those repeat far more than baskets do, and one fit mines them all.
+
+    In case they do not repeat, they are dealt into shards with items of their own. A frequent set reaches its share
+    of the count in some shard, and the sets found in any are counted in all baskets.
     """
+    products = materialize(product_counts(baskets, min_count))
+    baskets = restricted_to(baskets.select("items"), products.select("product_name"))
+    baskets, sizes = measured(baskets, spool, longest=F.coalesce(F.max(F.size("items")), F.lit(0)))
+    links = _links(count_repeated(baskets, min_count, sizes["longest"]), products)
     shards = max(1, min(math.ceil(num_baskets / BASKETS_PER_SHARD), min_count // MIN_COUNT_PER_CHUNK))
-    if shards == 1:
-        return with_support(materialize(_fp_growth(baskets, num_baskets, min_count)), F.lit(num_baskets))
-    dealt = baskets.withColumn("shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)))
-    renamed = spool(dealt.select(F.transform("items", lambda name: F.concat_ws(" ", "shard", name)).alias("items")))
-    found = _fp_growth(renamed, num_baskets, math.ceil(min_count / shards))
-    names = F.transform("items", lambda name: F.substr(name, F.instr(name, " ") + 1)).alias("items")
-    frequent = count_sets(baskets, found.select(names)).where(F.col("freq") >= min_count)
-    return with_support(materialize(frequent), F.lit(num_baskets))
+    found = (
+        _fp_growth(_pattern_bases(baskets, links, shards), math.ceil(min_count / shards))
+        .select(F.col("items").alias("path"), "freq", F.explode("items").alias("item"))
+        .withColumn("link", F.expr(f"item div {shards}"))
+        .join(links, "link")
+        .groupBy("path", "freq", "product")
+        .agg(F.collect_list("companion").alias("companions"))
+        .select(F.sort_array(F.array_append("companions", F.col("product"))).alias("items"), "freq")
+    )
+    if shards > 1:
+        found = count_sets(baskets, found).where(F.col("freq") >= min_count)
+    singles = products.select(F.array("product_name").alias("items"), "freq")
+    return with_support(materialize(stacked([singles, found])), F.lit(num_baskets))
 
 
 def itemsets_per_group(baskets: DataFrame, by: str, thresholds: Thresholds) -> DataFrame:
@@ -170,12 +183,42 @@ def with_support(counts: DataFrame, num_baskets: Column, *keys: str) -> DataFram
     )
 
 
-def _fp_growth(baskets: DataFrame, num_baskets: int, min_count: int) -> DataFrame:
-    # Half a basket below the count keeps MLlib's own float ceiling from moving the threshold.
-    min_support = min(1.0, (min_count - 0.5) / max(num_baskets, 1))
-    partitions = max(baskets.sparkSession.sparkContext.defaultParallelism, num_baskets // BASKETS_PER_CHUNK)
-    found = FPGrowth(minSupport=min_support, numPartitions=partitions).fit(baskets).freqItemsets
-    return found.where(F.col("freq") >= min_count).withColumn("items", F.sort_array("items"))
+def _links(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Each pair as its rarer ``product`` and the commoner ``companion``, stored under a number ``link``."""
+    for side in ("a", "b"):
+        pairs = pairs.join(products.toDF(f"product_{side}", f"freq_{side}"), f"product_{side}")
+    in_order = F.col("freq_a") <= F.col("freq_b")
+    return materialize(
+        pairs.select(
+            F.when(in_order, F.col("product_a")).otherwise(F.col("product_b")).alias("product"),
+            F.when(in_order, F.col("product_b")).otherwise(F.col("product_a")).alias("companion"),
+            F.monotonically_increasing_id().alias("link"),
+        )
+    )
+
+
+def _pattern_bases(baskets: DataFrame, links: DataFrame, shards: int) -> DataFrame:
+    """For each product of each basket, its links within that basket as ``items``: ``link * shards + shard``."""
+    outgoing = links.groupBy("product").agg(F.collect_list(F.struct("companion", "link")).alias("links"))
+    held = F.filter("links", lambda entry: F.array_contains("items", entry.companion))
+    dealt = baskets.withColumn("shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)))
+    path = F.transform(held, lambda entry: entry.link * shards + F.col("shard"))
+    paths = ProductLookup(outgoing, "product").join(dealt).select(computed_once(path).alias("items"))
+    return paths.where(F.size("items") > 0)
+
+
+def _fp_growth(paths: DataFrame, min_count: int) -> DataFrame:
+    paths, num_paths = counted(paths, spool)
+    # Half a row below the count keeps MLlib's own float ceiling from moving the threshold.
+    min_support = min(1.0, (min_count - 0.5) / max(num_paths, 1))
+    partitions = max(paths.sparkSession.sparkContext.defaultParallelism, num_paths // BASKETS_PER_SHARD)
+    # MLlib would keep input that is not persisted on the heap, as one object per item.
+    paths.persist(StorageLevel.DISK_ONLY)
+    try:
+        found = FPGrowth(minSupport=min_support, numPartitions=partitions).fit(paths).freqItemsets
+        return materialize(found.where(F.col("freq") >= min_count))
+    finally:
+        paths.unpersist()
 
 
 def _level_by_level(
