@@ -16,6 +16,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.shop import baskets_frame, line, lines_frame, random_lines
 from tillwise import scratch
 from tillwise.errors import SettingError
+from tillwise.kernels.itemsets import chunk_floor
 from tillwise.operators import itemsets, pairs, sequences
 from tillwise.operators.baskets import valued_baskets
 from tillwise.operators.mining import ALGORITHMS, mine
@@ -111,6 +112,19 @@ def test_random_chunks_of_large_data_need_no_second_pass(spark, monkeypatch):
     assert counts_of(found) == brute_force.itemsets(baskets, 600)
 
 
+def test_a_task_with_more_baskets_mines_no_larger_chunks(spark, monkeypatch):
+    def floor_of_small_chunk(size, *limits):
+        if size > 50_000:
+            raise MemoryError(f"a chunk of {size} baskets")
+        return chunk_floor(size, *limits)
+
+    monkeypatch.setattr(itemsets, "chunk_floor", floor_of_small_chunk)
+    names = [f"Product {number} of the chain's range" for number in range(6)]
+    baskets = spark.range(200_000, numPartitions=1).select(F.lit(names).alias("items"))
+    found = itemsets.chunked_itemsets(baskets, 200_000, 2000, None)
+    assert counts_of(found) == dict.fromkeys(brute_force.itemsets([names]), 200_000)
+
+
 def test_chunks_that_differ_are_settled_by_a_second_pass(spark):
     baskets = materialize(baskets_frame(spark, BASKETS * 25).repartitionByRange(4, "items"))
     found = itemsets.chunked_itemsets(baskets, 25 * len(BASKETS), 100, None)

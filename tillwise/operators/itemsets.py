@@ -33,10 +33,13 @@ from tillwise.thresholds import Thresholds
 
 logger = logging.getLogger(__name__)
 
-# A chunk of this many bytes holds about this many ordinary baskets.
+# A chunk of this many bytes holds about this many ordinary baskets. Only low supports need chunks so large.
 CHUNK_BYTES = 48 * 1024 * 1024
 BASKETS_PER_CHUNK = 250_000
 
+# A chunk is large enough once a set that is just frequent is expected this often in it. More only costs memory.
+AMPLE_COUNT_PER_CHUNK = 200
+
 # Below this count within a chunk, chance alone would propose many sets; fewer chunks are used instead.
 MIN_COUNT_PER_CHUNK = 25
 
@@ -70,9 +73,11 @@ def chunked_itemsets(baskets: DataFrame, num_baskets: int, min_count: int, max_s
     most_tasks = max(1, min_count // MIN_COUNT_PER_CHUNK)
     if num_baskets > most_tasks * BASKETS_PER_CHUNK:
         return None
+    ample_baskets = AMPLE_COUNT_PER_CHUNK * num_baskets / min_count
+    chunk_bytes = math.ceil(CHUNK_BYTES * min(1, ample_baskets / BASKETS_PER_CHUNK))
 
     def mine_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks((batch["items"] for batch in batches), CHUNK_BYTES):
+        for chunk in chunks((batch["items"] for batch in batches), chunk_bytes):
             floor = chunk_floor(len(chunk), num_baskets, min_count, MIN_COUNT_PER_CHUNK)
             yield from chunk_report(chunk, floor, max_size, MAX_SETS_PER_CHUNK).to_batches()
 
