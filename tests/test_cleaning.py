@@ -5,9 +5,10 @@ import math
 import pytest
 
 from tests import brute_force
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.shop import line, lines_frame, random_lines
 from tillwise.errors import InputError
+from tillwise.operators import frames
 from tillwise.operators.baskets import build_baskets, cart_baskets, valued_baskets
 from tillwise.operators.cleaning import deduplicated_lines, funnel, invalid_lines, prepare
 from tillwise.sources.tables import inline_table
@@ -84,6 +85,29 @@ def test_an_item_is_worth_its_dearest_line_even_a_displaced_one(spark):
     assert_same_rows(valued.select("items", "values"), [(["Bread", "Jam"], [6.0, 7.0])])
 
 
+def test_more_lines_are_valued_by_more_tasks_and_not_held_by_the_scan(spark, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 50, raising=False)
+    valued = valued_baskets(lines_frame(spark, [line(f"T{number}", "Jam") for number in range(500)]))
+    assert "Aggregate" not in plan_of(valued).split("Exchange", 1)[1]
+    assert valued.rdd.getNumPartitions() == 10
+
+
+def test_only_the_rows_of_a_hot_key_are_thinned_before_they_are_gathered(spark, monkeypatch):
+    monkeypatch.setattr(frames, "HOT_ROWS", 50)
+    keys = inline_table(spark, "key string", zip(["hot"] * 90 + [None] * 60 + ["cold"] * 2))
+    assert_same_rows(frames.gathered(keys, "key", lambda rows: rows.distinct()), zip(["hot", None, "cold", "cold"]))
+
+
+@pytest.mark.parametrize("operator", [valued_baskets])
+def test_thinning_a_hot_transaction_changes_no_result(spark, monkeypatch, operator):
+    lines = [sale._replace(transaction_id="T0") if n % 3 == 0 else sale for n, sale in enumerate(random_lines(7))]
+    frame = lines_frame(spark, lines * 2)
+    expected = rows_of(operator(frame))
+    monkeypatch.setattr(frames, "HOT_ROWS", 50)
+    assert "Union" in plan_of(operator(frame))
+    assert_same_rows(operator(frame), expected)
+
+
 def test_carts_lose_blank_and_repeated_names(spark):
     lists = [None, [], [None, "", " "], ["Milk", None, "Jam", "Milk", "\t"]]
     carts = inline_table(spark, "products array<string>", [(products,) for products in lists])

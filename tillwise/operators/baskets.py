@@ -15,6 +15,7 @@ from tillwise import scratch
 from tillwise.functions.sets import smallest_of_each
 from tillwise.functions.validity import has_text, is_valid_line
 from tillwise.kernels.itemsets import among
+from tillwise.operators.frames import gathered
 
 
 def collect_labels(condition: Column | None = None) -> Column:
@@ -59,11 +60,16 @@ def valued_baskets(lines: DataFrame) -> DataFrame:
     # Values are negated while they are sorted, so that the smallest entry of a name is its dearest.
     dearest = smallest_of_each(F.arrays_zip("labels.product_name", "labels.negated"), "product_name")
     not_displaced = F.filter(sold, lambda entry: ~F.array_contains("displaced", entry.product_name))
+    label = ["transaction_id", "product_id", "product_name"]
+    valued = lines.where(is_valid_line()).select(
+        *label, (-F.col("price") * F.col("quantity")).alias("negated"), F.col("timestamp").alias("sold_at")
+    )
+
+    def one_per_label(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*label).agg(*(F.min(name).alias(name) for name in ("negated", "sold_at")))
+
     return (
-        lines.where(is_valid_line())
-        .groupBy("transaction_id", "product_id", "product_name")
-        .agg(F.min(-F.col("price") * F.col("quantity")).alias("negated"), F.min("timestamp").alias("sold_at"))
-        .repartition("transaction_id")
+        gathered(valued, "transaction_id", one_per_label)
         .groupBy("transaction_id")
         .agg(
             F.collect_list(F.struct("product_id", "product_name", "negated")).alias("labels"),

@@ -1,6 +1,7 @@
 """Ranking, numbering and combining DataFrames without sending a whole table through one task."""
 
 import math
+import statistics
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
 
@@ -14,6 +15,13 @@ from tillwise.scratch import Store, materialize, measured, spool
 # monotonically_increasing_id keeps a row's number within its partition in this many low bits.
 _ROW_BITS = 33
 
+# A task sorts or groups about this many narrow rows, such as purchase lines, within a few hundred megabytes.
+ROWS_PER_TASK = 2_000_000
+
+# Rows are counted in so many buckets of keys. A bucket with so many rows more than is usual holds a hot key.
+_KEY_BUCKETS = 4096
+HOT_ROWS = 100_000
+
 
 def top(frame: DataFrame, limit: int, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
     """The first ``limit`` rows in ``order``, overall or for each value of ``by``, with ``rank`` from 1.
@@ -74,6 +82,26 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def in_bounded_tasks(frame: DataFrame, key: str, num_rows: int) -> DataFrame:
+    """Partition about ``num_rows`` rows by ``key``, so that more rows make more tasks and not larger ones."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(max(cores, math.ceil(num_rows / ROWS_PER_TASK)), key)
+
+
+def gathered(frame: DataFrame, key: str, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Count the rows and put them ``in_bounded_tasks``, for a grouping by ``key`` that merges few of them.
+
+    Left to itself, Spark would first sort or hash all that a scan task reads, to next to no effect. Here only the
+    rows of hot keys are reduced before the shuffle, by ``thin``, which must not change the grouping's result.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(_KEY_BUCKETS))
+    sizes = dict(frame.groupBy(bucket).count().collect())
+    usual = statistics.median(sizes.get(number, 0) for number in range(_KEY_BUCKETS))
+    if hot := [number for number, size in sizes.items() if size > usual + HOT_ROWS]:
+        frame = frame.where(~bucket.isin(hot)).unionByName(thin(frame.where(bucket.isin(hot))))
+    return in_bounded_tasks(frame, key, sum(sizes.values()))
+
+
 def scan_with_blocks(
     frame: DataFrame,
     table: DataFrame,
