@@ -64,6 +64,13 @@ def test_cleaning_clean_lines_changes_nothing(spark):
     assert (counts.duplicates_removed, counts.clean_row_count) == (0, counts.raw_row_count)
 
 
+def test_more_lines_are_cleaned_by_more_tasks_and_not_sorted_by_the_scan(spark, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 50, raising=False)
+    clean = deduplicated_lines(lines_frame(spark, [line(f"T{number}", "Jam") for number in range(500)]))
+    assert "Sort" not in plan_of(clean).split("Exchange", 1)[1]
+    assert clean.rdd.getNumPartitions() == 10
+
+
 def test_the_funnel_of_no_lines_is_all_zeros(spark):
     assert set(funnel(lines_frame(spark, [])).first()) == {0}
 
@@ -98,7 +105,7 @@ def test_only_the_rows_of_a_hot_key_are_thinned_before_they_are_gathered(spark,
     assert_same_rows(frames.gathered(keys, "key", lambda rows: rows.distinct()), zip(["hot", None, "cold", "cold"]))
 
 
-@pytest.mark.parametrize("operator", [valued_baskets])
+@pytest.mark.parametrize("operator", [valued_baskets, deduplicated_lines])
 def test_thinning_a_hot_transaction_changes_no_result(spark, monkeypatch, operator):
     lines = [sale._replace(transaction_id="T0") if n % 3 == 0 else sale for n, sale in enumerate(random_lines(7))]
     frame = lines_frame(spark, lines * 2)

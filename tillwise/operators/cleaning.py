@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.errors import InputError
 from tillwise.functions.validity import LINE_CHECKS, is_valid_line, rejection_reason
 from tillwise.operators.baskets import basket_of, collect_labels
-from tillwise.operators.frames import top
+from tillwise.operators.frames import gathered, top
 from tillwise.scratch import spool
 
 LINE_KEY = ("transaction_id", "product_id")
@@ -34,7 +34,16 @@ def deduplicated_lines(lines: DataFrame) -> DataFrame:
     The remaining columns break ties, so a rerun keeps the same line.
     """
     rest = [name for name in lines.columns if name not in (*LINE_KEY, "product_name")]
-    return top(lines.where(is_valid_line()), 1, ["product_name", *rest], by=LINE_KEY).drop("rank")
+    return first_valid_lines(lines, ["product_name", *rest])
+
+
+def first_valid_lines(lines: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The first valid line in ``order`` of each transaction and product id. A transaction's lines stay together."""
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        return top(rows, 1, order, by=LINE_KEY).drop("rank")
+
+    return firsts(gathered(lines.where(is_valid_line()), "transaction_id", firsts))
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
