@@ -3,8 +3,8 @@
 import pytest
 
 from tests import brute_force
-from tests.comparing import assert_same_rows, rows_of
-from tests.shop import as_feed, baskets_frame, line, lines_frame, lines_of, random_lines
+from tests.comparing import assert_same_rows, plan_of, rows_of
+from tests.shop import NEW_YEAR, as_feed, baskets_frame, line, lines_frame, lines_of, random_lines
 from tillwise import MissingResultsError, Thresholds, mine
 from tillwise.jobs.itemset_store import ItemsetStore
 from tillwise.jobs.maintenance import CleanLineTable, PublishedRules
@@ -32,6 +32,26 @@ def test_an_upsert_does_not_depend_on_how_the_feed_is_split_or_repeated(spark, t
     assert_same_rows(split.read(), rows_of(whole.read()))
 
 
+def test_reading_an_upserted_table_does_not_shuffle_the_loaded_lines(spark, tmp_path, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = CleanLineTable(spark, str(tmp_path))
+    table.load(lines_frame(spark, random_lines(1, 40)))
+    table.upsert(inline_table(spark, SCHEMAS["line_feed"], as_feed(random_lines(2, 40, first=20))))
+    plan = plan_of(table.read())
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_an_upsert_replaces_inserted_lines_that_a_snapshot_has_taken_in(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillwise.sources.batch_tables.MIN_BATCHES_PER_SNAPSHOT", 2)
+    table = CleanLineTable(spark, str(tmp_path))
+    table.load(lines_frame(spark, [line("T1", "Jam"), line("T2", "Jam")]))
+    for delivery in (5, 6):
+        sales = [line(receipt, "Jam", quantity=delivery) for receipt in ("T2", "T3")]
+        table.upsert(inline_table(spark, SCHEMAS["line_feed"], [(delivery, NEW_YEAR, *sale) for sale in sales]))
+    expected = [("T1", None, "kept"), ("T2", 6, "updated"), ("T3", 6, "inserted")]
+    assert_same_rows(table.read().select("transaction_id", "delivery_id", "action"), expected)
+
+
 def test_a_refresh_finds_new_sets_without_mining_everything_again(spark, tmp_path, monkeypatch):
     store, old = ItemsetStore(spark, str(tmp_path), THRESHOLDS), random_lines(1)
     store.load(lines_frame(spark, old))

@@ -6,9 +6,7 @@ Each job can be stopped at any point and run again: the tables stay readable, an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.validity import is_valid_line
-from tillwise.operators.cleaning import LINE_KEY, deduplicated_lines
-from tillwise.operators.frames import top
+from tillwise.operators.cleaning import LINE_KEY, deduplicated_lines, first_valid_lines
 from tillwise.operators.quality import rule_changes
 from tillwise.scratch import lookup_table, materialize
 from tillwise.sources.batch_tables import AppendTable, UpsertTable
@@ -40,7 +38,7 @@ class CleanLineTable(UpsertTable):
         feed is split, ordered or repeated.
         """
         arrival = ["arrived_at", "delivery_id"]
-        latest = top(feed.where(is_valid_line()), 1, [F.desc(name) for name in arrival], by=LINE_KEY)
+        latest = first_valid_lines(feed, [F.desc(name) for name in arrival])
         # Only the lines of the feed's transactions enter the join, not the whole table.
         stored = self.read(matching=lookup_table(feed.select("transaction_id").distinct()))
         new, old = latest.alias("new"), stored.alias("old")
@@ -52,6 +50,17 @@ class CleanLineTable(UpsertTable):
         winners = new.join(old, same_key, "left").where(new_arrival > old_arrival)
         self.commit(self.next_batch(), winners.select("new.*", action.alias("action")))
 
+    def _unchanged(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        """A key that came as ``inserted`` stays so, and no other becomes so. Hence only updates replace loaded lines.
+
+        While those fit a broadcast the loaded lines are not shuffled, however many lines the feeds have added.
+        """
+        is_new = F.col("action").eqNullSafe("inserted")
+        loaded = super()._unchanged(snapshot.where(~is_new), lookup_table(changes.where(~is_new).select(*LINE_KEY)))
+        if snapshot.where(is_new).isEmpty():
+            return loaded
+        return loaded.unionByName(super()._unchanged(snapshot.where(is_new), changes.where(is_new)))
+
 
 class PublishedRules:
     """The rule table that other systems read, and the log of how each period changed it."""

@@ -111,8 +111,11 @@ class UpsertTable(AppendTable):
     def _combine(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_batch")))
         latest = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return self._unchanged(snapshot, changes).unionByName(latest)
+
+    def _unchanged(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         same_key = [snapshot[name].eqNullSafe(changes[name]) for name in self._key]
-        return snapshot.join(changes, same_key, "anti").unionByName(latest)
+        return snapshot.join(changes, same_key, "anti")
 
 
 class CounterTable(AppendTable):
