@@ -195,6 +195,15 @@ def test_a_set_can_earn_enough_although_its_subsets_do_not(spark, monkeypatch):
     assert_same_rows(found.select("items", "freq", "revenue"), [(list(s), freq[s], revenue[s]) for s in expected])
 
 
+def test_a_revenue_search_sorts_more_baskets_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tillwise.operators.frames.ROWS_PER_TASK", 50, raising=False)
+    monkeypatch.setattr("tillwise.operators.revenue.spool", storing := Mock(wraps=scratch.spool))
+    baskets = spark.range(250).select(F.lit(["Jam", "Tea"]).alias("items"), F.lit([1.0, 2.0]).alias("values"))
+    assert_same_rows(high_revenue_sets(baskets).select("items", "freq", "revenue"), [(["Jam", "Tea"], 250, 750.0)])
+    branches = next(call.args[0] for call in storing.call_args_list if call.args[0].columns == ["options"])
+    assert branches.rdd.getNumPartitions() == 10
+
+
 def test_sequences_are_the_same_when_counted_in_blocks(spark, monkeypatch):
     lines = lines_frame(spark, random_lines(1))
     expected = rows_of(sequences.frequent_sequences(lines, 0.03))

@@ -23,7 +23,7 @@ from tillwise.errors import SettingError
 from tillwise.functions.sets import set_size
 from tillwise.kernels.branches import Pruner
 from tillwise.operators.baskets import basket_value
-from tillwise.operators.frames import numbered, scan_with_blocks, stacked
+from tillwise.operators.frames import in_bounded_tasks, numbered, scan_with_blocks, stacked
 from tillwise.operators.pairs import count_repeated, tiled_combinations
 from tillwise.scratch import counted, lookup_table, measured, spool
 
@@ -46,7 +46,10 @@ def high_revenue_sets(baskets: DataFrame, min_share: float = 0.002, min_freq: in
         raise SettingError(f"min_share is {min_share}, but must be above 0 and at most 1")
     baskets = baskets.select(F.monotonically_increasing_id(), "items", "values", basket_value())
     baskets, totals = measured(
-        baskets.toDF("basket", "items", "values", "ceiling"), spool, revenue=F.coalesce(F.sum("ceiling"), F.lit(0.0))
+        baskets.toDF("basket", "items", "values", "ceiling"),
+        spool,
+        revenue=F.coalesce(F.sum("ceiling"), F.lit(0.0)),
+        num_sold=F.coalesce(F.sum(set_size("items")), F.lit(0)),
     )
     min_revenue = min_share * totals["revenue"]
     min_bound = min_revenue * _BOUND_SLACK
@@ -57,7 +60,8 @@ def high_revenue_sets(baskets: DataFrame, min_share: float = 0.002, min_freq: in
     # Products with low ceilings come first, so that best sellers have few products left to join them.
     products, num_products = counted(sold.groupBy("name").agg(*tally).where(is_promising))
     products = lookup_table(numbered(products, ["ceiling", "name"], "product", start=0).select("name", "product"))
-    branches = spool(_first_branches(sold.join(products, "name")))
+    promising = sold.join(products, "name").select("basket", "product", "value")
+    branches = spool(_first_branches(in_bounded_tasks(promising, "basket", totals["num_sold"])))
 
     levels = [products.select(F.col("product").alias("set"), F.array("name").alias("items"))]
     while True:
